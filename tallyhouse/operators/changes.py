@@ -1,7 +1,8 @@
 """Changes to stored tables, expressed as the table that results."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from tallyhouse.functions.text import named
 from tallyhouse.functions.times import day
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of tables that have the same columns."""
+    return reduce(DataFrame.unionByName, tables)
+
+
 def replace_by_key(target: DataFrame, touched: DataFrame, keys: Sequence[str], new_rows: DataFrame) -> DataFrame:
     """Delete the touched keys from a table of one row per key, and insert the new rows for them.
 

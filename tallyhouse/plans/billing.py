@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators import billing
 from tallyhouse.operators.billing import ITEM_KEY, STATUS_COLUMNS
+from tallyhouse.plans.defaults import NEW_BATCH_FROM
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.inputs import read_input, read_inputs
 from tallyhouse.sources.tables import ReplaceTable, UpsertTable
@@ -18,7 +19,7 @@ def billing_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def billing_rollup_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_before: str = "2026-03-01"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_before: str = NEW_BATCH_FROM
 ) -> DataFrame:
     """Refresh the stored item status from newly loaded lines, and tell what happened to each item.
 

@@ -72,3 +72,35 @@ STEPS = f"""
             bool_or(failed) OVER run AS had_error, max(step_end) OVER run AS latest_end
         FROM typed WINDOW run AS (PARTITION BY program_id, run_start)),
     last_steps AS (SELECT *, NOT failed AND step_no >= 998 AS complete FROM steps WHERE call_no = call_count)"""
+
+LATEST_RUNS = """
+    latest_runs AS (
+        SELECT *, count(*) OVER program AS runs FROM last_steps
+        WINDOW program AS (PARTITION BY program_id) QUALIFY run_start = max(run_start) OVER program)"""
+
+# Every named value of the control lists, the records as maps, and the records of the job lists.
+CONTROL_LISTS = f"""
+    split_lines AS (
+        SELECT *, line_id = min(line_id) OVER (PARTITION BY file_id) AS is_header,
+            list_transform(
+                regexp_extract_all(',' || if(is_header, ltrim(line_text, chr(65279)), line_text),
+                    ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
+                lambda raw: if(raw[1] = '"',
+                    replace(regexp_extract(raw, '^"((?:[^"]|"")*)', 1), '""', '"')
+                        || regexp_replace(raw, '^"(?:[^"]|"")*"?', ''),
+                    raw)) AS fields
+        FROM control_lines),
+    cells AS (
+        SELECT file_id, line_id, list_type, field_name, coalesce({trimmed("fields[place]")}, '') AS field_value
+        FROM split_lines JOIN (
+            SELECT file_id, field_name, max(place) AS place
+            FROM (SELECT file_id, unnest(fields) AS field_name, generate_subscripts(fields, 1) AS place
+                  FROM split_lines WHERE is_header)
+            WHERE field_name <> '' GROUP BY ALL) USING (file_id)
+        WHERE NOT is_header AND list_max(fields) <> '' AND NOT starts_with({trimmed("fields[1]")}, '#')),
+    records AS (SELECT line_id, list_type, map(list(field_name), list(field_value)) AS v FROM cells GROUP BY ALL),
+    listed_jobs AS (
+        SELECT line_id, list_type AS program_type, v, coalesce(v['mid'], '') AS mid,
+            coalesce(v['pgm_id'], '') AS pgm_id, coalesce(v['use_yn'], '') IN ('', 'Y', 'y') AS enabled,
+            regexp_replace(string_split(pgm_id, '/')[-1], '[.][^.]*$', '') AS program_id
+        FROM records WHERE list_type IN ('dw', 'dm'))"""

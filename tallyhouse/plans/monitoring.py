@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators import monitoring, run_models
 from tallyhouse.operators.steps import RUN_KEY, parse_calls
+from tallyhouse.plans.defaults import NEW_BATCH_FROM
 from tallyhouse.plans.run_log import read_run_outcomes, read_runs, read_steps
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.inputs import read_input
@@ -50,7 +51,7 @@ def step_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_failure_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learn_before: str = "2026-03-01"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learn_before: str = NEW_BATCH_FROM
 ) -> DataFrame:
     """Learn from earlier runs how likely a run is to hit an error, and score the later runs."""
     runs = read_run_outcomes(spark, data_dir)

@@ -7,13 +7,12 @@ from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators import changes, monitoring, run_summary, staged_runs, step_buffers, steps
 from tallyhouse.operators.run_summary import SUMMARY_COLUMNS
 from tallyhouse.operators.steps import DETAIL_COLUMNS, RUN_KEY, STEP_COLUMNS
+from tallyhouse.plans.defaults import LAST_BUSINESS_DATE, NEW_BATCH_FROM
 from tallyhouse.plans.log_tables import RunLog
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.tables import PartitionedTable, ReplaceTable
 
-NEW_BATCH_FROM = "2026-03-01"
-
 
 def run_log_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log every call directly, with a detail row each, and return the summary of one row per run."""
@@ -129,7 +128,7 @@ def write_partitioned_log(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def retain_recent(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = "2026-03-31", days: int = 730
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = LAST_BUSINESS_DATE, days: int = 730
 ) -> DataFrame:
     """Write the part of the detail log that is within the retention period; runs stay or go whole."""
     table = ReplaceTable(output_folder(spark, out_dir) / "retained_step_detail")

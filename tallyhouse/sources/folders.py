@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,14 @@ class Folder:
         system, path = self._hadoop()
         return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        system, path = self._hadoop()
+        if not system.isFile(path):
+            raise FileNotFoundError(self.path)
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder. Fails if the target exists, also when another writer just made it."""
         system, path = self._hadoop()

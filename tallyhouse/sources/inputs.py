@@ -1,7 +1,12 @@
 """The warehouse's input tables, read with their schemas from ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folders import Folder
+
 SCHEMAS = {
     "bill_lines": """
         bill_no bigint, product_code string, mgmt_no bigint, detail_code string, deleted bigint,
@@ -48,3 +53,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_input(spark, data_dir, name) for name in names]
+
+
+@contextmanager
+def input_views(spark: SparkSession, data_dir: str) -> Iterator[None]:
+    """Let SQL name the folder's input tables within the block. Views that it hides come back after it."""
+    present = Folder(spark, data_dir).names()
+    hidden = {view.viewName for view in spark.sql("SHOW VIEWS").collect() if view.isTemporary}
+    with ExitStack() as restore:
+        for name in (name for name in SCHEMAS if f"{name}.parquet" in present):
+            if name in hidden:
+                restore.callback(spark.table(name).createOrReplaceTempView, name)
+            restore.callback(spark.catalog.dropTempView, name)
+            read_input(spark, data_dir, name).createOrReplaceTempView(name)
+        yield
