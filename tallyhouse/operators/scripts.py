@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
 
 from tallyhouse.operators.control_lists import script_name
 from tallyhouse.operators.skew import spread_join
@@ -32,6 +32,12 @@ def parameterized_query(spark: SparkSession, text: str, params: Mapping[str, str
         raise MissingParameter(f"no value for the parameter {error.getMessageParameters()['name']}") from None
 
 
+def with_script_location(jobs: DataFrame) -> DataFrame:
+    """Add the ``folder``, below that of all scripts, and the file ``name`` of each catalog job's script."""
+    folder = F.when(F.col("mid") == SHARED_GROUP, "").otherwise(F.col("program_type"))
+    return jobs.withColumns({"folder": folder, "name": script_name()})
+
+
 def run_jobs(plan: DataFrame, scripts: DataFrame) -> DataFrame:
     """Run the jobs of one launch in order, carrying on after failures; add their ``status`` and ``error``.
 
@@ -40,10 +46,9 @@ def run_jobs(plan: DataFrame, scripts: DataFrame) -> DataFrame:
     Spark matches jobs to statements; only the statements themselves are fetched, to be submitted.
     """
     spark = plan.sparkSession
-    folder = F.when(F.col("mid") == SHARED_GROUP, "").otherwise(F.col("program_type"))
-    located = plan.withColumns({"folder": folder, "name": script_name()})
     used = F.map_filter("params", lambda name, _: F.contains("text", F.concat(F.lit(":"), name)))
-    jobs = materialized(spread_join(located, scripts, ["folder", "name"], "left").withColumn("used", F.map_entries(used)))
+    scripted = spread_join(with_script_location(plan), scripts, ["folder", "name"], "left")
+    jobs = materialized(scripted.withColumn("used", F.map_entries(used)))
 
     statements = jobs.dropna(subset="text").groupBy("text", "used").agg(F.min("job_no").alias("first_job"))
     errors = {}

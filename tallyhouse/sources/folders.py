@@ -1,7 +1,5 @@
 """Folders on whichever file system Spark is set up for, and scratch space on the shared one."""
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -31,6 +29,11 @@ class Folder:
         system, path = self._hadoop()
         system.mkdirs(path)
 
+    def remove(self) -> None:
+        """Delete the folder. Only for one that this run made under a name of its own choosing."""
+        system, path = self._hadoop()
+        system.delete(path, True)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         system, path = self._hadoop()
@@ -63,19 +66,26 @@ def _hadoop_path_class(jvm):
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder under the one that the cluster shares through ``spark.checkpoint.dir``."""
+    """A new folder under the one that the cluster shares through ``spark.checkpoint.dir``.
+
+    It lasts until the application ends.
+    """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared and not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return Folder(spark, shared or _single_machine_folder()) / f"tallyhouse-{uuid.uuid4().hex}"
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        shared = f"file:{tempfile.gettempdir()}"
+    return _own_folder(spark, shared) / uuid.uuid4().hex
 
 
 @cache
-def _single_machine_folder() -> str:
-    path = tempfile.mkdtemp(prefix="tallyhouse-")
-    atexit.register(shutil.rmtree, path, ignore_errors=True)
-    return f"file:{path}"
+def _own_folder(spark: SparkSession, shared: str) -> Folder:
+    folder = Folder(spark, shared) / f"tallyhouse-{uuid.uuid4().hex}"
+    folder.create()
+    system, path = folder._hadoop()
+    system.deleteOnExit(path)
+    return folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
@@ -90,8 +100,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
     try:
         yield folder
     finally:
-        system, path = folder._hadoop()
-        system.delete(path, True)
+        folder.remove()
 
 
 def materialized(rows: DataFrame, within: Folder | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A batch is written to a hidden folder and then renamed, so readers see all of it or none, and a job
 that stops leaves the table as it was. Committing a batch number that exists does nothing, which makes
-a replay harmless. Nothing is ever deleted. The kinds of table differ only in which rows count as
+a replay harmless. Nothing is overwritten. The kinds of table differ only in which rows count as
 current. Like Spark's streaming checkpoints, they need a file system with atomic renames.
 """
 
@@ -28,6 +28,7 @@ class BatchTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self._schema: StructType | None = None
+        self._written: set[int] = set()
 
     def batches(self) -> list[int]:
         """The committed batch numbers, ascending."""
@@ -45,6 +46,7 @@ class BatchTable:
             pending = self.folder / f"_pending-{uuid.uuid4().hex}"
             self.file_format.write(rows, pending.path, self.partition_by)
             pending.move_to(self.batch_folder(batch))
+            self._written.add(batch)
         return self.read_batch(batch)
 
     def batch_folder(self, batch: int) -> Folder:
@@ -76,6 +78,12 @@ class ReplaceTable(BatchTable):
     def read(self) -> DataFrame:
         return self.read_batch(self.batches()[-1])
 
+    def discard_own_versions(self, before: int) -> None:
+        """Remove the older versions that this very object wrote; those of earlier runs are left alone."""
+        for batch in [batch for batch in self._written if batch < before]:
+            self.batch_folder(batch).remove()
+            self._written.remove(batch)
+
 
 class UpsertTable(BatchTable):
     """Every batch holds only the rows that it changes, and the newest row of each key counts."""

@@ -1,0 +1,111 @@
+"""The staged run log on a stream, and alerts for runs that go silent.
+
+The staged log carries its state in a table rather than in per-key stream state. Each batch can then use
+the batch operator, which stays in the JVM and spreads a run that floods the stream over many tasks.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.times import epoch_seconds
+from tallyhouse.operators.changes import replace_by_key
+from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.staged_runs import remember_runs, staged_runs
+from tallyhouse.operators.steps import RUN_KEY, normalize_status, parse_calls, prepare_steps
+from tallyhouse.sources.folders import Folder, materialized, temporary_folder
+from tallyhouse.sources.tables import AppendTable, ReplaceTable
+
+
+def _unseen_steps(calls: DataFrame, memory: DataFrame | None) -> DataFrame:
+    """A run's calls arrive in order, so one that is not past the last remembered call is a repeat."""
+    steps = prepare_steps(calls)
+    if memory is None:
+        return steps.withColumn("seen_through", F.lit(None).cast("long"))
+    seen = memory.groupBy(*RUN_KEY).agg(F.max("latest.call_seq").alias("seen_through"))
+    is_new = F.isnull("seen_through") | (F.col("call_seq") > F.col("seen_through"))
+    return spread_join(steps, seen, RUN_KEY, "left").filter(is_new)
+
+
+class ClosedRuns:
+    """Appends a run to ``closed`` whenever a call closes it, however long the run has paused."""
+
+    def __init__(self, folder: Folder):
+        self.closed = AppendTable(folder / "closed_runs")
+        self.memory = AppendTable(folder / "run_memory")
+
+    def add_batch(self, calls: DataFrame, batch: int) -> None:
+        memory = None
+        if batch > 0:
+            memory = self.memory.history().filter(F.col("batch") < batch).drop("batch")
+        with temporary_folder(self.closed.folder.spark) as scratch:
+            steps = materialized(_unseen_steps(calls, memory), scratch)
+            rows = staged_runs(steps, memory, batch, scratch=scratch)
+            self.closed.commit(rows.filter(F.col("finished") == "Y"), batch)
+            self.memory.commit(remember_runs(steps, batch), batch)
+
+
+class ExpiringRuns:
+    """The staged log with bounded state: a run is forgotten once it has been silent for too long.
+
+    Time is the latest ``called_at`` seen. ``ended`` receives the closed rows, and the open row of a run
+    when it is forgotten. A later call starts such a run afresh. If that call is itself too old it may be
+    a repeat of a forgotten one, and goes to ``overdue`` instead of being counted.
+    """
+
+    def __init__(self, folder: Folder, silent_for: timedelta):
+        self.silent_for = silent_for
+        self.ended = AppendTable(folder / "ended_runs")
+        self.overdue = AppendTable(folder / "overdue_steps")
+        self.open = ReplaceTable(folder / "open_runs")
+        self.memory = ReplaceTable(folder / "run_memory")
+
+    def add_batch(self, calls: DataFrame, batch: int) -> None:
+        memory = self.memory.read_batch(batch - 1) if batch > 0 else None
+        with temporary_folder(self.ended.folder.spark) as scratch:
+            arrived = materialized(_unseen_steps(calls, memory), scratch)
+            too_old = F.lit(False)
+            if memory is not None:
+                too_old = F.isnull("seen_through") & (F.col("called_at") < self._horizon(memory)).eqNullSafe(True)
+            steps = arrived.filter(~too_old)
+            rows = materialized(staged_runs(steps, memory, batch, scratch=scratch), scratch)
+            open_rows = rows.filter(F.col("finished") == "N")
+            if memory is not None:
+                open_rows = replace_by_key(self.open.read_batch(batch - 1), steps, RUN_KEY, open_rows).drop("action")
+
+            remembered = materialized(remember_runs(steps, batch, memory), scratch)
+            active = remembered.filter(F.col("last_seen") >= self._horizon(remembered)).select(*RUN_KEY).distinct()
+            expired = open_rows.join(active, RUN_KEY, "left_anti").withColumn("run_state", F.lit("expired"))
+            closed = rows.filter(F.col("finished") == "Y").withColumn("run_state", F.lit("closed"))
+            self.overdue.commit(arrived.filter(too_old).drop("seen_through"), batch)
+            self.ended.commit(closed.unionByName(expired), batch)
+            self.open.commit(open_rows.join(active, RUN_KEY, "left_semi"), batch)
+            self.memory.commit(remembered.join(active, RUN_KEY, "left_semi"), batch)
+        for state in (self.open, self.memory):
+            state.discard_own_versions(before=batch - 1)
+
+    def read(self) -> DataFrame:
+        """Every row with its ``run_state``: closed, expired or open."""
+        return self.ended.read().unionByName(self.open.read().withColumn("run_state", F.lit("open")))
+
+    def _horizon(self, memory: DataFrame):
+        return memory.agg(F.max("last_seen") - self.silent_for).scalar()
+
+
+def silence_alerts(calls: DataFrame, silent_for: timedelta) -> DataFrame:
+    """From calls in ``called_at`` order, the non-final ones that no call of their run followed in time.
+
+    A run's calls form a session that ends after that much silence, and only its last call is kept as
+    state. The watermark closes it once any call, to the millisecond, is past the deadline.
+    """
+    last = F.col("last")
+    return (
+        normalize_status(parse_calls(calls))
+        .withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("called_at"))))
+        .withWatermark("event_time", "1 millisecond")
+        .groupBy(*RUN_KEY, F.session_window("event_time", f"{int(silent_for.total_seconds())} seconds"))
+        .agg(F.max(F.struct("called_at", "call_seq", "step_no", "is_final")).alias("last"))
+        .filter(~last["is_final"])
+        .select("last.call_seq", *RUN_KEY, "last.step_no", (last["called_at"] + silent_for).alias("deadline"))
+    )
