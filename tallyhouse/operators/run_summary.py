@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.steps import COUNTERS, FINAL_STEP, RUN_KEY, describe, each
+from tallyhouse.operators.steps import COUNTERS, FINAL_STEP, RUN_KEY, describe, each, steps_with_repeats
 
 DIMENSIONS = ["area", "subject", "load_kind", "schema_name", "table_name", "base_date", "round_no"]
 STATUS = ["run_end", "run_elapsed", "result_code", "error_no", "error_text"]
@@ -43,14 +43,19 @@ def run_facts(steps: DataFrame) -> DataFrame:
     return describe_runs(runs).withColumn("complete", ~F.col("last_failed") & (F.col("step_no") >= FINAL_STEP))
 
 
+def run_outcomes(calls: DataFrame) -> DataFrame:
+    """From raw calls, the ``run_facts`` that are no counts or sums. They take a single shuffle."""
+    return run_facts(steps_with_repeats(calls)).drop("call_count", *COUNTERS)
+
+
 def describe_runs(runs: DataFrame) -> DataFrame:
     """Derive dimensions and status once per run, from its ``OPENING_FIELDS`` and ``CLOSING_FIELDS``."""
     return describe(runs.withColumns({"step_start": F.col("run_start"), "run_end": F.col("step_end")}))
 
 
-def latest_runs(runs: DataFrame) -> DataFrame:
-    """Of ``run_facts``, the outcome of each program's latest run and the program's number of runs."""
-    return runs.groupBy("program_id").agg(
+def latest_runs(calls: DataFrame) -> DataFrame:
+    """From raw calls, the outcome of each program's latest run and the program's number of runs."""
+    return run_outcomes(calls).groupBy("program_id").agg(
         F.count("*").alias("runs"),
         F.max("run_start").alias("run_start"),
         *each(F.max_by, ["last_failed", "complete", "latest_end"], "run_start"),

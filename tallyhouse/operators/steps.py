@@ -87,6 +87,11 @@ def prepare_steps(calls: DataFrame) -> DataFrame:
     return step_records(distinct_calls(parse_calls(calls)))
 
 
+def steps_with_repeats(calls: DataFrame) -> DataFrame:
+    """``prepare_steps`` without its shuffle, for results that a redelivered call cannot change."""
+    return step_records(parse_calls(calls))
+
+
 def step_records(typed: DataFrame) -> DataFrame:
     """Complete typed calls, or stored detail rows, to step records."""
     return route_row_counts(describe(typed))

@@ -10,7 +10,6 @@ from tallyhouse.operators import control_lists, launch, scripts
 from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.control_lists import CATALOG_FIELDS
 from tallyhouse.operators.run_summary import latest_runs
-from tallyhouse.plans.run_log import read_run_outcomes
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.formats import JSON_LINES
 from tallyhouse.sources.inputs import input_views, read_input
@@ -105,7 +104,7 @@ def parameterized_query(spark: SparkSession, data_dir: str, script: str | None =
 def job_outcome_totals(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Tally the enabled jobs by how their latest logged run ended, per catalog and overall."""
     catalog = control_lists.job_catalog(_lines(spark, data_dir, lists_dir))
-    return launch.job_outcome_totals(launch.logged_outcomes(catalog, latest_runs(read_run_outcomes(spark, data_dir))))
+    return launch.job_outcome_totals(launch.logged_outcomes(catalog, latest_runs(read_input(spark, data_dir, "step_calls"))))
 
 
 def load_environment(spark: SparkSession, path: str | None = None) -> launch.Environment:

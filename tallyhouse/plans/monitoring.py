@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators import monitoring, run_models
-from tallyhouse.operators.steps import RUN_KEY, parse_calls
+from tallyhouse.operators.run_summary import run_facts, run_outcomes
+from tallyhouse.operators.steps import RUN_KEY, parse_calls, prepare_steps
 from tallyhouse.plans.defaults import NEW_BATCH_FROM
-from tallyhouse.plans.run_log import read_run_outcomes, read_runs, read_steps
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.tables import ReplaceTable
@@ -17,45 +17,53 @@ from tallyhouse.sources.tables import ReplaceTable
 
 def daily_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day and area how many loads ran, finished, failed or hid an error, and the rows moved."""
-    return monitoring.daily_load_summary(read_runs(spark, data_dir))
+    return monitoring.daily_load_summary(run_facts(_steps(spark, data_dir)))
 
 
 def stalled_runs(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01", silent_hours: int = 24) -> DataFrame:
     """List the runs that neither ended nor failed and have gone silent."""
-    return monitoring.stalled_runs(read_runs(spark, data_dir), as_of, timedelta(hours=silent_hours))
+    return monitoring.stalled_runs(run_facts(_steps(spark, data_dir)), as_of, timedelta(hours=silent_hours))
 
 
 def failed_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each failed run to the first later run that completed its program and base date."""
-    return monitoring.failed_run_recovery(read_run_outcomes(spark, data_dir))
+    return monitoring.failed_run_recovery(run_outcomes(_calls(spark, data_dir)))
 
 
 def slowest_steps(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the slowest steps of each area and month, as candidates for tuning."""
-    return monitoring.slowest_steps(read_steps(spark, data_dir), count)
+    return monitoring.slowest_steps(_steps(spark, data_dir), count)
 
 
 def peak_run_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's highest number of loads running at once, to size the target system."""
-    return monitoring.peak_run_concurrency(parse_calls(read_input(spark, data_dir, "step_calls")))
+    return monitoring.peak_run_concurrency(parse_calls(_calls(spark, data_dir)))
 
 
 def approx_step_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail durations of steps per area and month."""
-    return monitoring.step_percentiles(read_steps(spark, data_dir))
+    return monitoring.step_percentiles(_steps(spark, data_dir))
 
 
 def step_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the overhead and the cost per row of each kind of step, to see where batching would pay."""
-    return run_models.step_cost_model(read_steps(spark, data_dir))
+    return run_models.step_cost_model(_steps(spark, data_dir))
 
 
 def run_failure_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learn_before: str = NEW_BATCH_FROM
 ) -> DataFrame:
     """Learn from earlier runs how likely a run is to hit an error, and score the later runs."""
-    runs = read_run_outcomes(spark, data_dir)
+    runs = run_outcomes(_calls(spark, data_dir))
     earlier = F.col("run_start") < wall_clock(learn_before)
     table = ReplaceTable(output_folder(spark, out_dir) / "failure_risk_model")
     model = table.commit(run_models.fit_failure_risk(runs.filter(earlier)))
     return run_models.score_failure_risk(runs.filter(~earlier), model).select(*RUN_KEY, "had_error", "risk")
+
+
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "step_calls")
+
+
+def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare_steps(_calls(spark, data_dir))

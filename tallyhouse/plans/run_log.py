@@ -58,7 +58,7 @@ def merge_run_log(
 def mark_known_runs(spark: SparkSession, data_dir: str, new_from: str = NEW_BATCH_FROM) -> DataFrame:
     """Tell for each call received since ``new_from`` whether its run is new, open or recorded."""
     earlier, later = _split(_calls(spark, data_dir), new_from)
-    marked = staged_runs.mark_known_runs(steps.prepare_steps(later), _with_repeats(earlier))
+    marked = staged_runs.mark_known_runs(steps.prepare_steps(later), steps.steps_with_repeats(earlier))
     return marked.select("call_seq", *RUN_KEY, "run_state")
 
 
@@ -66,7 +66,7 @@ def replace_open_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, new_from: str = NEW_BATCH_FROM
 ) -> DataFrame:
     """Bring the table of each open run's last call up to date with the calls since ``new_from``."""
-    earlier, later = map(_with_repeats, _split(_calls(spark, data_dir), new_from))
+    earlier, later = map(steps.steps_with_repeats, _split(_calls(spark, data_dir), new_from))
     table = ReplaceTable(output_folder(spark, out_dir) / "open_calls")
     if not table.batches():
         table.commit(staged_runs.open_calls(earlier).withColumn("action", F.lit("inserted")))
@@ -75,7 +75,7 @@ def replace_open_runs(
 
 def run_log_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs that would be logged differently after switching the way of logging."""
-    return staged_runs.compare_log_versions(read_steps(spark, data_dir))
+    return staged_runs.compare_log_versions(_steps(spark, data_dir))
 
 
 def reject_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,7 +92,7 @@ def classify_programs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw calls into typed step records with classification, counters, durations and status."""
-    return read_steps(spark, data_dir).select(*STEP_COLUMNS)
+    return _steps(spark, data_dir).select(*STEP_COLUMNS)
 
 
 def step_detail_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,13 +105,13 @@ def step_detail_direct(spark: SparkSession, data_dir: str, out_dir: str | None =
 def unnest_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each run's records as a buffer, and read the buffers back as ordered detail rows."""
     table = ReplaceTable(output_folder(spark, out_dir) / "step_buffers")
-    stored = table.commit(step_buffers.buffer_steps(read_steps(spark, data_dir)))
+    stored = table.commit(step_buffers.buffer_steps(_steps(spark, data_dir)))
     return steps.buffered_detail(step_buffers.unnest_steps(stored)).select(*DETAIL_COLUMNS, "buffer_pos")
 
 
 def flush_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the step records per run and step, so that the retries of a step become one row."""
-    return run_summary.flush_rollup(read_steps(spark, data_dir))
+    return run_summary.flush_rollup(_steps(spark, data_dir))
 
 
 def call_timings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -136,25 +136,12 @@ def retain_recent(
     return retained.select("call_seq", *RUN_KEY, "run_date", "age_days")
 
 
-def read_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return steps.prepare_steps(_calls(spark, data_dir))
-
-
-def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_summary.run_facts(read_steps(spark, data_dir))
-
-
-def read_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run facts that a redelivered call cannot change, which saves the shuffle that drops those."""
-    return run_summary.run_facts(_with_repeats(_calls(spark, data_dir))).drop("call_count", *steps.COUNTERS)
-
-
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "step_calls")
 
 
-def _with_repeats(calls: DataFrame) -> DataFrame:
-    return steps.step_records(steps.parse_calls(calls))
+def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.prepare_steps(_calls(spark, data_dir))
 
 
 def _split(calls: DataFrame, new_from: str) -> tuple[DataFrame, DataFrame]:
@@ -163,7 +150,7 @@ def _split(calls: DataFrame, new_from: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _dated_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    detail = steps.direct_detail(read_steps(spark, data_dir))
+    detail = steps.direct_detail(_steps(spark, data_dir))
     return detail.select(*DETAIL_COLUMNS, monitoring.run_date().alias("run_date"))
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import schedule
 from tallyhouse.operators.control_lists import job_catalog
 from tallyhouse.operators.run_summary import latest_runs
-from tallyhouse.plans.run_log import read_run_outcomes
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.tables import ReplaceTable
@@ -53,4 +52,4 @@ def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_runs(read_run_outcomes(spark, data_dir))
+    return latest_runs(read_input(spark, data_dir, "step_calls"))

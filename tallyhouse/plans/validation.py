@@ -12,8 +12,8 @@ from tallyhouse.operators import profile_specs, profiles, signoff, snapshots
 from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.control_lists import control_records
 from tallyhouse.operators.profiles import assemble_snapshot, exact, validation_summary
+from tallyhouse.operators.run_summary import run_outcomes
 from tallyhouse.plans.defaults import FIRST_BUSINESS_DATE, LAST_BUSINESS_DATE, STAT_DATE
-from tallyhouse.plans.run_log import read_run_outcomes
 from tallyhouse.sources import periods
 from tallyhouse.sources.folders import materialized, output_folder
 from tallyhouse.sources.inputs import SCHEMAS, read_input, read_inputs
@@ -156,8 +156,8 @@ def snapshot_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migration_signoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide per table whether its schema, snapshots and latest load allow signing off its migration."""
-    catalog, history = read_inputs(spark, data_dir, "column_catalog", "snapshot_history")
-    return signoff.migration_signoff(catalog, history, read_run_outcomes(spark, data_dir))
+    catalog, history, calls = read_inputs(spark, data_dir, "column_catalog", "snapshot_history", "step_calls")
+    return signoff.migration_signoff(catalog, history, run_outcomes(calls))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
