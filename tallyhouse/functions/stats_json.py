@@ -56,8 +56,9 @@ def number_at(stats: Column, key: str) -> Column:
 
 def whole_number_at(stats: Column, key: str) -> Column:
     """The whole number under a key, however it is spelled; null for anything else."""
-    number = _number(_value(stats, key, "string"), "decimal(38,19)")
-    return F.when(number % 1 == 0, number.try_cast("long"))
+    text = _value(stats, key, "string")
+    number = _number(text, "decimal(38,19)")
+    return F.coalesce(_number(text, "long"), F.when(number % 1 == 0, number.try_cast("long")))
 
 
 def numbers_at(stats: Column, key: str) -> Column:

@@ -18,9 +18,12 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 UNKNOWN_DURATION = "xx"
 
-_MONTH = "(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])"
-_DAY = _MONTH + "[0-9]{2}"
-_TIME = _DAY + "[0-9]{4}[0-5][0-9]"
+# Patterns that match real months, days and times only. Testing a pattern is much cheaper than parsing,
+# and keeps the generated code of a filter small enough for the JVM to compile.
+_MONTH = r"(?!0000)\d{4}(?:0[1-9]|1[0-2])"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_DAY = rf"{_MONTH}(?:0[1-9]|1\d|2[0-8]|(?<!02)(?:29|30)|(?<=0[13578]|1[02])31|(?<=(?:{_LEAP_YEAR})02)29)"
+_TIME = rf"{_DAY}(?:[01]\d|2[0-3])[0-5]\d[0-5]\d"
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -42,20 +45,22 @@ def business_clock(instant: datetime | str | None = None) -> datetime:
     return moment.astimezone(ZoneInfo(BUSINESS_ZONE)).replace(tzinfo=None)
 
 
-def compact_time(text: Column) -> Column:
-    """Parse yyyyMMddHHmmss; null unless the text is exactly that and names a real time."""
+def is_compact_time(text: Column) -> Column:
+    """Whether the text is exactly yyyyMMddHHmmss and names a real time."""
+    return matches(text, _TIME)
+
+
+def checked_compact_time(text: Column) -> Column:
+    """Parse text for which ``is_compact_time`` holds."""
     digits = text.try_cast("long")
-    year, month, day_of_month, hour, minute, second = (
-        quotient(digits, 10**power) for power in (10, 8, 6, 4, 2, 0)
-    )
-    parts = (year, month % 100, day_of_month % 100, hour % 100, minute % 100, second % 100)
-    return F.when(matches(text, _TIME), F.try_make_timestamp_ntz(*(part.cast("int") for part in parts)))
+    year, *rest = (quotient(digits, 10**power) for power in (10, 8, 6, 4, 2, 0))
+    return F.try_make_timestamp_ntz(year.cast("int"), *((part % 100).cast("int") for part in rest))
 
 
-def compact_time_with_fraction(text: Column) -> Column:
-    """Parse yyyyMMddHHmmss followed by up to six digits of a second; otherwise null."""
-    micros = F.rpad(F.substring(text, 15, 6), 6, "0").cast("long")
-    return F.when(matches(text, "[0-9]{14,20}"), compact_time(F.substring(text, 1, 14)) + _micros(micros))
+def compact_time(text: Column) -> Column:
+    """Parse yyyyMMddHHmmss followed by up to six digits of a second; null for any other text."""
+    micros = F.rpad(F.substring(text, 15, 6), 6, "0").try_cast("long")
+    return F.when(matches(text, _TIME + r"\d{0,6}"), checked_compact_time(F.substring(text, 1, 14)) + _micros(micros))
 
 
 def compact_day(text: Column) -> Column:
@@ -64,6 +69,11 @@ def compact_day(text: Column) -> Column:
     return F.when(matches(text, _DAY), iso.try_cast("date"))
 
 
+def is_compact_period(text: Column) -> Column:
+    """Whether the text is exactly a real yyyyMMdd day or yyyyMM month."""
+    return matches(text, f"{_DAY}|{_MONTH}")
+
+
 def starts_with_month(text: Column) -> Column:
     """Whether the first six characters are a real yyyyMM."""
     return text.rlike(rf"\A{_MONTH}")

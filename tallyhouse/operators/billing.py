@@ -24,9 +24,11 @@ NOT_DUE = "Z"
 SCHEDULED_PRODUCTS = ("2", "7", "8")
 
 # The totals kept per item. They combine across loads, so new lines never need the old ones.
-_MAXIMA = ["member_no", "member_seq", "last_installment", "agreed_months", "highest_paid"]
-_MINIMA = ["hold_code"]
-_SUMS = ["month_lines", "paid_lines", "paid_in_time"]
+_TOTALS = {
+    F.max: ["member_no", "member_seq", "last_installment", "agreed_months", "highest_paid"],
+    F.min: ["hold_code"],
+    F.sum: ["month_lines", "paid_lines", "paid_in_time"],
+}
 
 
 def is_live_line() -> Column:
@@ -53,8 +55,11 @@ def billable_items(credit: DataFrame) -> DataFrame:
 
 
 def match_live_credit(items: DataFrame, billable: DataFrame) -> DataFrame:
-    """Keep the items among ``billable_items``. After the roll-up this reuses its partitioning."""
-    return items.join(billable, ITEM_KEY, "left_semi")
+    """Keep the rolled-up items that are among ``billable_items``, reusing the partitioning of both.
+
+    This is an inner join because the optimizer may move a semi join down to the far more numerous lines.
+    """
+    return items.join(billable, ITEM_KEY)
 
 
 def account_terms(headers: DataFrame) -> DataFrame:
@@ -108,7 +113,11 @@ def flag_billing_lines(joined: DataFrame) -> DataFrame:
 
 
 def item_totals(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Aggregate a table or a stream of lines into the totals from which an item's status follows."""
+    """Aggregate lines into the totals from which an item's status follows.
+
+    The minimum of a text would make Spark sort all lines. So lines are first hashed by item and hold code,
+    and only the few rows that remain are sorted.
+    """
     installment, paid = F.col("installment_no"), F.col("paid")
     headers, in_time = F.col("header_count"), F.col("in_time")
     reached, unreached = F.col("reached_by_any"), ~F.col("reached_by_all")
@@ -118,23 +127,29 @@ def item_totals(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         .otherwise(0)
     )
     paid_in_time = F.coalesce(F.when(in_time > 0, paid * in_time), F.when(in_time < headers, 0))
+    hold_code = F.least(F.when(reached, F.col("hold_code")), F.when(unreached, NOT_DUE))
     return (
         flag_billing_lines(join_billing_header(lines, accounts))
-        .groupBy(*ITEM_KEY)
+        .groupBy(*ITEM_KEY, hold_code.alias("hold_code"))
         .agg(
             F.max("member_no").alias("member_no"),
             F.max("member_seq").alias("member_seq"),
             F.max(counted_installment).alias("last_installment"),
             F.max("month_count").alias("agreed_months"),
             F.max("paid").alias("highest_paid"),
-            F.min(F.least(F.when(reached, F.col("hold_code")), F.when(unreached, NOT_DUE))).alias("hold_code"),
             F.sum(F.when(F.isnotnull("month_count"), headers)).alias("month_lines"),
             F.sum(paid * headers).alias("paid_lines"),
             F.sum(paid_in_time).alias("paid_in_time"),
         )
+        .groupBy(*ITEM_KEY)
+        .agg(*_combined_totals())
     )
 
 
+def _combined_totals() -> list[Column]:
+    return [combine(name).alias(name) for combine, names in _TOTALS.items() for name in names]
+
+
 def with_fully_paid(totals: DataFrame) -> DataFrame:
     """Decide whether an item is settled: as a lump sum, line by line, or by its agreed instalments."""
     month_lines, agreed = F.col("month_lines"), F.col("agreed_months")
@@ -147,28 +162,27 @@ def with_fully_paid(totals: DataFrame) -> DataFrame:
     )
 
 
-def billed_item_totals(lines: DataFrame, headers: DataFrame, credit: DataFrame) -> DataFrame:
-    """The status and the totals of every item with a header and live credit."""
-    return with_fully_paid(match_live_credit(item_totals(lines, account_terms(headers)), billable_items(credit)))
-
-
 def billing_rollup(lines: DataFrame, headers: DataFrame, credit: DataFrame) -> DataFrame:
     """One row per bill item: its member, last instalment, fully-paid flag and hold code."""
-    return billed_item_totals(lines, headers, credit).select(*ITEM_KEY, *STATUS_COLUMNS)
-
-
-def merge_item_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Add the totals of new lines to the stored ones; return the touched items with an ``action``."""
-    before = stored.select(*ITEM_KEY, F.struct(*_MAXIMA, *_MINIMA, *_SUMS, "fully_paid").alias("old"))
-    old = F.col("old")
-    merged = arrived.join(before, ITEM_KEY, "left").withColumns(
-        {name: F.greatest(name, old[name]) for name in _MAXIMA}
-        | {name: F.least(name, old[name]) for name in _MINIMA}
-        | {name: F.coalesce(F.col(name) + old[name], name, old[name]) for name in _SUMS}
+    totals = match_live_credit(item_totals(lines, account_terms(headers)), billable_items(credit))
+    return with_fully_paid(totals).select(*ITEM_KEY, *STATUS_COLUMNS)
+
+
+def merge_item_totals(stored: DataFrame | None, lines: DataFrame, accounts: DataFrame, billable: DataFrame) -> DataFrame:
+    """Add new lines to stored totals; return the touched items' totals and status, with an ``action``."""
+    arrived = match_live_credit(item_totals(lines, accounts), billable)
+    if stored is None:
+        return with_fully_paid(arrived).withColumn("action", F.lit("inserted"))
+    status = F.struct(*STATUS_COLUMNS)
+    merged = (
+        stored.select(*arrived.columns, status.alias("old_status"))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*ITEM_KEY)
+        .agg(*_combined_totals(), F.max("old_status").alias("before"), F.bool_or(F.isnull("old_status")).alias("touched"))
+        .filter("touched")
     )
-    same = F.struct(*STATUS_COLUMNS) == F.struct(*(old[name].alias(name) for name in STATUS_COLUMNS))
-    action = F.when(old.isNull(), "inserted").when(same, "unchanged").otherwise("updated")
-    return with_fully_paid(merged).withColumn("action", action).drop("old")
+    action = F.when(F.isnull("before"), "inserted").when(F.col("before") == status, "unchanged").otherwise("updated")
+    return with_fully_paid(merged).withColumn("action", action).drop("before", "touched")
 
 
 def member_status(items: DataFrame) -> DataFrame:

@@ -10,21 +10,22 @@ from tallyhouse.functions.times import (
     business_clock,
     business_time,
     compact_day,
-    compact_time_with_fraction,
+    compact_time,
     day_text,
+    is_compact_period,
     month_text,
     starts_with_month,
 )
 
 MONTHS_BACK = 14
-SUPPORTED_YEARS = (1900, 9998)
+SUPPORTED_YEARS = ("1900", "9998")
 
 
 def parse_compact_times(rows: DataFrame, column: str, parsed: str, status: str = "status") -> DataFrame:
     """Parse a column of digit timestamps, and tell for each value whether it is ok, missing or invalid."""
     text = named(column)
     verdict = F.when(F.isnotnull(parsed), "ok").when(text != "", "invalid").otherwise("missing")
-    return rows.withColumn(parsed, compact_time_with_fraction(text)).withColumn(status, verdict)
+    return rows.withColumn(parsed, compact_time(text)).withColumn(status, verdict)
 
 
 def with_base_period(rows: DataFrame, column: str) -> DataFrame:
@@ -39,15 +40,9 @@ def with_base_period(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def working_day(base_date: Column) -> Column:
-    """The day that a yyyyMMdd or yyyyMM base date stands for; null outside the ``SUPPORTED_YEARS``."""
-    parsed = compact_day(F.when(F.length(base_date) == 6, F.concat(base_date, F.lit("01"))).otherwise(base_date))
-    return F.when(F.year(parsed).between(*SUPPORTED_YEARS), parsed)
-
-
 def with_relative_dates(rows: DataFrame, column: str) -> DataFrame:
-    """Add the date variables of batch scripts, dropping rows whose base date is no ``working_day``."""
-    today = F.col("_day")
+    """Add the date variables of batch scripts, keeping the rows whose base date is a real day or month."""
+    base_date, today = named(column), F.col("_day")
     first = F.trunc(today, "month")
 
     def month(offset: Column | int) -> Column:
@@ -66,7 +61,8 @@ def with_relative_dates(rows: DataFrame, column: str) -> DataFrame:
         "previous_month_end": day_text(F.date_sub(first, 1)),
         "second_previous_month_end": day_text(F.date_sub(F.add_months(first, -1), 1)),
     }
-    dated = rows.withColumn("_day", working_day(named(column))).filter(today.isNotNull())
+    usable = is_compact_period(base_date) & F.substring(base_date, 1, 4).between(*SUPPORTED_YEARS)
+    dated = rows.filter(usable).withColumn("_day", compact_day(F.rpad(base_date, 8, "01")))
     return dated.withColumns(variables).drop("_day")
 
 

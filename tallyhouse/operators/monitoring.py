@@ -18,6 +18,8 @@ from tallyhouse.operators.steps import COUNTERS, FAILED, FINAL_STEP, RUN_KEY, ea
 from tallyhouse.sources.folders import materialized
 
 PERCENTILES = (50, 95, 99)
+HOUR_KEY = ["hour_start", "area"]
+HOURLY_COUNTS = ["calls", "failed_calls", "late_calls", "rejected_rows"]
 
 
 def run_date() -> Column:
@@ -139,12 +141,21 @@ def step_percentiles(steps: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
-def hourly_errors(steps: DataFrame) -> DataFrame:
-    """Calls, failures, late calls and rejected rows per area and hour, of a table or a stream."""
+def hourly_contributions(steps: DataFrame) -> DataFrame:
+    """What each call adds to the ``HOURLY_COUNTS`` of its area and hour."""
     happened = F.coalesce("step_end", "called_at")
-    return steps.groupBy(hour_start(happened).alias("hour_start"), "area").agg(
-        F.count("*").alias("calls"),
-        F.count_if("failed").alias("failed_calls"),
-        F.count_if(F.col("called_at") > happened + timedelta(hours=1)).alias("late_calls"),
-        F.sum("reject_count").alias("rejected_rows"),
+    is_late = F.col("called_at") > happened + timedelta(hours=1)
+    counts = zip(HOURLY_COUNTS, (F.lit(1), F.col("failed"), is_late, F.col("reject_count")), strict=True)
+    return steps.select(
+        "call_seq", hour_start(happened).alias("hour_start"), "area", *(n.cast("long").alias(name) for name, n in counts)
     )
+
+
+def add_hourly_errors(stored: DataFrame | None, contributions: DataFrame) -> DataFrame:
+    """The new totals of the hours that the contributions touch."""
+    totals = contributions.groupBy(*HOUR_KEY).agg(*each(F.sum, HOURLY_COUNTS))
+    if stored is None:
+        return totals
+    before = stored.select(*HOUR_KEY, F.struct(*HOURLY_COUNTS).alias("before"))
+    added = {name: F.col(name) + F.coalesce(F.col("before")[name], F.lit(0)) for name in HOURLY_COUNTS}
+    return totals.join(before, HOUR_KEY, "left").withColumns(added).drop("before")

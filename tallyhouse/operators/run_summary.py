@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.steps import COUNTERS, FINAL_STEP, RUN_KEY, describe, each, steps_with_repeats
+from tallyhouse.operators.steps import COUNTERS, FINAL_STEP, RUN_KEY, SUCCEEDED, describe, each, steps_with_repeats
 
 DIMENSIONS = ["area", "subject", "load_kind", "schema_name", "table_name", "base_date", "round_no"]
 STATUS = ["run_end", "run_elapsed", "result_code", "error_no", "error_text"]
@@ -33,6 +33,8 @@ def run_facts(steps: DataFrame) -> DataFrame:
         *each(F.max_by, [*CLOSING_FIELDS, "step_name"], "call_seq"),
         *each(F.sum, COUNTERS),
         F.count("*").alias("call_count"),
+        F.min("call_seq").alias("first_call"),
+        F.max("call_seq").alias("last_call"),
         F.max_by("target_table", "call_seq").alias("last_target"),
         F.max_by("failed", "call_seq").alias("last_failed"),
         F.bool_or("failed").alias("had_error"),
@@ -72,8 +74,31 @@ def yes_no(condition: Column) -> Column:
 
 
 def run_summary(steps: DataFrame) -> DataFrame:
-    """The summary that logging a table or a stream of steps directly leaves behind."""
-    return _logged_directly(run_facts(steps), opens_run=F.col("call_count") == 1).select(*SUMMARY_COLUMNS)
+    """The summary that logging the steps directly leaves, with each run's first and last call number."""
+    runs = _logged_directly(run_facts(steps), opens_run=F.col("call_count") == 1)
+    return runs.select(*SUMMARY_COLUMNS, "first_call", "last_call")
+
+
+def extend_run_summary(summary: DataFrame | None, steps: DataFrame) -> DataFrame:
+    """The touched runs of a stored ``run_summary`` as if the new steps had arrived in call order."""
+    arrived = run_summary(steps)
+    if summary is None:
+        return arrived
+    runs = (
+        summary.select(*arrived.columns)
+        .unionByName(arrived.withColumn("touched", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*RUN_KEY)
+        .agg(
+            *each(F.min_by, [*DIMENSIONS, "first_call"], "first_call"),
+            *each(F.max_by, [*STATUS, "step_code", "last_call"], "last_call"),
+            *each(F.sum, COUNTERS),
+            F.max("touched").alias("touched"),
+        )
+        .filter("touched")
+    )
+    has_text = (F.col("result_code") == SUCCEEDED) | ~F.col("error_text").isin(" ", "")
+    raw = {"step_no": F.col("step_code").cast("long"), "error_text": F.when(has_text, F.col("error_text"))}
+    return _logged_directly(runs.withColumns(raw), F.col("first_call") == F.col("last_call")).select(*arrived.columns)
 
 
 def _logged_directly(runs: DataFrame, opens_run: Column) -> DataFrame:

@@ -119,12 +119,11 @@ def version_changes(history: DataFrame) -> DataFrame:
         sampled_slice(history, [*VERSION_KEY, *_VERSION_ORDER]),
         old=(F.max, F.struct(*_VERSION_ORDER, *_CONTENT)),
     )
-    later = linked.filter(F.isnotnull("old")).withColumns(
-        {"new": F.struct(*_CONTENT), "previous_id": F.col("old.snapshot_id")}
-    )
+    later = linked.withColumns({"new": F.struct(*_CONTENT), "previous_id": F.col("old.snapshot_id")})
+    rewritten = later.filter(F.col("old").dropFields(*_VERSION_ORDER) != F.col("new"))
     values = [F.col(name)[F.col("metric")].alias(f"{name}_value") for name in ("old", "new")]
     return (
-        _metric_pairs(later, "old", "new")
+        _metric_pairs(rewritten, "old", "new")
         .select("snapshot_id", "previous_id", *VERSION_KEY, "seq", "metric", *values)
         .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )

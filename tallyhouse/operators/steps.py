@@ -1,9 +1,6 @@
-"""From the raw calls that load programs make to the run log, to typed step records and detail rows.
+"""From the raw calls that load programs make to the run log, to typed step records and detail rows."""
 
-Everything here is a projection, apart from dropping redelivered calls, so it serves streams as well.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import matches, zero_padded
 from tallyhouse.functions.times import (
+    checked_compact_time,
     clock_text,
-    compact_time,
     epoch_seconds,
+    is_compact_time,
     seconds_between,
     starts_with_month,
 )
+from tallyhouse.operators.skew import top_per_group
 
 # Run log codes: the steps that end a run, the highest step, the two result codes, the error number of
 # a success, the schema of a table name without one, and the counter that each kind of DML adds to.
@@ -47,19 +46,20 @@ _TIMES = ["run_start", "step_start", "step_end"]
 
 
 def distinct_calls(calls: DataFrame) -> DataFrame:
-    """Each call once. A call that is delivered again is the same row with the same ``call_seq``."""
-    return calls.dropDuplicates(["call_seq"])
+    """Each call once. A call that is delivered again is the same row with the same ``call_seq``.
+
+    Like ``dropDuplicates`` this drops copies before the shuffle too, but without an aggregate per column.
+    """
+    return top_per_group(calls, "copy_no", ["call_seq"], ["call_seq"], 1).drop("copy_no")
 
 
 @cache
 def reject_reason() -> Column:
     """The first reason why a raw call cannot be logged, or null if it is well-formed."""
-    bad_time = F.lit(False)
-    for name, parsed in _parsed_times().items():
-        bad_time |= F.isnotnull(name) & parsed.isNull()
+    run_start, step_start, step_end = (is_compact_time(F.col(name)) for name in _TIMES)
     return (
         F.when(F.isnull("program_id") | F.isnull("run_start"), "key")
-        .when(bad_time, "time")
+        .when(~(run_start & step_start & step_end), "time")
         .when(F.isnull("step_no") | ~F.col("step_no").between(0, HIGHEST_STEP), "step")
         .when(~matches(F.col("row_count"), "[+-]?[0-9]{1,12}"), "count")
         .when(~starts_with_month(F.col("base_date")), "month")
@@ -68,7 +68,7 @@ def reject_reason() -> Column:
 
 @cache
 def _parsed_times() -> dict[str, Column]:
-    return {name: compact_time(F.col(name)) for name in _TIMES}
+    return {name: checked_compact_time(F.col(name)) for name in _TIMES}
 
 
 def reject_steps(calls: DataFrame) -> DataFrame:
@@ -196,21 +196,26 @@ def counter_total() -> Column:
     return F.expr(" + ".join(COUNTERS))
 
 
-def each(aggregate, names: Sequence[str], *arguments) -> list[Column]:
+def each(aggregate: Callable[..., Column], names: Iterable[str], *arguments: str) -> list[Column]:
     """The same aggregate of several columns, each under its own name."""
     return [aggregate(name, *arguments).alias(name) for name in names]
 
 
-def direct_detail(steps: DataFrame, logged: DataFrame | None = None) -> DataFrame:
+def run_openers(calls: DataFrame, logged: DataFrame | None = None) -> DataFrame:
+    """Of raw calls, the ``call_seq`` of each run's first, unless the run already occurs in ``logged``."""
+    openers = parse_calls(calls).groupBy(*RUN_KEY).agg(F.min("call_seq").alias("call_seq"))
+    if logged is not None:
+        openers = openers.join(logged.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
+    return openers.select("call_seq")
+
+
+def direct_detail(steps: DataFrame, openers: DataFrame) -> DataFrame:
     """Detail rows as they are written call by call.
 
-    The call that opens a run shows the time since the run began instead of its own duration. Runs that
-    occur in ``logged`` were opened earlier. Openers are joined by ``call_seq``, which cannot be skewed.
+    The ``run_openers`` show the time since their run began instead of their own duration. They are
+    joined by ``call_seq``, which cannot be skewed and by which the steps are partitioned already.
     """
-    openers = steps.groupBy(*RUN_KEY).agg(F.min("call_seq").alias("call_seq"))
-    if logged is not None:
-        openers = openers.join(logged.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
-    return steps.join(openers.select("call_seq", F.lit(True).alias("opens_run")), "call_seq", "left").withColumns(
+    return steps.join(openers.withColumn("opens_run", F.lit(True)), "call_seq", "left").withColumns(
         {
             "step_elapsed": F.when(F.col("opens_run"), F.col("run_elapsed")).otherwise(F.col("step_elapsed")),
             "row_count": F.coalesce("row_count", F.lit(0)),

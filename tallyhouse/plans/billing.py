@@ -15,7 +15,7 @@ from tallyhouse.sources.tables import ReplaceTable, UpsertTable
 def billing_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the status table of bill items: member, last instalment, fully-paid flag and hold code."""
     table = ReplaceTable(output_folder(spark, out_dir) / "bill_item_status")
-    return table.commit(billing.billing_rollup(*_ledgers(spark, data_dir)))
+    return table.store(billing.billing_rollup(*_ledgers(spark, data_dir)))
 
 
 def billing_rollup_refresh(
@@ -46,11 +46,8 @@ def refresh_item_status(table: UpsertTable, lines: DataFrame, headers: DataFrame
         loaded_through = table.history().agg(F.max("loaded_through")).first()[0]
         if loaded_through is not None:
             lines = lines.filter(F.col("loaded_at") > wall_clock(loaded_through))
-    arrived = billing.billed_item_totals(lines, headers, credit)
-    changes = billing.merge_item_totals(arrived.limit(0) if stored is None else stored, arrived)
-    batch = table.next_batch()
-    table.commit(changes.withColumn("loaded_through", lines.agg(F.max("loaded_at")).scalar()), batch)
-    return batch
+    changes = billing.merge_item_totals(stored, lines, billing.account_terms(headers), billing.billable_items(credit))
+    return table.commit(changes.withColumn("loaded_through", lines.agg(F.max("loaded_at")).scalar()))
 
 
 def billing_member_status(spark: SparkSession, data_dir: str) -> DataFrame:

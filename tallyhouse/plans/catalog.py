@@ -36,7 +36,7 @@ def export_job_catalog(
     """Export the cleaned warehouse and mart job lists as JSON, and read them back as one catalog."""
     catalog = control_lists.job_catalog(_lines(spark, data_dir, lists_dir))
     exports = ReplaceTable(output_folder(spark, out_dir) / "job_catalog", ["program_type"], JSON_LINES)
-    return exports.commit(catalog).select(*catalog.columns)
+    return exports.store(catalog).select(*catalog.columns)
 
 
 def select_jobs(
@@ -90,7 +90,7 @@ def run_launch(plan: DataFrame, script_texts: DataFrame, data_dir: str, out_dir:
     register_byte_functions(spark)
     with input_views(spark, data_dir):
         outcomes = scripts.run_jobs(plan, script_texts)
-    return launch.job_outcome_totals(AppendTable(output_folder(spark, out_dir) / "job_outcomes").commit(outcomes))
+    return launch.job_outcome_totals(AppendTable(output_folder(spark, out_dir) / "job_outcomes").store(outcomes))
 
 
 def parameterized_query(spark: SparkSession, data_dir: str, script: str | None = None, **params: str) -> DataFrame:

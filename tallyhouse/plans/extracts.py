@@ -17,9 +17,9 @@ def compare_extracts(
     """Write both systems' slips as CSV extracts, and store the rows in which the extracts differ."""
     out = output_folder(spark, out_dir)
     slips = _slips(spark, data_dir).filter(F.col("side").isin(*SIDES))
-    stored = ReplaceTable(out / "slip_extracts_csv", ["side"], CSV_EXTRACT).commit(slips)
+    stored = ReplaceTable(out / "slip_extracts_csv", ["side"], CSV_EXTRACT).store(slips)
     source, target = (stored.filter(F.col("side") == side).drop("side") for side in SIDES)
-    return ReplaceTable(out / "extract_differences").commit(extracts.compare_extracts(source, target, exclude))
+    return ReplaceTable(out / "extract_differences").store(extracts.compare_extracts(source, target, exclude))
 
 
 def extract_column_diffs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,12 +18,14 @@ from tallyhouse.operators.steps import (
     RUN_KEY,
     buffered_detail,
     direct_detail,
+    parse_calls,
     prepare_steps,
     reject_steps,
+    run_openers,
     step_records,
 )
 from tallyhouse.sources.folders import Folder, materialized, temporary_folder
-from tallyhouse.sources.tables import AppendTable, BatchTable, ReplaceTable, UpsertTable, append_rows
+from tallyhouse.sources.tables import AppendTable, ReplaceTable, UpsertTable, append_rows
 
 
 class RunLog:
@@ -39,36 +41,36 @@ class RunLog:
 
     def set_aside(self, calls: DataFrame) -> None:
         """Quarantine the malformed calls, with all their fields and the reason."""
-        self.quarantine.commit(_unseen(reject_steps(calls), calls, self.quarantine))
+        self.quarantine.commit(not_yet_in(self.quarantine, reject_steps(calls), calls))
 
     def append_direct_detail(self, calls: DataFrame) -> None:
-        steps = _unseen(prepare_steps(calls), calls, self.detail)
-        logged = self.detail.read() if self.detail.batches() else None
-        append_rows(self.detail, direct_detail(steps, logged), DETAIL_SCHEMA)
+        logged = self.detail.read().filter(since_oldest_run(parse_calls(calls))) if self.detail.batches() else None
+        detail = direct_detail(not_yet_in(self.detail, prepare_steps(calls), calls), run_openers(calls, logged))
+        append_rows(self.detail, detail, DETAIL_SCHEMA)
 
     def append_buffered_detail(self, calls: DataFrame) -> None:
-        append_rows(self.detail, buffered_detail(_unseen(prepare_steps(calls), calls, self.detail)), DETAIL_SCHEMA)
+        append_rows(self.detail, buffered_detail(not_yet_in(self.detail, prepare_steps(calls), calls)), DETAIL_SCHEMA)
 
     def load_direct(self, calls: DataFrame) -> None:
         """Log calls one after another: insert new runs into the summary and update known ones."""
         self.set_aside(calls)
         self.append_direct_detail(calls)
-        self._upsert_summary(update_run_log)
+        self.upsert_summary(update_run_log)
 
     def flush(self, calls: DataFrame) -> None:
         """Log calls as one flush of their programs' buffers."""
         self.set_aside(calls)
         self.append_buffered_detail(calls)
-        self._upsert_summary(merge_run_log)
+        self.upsert_summary(merge_run_log)
 
     def load_staged(self, calls: DataFrame) -> None:
         """Log calls through the table of open runs, from which final calls move rows to the closed ones."""
         self.set_aside(calls)
         self.append_direct_detail(calls)
-        for batch in self._batches_missing_from(self.open_runs):
+        for batch in self.detail.batches_not_in(self.open_runs):
             steps, memory = step_records(self.detail.read_batch(batch)), None
             if batch > 0:
-                earlier = self.detail.history().filter(F.col("batch") < batch).filter(_since_oldest_run(steps))
+                earlier = self.detail.history().filter(F.col("batch") < batch).filter(since_oldest_run(steps))
                 memory = remember_runs(step_records(earlier), F.col("batch"))
             with temporary_folder(self.spark) as scratch:
                 rows = materialized(staged_runs(steps, memory, batch, scratch=scratch), scratch)
@@ -78,18 +80,16 @@ class RunLog:
                     still_open = replace_by_key(self.open_runs.read(), steps, RUN_KEY, still_open)
                 self.open_runs.commit(still_open.select(*rows.columns), batch)
 
-    def _upsert_summary(self, fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        for batch in self._batches_missing_from(self.summary):
+    def upsert_summary(self, fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Bring the summary level with the detail table, by a function of the stored runs and new steps."""
+        for batch in self.detail.batches_not_in(self.summary):
             steps = step_records(self.detail.read_batch(batch))
-            stored = self.summary.read().filter(_since_oldest_run(steps)) if batch > 0 else None
+            stored = self.summary.read().filter(since_oldest_run(steps)) if batch > 0 else None
             self.summary.commit(fold(stored, steps), batch)
 
-    def _batches_missing_from(self, table: BatchTable) -> list[int]:
-        return sorted(set(self.detail.batches()) - set(table.batches()))
 
-
-def _unseen(rows: DataFrame, calls: DataFrame, table: AppendTable) -> DataFrame:
-    """Of rows made from the calls, those that the table lacks.
+def not_yet_in(table: AppendTable, rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """Of rows made from the calls, those whose ``call_seq`` the table lacks.
 
     Stored calls below the lowest new number are not read, as file statistics rule them out.
     """
@@ -99,7 +99,7 @@ def _unseen(rows: DataFrame, calls: DataFrame, table: AppendTable) -> DataFrame:
     return rows.join(table.read().filter(F.col("call_seq") >= F.lit(lowest)), "call_seq", "left_anti")
 
 
-def _since_oldest_run(steps: DataFrame) -> Column:
+def since_oldest_run(steps: DataFrame) -> Column:
     """A filter that spares reading the stored runs that began before any of these."""
     oldest = steps.agg(F.min("run_start").cast("string")).first()[0]
     return F.col("run_start") >= F.lit(oldest).cast("timestamp_ntz")

@@ -57,7 +57,7 @@ def run_failure_risk(
     runs = run_outcomes(_calls(spark, data_dir))
     earlier = F.col("run_start") < wall_clock(learn_before)
     table = ReplaceTable(output_folder(spark, out_dir) / "failure_risk_model")
-    model = table.commit(run_models.fit_failure_risk(runs.filter(earlier)))
+    model = table.store(run_models.fit_failure_risk(runs.filter(earlier)))
     return run_models.score_failure_risk(runs.filter(~earlier), model).select(*RUN_KEY, "had_error", "risk")
 
 

@@ -70,7 +70,7 @@ def replace_open_runs(
     table = ReplaceTable(output_folder(spark, out_dir) / "open_calls")
     if not table.batches():
         table.commit(staged_runs.open_calls(earlier).withColumn("action", F.lit("inserted")))
-    return table.commit(changes.replace_by_key(table.read(), later, RUN_KEY, staged_runs.open_calls(later)))
+    return table.store(changes.replace_by_key(table.read(), later, RUN_KEY, staged_runs.open_calls(later)))
 
 
 def run_log_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def step_detail_direct(spark: SparkSession, data_dir: str, out_dir: str | None =
 def unnest_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each run's records as a buffer, and read the buffers back as ordered detail rows."""
     table = ReplaceTable(output_folder(spark, out_dir) / "step_buffers")
-    stored = table.commit(step_buffers.buffer_steps(_steps(spark, data_dir)))
+    stored = table.store(step_buffers.buffer_steps(_steps(spark, data_dir)))
     return steps.buffered_detail(step_buffers.unnest_steps(stored)).select(*DETAIL_COLUMNS, "buffer_pos")
 
 
@@ -117,7 +117,7 @@ def flush_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_timings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the date-partitioned table of how long the log took to answer each call."""
     table = PartitionedTable(output_folder(spark, out_dir) / "call_timings", "call_date", ["call_seq"])
-    return table.commit(steps.call_timings(_calls(spark, data_dir)))
+    return table.store(steps.call_timings(_calls(spark, data_dir)))
 
 
 def write_partitioned_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def retain_recent(
 ) -> DataFrame:
     """Write the part of the detail log that is within the retention period; runs stay or go whole."""
     table = ReplaceTable(output_folder(spark, out_dir) / "retained_step_detail")
-    retained = table.commit(changes.retain_recent(_dated_detail(spark, data_dir), "run_date", as_of, days))
+    retained = table.store(changes.retain_recent(_dated_detail(spark, data_dir), "run_date", as_of, days))
     return retained.select("call_seq", *RUN_KEY, "run_date", "age_days")
 
 
@@ -150,7 +150,7 @@ def _split(calls: DataFrame, new_from: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _dated_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    detail = steps.direct_detail(_steps(spark, data_dir))
+    detail = steps.direct_detail(_steps(spark, data_dir), steps.run_openers(_calls(spark, data_dir)))
     return detail.select(*DETAIL_COLUMNS, monitoring.run_date().alias("run_date"))
 
 

@@ -13,7 +13,7 @@ from tallyhouse.sources.tables import ReplaceTable
 def pivot_job_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the export's attribute rows into a table with one row per job."""
     wide = schedule.pivot_job_attributes(_attributes(spark, data_dir))
-    return ReplaceTable(output_folder(spark, out_dir) / "scheduler_jobs").commit(wide)
+    return ReplaceTable(output_folder(spark, out_dir) / "scheduler_jobs").store(wide)
 
 
 def job_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def validation_snapshot_nested(
 
 def _record(rows: DataFrame, out_dir: str | None, layout: str) -> DataFrame:
     """Append to the validation summary; return the stored rows with their JSON parsed as ``stats``."""
-    stored = AppendTable(output_folder(rows.sparkSession, out_dir) / "validation_summary").commit(rows)
+    stored = AppendTable(output_folder(rows.sparkSession, out_dir) / "validation_summary").store(rows)
     return stored.drop("created_at").withColumn("stats", F.from_json("filter_stats_json", layout))
 
 
@@ -80,7 +80,7 @@ def profile_from_specs(
     out = output_folder(spark, out_dir)
     tables = {name: read_input(spark, data_dir, name) for name in PROFILED_TABLES}
     records = control_records(read_input(spark, data_dir, "control_lines"), ["profile"])
-    specs = ReplaceTable(out / "profile_specs").commit(profile_specs.read_specs(records, tables))
+    specs = ReplaceTable(out / "profile_specs").store(profile_specs.read_specs(records, tables))
     for problem, count in specs.dropna(subset="problem").groupBy("problem").count().collect():
         log.warning("skipped %d specification(s) because %s; see %s/profile_specs", count, problem, out.path)
 
@@ -110,7 +110,7 @@ def profile_backfill(
         "created_at": wall_clock(business_clock()),
     }
     table = AppendTable(output_folder(spark, out_dir) / "daily_profiles")
-    return table.commit(days.withColumns(snapshot)).select(*days.columns)
+    return table.store(days.withColumns(snapshot)).select(*days.columns)
 
 
 def scan_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def next_snapshot_seq(spark: SparkSession, data_dir: str, stat_dt: str = LAST_BU
 def reconcile_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the latest snapshots of the source and the target system, metric by metric."""
     compared = snapshots.reconcile_snapshots(snapshots.latest_pairs(_history(spark, data_dir)))
-    return ReplaceTable(output_folder(spark, out_dir) / "snapshot_reconciliation").commit(compared)
+    return ReplaceTable(output_folder(spark, out_dir) / "snapshot_reconciliation").store(compared)
 
 
 def snapshot_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,11 +35,15 @@ class BatchTable:
         names = self.folder.names()
         return sorted(int(name.removeprefix(self._prefix)) for name in names if name.startswith(self._prefix))
 
+    def batches_not_in(self, derived: "BatchTable") -> list[int]:
+        """The batches that a table derived from this one has yet to catch up with."""
+        return sorted(set(self.batches()) - set(derived.batches()))
+
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def commit(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store rows as the given or else the next batch, and return that batch as stored."""
+    def commit(self, rows: DataFrame, batch: int | None = None) -> int:
+        """Write rows as the given or else the next batch, and return its number."""
         batch = self.next_batch() if batch is None else batch
         self._schema = rows.schema
         if not self.batch_folder(batch).exists():
@@ -47,7 +51,11 @@ class BatchTable:
             self.file_format.write(rows, pending.path, self.partition_by)
             pending.move_to(self.batch_folder(batch))
             self._written.add(batch)
-        return self.read_batch(batch)
+        return batch
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Commit rows as the next batch and read them back from the table."""
+        return self.read_batch(self.commit(rows))
 
     def batch_folder(self, batch: int) -> Folder:
         return self.folder / f"{self._prefix}{batch}"
@@ -109,8 +117,8 @@ class PartitionedTable(BatchTable):
         self.column = column
         self.cluster_by = cluster_by
 
-    def commit(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store the rows sorted. Ranges give a small partition one file and spread a large one."""
+    def commit(self, rows: DataFrame, batch: int | None = None) -> int:
+        """Write the rows sorted. Ranges give a small partition one file and spread a large one."""
         order = [self.column, *self.cluster_by]
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return super().commit(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), batch)
@@ -130,10 +138,10 @@ class PartitionedTable(BatchTable):
         return self.history().filter(F.col("batch") == current).drop("batch")
 
 
-def append_rows(table: AppendTable, rows: DataFrame, schema: str, batch: int | None = None) -> DataFrame:
+def append_rows(table: AppendTable, rows: DataFrame, schema: str) -> DataFrame:
     """Append rows in the column order and types of the table's schema, and return them as stored."""
     columns = [named(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
-    return table.commit(rows.select(*columns), batch)
+    return table.store(rows.select(*columns))
 
 
 def copy_of(rows: DataFrame, folder: Folder) -> AppendTable:

@@ -1,11 +1,10 @@
 """Where a stream's files come from: an inbox that others fill, or a stored table replayed in deliveries."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampNTZType
 
 from tallyhouse.functions.times import epoch_seconds
@@ -14,63 +13,66 @@ from tallyhouse.sources.inputs import SCHEMAS, read_input
 from tallyhouse.sources.tables import AppendTable, BatchTable
 
 DELIVERIES = 3
+MAX_BATCH_BYTES = 64 << 30
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes: int = 64 << 30) -> DataFrame:
-    """The Parquet files of an input table that arrive in a folder, as a stream of bounded batches."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes)
-    return reader.parquet(inbox)
 
+@dataclass(frozen=True)
+class Feed:
+    """The rows of one input table as they arrive, for a job that keeps its tables in ``out``.
 
-def for_each_batch(rows: DataFrame, folder: Folder, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """A sink that keeps its checkpoint with the table in the folder. ``handle`` must tolerate a replay."""
-    return rows.writeStream.option("checkpointLocation", (folder / "_checkpoint").path).foreachBatch(handle)
-
-
-def into_table(rows: DataFrame, table: BatchTable) -> DataStreamWriter:
-    """A sink that commits each batch to the table exactly once."""
-
-    def commit(batch_rows: DataFrame, batch: int) -> None:
-        if table.batch_folder(batch).exists():
-            # A replayed batch still has to be computed, since that is what commits the stream's state.
-            batch_rows.write.format("noop").mode("append").save()
-        table.commit(batch_rows, batch)
-
-    return for_each_batch(rows, table.folder, commit)
-
-
-def run_stream(
-    define: Callable[[DataFrame], Sequence[DataStreamWriter]],
-    table: str,
-    arrival_order: str,
-    data_dir: str,
-    out: Folder,
-    inbox: str | None = None,
-) -> None:
-    """Run a stream's sinks from their checkpoints until they have caught up.
-
-    They read the inbox if there is one. Otherwise the stored table is replayed: it is cut along its
-    ``arrival_order`` into deliveries, and each arrives after the one before has been processed.
+    They come from the Parquet files in the ``inbox``. Without one, the stored table is replayed: it is cut
+    along its ``arrival_order`` into deliveries, and each arrives after the one before has been processed.
     """
-    spark, deliveries = out.spark, []
-    if inbox is None:
-        deliveries = _pending_deliveries(read_input(spark, data_dir, table), arrival_order, out / "replay")
-        (out / "inbox").create()
-        inbox = (out / "inbox").path
-    with ExitStack() as running:
-        queries = []
-        for sink in define(read_inbox(spark, inbox, table)):
-            queries.append(sink.start())
-            running.callback(queries[-1].stop)
-        for delivery in deliveries or [None]:
-            if delivery is not None:
-                delivery.move_to(Folder(spark, inbox) / delivery.path.rpartition("=")[2])
-            for query in queries:
-                query.processAllAvailable()
-
-
-def _pending_deliveries(rows: DataFrame, order: str, folder: Folder) -> list[Folder]:
-    holding = AppendTable(folder, ["delivery"])
+
+    table: str
+    arrival_order: str
+    data_dir: str
+    out: Folder
+    inbox: str | None = None
+
+    def catch_up(
+        self, handle: Callable[[DataFrame, int], object], query: Transform | None = None, mode: str = "append"
+    ) -> None:
+        """Resume from the checkpoint and hand over each new batch, of the rows or of a query on them.
+
+        The batch in progress at a stop is handed over again, so ``handle`` must tolerate a replay.
+        """
+        spark, deliveries = self.out.spark, []
+        inbox = Folder(spark, self.inbox) if self.inbox else self.out / "inbox"
+        if not self.inbox:
+            deliveries = _pending_deliveries(read_input(spark, self.data_dir, self.table), self.arrival_order, self.out)
+            inbox.create()
+        # The files of one delivery are in no order, so a replay must not cut it into smaller batches.
+        options = {"recursiveFileLookup": True} | ({"maxBytesPerTrigger": MAX_BATCH_BYTES} if self.inbox else {})
+        rows = spark.readStream.schema(SCHEMAS[self.table]).options(**options).parquet(inbox.path)
+        sink = (query(rows) if query else rows).writeStream.outputMode(mode).foreachBatch(handle)
+        running = sink.start(checkpointLocation=(self.out / "checkpoint").path)
+        try:
+            running.processAllAvailable()
+            for delivery in deliveries:
+                delivery.move_to(inbox / delivery.path.rpartition("=")[2])
+                # The first wait may be ended by a listing of the inbox that began before the move.
+                running.processAllAvailable()
+                running.processAllAvailable()
+        finally:
+            running.stop()
+
+    def maintain(self, table: BatchTable, query: Transform, mode: str) -> None:
+        """Catch up, committing each batch of a stateful query to the table exactly once."""
+
+        def commit(rows: DataFrame, batch: int) -> None:
+            if table.batch_folder(batch).exists():
+                # A replayed batch still has to be computed, since that is what commits the stream's state.
+                rows.write.format("noop").mode("append").save()
+            table.commit(rows, batch)
+
+        self.catch_up(commit, query, mode)
+
+
+def _pending_deliveries(rows: DataFrame, order: str, out: Folder) -> list[Folder]:
+    holding = AppendTable(out / "replay", ["delivery"])
     if not holding.batches():
         is_wall_clock = isinstance(rows.schema[order].dataType, TimestampNTZType)
         position = (epoch_seconds(F.col(order)) if is_wall_clock else F.col(order)).cast("double")

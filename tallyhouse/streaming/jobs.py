@@ -2,41 +2,40 @@
 
 Given an ``inbox`` and an ``out_dir``, a job resumes from its checkpoint whenever it is started. Without
 an inbox it replays the stored table in several deliveries, as for a backfill.
+
+No row is ever too late, so what has to be remembered for good, such as the calls already counted, is kept
+in tables. Stream state is used only where it is bounded: a row per active run, or per calendar day.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import billing
+from tallyhouse.operators import billing, monitoring
 from tallyhouse.operators.billing import ITEM_KEY, STATUS_COLUMNS
 from tallyhouse.operators.extracts import side_totals
-from tallyhouse.operators.monitoring import hourly_errors
-from tallyhouse.operators.run_summary import run_summary
-from tallyhouse.operators.steps import DETAIL_COLUMNS, prepare_steps, reject_steps
-from tallyhouse.plans.log_tables import RunLog
+from tallyhouse.operators.run_summary import SUMMARY_COLUMNS, extend_run_summary
+from tallyhouse.operators.steps import DETAIL_COLUMNS, prepare_steps
+from tallyhouse.plans.log_tables import RunLog, not_yet_in
 from tallyhouse.sources.folders import materialized, output_folder, temporary_folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.tables import AppendTable, UpsertTable
-from tallyhouse.streaming.feeds import for_each_batch, into_table, run_stream
+from tallyhouse.streaming.feeds import Feed
 from tallyhouse.streaming.staged import ClosedRuns, ExpiringRuns, silence_alerts
 
 
 def stream_flush_steps(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Append each batch of calls to the detail table. Repeats are found in the table, not in stream state."""
-    out = output_folder(spark, out_dir)
+    """Append each batch of calls to the detail table, and set the malformed ones aside."""
+    out = output_folder(spark, out_dir) / "stream_flush_steps"
     log = RunLog(out)
 
     def flush(calls: DataFrame, _: int) -> None:
         log.set_aside(calls)
         log.append_buffered_detail(calls)
 
-    def sinks(calls: DataFrame):
-        return [for_each_batch(calls, log.detail.folder, flush)]
-
-    run_stream(sinks, "step_calls", "called_at", data_dir, out, inbox)
+    Feed("step_calls", "called_at", data_dir, out, inbox).catch_up(flush)
     return log.detail.read().select(*DETAIL_COLUMNS)
 
 
@@ -44,42 +43,42 @@ def stream_run_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep the run summary current from calls that may arrive late, twice or out of order."""
-    out = output_folder(spark, out_dir)
+    out = output_folder(spark, out_dir) / "stream_run_summary"
     log = RunLog(out)
 
-    def sinks(calls: DataFrame):
-        summary = into_table(run_summary(prepare_steps(calls)), log.summary).outputMode("update")
-        return [summary, into_table(reject_steps(calls), log.quarantine)]
+    def add_calls(calls: DataFrame, _: int) -> None:
+        log.set_aside(calls)
+        log.append_buffered_detail(calls)
+        log.upsert_summary(extend_run_summary)
 
-    run_stream(sinks, "step_calls", "called_at", data_dir, out, inbox)
-    return log.summary.read().drop("batch")
+    Feed("step_calls", "called_at", data_dir, out, inbox).catch_up(add_calls)
+    return log.summary.read().select(*SUMMARY_COLUMNS)
 
 
 def stream_hourly_errors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Count calls, failures and rejected rows per area and hour; a late call corrects its hour."""
-    out = output_folder(spark, out_dir)
-    table = UpsertTable(out / "hourly_errors", ["hour_start", "area"])
+    out = output_folder(spark, out_dir) / "stream_hourly_errors"
+    counted, hours = AppendTable(out / "counted_calls"), UpsertTable(out / "hourly_errors", monitoring.HOUR_KEY)
 
-    def sinks(calls: DataFrame):
-        return [into_table(hourly_errors(prepare_steps(calls)), table).outputMode("update")]
+    def add_calls(calls: DataFrame, _: int) -> None:
+        counted.commit(not_yet_in(counted, monitoring.hourly_contributions(prepare_steps(calls)), calls))
+        for batch in counted.batches_not_in(hours):
+            stored = hours.read() if batch > 0 else None
+            hours.commit(monitoring.add_hourly_errors(stored, counted.read_batch(batch)), batch)
 
-    run_stream(sinks, "step_calls", "called_at", data_dir, out, inbox)
-    return table.read().drop("batch")
+    Feed("step_calls", "called_at", data_dir, out, inbox).catch_up(add_calls)
+    return hours.read().drop("batch")
 
 
 def stream_closed_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Carry open runs from batch to batch, and record a run when its final step or an error arrives."""
-    out = output_folder(spark, out_dir)
+    out = output_folder(spark, out_dir) / "stream_closed_runs"
     log = ClosedRuns(out)
-
-    def sinks(calls: DataFrame):
-        return [for_each_batch(calls, log.closed.folder, log.add_batch)]
-
-    run_stream(sinks, "step_calls", "call_seq", data_dir, out, inbox)
+    Feed("step_calls", "call_seq", data_dir, out, inbox).catch_up(log.add_batch)
     return log.closed.read()
 
 
@@ -87,13 +86,9 @@ def stream_expire_open_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, silent_days: int = 30
 ) -> DataFrame:
     """Run the staged log with bounded state; rows are closed, still open, or expired after long silence."""
-    out = output_folder(spark, out_dir)
+    out = output_folder(spark, out_dir) / "stream_expire_open_runs"
     log = ExpiringRuns(out, timedelta(days=silent_days))
-
-    def sinks(calls: DataFrame):
-        return [for_each_batch(calls, log.ended.folder, log.add_batch)]
-
-    run_stream(sinks, "step_calls", "call_seq", data_dir, out, inbox)
+    Feed("step_calls", "call_seq", data_dir, out, inbox).catch_up(log.add_batch)
     return log.read()
 
 
@@ -101,43 +96,37 @@ def stream_stalled_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, silent_hours: int = 6
 ) -> DataFrame:
     """Raise an alert whenever an open run stays silent for too long."""
-    out = output_folder(spark, out_dir)
-    table = AppendTable(out / "silence_alerts")
-
-    def sinks(calls: DataFrame):
-        return [into_table(silence_alerts(calls, timedelta(hours=silent_hours)), table)]
-
-    run_stream(sinks, "step_calls", "called_at", data_dir, out, inbox)
-    return table.read()
+    out = output_folder(spark, out_dir) / "stream_stalled_runs"
+    alerts = AppendTable(out / "silence_alerts")
+    feed = Feed("step_calls", "called_at", data_dir, out, inbox)
+    feed.maintain(alerts, lambda calls: silence_alerts(calls, timedelta(hours=silent_hours)), "append")
+    return alerts.read()
 
 
 def stream_billing_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Keep the bill item status current as loads of lines arrive. The state is a row of totals per item."""
-    out = output_folder(spark, out_dir)
-    table = UpsertTable(out / "live_item_status", ITEM_KEY)
+    """Keep the bill item status current as loads of lines arrive, upserting the items that they touch."""
+    out = output_folder(spark, out_dir) / "stream_billing_rollup"
+    items = UpsertTable(out / "bill_item_totals", ITEM_KEY)
     with temporary_folder(spark) as scratch:
         accounts = materialized(billing.account_terms(read_input(spark, data_dir, "bill_headers")), scratch)
         billable = materialized(billing.billable_items(read_input(spark, data_dir, "credit_items")), scratch)
 
-        def sinks(lines: DataFrame):
-            items = billing.with_fully_paid(billing.match_live_credit(billing.item_totals(lines, accounts), billable))
-            return [into_table(items.select(*ITEM_KEY, *STATUS_COLUMNS), table).outputMode("update")]
+        def add_lines(lines: DataFrame, batch: int) -> None:
+            stored = items.read() if batch > 0 else None
+            items.commit(billing.merge_item_totals(stored, lines, accounts, billable), batch)
 
-        run_stream(sinks, "bill_lines", "loaded_at", data_dir, out, inbox)
-    return table.read().drop("batch")
+        Feed("bill_lines", "loaded_at", data_dir, out, inbox).catch_up(add_lines)
+    return items.read().select(*ITEM_KEY, *STATUS_COLUMNS)
 
 
 def stream_reconcile_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep each day's source and target totals side by side while both systems deliver slips."""
-    out = output_folder(spark, out_dir)
-    table = UpsertTable(out / "daily_totals", ["stat_dt"])
-
-    def sinks(slips: DataFrame):
-        return [into_table(side_totals(slips, "stat_dt", "sales_amount"), table).outputMode("update")]
-
-    run_stream(sinks, "slip_extracts", "loaded_at", data_dir, out, inbox)
-    return table.read().drop("batch")
+    out = output_folder(spark, out_dir) / "stream_reconcile_totals"
+    days = UpsertTable(out / "daily_totals", ["stat_dt"])
+    feed = Feed("slip_extracts", "loaded_at", data_dir, out, inbox)
+    feed.maintain(days, lambda slips: side_totals(slips, "stat_dt", "sales_amount"), "update")
+    return days.read().drop("batch")

@@ -6,7 +6,7 @@ the batch operator, which stays in the JVM and spreads a run that floods the str
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_seconds
@@ -14,6 +14,7 @@ from tallyhouse.operators.changes import replace_by_key
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.staged_runs import remember_runs, staged_runs
 from tallyhouse.operators.steps import RUN_KEY, normalize_status, parse_calls, prepare_steps
+from tallyhouse.plans.log_tables import since_oldest_run
 from tallyhouse.sources.folders import Folder, materialized, temporary_folder
 from tallyhouse.sources.tables import AppendTable, ReplaceTable
 
@@ -38,7 +39,8 @@ class ClosedRuns:
     def add_batch(self, calls: DataFrame, batch: int) -> None:
         memory = None
         if batch > 0:
-            memory = self.memory.history().filter(F.col("batch") < batch).drop("batch")
+            earlier = self.memory.history().filter(F.col("batch") < batch).drop("batch")
+            memory = earlier.filter(since_oldest_run(parse_calls(calls)))
         with temporary_folder(self.closed.folder.spark) as scratch:
             steps = materialized(_unseen_steps(calls, memory), scratch)
             rows = staged_runs(steps, memory, batch, scratch=scratch)
@@ -89,7 +91,7 @@ class ExpiringRuns:
         """Every row with its ``run_state``: closed, expired or open."""
         return self.ended.read().unionByName(self.open.read().withColumn("run_state", F.lit("open")))
 
-    def _horizon(self, memory: DataFrame):
+    def _horizon(self, memory: DataFrame) -> Column:
         return memory.agg(F.max("last_seen") - self.silent_for).scalar()
 
 
