@@ -94,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = JOBS[name](spark, **arguments)
         if result_dir:
-            result = ReplaceTable(Folder(spark, result_dir) / name).commit(result)
+            result = ReplaceTable(Folder(spark, result_dir) / name).store(result)
         result.show()
         if JOBS[name] is catalog.run_catalog_queries and not result.filter("failed_jobs > 0").isEmpty():
             log.error("%s ran to its end, but some of its jobs failed", name)

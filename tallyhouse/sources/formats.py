@@ -28,15 +28,22 @@ PARQUET = FileFormat("parquet")
 # One UTF-8 object per line. Spark leaves non-ASCII text unescaped.
 JSON_LINES = FileFormat("json", read_options={"mode": "FAILFAST"})
 
-_RFC_4180 = {"header": "true", "escape": '"'}
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 # Headed CSV in which null is an empty field and empty text is a pair of quotes. The reader turns any
 # value equal to its ``nullValue`` into null, quoted or not, so it gets one that no text can equal.
 CSV_EXTRACT = FileFormat(
     "csv",
-    write_options={**_RFC_4180, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    write_options={**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     read_options={
-        **_RFC_4180,
+        **_DIALECT,
         "multiLine": "true",
         "nullValue": uuid.uuid4().hex,
         "enforceSchema": "false",

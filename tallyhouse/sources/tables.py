@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.functions.text import named
 from tallyhouse.sources.folders import Folder
@@ -61,14 +61,12 @@ class BatchTable:
         return self.folder / f"{self._prefix}{batch}"
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self._reader().load(self.batch_folder(batch).path)
+        return self.file_format.reader(self.folder.spark, self._schema).load(self.batch_folder(batch).path)
 
     def history(self) -> DataFrame:
         """The rows of all batches so far, with their ``batch`` number."""
-        return self._reader().load(self.folder.path)
-
-    def _reader(self):
-        return self.file_format.reader(self.folder.spark, self._schema)
+        schema = self._schema and StructType([*self._schema, StructField("batch", IntegerType())])
+        return self.file_format.reader(self.folder.spark, schema).load(self.folder.path)
 
 
 class AppendTable(BatchTable):

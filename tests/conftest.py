@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import build_session
+from tests.odd_tables import odd_tables
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +35,8 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def small_data(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))

@@ -1,17 +1,22 @@
 """Building small input tables, and comparing results."""
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP": "timestamp_ntz"}
@@ -26,6 +31,45 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
 
 
+def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
+    """A DataFrame of tuples."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def call(call_seq: int, step_no: int = 1, rows: int | None = None, error_no: str | None = None, **fields) -> dict:
+    """A well-formed call that inserts rows, of one and the same run unless ``fields`` say otherwise."""
+    return {
+        "call_seq": call_seq,
+        "program_id": "WCSAA_1",
+        "target_table": "DW.T",
+        "base_date": "20260101",
+        "step_no": step_no,
+        "run_start": "20260101000000",
+        "row_count": None if rows is None else str(rows),
+        "error_no": error_no,
+        "dml_kind": "I",
+        "called_at": datetime(2026, 1, 1),
+    } | fields
+
+
+@contextmanager
+def stop_at_commit(table_name: str, batch: int, published: bool = False):
+    """Expect a job to die just before it publishes a batch of the named table, or else just after."""
+    move_to = Folder.move_to
+
+    def failing(source: Folder, target: Folder) -> None:
+        stops = re.search(f"/{table_name}/(batch=|version-){batch}$", target.path)
+        if published or not stops:
+            move_to(source, target)
+        if stops:
+            raise OSError("simulated stop")
+
+    with mock.patch.object(Folder, "move_to", failing), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
 def write_file(path: Path, name: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow_table(name, rows), path)
