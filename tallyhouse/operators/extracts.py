@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stats_json import METRIC_TYPE
-from tallyhouse.functions.text import named
+from tallyhouse.functions.text import named, trimmed
 from tallyhouse.operators.skew import spread_join, top_per_group
 from tallyhouse.operators.snapshots import SIDES
 
 COPIES_PER_CHUNK = 100_000
 
+# The characters into which Unicode decomposition splits Korean syllables and accented letters.
+_COMBINING = r"[\x{1100}-\x{11FF}\x{0300}-\x{036F}]"
+
 
 def _is(side: str) -> Column:
     return F.col("side") == side
@@ -89,6 +92,25 @@ def column_diffs(unequal: DataFrame, key: str) -> DataFrame:
     return paired.filter(~F.col("source_value").eqNullSafe(F.col("target_value")))
 
 
+def diff_causes(diffs: DataFrame, key: str) -> DataFrame:
+    """Count ``column_diffs`` by column and by the first conversion fault that explains them."""
+    source, target = F.col("source_value"), F.col("target_value")
+    before, after = (value.try_cast("decimal(38,6)") for value in (source, target))
+    cause = (
+        F.when(F.concat_ws("", source, target) == "", "null_or_empty")
+        .when(target.isNull(), "lost")
+        .when(source.isNull(), "filled_in")
+        .when(trimmed(source) == trimmed(target), "padding")
+        .when((before != after) & (F.abs(before - after) < 1), "rounding")
+        .when(source.startswith(target), "cut_off")
+        .when(target.rlike(_COMBINING) & ~source.rlike(_COMBINING), "decomposed")
+        .otherwise("other")
+    )
+    return diffs.groupBy("column_name", cause.alias("cause")).agg(
+        F.count("*").alias("changed_values"), F.min(key).alias(f"first_{key}")
+    )
+
+
 def side_totals(rows: DataFrame, by: str, amount: str) -> DataFrame:
     """Each side's row count and exact sum per value of ``by``, for a table or a stream."""
     totals = {

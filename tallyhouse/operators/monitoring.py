@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import (
     SECONDS_PER_HOUR,
+    epoch_seconds,
     hour_start,
     month_text,
     quotient,
@@ -116,6 +117,25 @@ def peak_run_concurrency(typed_calls: DataFrame) -> DataFrame:
     )
 
 
+def log_overhead(steps: DataFrame) -> DataFrame:
+    """Per day and area, the seconds that loads spent waiting for the log, and what buffering would save.
+
+    A buffered run calls the log once, which is taken to last as long as its slowest call does now.
+    """
+    waited = epoch_seconds(F.col("returned_at")) - epoch_seconds(F.col("called_at"))
+    runs = (
+        steps.filter(F.col("returned_at") >= F.col("called_at"))
+        .groupBy(*RUN_KEY, "area")
+        .agg(F.count("*").alias("calls"), F.sum(waited).alias("waited"), F.max(waited).alias("slowest"))
+    )
+    return runs.groupBy(run_date().alias("run_date"), "area").agg(
+        F.count("*").alias("runs"),
+        F.sum("calls").alias("calls"),
+        F.sum("waited").cast("decimal(38,6)").alias("waited_seconds"),
+        F.sum(F.col("waited") - F.col("slowest")).cast("decimal(38,6)").alias("avoidable_seconds"),
+    )
+
+
 def _timed_steps(steps: DataFrame) -> DataFrame:
     return steps.filter(F.col("step_seconds") >= 0).withColumn("run_month", month_text(F.col("run_start")))
 

@@ -51,6 +51,16 @@ BILLING_LINE_DISPOSITION = f"""
         FROM bill_lines l)
     GROUP BY ALL"""
 
+FLAG_BILLING_LINES = f"""
+    SELECT * EXCLUDE line_no FROM (
+        SELECT line_no, bill_no, product_code, mgmt_no, installment_no, due_date, paid, count(*) AS header_count,
+            left(product_code, 1) IN ('2', '7', '8') AS scheduled,
+            bool_or(({_RECEIVED} OR due_date <= last_due_date) IS TRUE) AS reached_by_any,
+            bool_and(({_RECEIVED} OR due_date <= last_due_date) IS TRUE) AS reached_by_all,
+            count(*) FILTER ({_RECEIVED} OR due_date <= h.last_receipt_date) AS in_time
+        FROM (SELECT *, row_number() OVER () AS line_no FROM bill_lines) l JOIN bill_headers h USING (bill_no)
+        WHERE l.detail_code = '00' AND l.deleted = 0 AND {_HAS_CREDIT} GROUP BY ALL)"""
+
 LIVE_CREDIT_KEYS = """
     SELECT DISTINCT bill_no, product_code, mgmt_no, detail_code
     FROM credit_items WHERE deleted = 0 AND bill_code = '00'"""

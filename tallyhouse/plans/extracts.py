@@ -12,25 +12,40 @@ from tallyhouse.sources.tables import ReplaceTable
 
 
 def compare_extracts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, exclude: tuple[str, ...] = ("loaded_at",)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    exclude: tuple[str, ...] = ("loaded_at",),
+    files: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Write both systems' slips as CSV extracts, and store the rows in which the extracts differ."""
+    """Store the rows in which the source's and the target's CSV extracts differ.
+
+    ``files`` names the two headed extracts within ``data_dir``, which are then compared as text. Without
+    it, the extracts are first written from the slips table.
+    """
     out = output_folder(spark, out_dir)
-    slips = _slips(spark, data_dir).filter(F.col("side").isin(*SIDES))
-    stored = ReplaceTable(out / "slip_extracts_csv", ["side"], CSV_EXTRACT).store(slips)
-    source, target = (stored.filter(F.col("side") == side).drop("side") for side in SIDES)
+    if files:
+        source, target = (CSV_EXTRACT.reader(spark).load(f"{data_dir}/{name}") for name in files)
+    else:
+        slips = _slips(spark, data_dir).filter(F.col("side").isin(*SIDES))
+        stored = ReplaceTable(out / "slip_extracts_csv", ["side"], CSV_EXTRACT).store(slips)
+        source, target = (stored.filter(F.col("side") == side).drop("side") for side in SIDES)
     return ReplaceTable(out / "extract_differences").store(extracts.compare_extracts(source, target, exclude))
 
 
 def extract_column_diffs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show which columns of a slip the migration changed; slips without a partner are stored aside."""
-    slips = _slips(spark, data_dir)
-    unequal = materialized(extracts.unequal_keys(slips, "slip_no", slips.drop("slip_no", "side", "loaded_at").columns))
+    unequal = materialized(_unequal_slips(spark, data_dir))
     unpaired = unequal.select("slip_no", "problem").dropna(subset="problem")
     ReplaceTable(output_folder(spark, out_dir) / "unpaired_slips").commit(unpaired)
     return extracts.column_diffs(unequal, "slip_no")
 
 
+def extract_diff_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the changed values of each column by their likely cause, such as padding or rounding."""
+    return extracts.diff_causes(extracts.column_diffs(_unequal_slips(spark, data_dir), "slip_no"), "slip_no")
+
+
 def reconcile_extract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile both extracts per day and show on which days they disagree."""
     distinct = {"members": "member_no", "merchants": "merchant_name"}
@@ -45,3 +60,8 @@ def preview_table(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
 
 def _slips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "slip_extracts")
+
+
+def _unequal_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    slips = _slips(spark, data_dir)
+    return extracts.unequal_keys(slips, "slip_no", slips.drop("slip_no", "side", "loaded_at").columns)

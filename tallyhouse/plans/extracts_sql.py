@@ -1,5 +1,7 @@
 """The results of the extract jobs in DuckDB SQL."""
 
+from tallyhouse.plans.common_sql import trimmed
+
 _VALUES = """stat_dt stat_ym member_no merchant_name sales_amount product_amount purchase_count approved_text
     legacy_record""".split()
 _SLIP = ", ".join(["slip_no", *_VALUES])
@@ -35,6 +37,19 @@ EXTRACT_COLUMN_DIFFS = f"WITH s AS ({_single_rows('source')}), t AS ({_single_ro
     for name in _VALUES
 )
 
+_COMBINING = r"'[\x{1100}-\x{11FF}\x{0300}-\x{036F}]'"
+
+EXTRACT_DIFF_CAUSES = f"""
+    SELECT column_name,
+        CASE WHEN coalesce(s, '') = coalesce(t, '') THEN 'null_or_empty' WHEN t IS NULL THEN 'lost'
+             WHEN s IS NULL THEN 'filled_in' WHEN {trimmed("s")} = {trimmed("t")} THEN 'padding'
+             WHEN nullif(abs(try_cast(s AS DECIMAL(37, 6)) - try_cast(t AS DECIMAL(37, 6))), 0) < 1 THEN 'rounding'
+             WHEN starts_with(s, t) THEN 'cut_off'
+             WHEN regexp_matches(t, {_COMBINING}) AND NOT regexp_matches(s, {_COMBINING}) THEN 'decomposed'
+             ELSE 'other' END AS cause,
+        count(*) AS changed_values, min(slip_no) AS first_slip_no
+    FROM ({EXTRACT_COLUMN_DIFFS}) diffs(slip_no, column_name, s, t) GROUP BY ALL"""
+
 RECONCILE_EXTRACT_TOTALS = side_by_side(
     rows="count(*)",
     members="count(DISTINCT member_no)",

@@ -40,6 +40,11 @@ def peak_run_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.peak_run_concurrency(parse_calls(_calls(spark, data_dir)))
 
 
+def log_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long loads wait for the run log itself, and how much of that one flush per run would save."""
+    return monitoring.log_overhead(_steps(spark, data_dir))
+
+
 def approx_step_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail durations of steps per area and month."""
     return monitoring.step_percentiles(_steps(spark, data_dir))

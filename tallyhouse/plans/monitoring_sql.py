@@ -48,6 +48,14 @@ PEAK_RUN_CONCURRENCY = f"""
         first(moment ORDER BY active DESC, moment) AS peak_at
     FROM counted GROUP BY ALL"""
 
+LOG_OVERHEAD = f"""
+    WITH {STEPS} SELECT run_start::DATE AS run_date, area, count(*) FILTER (slowest) AS runs, count(*) AS calls,
+        sum(waited) AS waited_seconds, sum(if(slowest, 0, waited)) AS avoidable_seconds
+    FROM (SELECT *, date_diff('microsecond', called_at, returned_at) * 0.000001 AS waited,
+              row_number() OVER (PARTITION BY program_id, run_start ORDER BY waited DESC) = 1 AS slowest
+          FROM steps WHERE waited >= 0)
+    GROUP BY ALL"""
+
 STEP_COST_MODEL = f"""
     WITH {STEPS} SELECT area, dml_kind, count(*) AS step_count,
         if(count(DISTINCT row_count) > 1, regr_intercept(step_seconds, row_count / 1e6), NULL) AS overhead_seconds,

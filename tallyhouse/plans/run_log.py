@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import wall_clock
-from tallyhouse.operators import changes, monitoring, run_summary, staged_runs, step_buffers, steps
+from tallyhouse.operators import changes, monitoring, staged_runs, step_buffers, steps
+from tallyhouse.operators import run_summary as summaries
 from tallyhouse.operators.run_summary import SUMMARY_COLUMNS
 from tallyhouse.operators.steps import DETAIL_COLUMNS, RUN_KEY, STEP_COLUMNS
 from tallyhouse.plans.defaults import LAST_BUSINESS_DATE, NEW_BATCH_FROM
@@ -16,21 +17,21 @@ from tallyhouse.sources.tables import PartitionedTable, ReplaceTable
 
 def run_log_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log every call directly, with a detail row each, and return the summary of one row per run."""
-    log = RunLog(output_folder(spark, out_dir))
+    log = RunLog(output_folder(spark, out_dir) / "direct_log")
     log.load_direct(_calls(spark, data_dir))
     return log.summary.read().select(*SUMMARY_COLUMNS)
 
 
 def run_log_staged(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log every call through the staging table, and return the closed rows and those still open."""
-    log = RunLog(output_folder(spark, out_dir))
+    log = RunLog(output_folder(spark, out_dir) / "staged_log")
     log.load_staged(_calls(spark, data_dir))
     return log.closed_runs.read().unionByName(log.open_runs.read())
 
 
 def run_log_buffered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log all calls in one flush, and return the summary of one row per run."""
-    log = RunLog(output_folder(spark, out_dir))
+    log = RunLog(output_folder(spark, out_dir) / "buffered_log")
     log.flush(_calls(spark, data_dir))
     return log.summary.read().select(*SUMMARY_COLUMNS)
 
@@ -39,7 +40,7 @@ def update_run_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, new_from: str = NEW_BATCH_FROM
 ) -> DataFrame:
     """Log the calls received since ``new_from`` on top of the earlier ones, and tell what changed."""
-    log = RunLog(output_folder(spark, out_dir))
+    log = RunLog(output_folder(spark, out_dir) / "direct_log")
     for calls in _split(_calls(spark, data_dir), new_from):
         log.load_direct(calls)
     return _summary_with_action(log)
@@ -49,12 +50,17 @@ def merge_run_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, new_from: str = NEW_BATCH_FROM
 ) -> DataFrame:
     """Flush the calls received since ``new_from`` on top of an earlier flush, and tell what changed."""
-    log = RunLog(output_folder(spark, out_dir))
+    log = RunLog(output_folder(spark, out_dir) / "buffered_log")
     for calls in _split(_calls(spark, data_dir), new_from):
         log.flush(calls)
     return _summary_with_action(log)
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the direct summary from all calls without touching the stored log, to audit or recover it."""
+    return summaries.run_summary(_steps(spark, data_dir))
+
+
 def mark_known_runs(spark: SparkSession, data_dir: str, new_from: str = NEW_BATCH_FROM) -> DataFrame:
     """Tell for each call received since ``new_from`` whether its run is new, open or recorded."""
     earlier, later = _split(_calls(spark, data_dir), new_from)
@@ -80,7 +86,7 @@ def run_log_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the calls that cannot be logged, each with the reason."""
-    log = RunLog(output_folder(spark, out_dir))
+    log = RunLog(output_folder(spark, out_dir) / "direct_log")
     log.set_aside(_calls(spark, data_dir))
     return log.quarantine.read().select("call_seq", *RUN_KEY, "reason")
 
@@ -97,11 +103,18 @@ def prepare_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_detail_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a detail row for every call that is not logged yet, and return the detail table."""
-    log = RunLog(output_folder(spark, out_dir))
+    log = RunLog(output_folder(spark, out_dir) / "direct_log")
     log.append_direct_detail(_calls(spark, data_dir))
     return log.detail.read().select(*DETAIL_COLUMNS)
 
 
+def step_detail_buffered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the detail rows of a flush for the calls not logged yet, and return the detail table."""
+    log = RunLog(output_folder(spark, out_dir) / "buffered_log")
+    log.append_buffered_detail(_calls(spark, data_dir))
+    return log.detail.read().select(*DETAIL_COLUMNS)
+
+
 def unnest_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each run's records as a buffer, and read the buffers back as ordered detail rows."""
     table = ReplaceTable(output_folder(spark, out_dir) / "step_buffers")
@@ -111,7 +124,7 @@ def unnest_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def flush_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the step records per run and step, so that the retries of a step become one row."""
-    return run_summary.flush_rollup(_steps(spark, data_dir))
+    return summaries.flush_rollup(_steps(spark, data_dir))
 
 
 def call_timings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ def _direct(order: str) -> str:
     return f"""
         SELECT program_id, run_start, {_picked("first", _DIMENSIONS, order)}, {_SUMS}, {_ACTION},
             {_picked("last", ("step_code", "run_elapsed", "result_code", "error_no"), order)},
-            last(step_end ORDER BY {order}) AS run_end,
+            last(step_end ORDER BY {order}) AS run_end, min(call_seq) AS first_call, max(call_seq) AS last_call,
             if(last(step_no ORDER BY {order}) >= 998 AND count(*) > 1, 'Y', 'N') AS finished,
             coalesce(last(error_text ORDER BY {order}), if(count(*) = 1, ' ', '')) AS error_text
         FROM steps GROUP BY program_id, run_start"""
@@ -51,6 +51,8 @@ _STAGED = f"""
 
 RUN_LOG_DIRECT = f"WITH {STEPS} SELECT {_SUMMARY} FROM ({_direct('call_seq')})"
 
+RUN_SUMMARY = f"WITH {STEPS} SELECT {_SUMMARY}, first_call, last_call FROM ({_direct('call_seq')})"
+
 RUN_LOG_STAGED = f"WITH {STEPS} SELECT call_seq, {_SUMMARY} FROM ({_STAGED})"
 
 RUN_LOG_BUFFERED = f"WITH {STEPS} SELECT {_SUMMARY} FROM ({_flushes('program_id, run_start')})"
@@ -116,6 +118,8 @@ UNNEST_STEPS = f"""
         call_no - 1 AS buffer_pos
     FROM steps"""
 
+STEP_DETAIL_BUFFERED = f"SELECT * EXCLUDE buffer_pos FROM ({UNNEST_STEPS})"
+
 FLUSH_ROLLUP = f"""
     WITH {STEPS} SELECT {_SUMMARY.replace("finished, ", "")} FROM (
         SELECT program_id, run_start, step_code, {", ".join(_DIMENSIONS)}, {_SUMS}, {_GREATEST}

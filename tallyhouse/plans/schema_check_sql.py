@@ -61,6 +61,12 @@ PASSED_TABLES = _report_rows(f"""
     FROM column_catalog f WHERE side = 'actual' AND NOT {_EXCLUDED}
         AND NOT EXISTS (FROM meta_findings m WHERE m.layer = f.layer AND {trimmed("m.table_name")} = f.table_name)""")
 
+LAST_FINDING_ATTRIBUTES = f"""
+    SELECT r.layer, r.table_name, finding_id, n.kind, {trimmed("column_name")} AS column_name, check_class,
+        string_agg(fragment, '') OVER (one_table ORDER BY r.sort_key) AS report
+    FROM ({RENDER_FINDINGS}) r JOIN ({NUMBER_FINDINGS}) n USING (finding_id) JOIN meta_findings USING (finding_id)
+    WINDOW one_table AS (PARTITION BY r.layer, r.table_name) QUALIFY r.sort_key = max(r.sort_key) OVER one_table"""
+
 COUNT_FINDINGS = f"""
     SELECT count(*) AS all_findings, count(*) FILTER (is_excluded) AS excluded_findings,
         count(name) FILTER (NOT is_excluded) AS open_findings,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stats_json import METRIC_TYPE
+from tallyhouse.functions.text import named
 from tallyhouse.functions.times import business_clock, day, wall_clock
 from tallyhouse.operators import profile_specs, profiles, signoff, snapshots
 from tallyhouse.operators.changes import union_all
@@ -74,11 +75,15 @@ def _record(rows: DataFrame, out_dir: str | None, layout: str) -> DataFrame:
 
 
 def profile_from_specs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, side: str = "target"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    side: str = "target",
+    allowed: tuple[str, ...] = PROFILED_TABLES,
 ) -> DataFrame:
     """Take every profile that the profile list enables as its next snapshot version; a row per metric."""
     out = output_folder(spark, out_dir)
-    tables = {name: read_input(spark, data_dir, name) for name in PROFILED_TABLES}
+    tables = {name: read_input(spark, data_dir, name) for name in allowed}
     records = control_records(read_input(spark, data_dir, "control_lines"), ["profile"])
     specs = ReplaceTable(out / "profile_specs").store(profile_specs.read_specs(records, tables))
     for problem, count in specs.dropna(subset="problem").groupBy("problem").count().collect():
@@ -93,6 +98,19 @@ def profile_from_specs(
     return taken.select(*described, F.explode(metrics).alias("metric", "metric_value"))
 
 
+def profile_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "slip_extracts",
+    column: str = "stat_dt",
+    distinct: tuple[str, ...] = ("slip_no", "member_no"),
+    sums: tuple[str, ...] = ("sales_amount", "purchase_count"),
+) -> DataFrame:
+    """Profile any table for each value of its period column, without recording a snapshot."""
+    rows = read_input(spark, data_dir, table)
+    return profiles.profile_table(rows, named(column), distinct, {name: exact(name) for name in sums})
+
+
 def profile_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -113,8 +131,10 @@ def profile_backfill(
     return table.store(days.withColumns(snapshot)).select(*days.columns)
 
 
-def scan_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a day or month from tables that keep their period as a date, a month text or a time."""
+def scan_period(spark: SparkSession, data_dir: str, table: str = "", column: str = "", period: str = "") -> DataFrame:
+    """Read a day or month of a table; without one, list the ids that the spot-check scans find."""
+    if table or column or period:
+        return periods.scan_period(read_input(spark, data_dir, table), column, period)
     return union_all(
         periods.scan_period(read_input(spark, data_dir, table), column, period).select(
             F.lit(table).alias("table_name"),

@@ -90,6 +90,12 @@ PROFILE_FROM_SPECS = f"""
     FROM specs s JOIN wanted w ON w.line_id = s.line_id
     LEFT JOIN measured m ON m.line_id = s.line_id AND m.column_name = coalesce(w.column_name, names[1])"""
 
+PROFILE_TABLE = """
+    SELECT stat_dt, count(*) AS filter_cnt, count(DISTINCT slip_no) AS distinct_slip_no,
+        count(DISTINCT member_no) AS distinct_member_no, sum(sales_amount) AS sum_sales_amount,
+        sum(purchase_count)::DECIMAL(38, 2) AS sum_purchase_count
+    FROM slip_extracts GROUP BY stat_dt"""
+
 PROFILE_BACKFILL = """
     SELECT stat_dt, (SELECT count(*) FROM bill_lines) AS all_cnt, count(due_date) AS filter_cnt,
         count(DISTINCT bill_no) AS distinct_bill_no, count(DISTINCT member_no) AS distinct_member_no,

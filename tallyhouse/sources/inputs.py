@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.formats import PARQUET
 
 SCHEMAS = {
     "bill_lines": """
@@ -46,8 +47,8 @@ SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, which may be a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one table, which may be a file or a folder of files. A table not listed here brings its schema."""
+    return PARQUET.reader(spark, SCHEMAS.get(name)).load(f"{data_dir}/{name}.parquet")
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -4,7 +4,7 @@ from tallyhouse.plans import billing_sql, run_log_sql
 from tallyhouse.plans.common_sql import STEPS
 from tallyhouse.plans.extracts_sql import side_by_side
 
-STREAM_FLUSH_STEPS = f"SELECT * EXCLUDE buffer_pos FROM ({run_log_sql.UNNEST_STEPS})"
+STREAM_FLUSH_STEPS = run_log_sql.STEP_DETAIL_BUFFERED
 
 STREAM_RUN_SUMMARY = run_log_sql.RUN_LOG_DIRECT
 

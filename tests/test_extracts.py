@@ -40,6 +40,13 @@ def test_surplus_copies_are_returned_on_their_side(spark, monkeypatch):
         operators.compare_extracts(source, target, ["typo"])
 
 
+def test_extracts_from_other_tools_are_compared_by_header_name(spark, tmp_path):
+    (tmp_path / "old.csv").write_text('번호,name,at\n1,"a,b",9\n2,"",9\n', encoding="utf-8")
+    (tmp_path / "new.csv").write_text('name,at,번호\r\n"a,b",10,1\r\n,10,2\r\n', encoding="utf-8")
+    differences = extracts.compare_extracts(spark, str(tmp_path), exclude=("at",), files=("old.csv", "new.csv"))
+    assert_same_rows(differences, [("source", "2", ""), ("target", "2", None)])
+
+
 def test_slips_that_cannot_be_paired_are_listed(spark, tmp_path):
     rows = [(1, "source", 1), (2, "target", 1), (3, "source", 1), (3, "source", 2), (3, "target", 1)]
     rows += [(4, "source", 1), (4, "source", 1), (4, "target", None)]
