@@ -19,6 +19,7 @@ from tallyhouse.plans import (
     schema_check,
     validation,
 )
+from tallyhouse.plans.defaults import CHECK_INSTANT
 from tallyhouse.session import build_session
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import ReplaceTable
@@ -29,7 +30,9 @@ log = logging.getLogger("tallyhouse")
 SUCCEEDED, FAILED, MISUSED = 0, 1, 2
 
 _COMMON = ("spark", "data_dir", "out_dir")
-_MODULES = (billing, run_log, monitoring, schema_check, validation, extracts, legacy_formats, catalog, schedule, streams)
+_MODULES = (
+    billing, run_log, monitoring, schema_check, validation, extracts, legacy_formats, catalog, schedule, streams
+)
 
 # A job is any public function of these modules that starts with a session and the folder of input tables.
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -57,6 +60,8 @@ def parse_arguments(job: Callable, tokens: Sequence[str]) -> tuple[dict[str, obj
         annotation = signature.parameters[key].annotation if key in signature.parameters else str
         arguments[key] = _CONVERTERS.get(annotation, str)(text)
     result_dir = None if "out_dir" in signature.parameters else arguments.pop("out_dir", None)
+    if "as_of" in signature.parameters and signature.parameters["as_of"].default == CHECK_INSTANT:
+        arguments.setdefault("as_of", "now")
     signature.bind(None, **arguments)
     return arguments, result_dir
 

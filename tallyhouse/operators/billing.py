@@ -7,6 +7,7 @@ all lines, so lines only meet one-row-per-key lookups and aggregates that combin
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import each
 from tallyhouse.functions.times import day, month_text
 from tallyhouse.operators.skew import spread_join
 
@@ -24,11 +25,9 @@ NOT_DUE = "Z"
 SCHEDULED_PRODUCTS = ("2", "7", "8")
 
 # The totals kept per item. They combine across loads, so new lines never need the old ones.
-_TOTALS = {
-    F.max: ["member_no", "member_seq", "last_installment", "agreed_months", "highest_paid"],
-    F.min: ["hold_code"],
-    F.sum: ["month_lines", "paid_lines", "paid_in_time"],
-}
+_MAXIMA = ["member_no", "member_seq", "last_installment", "agreed_months", "highest_paid"]
+_MINIMA = ["hold_code"]
+_SUMS = ["month_lines", "paid_lines", "paid_in_time"]
 
 
 def is_live_line() -> Column:
@@ -101,7 +100,8 @@ def flag_billing_lines(joined: DataFrame) -> DataFrame:
     """
     due, receipts = F.col("due_date"), F.col("receipts")
     next_receipt = F.array_position(F.sort_array(F.array_append(receipts["day"], due)), due).cast("int")
-    covering_headers = F.coalesce(F.try_element_at(receipts["headers"], next_receipt), F.lit(0))
+    covered = due <= F.try_element_at(receipts, F.lit(-1))["day"]
+    covering_headers = F.when(covered, F.element_at(receipts, next_receipt)["headers"]).otherwise(0)
     return joined.filter(is_live_line()).withColumns(
         {
             "scheduled": F.substring("product_code", 1, 1).isin(*SCHEDULED_PRODUCTS),
@@ -142,14 +142,10 @@ def item_totals(lines: DataFrame, accounts: DataFrame) -> DataFrame:
             F.sum(paid_in_time).alias("paid_in_time"),
         )
         .groupBy(*ITEM_KEY)
-        .agg(*_combined_totals())
+        .agg(*each(F.max, _MAXIMA), *each(F.min, _MINIMA), *each(F.sum, _SUMS))
     )
 
 
-def _combined_totals() -> list[Column]:
-    return [combine(name).alias(name) for combine, names in _TOTALS.items() for name in names]
-
-
 def with_fully_paid(totals: DataFrame) -> DataFrame:
     """Decide whether an item is settled: as a lump sum, line by line, or by its agreed instalments."""
     month_lines, agreed = F.col("month_lines"), F.col("agreed_months")
@@ -168,21 +164,22 @@ def billing_rollup(lines: DataFrame, headers: DataFrame, credit: DataFrame) -> D
     return with_fully_paid(totals).select(*ITEM_KEY, *STATUS_COLUMNS)
 
 
-def merge_item_totals(stored: DataFrame | None, lines: DataFrame, accounts: DataFrame, billable: DataFrame) -> DataFrame:
+def merge_item_totals(
+    stored: DataFrame | None, lines: DataFrame, accounts: DataFrame, billable: DataFrame
+) -> DataFrame:
     """Add new lines to stored totals; return the touched items' totals and status, with an ``action``."""
     arrived = match_live_credit(item_totals(lines, accounts), billable)
     if stored is None:
         return with_fully_paid(arrived).withColumn("action", F.lit("inserted"))
-    status = F.struct(*STATUS_COLUMNS)
-    merged = (
-        stored.select(*arrived.columns, status.alias("old_status"))
-        .unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*ITEM_KEY)
-        .agg(*_combined_totals(), F.max("old_status").alias("before"), F.bool_or(F.isnull("old_status")).alias("touched"))
-        .filter("touched")
+    before, status = F.col("before"), F.struct(*STATUS_COLUMNS)
+    known = stored.select(*ITEM_KEY, F.struct(*_MAXIMA, *_MINIMA, *_SUMS, status.alias("status")).alias("before"))
+    merged = arrived.join(known, ITEM_KEY, "left").withColumns(
+        {name: F.greatest(name, before[name]) for name in _MAXIMA}
+        | {name: F.least(name, before[name]) for name in _MINIMA}
+        | {name: F.coalesce(F.col(name) + before[name], name, before[name]) for name in _SUMS}
     )
-    action = F.when(F.isnull("before"), "inserted").when(F.col("before") == status, "unchanged").otherwise("updated")
-    return with_fully_paid(merged).withColumn("action", action).drop("before", "touched")
+    action = F.when(before.isNull(), "inserted").when(before["status"] == status, "unchanged").otherwise("updated")
+    return with_fully_paid(merged).withColumn("action", action).drop("before")
 
 
 def member_status(items: DataFrame) -> DataFrame:

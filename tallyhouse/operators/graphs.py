@@ -1,131 +1,137 @@
 """Paths and connected groups in a graph of any depth, as repeated joins and aggregates.
 
-Each pass is written to shared scratch space, so plans stay short and a lost executor costs only its own
-tasks. No pass has more rows than the graph has nodes and edges, and chains are shortened by half in every
-pass, so a chain of a million jobs takes about twenty passes.
+An edge leads from ``via`` to ``node``. Each pass is written to shared scratch space, so plans stay short
+and a lost executor costs only its own tasks. Passes halve chains instead of walking them, so a chain of a
+million jobs takes about twenty, and no pass has more than a fixed multiple of the graph's rows. Where many
+layers each depend on several nodes, paths still advance by only one to a few layers per pass.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import spread_join
-from tallyhouse.sources.folders import Folder, materialized, temporary_folder
+from tallyhouse.operators.skew import spread_join, top_per_group
+from tallyhouse.sources.folders import materialized, temporary_folder
+
+# An edge may skip a node that has at most this many open edges. Wider nodes are waited for instead.
+BYPASS_WIDTH = 8
+
+# Lengths keep doubling around a cycle, so they stop growing far beyond any real path.
+_ENDLESS = 2**61
+
+Aggregate = Callable[[str], Column]
 
 
 def longest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node``'s greatest ``length`` over the paths to it, except nodes on or behind a cycle.
 
-    ``starts`` gives every node's ``length`` on its own. An edge leads from ``via`` to ``node`` and adds
-    its ``length``.
+    ``starts`` gives every node's ``length`` on its own, and each edge adds its ``length``.
     """
     # While anything acyclic is left, some node depends on finished nodes only and will finish next.
-    finishes = F.bool_or("was_open") & (F.count("via") == 0)
-    bounds = _contract(starts, edges, F.max, finishes)
-    return bounds.filter(F.col("open_edges") == 0).select("node", "known.length")
+    nodes = _contract(starts, edges, F.max, lambda before, after: after.unfinished == before.unfinished)
+    return nodes.filter(F.size("open_edges") == 0).select("node", "known.length")
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each reachable ``node``'s least ``length`` from an origin, and that ``origin``; ties go by name."""
-    improves = ~F.min(_path(F.isnull("via"))).eqNullSafe(F.min("known_before"))
-    starts = origins.select("node", F.lit(0).alias("length"))
-    bounds = _contract(starts, edges, F.min, improves)
-    return bounds.filter(F.isnotnull("known")).select("node", "known.*")
-
+    nodes = _contract(origins.withColumn("length", F.lit(0)), edges, F.min, lambda _, after: after.improved == 0)
+    return nodes.filter(F.isnotnull("known")).select("node", "known.*")
 
-def _path(condition: Column) -> Column:
-    return F.when(condition, F.col("path"))
 
+def _contract(starts: DataFrame, edges: DataFrame, best: Aggregate, settled: Callable[[Row, Row], bool]) -> DataFrame:
+    """Repeat ``_relax`` until the ``_progress`` before and after a pass is settled; return the ``_summary``.
 
-def _contract(starts: DataFrame, edges: DataFrame, best: Callable, progressed: Column) -> DataFrame:
-    """Relax and shorten all edges until a pass makes no progress, and return the ``_summary`` of each node.
-
-    A row with a ``via`` is an open edge; the row without one is the best ``known`` path to its node. In a
-    pass, every edge offers its node the known path of its ``via``. It is then dropped if ``via`` has no
-    open edge, bypasses ``via`` if that has one, and stays if that has several.
+    The graph is held as rows of ``node``, ``via`` and ``path``. A row with a ``via`` is an open edge; the one
+    without is the best known path to its node. A node without open edges is finished.
     """
-
-    def path(length: Column, origin: Column | None = None) -> Column:
-        return F.struct(length.cast("long").alias("length"), F.lit(origin).cast("string").alias("origin"))
-
-    def row(via: Column | None, value: Column) -> Column:
-        return F.struct(F.lit(via).cast("string").alias("via"), value.alias("path"))
-
-    def extended(other: str) -> Column:
-        # Lengths keep doubling around a cycle, so they are capped far beyond any real path.
-        return path(F.least(F.col("path.length") + F.col(other)["length"], F.lit(2**61)), F.col(other)["origin"])
-
-    is_open, onward = F.isnotnull("via"), F.col("open_edges")
-    successors = F.array(
-        F.when(F.isnotnull("known"), row(None, extended("known"))),
-        F.when(~is_open | (onward > 1), row(F.col("via"), F.col("path"))).when(
-            onward == 1, row(F.col("only_via"), extended("only_edge"))
-        ),
-    )
-    rows = starts.select("node", row(None, path(F.col("length"), F.col("node"))).alias("next"))
-    rows = rows.union(edges.select("node", row(F.col("via"), path(F.col("length"))))).select("node", "next.*")
+    rows = starts.select("node", _step(None, F.col("length"), F.col("node")).alias("step"))
+    rows = rows.union(edges.select("node", _step(F.col("via"), F.col("length"), None)))
     with temporary_folder(edges.sparkSession) as scratch:
-        rows = materialized(rows, scratch)
-        nodes, changing = _summary(rows, best, F.lit(True)), True
-        while changing:
-            rows = materialized(
-                spread_join(rows, nodes.withColumnRenamed("node", "via"), ["via"], "left")
-                .select("node", is_open.alias("was_open"), _path(~is_open).alias("known_before"), F.inline(successors))
-                .filter(F.isnotnull("path"))
-                .groupBy("node", "via")
-                .agg(*(best(name).alias(name) for name in ("path", "known_before")), F.max("was_open").alias("was_open")),
-                scratch,
-            )
-            nodes, changing = _store_and_test(_summary(rows, best, progressed), F.col("progressed"), scratch)
-        return materialized(nodes)
-
-
-def _summary(rows: DataFrame, best: Callable, progressed: Column) -> DataFrame:
-    return rows.groupBy("node").agg(
-        best(_path(F.isnull("via"))).alias("known"),
-        F.count("via").alias("open_edges"),
-        F.max("via").alias("only_via"),
-        F.max(_path(F.isnotnull("via"))).alias("only_edge"),
-        progressed.alias("progressed"),
+        rows = materialized(rows.select("node", "step.*", F.lit(True).alias("improved")), scratch)
+        first = after = _progress(rows)
+        while after.unfinished:
+            # Skipping only nodes with a single open edge adds no rows.
+            width = BYPASS_WIDTH if after.size <= 2 * first.size else 1
+            rows = materialized(_relax(rows, best, width), scratch)
+            before, after = after, _progress(rows)
+            if settled(before, after):
+                break
+        return materialized(_summary(rows))
+
+
+def _progress(rows: DataFrame) -> Row:
+    return rows.agg(
+        F.count("*").alias("size"),
+        F.count_distinct(F.when(F.isnotnull("via"), F.col("node"))).alias("unfinished"),
+        F.count_if(F.isnull("via") & F.col("improved")).alias("improved"),
+    ).first()
+
+
+def _step(via: Column | None, length: Column, origin: Column | None) -> Column:
+    path = F.struct(F.least(length, F.lit(_ENDLESS)).alias("length"), F.lit(origin).cast("string").alias("origin"))
+    return F.struct(F.lit(via).cast("string").alias("via"), path.alias("path"))
+
+
+def _summary(rows: DataFrame) -> DataFrame:
+    """Per node, its ``known`` path and enough of its ``open_edges`` to skip it or to see that it is too wide."""
+    return (
+        top_per_group(rows, "place", ["node"], [F.asc_nulls_first("via")], BYPASS_WIDTH + 2)
+        .groupBy("node")
+        .agg(
+            F.max(F.when(F.isnull("via"), F.col("path"))).alias("known"),
+            F.collect_list(F.when(F.isnotnull("via"), F.struct("via", "path"))).alias("open_edges"),
+        )
     )
 
 
-def _store_and_test(rows: DataFrame, condition: Column, scratch: Folder) -> tuple[DataFrame, bool]:
-    """Materialize rows, and learn from the same job whether any of them meets a condition."""
-    observation = Observation()
-    stored = materialized(rows.observe(observation, F.count_if(condition).alias("found")), scratch)
-    return stored, observation.get["found"] > 0
+def _relax(rows: DataFrame, best: Aggregate, width: int) -> DataFrame:
+    """Offer each node the known paths of its ``via`` nodes, and let its edges skip those narrow enough.
+
+    An edge that skips a finished node disappears.
+    """
+    length, known = F.col("path.length"), F.col("known")
+    stays = F.isnull("via") | (F.array_size("open_edges") > width)
+    shortcuts = F.transform("open_edges", lambda edge: _step(edge["via"], length + edge["path"]["length"], None))
+    offer = F.when(known.isNotNull(), _step(None, length + known["length"], known["origin"]))
+    onward = F.when(stays, F.array(F.struct("via", "path"))).otherwise(shortcuts)
+    return (
+        spread_join(rows, _summary(rows).withColumnRenamed("node", "via"), ["via"], "left")
+        .select("node", F.when(F.isnull("via"), F.col("path")).alias("before"), F.inline(F.array_append(onward, offer)))
+        .filter(F.isnotnull("path"))
+        .groupBy("node", "via")
+        .agg(best("path").alias("path"), (~best("path").eqNullSafe(best("before"))).alias("improved"))
+    )
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` with an edge, equal exactly for nodes that edges link either way.
 
-    In each pass a node takes the name of its neighbour with the lowest hash, which merges a constant
-    share of the nodes whatever the graph's shape (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). The renamings are then composed, from the smallest back to the largest.
+    In each pass a node takes the name of its neighbour with the lowest hash, and then that one's new name.
+    This merges a constant share of the nodes whatever the graph's shape (Boegeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). At the end the renamings are composed.
     """
-    both_ways = F.inline(F.array(F.struct("node", "via"), F.struct(F.col("via").alias("node"), F.col("node").alias("via"))))
     with temporary_folder(edges.sparkSession) as scratch:
-        renamings, linked = [], True
-        links = materialized(edges.select("node", "via"), scratch)
-        while linked:
-            seed = F.lit(len(renamings))
-            lower = F.least(*(F.struct(F.xxhash64(seed, end), F.col(end).alias("name")) for end in ("node", "via")))
-            renaming = links.select(both_ways).groupBy("node").agg(F.min(lower)["name"].alias("label"))
-            renamings.append(materialized(renaming, scratch))
-            merged = _renamed(_renamed(links, "node", renamings[-1]), "via", renamings[-1])
-            remaining = merged.filter(F.col("node") != F.col("via")).select(
-                F.least("node", "via").alias("node"), F.greatest("node", "via").alias("via")
-            )
-            links = materialized(remaining.distinct(), scratch)
-            linked = not links.isEmpty()
+        links, renamings = materialized(edges.select("node", "via"), scratch), []
+        while not renamings or not links.isEmpty():
+            renaming = materialized(_lowest_neighbours(links, seed=len(renamings)), scratch)
+            renamings.append(renaming)
+            merged = _renamed(_renamed(links, "node", renaming), "via", renaming).filter(F.col("node") != F.col("via"))
+            ordered = merged.select(F.least("node", "via").alias("node"), F.greatest("node", "via").alias("via"))
+            links = materialized(ordered.distinct(), scratch)
         labels = renamings.pop()
         for renaming in reversed(renamings):
             labels = _renamed(renaming, "label", labels)
         return materialized(labels)
 
 
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("node", "via")]
+    candidates = links.select(F.explode(F.array("node", "via")).alias("node"), F.least(*ends).alias("lower"))
+    lowest = candidates.groupBy("node").agg(F.min("lower")["name"].alias("label"))
+    return _renamed(lowest, "label", lowest)
+
+
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     joined = spread_join(rows, renaming.toDF(column, "renamed"), [column], "left")
     return joined.withColumn(column, F.coalesce("renamed", column)).drop("renamed")

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import each
 from tallyhouse.functions.times import (
     SECONDS_PER_HOUR,
     epoch_seconds,
@@ -15,7 +16,7 @@ from tallyhouse.functions.times import (
     wall_clock,
 )
 from tallyhouse.operators.skew import spread_join, top_per_group, with_preceding
-from tallyhouse.operators.steps import COUNTERS, FAILED, FINAL_STEP, RUN_KEY, each
+from tallyhouse.operators.steps import COUNTERS, FAILED, FINAL_STEP, RUN_KEY
 from tallyhouse.sources.folders import materialized
 
 PERCENTILES = (50, 95, 99)
@@ -165,10 +166,8 @@ def hourly_contributions(steps: DataFrame) -> DataFrame:
     """What each call adds to the ``HOURLY_COUNTS`` of its area and hour."""
     happened = F.coalesce("step_end", "called_at")
     is_late = F.col("called_at") > happened + timedelta(hours=1)
-    counts = zip(HOURLY_COUNTS, (F.lit(1), F.col("failed"), is_late, F.col("reject_count")), strict=True)
-    return steps.select(
-        "call_seq", hour_start(happened).alias("hour_start"), "area", *(n.cast("long").alias(name) for name, n in counts)
-    )
+    counts = [value.cast("long") for value in (F.lit(1), F.col("failed"), is_late, F.col("reject_count"))]
+    return steps.select("call_seq", hour_start(happened), "area", *counts).toDF("call_seq", *HOUR_KEY, *HOURLY_COUNTS)
 
 
 def add_hourly_errors(stored: DataFrame | None, contributions: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType
 
+from tallyhouse.functions.aggregates import each
 from tallyhouse.functions.stats_json import METRIC_TYPE
 from tallyhouse.functions.text import named, switched_on
 from tallyhouse.functions.times import business_clock, compact_day, day, wall_clock
@@ -17,7 +18,7 @@ from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.control_lists import field
 from tallyhouse.operators.profiles import exact, profile_layout, profile_table
 from tallyhouse.operators.skew import id_slice, spread_join, total_count, with_position
-from tallyhouse.operators.snapshots import VERSION_KEY, next_snapshot_seq
+from tallyhouse.operators.snapshots import DAY_KEY, with_next_seq
 
 _PERIOD_KEY = ["table_name", "filter_columns", "period_day"]
 
@@ -62,14 +63,9 @@ def profile_from_specs(specs: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
         "period_day", F.when(F.size("filter_columns") > 0, F.col("stat_dt"))
     )
     # The tables' schemas and the calendar bound what is collected here, however long the list is.
-    scans = (
-        specs.groupBy("table_name", "filter_columns")
-        .agg(
-            F.collect_set("period_day").alias("days"),
-            *(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("count_columns", "sum_columns")),
-        )
-        .collect()
-    )
+    columns = each(lambda name: F.array_distinct(F.flatten(F.collect_set(name))), ["count_columns", "sum_columns"])
+    days = F.collect_set("period_day").alias("days")
+    scans = specs.groupBy("table_name", "filter_columns").agg(days, *columns).collect()
     nothing = specs.limit(0).select(
         *_PERIOD_KEY,
         F.lit(0).cast("long").alias("filter_cnt"),
@@ -118,15 +114,14 @@ def _measure(table: DataFrame, scan: Row) -> DataFrame:
 
 def as_next_snapshots(profiles: DataFrame, history: DataFrame, side: str) -> DataFrame:
     """Add what makes profiles the next versions in the snapshot history, in the order of their lines."""
-    profiles = profiles.withColumn("side", F.lit(side))
-    versions = next_snapshot_seq(history, profiles, only_requested=True).select(*VERSION_KEY, "next_seq")
     by_line = (["line_id"], id_slice("line_id"))
-    numbered = with_position(with_position(profiles, "version_no", VERSION_KEY, *by_line), "new_no", [], *by_line)
+    numbered = with_position(with_position(profiles, "version_no", DAY_KEY, *by_line), "new_no", [], *by_line)
     highest_id = history.agg(F.coalesce(F.max("snapshot_id"), F.lit(0))).scalar()
-    return spread_join(numbered, versions, VERSION_KEY).withColumns(
+    return with_next_seq(numbered, history.filter(F.col("side") == side)).withColumns(
         {
+            "side": F.lit(side),
             "snapshot_id": highest_id + F.col("new_no"),
-            "seq": F.col("next_seq") + F.col("version_no") - 1,
+            "seq": F.col("seq") + F.col("version_no") - 1,
             "stats_json": profile_layout(F.nullif(F.array_join("filter_columns", ","), F.lit("")), F.col("metrics")),
             "created_at": wall_clock(business_clock()),
         }

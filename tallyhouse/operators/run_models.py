@@ -1,6 +1,6 @@
 """Two small models learned from the run log. Both are fitted by aggregation and kept as tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import SECONDS_PER_DAY
@@ -35,7 +35,7 @@ def step_cost_model(steps: DataFrame) -> DataFrame:
     )
 
 
-def _group_name(level: str):
+def _group_name(level: str) -> Column:
     return F.to_json(F.struct(F.lit(level).alias("level"), *RISK_LEVELS[level][0]))
 
 
@@ -44,9 +44,9 @@ def fit_failure_risk(runs: DataFrame) -> DataFrame:
     programs = runs.groupBy("area", "subject", "program_id").agg(
         F.count("*").alias("runs"), F.count_if("had_error").alias("errors")
     )
-    groups = F.array(*(F.struct(F.lit(level).alias("level"), _group_name(level).alias("name")) for level in RISK_LEVELS))
+    groups = [F.struct(F.lit(level).alias("level"), _group_name(level).alias("name")) for level in RISK_LEVELS]
     return (
-        programs.select(F.inline(groups), "runs", "errors")
+        programs.select(F.inline(F.array(*groups)), "runs", "errors")
         .groupBy("level", "name")
         .agg(F.sum("runs").alias("runs"), F.sum("errors").alias("errors"))
     )

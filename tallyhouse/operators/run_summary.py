@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.steps import COUNTERS, FINAL_STEP, RUN_KEY, SUCCEEDED, describe, each, steps_with_repeats
+from tallyhouse.functions.aggregates import each
+from tallyhouse.operators.steps import COUNTERS, FINAL_STEP, RUN_KEY, SUCCEEDED, describe, steps_with_repeats
 
 DIMENSIONS = ["area", "subject", "load_kind", "schema_name", "table_name", "base_date", "round_no"]
 STATUS = ["run_end", "run_elapsed", "result_code", "error_no", "error_text"]

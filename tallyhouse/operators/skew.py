@@ -29,11 +29,14 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def split_hot(
-    rows: DataFrame, keys: Sequence[str], limit: int, scratch: Folder | None = None
+    rows: DataFrame, keys: Sequence[str], limit: int, scratch: Folder | None = None, counted: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups of at most ``limit`` rows from the larger ones, which are None if absent."""
-    hot_keys = rows.groupBy(*keys).count().filter(F.col("count") > limit).select(*keys)
-    hot_keys = materialized(hot_keys, scratch)
+    """Separate the groups of at most ``limit`` rows from the larger ones, which are None if absent.
+
+    Groups are sized by the ``counted`` rows if given, which may be cheaper to compute than the rows.
+    """
+    sizes = (rows if counted is None else counted).groupBy(*keys).count()
+    hot_keys = materialized(sizes.filter(F.col("count") > limit).select(*keys), scratch)
     if hot_keys.isEmpty():
         return rows, None
     hot = materialized(spread_join(rows, hot_keys, keys, "left_semi"), scratch)

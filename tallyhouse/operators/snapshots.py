@@ -14,9 +14,10 @@ from tallyhouse.functions.stats_json import (
     text_at,
     whole_number_at,
 )
-from tallyhouse.operators.skew import sampled_slice, with_position, with_preceding
+from tallyhouse.operators.skew import sampled_slice, spread_join, with_position, with_preceding
 
 SIDES = ("source", "target")
+FIRST_SEQ = 1
 DAY_KEY = ["table_name", "stat_dt"]
 VERSION_KEY = ["side", *DAY_KEY]
 _VERSION_ORDER = ["seq", "snapshot_id"]
@@ -45,20 +46,28 @@ def read_snapshot_metrics(history: DataFrame, metrics: Mapping[str, str]) -> Dat
     )
 
 
-def next_snapshot_seq(history: DataFrame, requests: DataFrame, only_requested: bool = False) -> DataFrame:
-    """The next version of each side, table and date, and how often writers took the same version."""
-    versions = (
+def _next_seq() -> Column:
+    return F.coalesce(F.max("seq") + 1, F.lit(FIRST_SEQ))
+
+
+def next_snapshot_seq(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """The next version of each stored or requested side, table and date, and how often writers collided."""
+    return (
         history.select(*VERSION_KEY, "seq")
         .unionByName(requests.select(*VERSION_KEY), allowMissingColumns=True)
         .groupBy(*VERSION_KEY)
         .agg(
-            F.coalesce(F.max("seq") + 1, F.lit(1)).alias("next_seq"),
+            _next_seq().alias("next_seq"),
             F.count("seq").alias("snapshot_count"),
             (F.count("seq") - F.count_distinct("seq")).alias("clashes"),
-            F.bool_or(F.isnull("seq")).alias("requested"),
         )
     )
-    return (versions.filter("requested") if only_requested else versions).drop("requested")
+
+
+def with_next_seq(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Give rows the ``seq`` that follows those of their table and date in one system's history."""
+    versions = history.groupBy(*DAY_KEY).agg(_next_seq().alias("seq"))
+    return spread_join(rows, versions, DAY_KEY, "left").fillna(FIRST_SEQ, ["seq"])
 
 
 def _metric_pairs(rows: DataFrame, left: str, right: str) -> DataFrame:

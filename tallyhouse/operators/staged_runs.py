@@ -14,6 +14,7 @@ that loops may hold much of the table, and is summed without ever being gathered
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import each
 from tallyhouse.functions.times import quotient
 from tallyhouse.operators.run_summary import (
     CLOSING_FIELDS,
@@ -25,7 +26,7 @@ from tallyhouse.operators.run_summary import (
     yes_no,
 )
 from tallyhouse.operators.skew import id_slice, split_hot, spread_join, with_preceding
-from tallyhouse.operators.steps import COUNTERS, FAILED, FINAL_STEP, RUN_KEY, SUCCEEDED, counter_total, each
+from tallyhouse.operators.steps import COUNTERS, FAILED, FINAL_STEP, RUN_KEY, SUCCEEDED, counter_total
 from tallyhouse.sources.folders import Folder, materialized
 
 LONG_RUN_CALLS = 500
@@ -51,8 +52,8 @@ def staged_runs(
     """
     calls = steps.withColumn("load_no", F.lit(load_no)).select(*RUN_KEY, *_CALL)
     if memory is not None:
-        calls = calls.unionByName(_recalled(memory.join(steps.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")))
-    short, long = split_hot(calls, RUN_KEY, long_run_calls, scratch)
+        calls = calls.unionByName(_recalled(memory))
+    short, long = split_hot(calls, RUN_KEY, long_run_calls, scratch, counted=steps)
     anchors = _short_run_anchors(short)
     if long is not None:
         anchors = anchors.unionByName(_long_run_anchors(long, scratch))
@@ -73,6 +74,10 @@ def staged_runs(
     )
 
 
+def is_closed() -> Column:
+    return F.col("finished") == "Y"
+
+
 def _leaves_a_row() -> Column:
     return ~F.col("is_final") & F.coalesce("closer.is_final", F.lit(True))
 
@@ -113,10 +118,11 @@ def _long_run_anchors(calls: DataFrame, scratch: Folder | None) -> DataFrame:
         return units.withColumn("lane", quotient(F.col("step_no"), F.col("unit"))).drop("step_no")
 
     lane = F.col("lane")
+    first_lane = quotient(lane, 10) * 10
     reads = (
         per_unit(anchors)
-        .filter(lane % 10 > 0)
-        .select(*RUN_KEY, *_ORDER, "unit", F.explode(F.sequence(lane - lane % 10, lane - 1)).alias("lane"))
+        .filter(lane > first_lane)
+        .select(*RUN_KEY, *_ORDER, "unit", F.explode(F.sequence(first_lane, lane - 1)).alias("lane"))
         .withColumn("is_read", F.lit(True))
     )
     lanes = with_preceding(
@@ -147,6 +153,20 @@ def remember_runs(steps: DataFrame, load_no: Column | int, memory: DataFrame | N
     return rows.groupBy(*RUN_KEY, "step_no").agg(*each(F.sum, COUNTERS), *each(F.max, ["latest", "last_seen"]))
 
 
+def open_rows(memory: DataFrame) -> DataFrame:
+    """The open row, as ``staged_runs`` gives it, of each remembered run whose last call is not final."""
+    last = F.col("last")
+    lower = {name: F.sum(F.when(F.col("step_no") < last["step_no"], F.col(name)).otherwise(0)) for name in COUNTERS}
+    runs = (
+        memory.withColumn("last", F.max("latest").over(Window.partitionBy(*RUN_KEY)))
+        .filter(~last["is_final"])
+        .groupBy(*RUN_KEY, "last")
+        .agg(*((last[name] + total).alias(name) for name, total in lower.items()))
+        .withColumns({name: last[name] for name in ["call_seq", *OPENING_FIELDS, *CLOSING_FIELDS]})
+    )
+    return describe_runs(runs).withColumn("finished", F.lit("N")).select("call_seq", *SUMMARY_COLUMNS)
+
+
 def _recalled(memory: DataFrame) -> DataFrame:
     """Calls that stand in for a memory: each step's latest call, preceded by one for all its others."""
     latest = F.col("latest")

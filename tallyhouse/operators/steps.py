@@ -1,6 +1,5 @@
 """From the raw calls that load programs make to the run log, to typed step records and detail rows."""
 
-from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -196,11 +195,6 @@ def counter_total() -> Column:
     return F.expr(" + ".join(COUNTERS))
 
 
-def each(aggregate: Callable[..., Column], names: Iterable[str], *arguments: str) -> list[Column]:
-    """The same aggregate of several columns, each under its own name."""
-    return [aggregate(name, *arguments).alias(name) for name in names]
-
-
 def run_openers(calls: DataFrame, logged: DataFrame | None = None) -> DataFrame:
     """Of raw calls, the ``call_seq`` of each run's first, unless the run already occurs in ``logged``."""
     openers = parse_calls(calls).groupBy(*RUN_KEY).agg(F.min("call_seq").alias("call_seq"))

@@ -42,11 +42,14 @@ def next_report_rounds(history: DataFrame, base_date: str) -> DataFrame:
         history.unionByName(asked, allowMissingColumns=True)
         .groupBy("base_date")
         .agg(F.coalesce(F.max(_schema_check_round()), F.lit(0)).alias("last_round"))
-        .withColumns({"next_round": F.when(last < LAST_ROUND, zero_padded(last + 1, 2)), "exhausted": last >= LAST_ROUND})
+        .withColumn("next_round", F.when(last < LAST_ROUND, zero_padded(last + 1, 2)))
+        .withColumn("exhausted", last >= LAST_ROUND)
     )
 
 
-def report_rows(results: DataFrame, history: DataFrame, started: datetime, program_id: str = CHECK_PROGRAM) -> DataFrame:
+def report_rows(
+    results: DataFrame, history: DataFrame, started: datetime, program_id: str = CHECK_PROGRAM
+) -> DataFrame:
     """Complete per-table results to the rows of the next round of the day on which the check started."""
     base_date = started.strftime("%Y%m%d")
     round_no = next_report_rounds(history.filter(F.col("base_date") == base_date), base_date).first()["next_round"]

@@ -31,7 +31,7 @@ def billing_rollup_refresh(
     if not table.batches():
         refresh_item_status(table, lines.filter(F.col("loaded_at") < wall_clock(first_load_before)), headers, credit)
     batch = refresh_item_status(table, lines, headers, credit)
-    action = F.when(F.col("batch") == batch, F.col("action")).otherwise("unchanged")
+    action = F.when(F.col("changed_in") == batch, F.col("action")).otherwise("unchanged")
     return table.read().select(*ITEM_KEY, *STATUS_COLUMNS, action.alias("action"))
 
 

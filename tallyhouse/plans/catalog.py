@@ -104,7 +104,8 @@ def parameterized_query(spark: SparkSession, data_dir: str, script: str | None =
 def job_outcome_totals(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Tally the enabled jobs by how their latest logged run ended, per catalog and overall."""
     catalog = control_lists.job_catalog(_lines(spark, data_dir, lists_dir))
-    return launch.job_outcome_totals(launch.logged_outcomes(catalog, latest_runs(read_input(spark, data_dir, "step_calls"))))
+    runs = latest_runs(read_input(spark, data_dir, "step_calls"))
+    return launch.job_outcome_totals(launch.logged_outcomes(catalog, runs))
 
 
 def load_environment(spark: SparkSession, path: str | None = None) -> launch.Environment:

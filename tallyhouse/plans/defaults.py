@@ -7,4 +7,5 @@ STAT_DATE = "2026-01-01"
 NEW_BATCH_FROM = "2026-03-01"
 FIRST_BUSINESS_DATE = "2024-01-01"
 LAST_BUSINESS_DATE = "2026-03-31"
+STALL_CHECK_TIME = "2026-04-01"
 CHECK_INSTANT = "2026-03-30T23:00:00Z"

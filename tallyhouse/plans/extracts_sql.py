@@ -23,7 +23,8 @@ def side_by_side(**measures: str) -> str:
     )
     agrees = " AND ".join(f"source_{label} IS NOT DISTINCT FROM target_{label}" for label in measures)
     return f"""
-    SELECT stat_dt, {columns}, {agrees} AS agrees FROM slip_extracts WHERE side IN ('source', 'target') GROUP BY stat_dt"""
+    SELECT stat_dt, {columns}, {agrees} AS agrees
+    FROM slip_extracts WHERE side IN ('source', 'target') GROUP BY stat_dt"""
 
 
 COMPARE_EXTRACTS = f"""

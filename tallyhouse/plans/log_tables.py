@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import replace_by_key
 from tallyhouse.operators.run_summary import merge_run_log, update_run_log
-from tallyhouse.operators.staged_runs import remember_runs, staged_runs
+from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.staged_runs import is_closed, remember_runs, staged_runs
 from tallyhouse.operators.steps import (
     DETAIL_SCHEMA,
     RUN_KEY,
@@ -24,6 +25,7 @@ from tallyhouse.operators.steps import (
     run_openers,
     step_records,
 )
+from tallyhouse.session import concurrently
 from tallyhouse.sources.folders import Folder, materialized, temporary_folder
 from tallyhouse.sources.tables import AppendTable, ReplaceTable, UpsertTable, append_rows
 
@@ -51,35 +53,47 @@ class RunLog:
     def append_buffered_detail(self, calls: DataFrame) -> None:
         append_rows(self.detail, buffered_detail(not_yet_in(self.detail, prepare_steps(calls), calls)), DETAIL_SCHEMA)
 
+    def receive(self, calls: DataFrame, append_detail: Callable[[DataFrame], None]) -> None:
+        """Put every new call in the quarantine or, by one of the two methods above, in the detail table."""
+        concurrently(self.spark, lambda: self.set_aside(calls), lambda: append_detail(calls))
+
     def load_direct(self, calls: DataFrame) -> None:
         """Log calls one after another: insert new runs into the summary and update known ones."""
-        self.set_aside(calls)
-        self.append_direct_detail(calls)
+        self.receive(calls, self.append_direct_detail)
         self.upsert_summary(update_run_log)
 
     def flush(self, calls: DataFrame) -> None:
         """Log calls as one flush of their programs' buffers."""
-        self.set_aside(calls)
-        self.append_buffered_detail(calls)
+        self.receive(calls, self.append_buffered_detail)
         self.upsert_summary(merge_run_log)
 
     def load_staged(self, calls: DataFrame) -> None:
         """Log calls through the table of open runs, from which final calls move rows to the closed ones."""
-        self.set_aside(calls)
-        self.append_direct_detail(calls)
+        self.receive(calls, self.append_direct_detail)
         for batch in self.detail.batches_not_in(self.open_runs):
-            steps, memory = step_records(self.detail.read_batch(batch)), None
-            if batch > 0:
-                earlier = self.detail.history().filter(F.col("batch") < batch).filter(since_oldest_run(steps))
-                memory = remember_runs(step_records(earlier), F.col("batch"))
             with temporary_folder(self.spark) as scratch:
-                rows = materialized(staged_runs(steps, memory, batch, scratch=scratch), scratch)
-                self.closed_runs.commit(rows.filter(F.col("finished") == "Y"), batch)
-                still_open = rows.filter(F.col("finished") == "N")
+                rows = materialized(self._staged_rows(batch, scratch), scratch)
+                self.closed_runs.commit(rows.filter(is_closed()), batch)
+                still_open = rows.filter(~is_closed())
                 if batch > 0:
-                    still_open = replace_by_key(self.open_runs.read(), steps, RUN_KEY, still_open)
+                    touched = self.detail.read_batch(batch)
+                    still_open = replace_by_key(self.open_runs.read(), touched, RUN_KEY, still_open)
                 self.open_runs.commit(still_open.select(*rows.columns), batch)
 
+    def close_runs(self) -> None:
+        """Bring only the closed runs level with the detail table, for those who need no open rows."""
+        for batch in self.detail.batches_not_in(self.closed_runs):
+            with temporary_folder(self.spark) as scratch:
+                self.closed_runs.commit(self._staged_rows(batch, scratch).filter(is_closed()), batch)
+
+    def _staged_rows(self, batch: int, scratch: Folder) -> DataFrame:
+        steps, memory = step_records(self.detail.read_batch(batch)), None
+        if batch > 0:
+            earlier = self.detail.history().filter(F.col("batch") < batch).filter(since_oldest_run(steps))
+            continued = spread_join(earlier, steps.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+            memory = remember_runs(step_records(continued), F.col("batch"))
+        return staged_runs(steps, memory, batch, scratch=scratch)
+
     def upsert_summary(self, fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Bring the summary level with the detail table, by a function of the stored runs and new steps."""
         for batch in self.detail.batches_not_in(self.summary):

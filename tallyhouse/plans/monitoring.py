@@ -9,7 +9,7 @@ from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators import monitoring, run_models
 from tallyhouse.operators.run_summary import run_facts, run_outcomes
 from tallyhouse.operators.steps import RUN_KEY, parse_calls, prepare_steps
-from tallyhouse.plans.defaults import NEW_BATCH_FROM
+from tallyhouse.plans.defaults import NEW_BATCH_FROM, STALL_CHECK_TIME
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.tables import ReplaceTable
@@ -20,7 +20,9 @@ def daily_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.daily_load_summary(run_facts(_steps(spark, data_dir)))
 
 
-def stalled_runs(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01", silent_hours: int = 24) -> DataFrame:
+def stalled_runs(
+    spark: SparkSession, data_dir: str, as_of: str = STALL_CHECK_TIME, silent_hours: int = 24
+) -> DataFrame:
     """List the runs that neither ended nor failed and have gone silent."""
     return monitoring.stalled_runs(run_facts(_steps(spark, data_dir)), as_of, timedelta(hours=silent_hours))
 

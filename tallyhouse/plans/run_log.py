@@ -168,5 +168,5 @@ def _dated_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary_with_action(log: RunLog) -> DataFrame:
-    action = F.when(F.col("batch") == log.summary.batches()[-1], F.col("action")).otherwise("kept")
+    action = F.when(F.col("changed_in") == log.summary.batches()[-1], F.col("action")).otherwise("kept")
     return log.summary.read().select(*SUMMARY_COLUMNS, action.alias("action"))

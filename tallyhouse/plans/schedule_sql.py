@@ -5,7 +5,8 @@ from tallyhouse.plans.common_sql import CONTROL_LISTS, LATEST_RUNS, STEPS, word
 _GRAPH = f"""
     jobs AS (SELECT DISTINCT job_name FROM job_attributes),
     launches AS (
-        SELECT DISTINCT job_name, {word("attr_value", 3)} AS program_id FROM job_attributes WHERE attr_name = 'CMDLINE'),
+        SELECT DISTINCT job_name, {word("attr_value", 3)} AS program_id
+        FROM job_attributes WHERE attr_name = 'CMDLINE'),
     stated AS (
         SELECT DISTINCT job_name, first_word[:-4] AS awaited_job
         FROM (SELECT job_name, {word("attr_value", 1)} AS first_word FROM job_attributes WHERE attr_name = 'INCOND')
@@ -17,7 +18,8 @@ _BLOCKED = """
         FROM waits
         UNION SELECT u.job_name, w.awaited_job FROM upstream u JOIN waits w ON w.job_name = u.awaited_job),
     blocked_jobs AS (
-        SELECT job_name FROM upstream WHERE awaited_job IN (SELECT job_name FROM upstream WHERE job_name = awaited_job)),
+        SELECT job_name FROM upstream
+        WHERE awaited_job IN (SELECT job_name FROM upstream WHERE job_name = awaited_job)),
     free_waits AS (FROM waits WHERE job_name NOT IN (FROM blocked_jobs))"""
 
 _ATTRIBUTES = ", ".join(

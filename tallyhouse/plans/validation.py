@@ -15,6 +15,7 @@ from tallyhouse.operators.control_lists import control_records
 from tallyhouse.operators.profiles import assemble_snapshot, exact, validation_summary
 from tallyhouse.operators.run_summary import run_outcomes
 from tallyhouse.plans.defaults import FIRST_BUSINESS_DATE, LAST_BUSINESS_DATE, STAT_DATE
+from tallyhouse.session import concurrently
 from tallyhouse.sources import periods
 from tallyhouse.sources.folders import materialized, output_folder
 from tallyhouse.sources.inputs import SCHEMAS, read_input, read_inputs
@@ -51,7 +52,8 @@ def validation_snapshot_flat(
     layout = f"filter_type string, stat_dt string, stat_ym string, filtered_count bigint, filtered_sum {METRIC_TYPE}"
     filter_value = F.coalesce("stats.stat_dt", "stats.stat_ym").alias("filter_value")
     stored = _record(union_all([daily, monthly]), out_dir, layout)
-    return stored.select("*", "stats.filter_type", filter_value, "stats.filtered_count", "stats.filtered_sum").drop("stats")
+    fields = ["stats.filter_type", filter_value, "stats.filtered_count", "stats.filtered_sum"]
+    return stored.select("*", *fields).drop("stats")
 
 
 def validation_snapshot_nested(
@@ -84,13 +86,16 @@ def profile_from_specs(
     """Take every profile that the profile list enables as its next snapshot version; a row per metric."""
     out = output_folder(spark, out_dir)
     tables = {name: read_input(spark, data_dir, name) for name in allowed}
-    records = control_records(read_input(spark, data_dir, "control_lines"), ["profile"])
-    specs = ReplaceTable(out / "profile_specs").store(profile_specs.read_specs(records, tables))
-    for problem, count in specs.dropna(subset="problem").groupBy("problem").count().collect():
-        log.warning("skipped %d specification(s) because %s; see %s/profile_specs", count, problem, out.path)
+    lines, earlier = read_inputs(spark, data_dir, "control_lines", "snapshot_history")
 
-    history = copy_of(read_input(spark, data_dir, "snapshot_history"), out / "snapshot_history")
-    measured = materialized(profile_specs.profile_from_specs(specs, tables))
+    def measure() -> DataFrame:
+        specs = profile_specs.read_specs(control_records(lines, ["profile"]), tables)
+        specs = ReplaceTable(out / "profile_specs").store(specs)
+        for problem, count in specs.dropna(subset="problem").groupBy("problem").count().collect():
+            log.warning("skipped %d specification(s) because %s; see %s/profile_specs", count, problem, out.path)
+        return materialized(profile_specs.profile_from_specs(specs, tables))
+
+    measured, history = concurrently(spark, measure, lambda: copy_of(earlier, out / "snapshot_history"))
     taken = materialized(profile_specs.as_next_snapshots(measured, history.read(), side))
     append_rows(history, taken, SCHEMAS["snapshot_history"])
     metrics = F.map_concat(F.create_map(F.lit("FILTER_CNT"), exact("filter_cnt")), "metrics")
@@ -126,9 +131,13 @@ def profile_backfill(
         "table_name": F.lit("bill_lines"),
         "stats_json": profiles.profile_layout(F.lit("due_date"), metrics),
         "created_at": wall_clock(business_clock()),
+        "seq": F.lit(snapshots.FIRST_SEQ).cast("long"),
     }
     table = AppendTable(output_folder(spark, out_dir) / "daily_profiles")
-    return table.store(days.withColumns(snapshot)).select(*days.columns)
+    rows = days.withColumns(snapshot)
+    if table.batches():
+        rows = snapshots.with_next_seq(rows.drop("seq"), table.read())
+    return table.store(rows).select(*days.columns)
 
 
 def scan_period(spark: SparkSession, data_dir: str, table: str = "", column: str = "", period: str = "") -> DataFrame:

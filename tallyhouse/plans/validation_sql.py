@@ -11,7 +11,8 @@ def _json_number(name: str) -> str:
 VALIDATION_SNAPSHOT_FLAT = f"""
     SELECT table_name, DATE '2026-01-01' AS stat_dt, 1::BIGINT AS seq, row_count,
         printf('{{"filter_type":"%s","%s":"%s","filtered_count":%d,"filtered_sum":%s}}',
-            filter_type, filter_type, filter_value, filtered_count, {_json_number("filtered_sum")}) AS filter_stats_json,
+            filter_type, filter_type, filter_value, filtered_count,
+            {_json_number("filtered_sum")}) AS filter_stats_json,
         filter_type, filter_value, filtered_count, filtered_sum
     FROM (
         SELECT 'bill_lines' AS table_name, 'stat_dt' AS filter_type, '2026-01-01' AS filter_value,
@@ -67,7 +68,8 @@ PROFILE_FROM_SPECS = f"""
         FROM (SELECT line_id, coalesce(v['v_program_name'], '') AS program_name, v['v_table_name'] AS table_name,
                   ({parsed("v['v_stat_dt']", "%Y%m%d")})::DATE AS stat_dt,
                   {_listed("v_filter_yn", "v_filter_col")} AS filters,
-                  {_listed("v_metric_cnt_yn", "v_cnt_col")} AS counted, {_listed("v_metric_sum_yn", "v_sum_col")} AS summed
+                  {_listed("v_metric_cnt_yn", "v_cnt_col")} AS counted,
+                  {_listed("v_metric_sum_yn", "v_sum_col")} AS summed
               FROM records WHERE list_type = 'profile' AND coalesce(v['v_use_yn'], '') IN ('', 'Y', 'y')) s
         JOIN tables USING (table_name)
         WHERE stat_dt IS NOT NULL AND list_has_all(coalesce(dates, []), filters)

@@ -9,7 +9,7 @@ current. Like Spark's streaming checkpoints, they need a file system with atomic
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -65,9 +65,16 @@ class BatchTable:
 
     def history(self) -> DataFrame:
         """The rows of all batches so far, with their ``batch`` number."""
+        self._committed()
         schema = self._schema and StructType([*self._schema, StructField("batch", IntegerType())])
         return self.file_format.reader(self.folder.spark, schema).load(self.folder.path)
 
+    def _committed(self) -> list[int]:
+        batches = self.batches()
+        if not batches:
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path} yet")
+        return batches
+
 
 class AppendTable(BatchTable):
     """Every batch adds rows. Any Parquet reader can read the folder as one table."""
@@ -82,7 +89,7 @@ class ReplaceTable(BatchTable):
     _prefix = "version-"
 
     def read(self) -> DataFrame:
-        return self.read_batch(self.batches()[-1])
+        return self.read_batch(self._committed()[-1])
 
     def discard_own_versions(self, before: int) -> None:
         """Remove the older versions that this very object wrote; those of earlier runs are left alone."""
@@ -92,19 +99,35 @@ class ReplaceTable(BatchTable):
 
 
 class UpsertTable(BatchTable):
-    """Every batch holds only the rows that it changes, and the newest row of each key counts."""
+    """A batch holds only the rows that it changes, and the newest row of each key counts.
+
+    Every sixteenth batch carries the unchanged rows too, so that reading never goes back further.
+    """
+
+    _full_every = 16
 
     def __init__(self, folder: Folder, keys: Sequence[str]):
         super().__init__(folder)
         self.keys = keys
 
+    def commit(self, rows: DataFrame, batch: int | None = None) -> int:
+        batch = self.next_batch() if batch is None else batch
+        rows = rows.withColumn("changed_in", F.lit(batch))
+        if batch % self._full_every == 0 and self.batches():
+            rows = self._newest(rows.unionByName(self.read()))
+        return super().commit(rows, batch)
+
     def read(self) -> DataFrame:
-        """The current rows, each with the ``batch`` that wrote it."""
-        changes = self.history()
-        if len(self.batches()) == 1:
-            return changes
-        newest = [F.max_by(name, "batch").alias(name) for name in changes.columns if name not in self.keys]
-        return changes.groupBy(*self.keys).agg(*newest).select(*changes.columns)
+        """The current rows, each with the batch that it was last ``changed_in``."""
+        batches = self._committed()
+        last_full = max((batch for batch in batches if batch % self._full_every == 0), default=0)
+        folders = [self.batch_folder(batch).path for batch in batches if batch >= last_full]
+        changes = self.file_format.reader(self.folder.spark, self._schema).load(folders)
+        return changes if len(folders) == 1 else self._newest(changes)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("changed_in")))
+        return changes.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age")
 
 
 class PartitionedTable(BatchTable):
@@ -122,7 +145,7 @@ class PartitionedTable(BatchTable):
         return super().commit(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), batch)
 
     def read(self) -> DataFrame:
-        oldest, *later = self.batches()
+        oldest, *later = self._committed()
         newest = {
             name.removeprefix(f"{self.column}="): batch
             for batch in later

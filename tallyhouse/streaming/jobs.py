@@ -17,11 +17,12 @@ from tallyhouse.operators.extracts import side_totals
 from tallyhouse.operators.run_summary import SUMMARY_COLUMNS, extend_run_summary
 from tallyhouse.operators.steps import DETAIL_COLUMNS, prepare_steps
 from tallyhouse.plans.log_tables import RunLog, not_yet_in
+from tallyhouse.session import concurrently
 from tallyhouse.sources.folders import materialized, output_folder, temporary_folder
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import read_inputs
 from tallyhouse.sources.tables import AppendTable, UpsertTable
 from tallyhouse.streaming.feeds import Feed
-from tallyhouse.streaming.staged import ClosedRuns, ExpiringRuns, silence_alerts
+from tallyhouse.streaming.silent_runs import ExpiringRuns, silence_alerts
 
 
 def stream_flush_steps(
@@ -32,8 +33,7 @@ def stream_flush_steps(
     log = RunLog(out)
 
     def flush(calls: DataFrame, _: int) -> None:
-        log.set_aside(calls)
-        log.append_buffered_detail(calls)
+        log.receive(calls, log.append_buffered_detail)
 
     Feed("step_calls", "called_at", data_dir, out, inbox).catch_up(flush)
     return log.detail.read().select(*DETAIL_COLUMNS)
@@ -47,8 +47,7 @@ def stream_run_summary(
     log = RunLog(out)
 
     def add_calls(calls: DataFrame, _: int) -> None:
-        log.set_aside(calls)
-        log.append_buffered_detail(calls)
+        log.receive(calls, log.append_buffered_detail)
         log.upsert_summary(extend_run_summary)
 
     Feed("step_calls", "called_at", data_dir, out, inbox).catch_up(add_calls)
@@ -69,7 +68,7 @@ def stream_hourly_errors(
             hours.commit(monitoring.add_hourly_errors(stored, counted.read_batch(batch)), batch)
 
     Feed("step_calls", "called_at", data_dir, out, inbox).catch_up(add_calls)
-    return hours.read().drop("batch")
+    return hours.read().drop("changed_in")
 
 
 def stream_closed_runs(
@@ -77,9 +76,14 @@ def stream_closed_runs(
 ) -> DataFrame:
     """Carry open runs from batch to batch, and record a run when its final step or an error arrives."""
     out = output_folder(spark, out_dir) / "stream_closed_runs"
-    log = ClosedRuns(out)
-    Feed("step_calls", "call_seq", data_dir, out, inbox).catch_up(log.add_batch)
-    return log.closed.read()
+    log = RunLog(out)
+
+    def add_calls(calls: DataFrame, _: int) -> None:
+        log.receive(calls, log.append_buffered_detail)
+        log.close_runs()
+
+    Feed("step_calls", "call_seq", data_dir, out, inbox).catch_up(add_calls)
+    return log.closed_runs.read()
 
 
 def stream_expire_open_runs(
@@ -110,8 +114,12 @@ def stream_billing_rollup(
     out = output_folder(spark, out_dir) / "stream_billing_rollup"
     items = UpsertTable(out / "bill_item_totals", ITEM_KEY)
     with temporary_folder(spark) as scratch:
-        accounts = materialized(billing.account_terms(read_input(spark, data_dir, "bill_headers")), scratch)
-        billable = materialized(billing.billable_items(read_input(spark, data_dir, "credit_items")), scratch)
+        headers, credit = read_inputs(spark, data_dir, "bill_headers", "credit_items")
+        accounts, billable = concurrently(
+            spark,
+            lambda: materialized(billing.account_terms(headers), scratch),
+            lambda: materialized(billing.billable_items(credit), scratch),
+        )
 
         def add_lines(lines: DataFrame, batch: int) -> None:
             stored = items.read() if batch > 0 else None
@@ -129,4 +137,4 @@ def stream_reconcile_totals(
     days = UpsertTable(out / "daily_totals", ["stat_dt"])
     feed = Feed("slip_extracts", "loaded_at", data_dir, out, inbox)
     feed.maintain(days, lambda slips: side_totals(slips, "stat_dt", "sales_amount"), "update")
-    return days.read().drop("batch")
+    return days.read().drop("changed_in")

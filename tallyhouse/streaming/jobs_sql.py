@@ -25,4 +25,5 @@ STREAM_STALLED_RUNS = f"""
     WITH {STEPS} SELECT call_seq, program_id, run_start, step_no, called_at + INTERVAL 6 HOUR AS deadline
     FROM steps
     QUALIFY NOT is_final AND deadline < coalesce(
-        lead(called_at) OVER (PARTITION BY program_id, run_start ORDER BY called_at, call_seq), max(called_at) OVER ())"""
+        lead(called_at) OVER (PARTITION BY program_id, run_start ORDER BY called_at, call_seq),
+        max(called_at) OVER ())"""

@@ -4,82 +4,194 @@ Values are drawn from a few choices each, so that keys collide and every branch
 """
 
 import random
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
+WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 NEVER = date(606, 6, 6)
-DAYS = [None, date(2025, 12, 31), date(2026, 1, 1), date(2026, 1, 1), date(2026, 1, 31), date(2026, 3, 1), date(2029, 1, 1)]
-TEXTS = [
-    *(None, "", " ", "a", "A", "a ", "\ta\N{IDEOGRAPHIC SPACE}", "가나다", "A가😀b", "\N{FULLWIDTH DIGIT TWO}", "«»", "\\N"),
-    *('say "hi", ok', '"', '""', "two\nlines", "ends\n", "a\r\nb", "\r", "#note", "back\\", "null", "가" * 70),
-]
-BAD_TIMES = [
-    *("", "2026", "20260229000000", "20260431000000", "20260101240000", "20260101000060", "00000101000000"),
-    *(" 20260101000000", "20260101000000\n", "２０２６0101000000", "+2026010100000", "21000229000000"),
-]
+DAYS = [None, date(2025, 12, 31), *[date(2026, 1, 1)] * 2, date(2026, 1, 31), date(2026, 3, 1), date(2029, 1, 1)]
+LOADS = [datetime(2026, 2, 1), datetime(2026, 2, 28, 23, 59, 59), datetime(2026, 3, 1), datetime(2026, 3, 8, 2, 30)]
+TEXTS = [None, "", " ", "a", "A", "a ", f"\ta{WIDE_SPACE}", "가나다", "A가😀b", "２", "«»", "\\N", "가" * 70]
+TEXTS += ['say "hi", ok', '"', '""', "two\nlines", "ends\n", "a\r\nb", "\r", "#note", "back\\", "null"]
 TIMES = ["20260228235950", "20260301000010", "20260308023000", "20260308031500", "20251102013000", "20240229120000"]
-PROGRAMS = ["MIG_1", "mig_x", "AEBpay1", "aeb", "WF_C__st1", "wf_i", "MISAA_1", "m", "wcsbb_1", "", "가나다라마", " MIG_"]
-TABLES = ["T1", "T2", "T3", "t1", " T1", "T2\N{IDEOGRAPHIC SPACE}", "", "표", "A.B"]
-KINDS = ["1테이블검증", "2테이블컬럼검증", "2차테이블컬럼검증", "3테이블컬럼TYPE검증", "3테이블컬럼TYPE검증", "0기타", "2", None]
-JSON_VALUES = ["10", "10", "10.0", "1000E-2", "11", "0", "-3", "40", "1.005", "-1.005", "1e3", "null", '"10"', "true", "[1]", "{}"]
-BROKEN_JSON = [None, "", "{}", "[]", "7", "null", '{"FILTER_CNT":1', '{"FILTER_CNT":1} x', '{"FILTER_CNT":1}{}', '[{"FILTER_CNT":1}]']
+BAD_TIMES = ["", "2026", "20260229000000", "20260431000000", "20260101240000", "20260101000060", "00000101000000"]
+BAD_TIMES += [" 20260101000000", "20260101000000\n", "２０２６0101000000", "+2026010100000", "21000229000000"]
+PROGRAMS = ["MIG_1", "mig_x", "AEBpay1", "aeb", "WF_C__st1", "wf_i", "MISAA_1", "m", "wcsbb_1", "", "가나다라", " MIG_"]
+TABLES = ["T1", "T2", "T3", "t1", " T1", f"T2{WIDE_SPACE}", "", "표", "A.B"]
+
+
+class Draw(random.Random):
+    def rows(self, count: int, numbered: str | None = None, **choices) -> list[dict]:
+        """Rows with each field from a list or a function, and optionally a unique number with gaps."""
+        made = [{name: self._one(pool) for name, pool in choices.items()} for _ in range(count)]
+        numbers = sorted(self.sample(range(-100_000, 400_000), count))
+        return [row | {numbered: number} for row, number in zip(made, numbers, strict=True)] if numbered else made
+
+    def mostly(self, usual: list, rare: list) -> Callable:
+        return lambda: self.choice(rare if self.random() < 0.06 else usual)
+
+    def with_repeats(self, rows: list[dict]) -> list[dict]:
+        repeated = rows + self.choices(rows, k=len(rows) // 8)
+        return self.sample(repeated, len(repeated))
+
+    def _one(self, pool):
+        return pool() if callable(pool) else self.choice(pool)
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """All input tables, keeping only the guarantees that real ones give about nulls and unique columns."""
-    rng = random.Random(seed)
-
-    def rows(count: int, numbered: str | None = None, **choices) -> list[dict]:
-        made = [{name: pool() if callable(pool) else rng.choice(pool) for name, pool in choices.items()} for _ in range(count)]
-        if numbered:
-            for row, number in zip(made, sorted(rng.sample(range(-100_000, 400_000), count)), strict=True):
-                row[numbered] = number
-        return made
-
-    def mostly(usual: list, rare: list):
-        return lambda: rng.choice(rare if rng.random() < 0.06 else usual)
-
-    def with_repeats(made: list[dict]) -> list[dict]:
-        return rng.sample(made + rng.choices(made, k=len(made) // 8), len(made) + len(made) // 8)
-
-    def stats_json() -> str | None:
-        names = ["distinct_카드번호", "sum_정산금액", "sum_a.b", "other", "SUM_x"]
-        metrics = ", ".join(f'"{name}" : {rng.choice(JSON_VALUES)}' for name in rng.sample(names, rng.randint(0, 4)))
-        fields = [
-            '"FILTER_TYPE":' + rng.choice(['"stat_dt"', '"a \\"1e5\\": 2\\\\"', "5", "null", "true"]),
-            '"FILTER_VALUE":' + rng.choice(['"20260101"', "20260101", '""']),
-            f'"FILTER_CNT":{rng.choice(JSON_VALUES[:8] + JSON_VALUES)}',
-            '"METRICS_CNT":' + rng.choice([f"{{{metrics}}}"] * 6 + ["null", "[1]", '"{\\"sum_a\\":1}"']),
-            '"filter_cnt":99',
-        ]
-        return rng.choice(BROKEN_JSON) if rng.random() < 0.12 else " {" + ",".join(rng.sample(fields, rng.randint(4, 5))) + "}\n"
+    draw = Draw(seed)
+    return {
+        **_billing(draw),
+        **_schema_check(draw),
+        "step_calls": _step_calls(draw),
+        "report_history": _report_history(draw),
+        "snapshot_history": _snapshot_history(draw),
+        "slip_extracts": _slip_extracts(draw),
+        "control_lines": _control_lines(draw),
+        "job_attributes": _job_attributes(draw),
+    }
+
 
+def _billing(draw: Draw) -> dict[str, list[dict]]:
     item = {"bill_no": range(14), "product_code": ["101", "201", "701", "801", " 2", "", None], "mgmt_no": range(3)}
-    live = {"detail_code": mostly(["00"], ["01", "00 ", None]), "deleted": mostly([0], [1, 2, None])}
-    loads = [datetime(2026, 2, 1), datetime(2026, 2, 28, 23, 59, 59), datetime(2026, 3, 1), datetime(2026, 3, 8, 2, 30)]
-    place = {"layer": ["DW", "DM"], "table_name": TABLES}
-    typed = {"data_type": mostly(["NUMBER"], ["number", None]), "data_length": mostly([None], ["", "5"]), "data_scale": [None]}
+    item |= {"detail_code": draw.mostly(["00"], ["01", "00 ", None]), "deleted": draw.mostly([0], [1, 2, None])}
+    lines = draw.rows(
+        500,
+        **item,
+        member_no=[1, 2, 3, None],
+        member_seq=[1, 2, None],
+        installment_no=[-1, 0, 1, 2, None],
+        month_count=[0, 0, 1, 2, 2, None],
+        paid=[0, 1, 1, 1, 2, None],
+        due_date=DAYS,
+        last_receipt_date=[NEVER, NEVER, None, date(2026, 1, 1)],
+        hold_code=["N", "A", "Z", "a", "", None],
+        amount=[-5, 100, None],
+        loaded_at=LOADS,
+    )
+    headers = draw.rows(20, bill_no=range(14), last_due_date=DAYS, last_receipt_date=[NEVER, *DAYS])
+    return {
+        "bill_lines": draw.with_repeats(lines),
+        "bill_headers": draw.with_repeats(headers),
+        "credit_items": draw.rows(500, **item, bill_code=draw.mostly(["00"], ["10", None])),
+    }
+
 
-    calls = rows(
+def _step_calls(draw: Draw) -> list[dict]:
+    def called_at() -> datetime:
+        delay = timedelta(hours=draw.choice([0, 0, 1, 6, 12]), milliseconds=draw.choice([0, 0, 900]))
+        return draw.choice(LOADS) + delay
+
+    odd_dates = ["202613", "", " 202601", "202601\t", "20260231", "000101", "189912", "202601xx"]
+    odd_counts = ["", "1.0", " 1", "1\n", "1234567890123", "999999999999"]
+    calls = draw.rows(
         500,
         "call_seq",
-        program_id=mostly(PROGRAMS, [None]),
+        program_id=draw.mostly(PROGRAMS, [None]),
         target_table=["DW.T1", "DM.T2", "DW.A.B", "T", ".T", "DW.", "", None],
         step_name=TEXTS,
-        base_date=mostly(["20260131", "20260131", "202402", None], ["202613", "", " 202601", "202601\t", "20260231", "000101", "189912", "202601xx"]),
-        step_no=mostly([0, 1, 1, 2, 10, 11, 105, 997, 998, 999, 999], [None, -1, 1000]),
-        run_start=mostly(TIMES, [None, "00010101000000", *BAD_TIMES]),
-        step_start=mostly([None, *TIMES], BAD_TIMES),
-        step_end=mostly([None, *TIMES], BAD_TIMES),
-        row_count=mostly([None, "0", "7", "+5", "-3", "007", "1200"], ["", "1.0", " 1", "1\n", "1234567890123", "999999999999"]),
+        base_date=draw.mostly(["20260131", "20260131", "202402", None], odd_dates),
+        step_no=draw.mostly([0, 1, 1, 2, 10, 11, 105, 997, 998, 999, 999], [None, -1, 1000]),
+        run_start=draw.mostly(TIMES, [None, "00010102000000", *BAD_TIMES]),
+        step_start=draw.mostly([None, *TIMES], BAD_TIMES),
+        step_end=draw.mostly([None, *TIMES], BAD_TIMES),
+        row_count=draw.mostly([None, "0", "7", "+5", "-3", "007", "1200"], odd_counts),
         error_no=[None, "0", "0", "0", "0", "0", "0", "88", "305", "", "00"],
         error_detail=[None, 0, -1, 88],
         dml_kind=["I", "I", "D", "L", "R", "i", "X", None],
         round_no=["01", "", None],
-        called_at=lambda: rng.choice(loads) + timedelta(hours=rng.choice([0, 0, 1, 6, 12]), milliseconds=rng.choice([0, 0, 900])),
-        returned_at=[None, *loads],
+        called_at=called_at,
+        returned_at=[None, *LOADS],
+    )
+    extremes = {"program_id": "W", "step_no": 1, "base_date": None, "row_count": None, "step_start": None}
+    calls[0] |= extremes | {"run_start": "00010101000000", "step_end": "99991231235959"}
+    calls[-1] |= extremes | {"run_start": "99991231235959", "step_end": "15821010000000"}
+    return draw.with_repeats(calls)
+
+
+def _schema_check(draw: Draw) -> dict[str, list[dict]]:
+    definition = {
+        "data_type": draw.mostly(["NUMBER"], ["number", None]),
+        "data_length": draw.mostly([None], ["", "5"]),
+        "data_scale": draw.mostly([None], [" 2"]),
+    }
+    findings = draw.rows(
+        400,
+        "finding_id",
+        layer=draw.mostly(["DW", "DM"], [None]),
+        table_name=[None, *TABLES[:2], *TABLES[4:7]],
+        column_name=TEXTS,
+        check_class=["01", "02", None],
+        kind=["1테이블검증", "2테이블컬럼검증", "2차테이블컬럼검증", *["3테이블컬럼TYPE검증"] * 2, "0기타", "2", None],
+        message=TEXTS,
+        **definition,
     )
-    slips = rows(
+    catalog = draw.rows(
+        110,
+        "entry_id",
+        side=draw.mostly(["actual", "declared"], ["other"]),
+        layer=["DW", "DM"],
+        table_name=TABLES,
+        column_name=draw.mostly(["a"], ["A", "a ", "", "열", "b"]),
+        **definition,
+    )
+    excluded = draw.with_repeats(draw.rows(8, layer=["DW", "DM", None], table_name=[None, *TABLES]))
+    return {"meta_findings": findings, "column_catalog": catalog, "excluded_tables": excluded}
+
+
+def _report_history(draw: Draw) -> list[dict]:
+    key = {
+        "base_date": ["20260330", "20260331", "2026", "20260101"],
+        "layer": ["DW", "DM"],
+        "table_name": TABLES,
+        "column_name": ["a", "b"],
+        "check_class": ["03"],
+        "check_type": ["04", "04", "04", "4", "02"],
+        "round_no": ["01", "1", "9", "09", "10", "100", "", "x", "7\n"],
+    }
+    by_key = {tuple(map(row.get, key)): row for row in draw.rows(300, **key, result_flag=[0, 0, 1, 1, 2, None])}
+    rows = list(by_key.values())
+    return [*rows, rows[0] | {"base_date": "20250101", "check_type": "04", "round_no": "99"}]
+
+
+def _stats_json(draw: Draw) -> str | None:
+    if draw.random() < 0.12:
+        count = '{"FILTER_CNT":1}'
+        return draw.choice([None, "", "{}", "[]", "7", "null", count[:-1], f"{count} x", count * 2, f"[{count}]"])
+    whole = ["10", "10", "10.0", "1000E-2", "11", "0", "-3", "40"]
+    values = [*whole, "1.005", "-1.005", "1e3", "null", '"10"', "true", "[1]", "{}"]
+    names = draw.sample(["distinct_카드번호", "sum_정산금액", "sum_a.b", "other", "SUM_x"], draw.randint(0, 4))
+    metrics = "{" + ", ".join(f'"{name}" : {draw.choice(values)}' for name in names) + "}"
+    fields = [
+        '"FILTER_TYPE":' + draw.choice(['"stat_dt"', '"a \\"1e5\\": 2\\\\"', "5", "null", "true"]),
+        '"FILTER_VALUE":' + draw.choice(['"20260101"', "20260101", '""']),
+        '"FILTER_CNT":' + draw.choice(whole + values),
+        '"METRICS_CNT":' + draw.choice([metrics] * 6 + ["null", "[1]", '"{\\"sum_a\\":1}"']),
+        '"filter_cnt":99',
+    ]
+    return " {" + ",".join(draw.sample(fields, draw.randint(4, 5))) + "}\n"
+
+
+def _snapshot_history(draw: Draw) -> list[dict]:
+    return draw.rows(
+        300,
+        "snapshot_id",
+        side=draw.mostly(["source", "target"], ["other"]),
+        program_name=["P", None],
+        table_name=["DW.T1", "DM.T2", "DW.A.B", "bill_lines"],
+        stat_dt=[date(2026, 1, 1), *(date(2026, 3, day) for day in range(12, 32))],
+        seq=[-1, 0, 1, 1, 3],
+        all_cnt=[0, 10, 10],
+        stats_json=lambda: _stats_json(draw),
+        created_at=LOADS,
+    )
+
+
+def _slip_extracts(draw: Draw) -> list[dict]:
+    fractions = ["202603080230005", "20260101000000123456", "202601010000001234567"]
+    source = draw.rows(
         120,
         slip_no=range(150),
         side=["source"],
@@ -90,113 +202,60 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         sales_amount=[None, Decimal("0.00"), Decimal("-0.05"), Decimal("9999999999999.99")],
         product_amount=[None, Decimal("1.50")],
         purchase_count=[None, -300, -3, -1, 0, 1, 2, 4, 5, 9],
-        approved_text=[None, *TIMES, *BAD_TIMES, "202603080230005", "20260101000000123456", "202601010000001234567", "15821010000000"],
-        legacy_record=lambda: rng.choice([None, "", "".join(rng.choices("ab 가😀\n«", k=rng.randint(1, 45)))]),
+        approved_text=[None, "15821010000000", *TIMES, *BAD_TIMES, *fractions],
+        legacy_record=lambda: draw.choice([None, "", "".join(draw.choices("ab 가😀\n«", k=draw.randint(1, 45)))]),
         loaded_at=[datetime(2026, 1, 1, 15, tzinfo=UTC), datetime(2026, 3, 8, 14, 59, 59, 999999, tzinfo=UTC)],
     )
-    changes = [{}, {}, {"merchant_name": ""}, {"merchant_name": None, "member_no": 3}, {"sales_amount": Decimal(1)}, {"stat_dt": None}]
-    slips += [slip | {"side": rng.choice(["target"] * 9 + ["other"])} | rng.choice(changes) for slip in slips]
+    changes = [{}, {}, {"merchant_name": ""}, {"merchant_name": None, "member_no": 3}, {"sales_amount": Decimal(0)}]
+    side = draw.mostly(["target"], ["other"])
+    return draw.with_repeats(source + [slip | {"side": side()} | draw.choice(changes) for slip in source])
 
-    jobs = [f"J{number}" for number in range(30)] + ["j1", "작업"]
-    attributes = rows(90, application=["A", None], job_group=["G", None], job_name=jobs, attr_name=["MONTH", "DESCRIPTION", "month"], attr_value=TEXTS)
-    attributes += rows(
-        36,
-        job_name=jobs,
-        attr_name=["INCOND"],
-        attr_value=lambda: rng.choice(["{}-OK", "{}-OK x", "\t{}-OK\N{IDEOGRAPHIC SPACE}x"] * 4 + ["x {}-OK", "-OK", "{}-ok", "X-OK", ""]).format(rng.choice(jobs)),
-    )
-    attributes += rows(16, job_name=jobs, attr_name=["CMDLINE"], attr_value=[None, "sh", *(f" sh  run\t{name} x" for name in PROGRAMS)])
-
-    report = rows(
-        300,
-        base_date=["20260330", "20260331", "2026", "20260101"],
-        **place,
-        column_name=["a", "b"],
-        check_class=["03"],
-        check_type=["04", "04", "04", "4", "02"],
-        round_no=["01", "1", "9", "09", "10", "100", "", "x", "7\n"],
-        result_flag=[0, 0, 1, 1, 2, None],
-    )
-    report.append(report[0] | {"base_date": "20250101", "check_type": "04", "round_no": "99"})
 
-    return {
-        "bill_lines": with_repeats(
-            rows(
-                500,
-                **item,
-                **live,
-                member_no=[1, 2, 3, None],
-                member_seq=[1, 2, None],
-                installment_no=[-1, 0, 1, 2, None],
-                month_count=[0, 0, 1, 2, 2, None],
-                paid=[0, 1, 1, 1, 2, None],
-                due_date=DAYS,
-                last_receipt_date=[NEVER, NEVER, None, date(2026, 1, 1)],
-                hold_code=["N", "A", "Z", "a", "", None],
-                amount=[-5, 100, None],
-                loaded_at=loads,
-            )
-        ),
-        "bill_headers": with_repeats(rows(20, bill_no=range(14), last_due_date=DAYS, last_receipt_date=[NEVER, *DAYS])),
-        "credit_items": rows(500, **item, **live, bill_code=mostly(["00"], ["10", None])),
-        "step_calls": with_repeats(calls),
-        "meta_findings": rows(
-            400,
-            "finding_id",
-            layer=mostly(["DW", "DM"], [None]),
-            table_name=[None, *TABLES[:2], *TABLES[4:7]],
-            column_name=TEXTS,
-            check_class=["01", "02", None],
-            kind=KINDS,
-            message=TEXTS,
-            **typed,
-        ),
-        "excluded_tables": with_repeats(rows(8, layer=["DW", "DM", None], table_name=[None, *TABLES])),
-        "column_catalog": rows(110, "entry_id", side=["actual", "declared"] * 5 + ["other"], **place, column_name=mostly(["a"], ["A", "a ", "", "열", "b"]), **typed),
-        "report_history": list({tuple(row.values())[:7]: row for row in report}.values()),
-        "snapshot_history": rows(
-            300,
-            "snapshot_id",
-            side=["source", "target"] * 5 + ["other"],
-            program_name=["P", None],
-            table_name=["DW.T1", "DM.T2", "DW.A.B", "bill_lines"],
-            stat_dt=[date(2026, 1, 1), *(date(2026, 3, day) for day in range(12, 32))],
-            seq=[-1, 0, 1, 1, 3],
-            all_cnt=[0, 10, 10],
-            stats_json=stats_json,
-            created_at=loads,
-        ),
-        "slip_extracts": with_repeats(slips),
-        "control_lines": _control_lines(rng),
-        "job_attributes": with_repeats(attributes),
-    }
+def _job_attributes(draw: Draw) -> list[dict]:
+    jobs = [f"J{number}" for number in range(30)] + ["j1", "작업"]
+    conditions = ["{}-OK", "{}-OK x", "\t{}-OK" + WIDE_SPACE + "x"] * 4 + ["x {}-OK", "-OK", "{}-ok", "X-OK", ""]
+    commands = [None, "sh", *(f" sh  run\t{name} x" for name in PROGRAMS)]
+    job = {"application": ["A", None], "job_group": ["G", None], "job_name": jobs}
+    rows = draw.rows(90, **job, attr_name=["MONTH", "DESCRIPTION", "month"], attr_value=TEXTS)
+    rows += draw.rows(16, **job, attr_name=["CMDLINE"], attr_value=commands)
+    rows += draw.rows(36, **job, attr_name=["INCOND"], attr_value=[text.format(j) for text in conditions for j in jobs])
+    return draw.with_repeats(rows)
 
 
-def _control_lines(rng: random.Random) -> list[dict]:
+def _control_lines(draw: Draw) -> list[dict]:
     switch = ["Y", "Y", "y", "", "N", " Y\t", "yes"]
-    scripts = [f"{name}.sql" for name in PROGRAMS] + ["a/b/MIG_1.x.sql", "a.b/m", "AEBPAY_실시간승인수신.sql", "auth/AEBPAY_실시간승인수신.sql"]
     anything = ["", "007", '"a,b"', '" say ""hi"" "', 'a"b', ' "a', '"a"b"', '""', "#", "\\", "😀"]
-    job = {"mid": ["bill", "card", "auth", "temp", "", "Bill", " bill"], "pgm_id": scripts, "job_d": ["", "20260101"], "use_yn": switch}
+    scripts = [*PROGRAMS, "a/b/MIG_1.x", "AEBPAY_실시간승인수신", "auth/AEBPAY_실시간승인수신"]
+    job = {
+        "mid": ["bill", "card", "auth", "temp", "", "Bill", " bill"],
+        "pgm_id": ["a.b/m", *(f"{name}.sql" for name in scripts)],
+        "job_d": ["", "20260101"],
+        "cycle": ["D", "M", ""],
+        "use_yn": switch,
+    }
+    columns = {
+        "v_sum_col": ["", "", "amount", "bill_no", "bill_no", "member_no", "hold_code"],
+        "v_cnt_col": ["", "", "bill_no", "member_no", "loaded_at", "due_date", "PAID"],
+        "v_filter_col": ["", "", "due_date", "due_date", "last_receipt_date", "loaded_at"],
+    }
     lists = {
-        "dw": job | {"target_table": anything, "job_seq": anything, "temp_table": anything, "cycle": ["D", "M", ""]},
-        "dm": job | {"tbl_nm": anything, "cycle": ["D", "M", ""]},
+        "dw": job | dict.fromkeys(["target_table", "job_seq", "temp_table"], anything),
+        "dm": job | {"tbl_nm": anything},
         "profile": {
             "v_program_name": anything,
             "v_stat_dt": ["20260101"] * 6 + ["20260301", "20190101", "20260230", "202601"],
             "v_table_name": ["bill_lines"] * 6 + ["bill_headers", "credit_items", " slip_extracts", "step_calls"],
             **dict.fromkeys(["v_use_yn", "v_metric_sum_yn", "v_metric_cnt_yn", "v_filter_yn"], switch),
-            **dict.fromkeys(["v_sum_col1", "v_sum_col2"], ["", "", "amount", "bill_no", "bill_no", "member_no", "hold_code"]),
-            **dict.fromkeys(["v_cnt_col1", "v_cnt_col2"], ["", "", "bill_no", "member_no", "loaded_at", "due_date", "PAID"]),
-            **dict.fromkeys(["v_filter_col1", "v_filter_col2"], ["", "", "due_date", "due_date", "last_receipt_date", "loaded_at"]),
+            **{prefix + number: names for prefix, names in columns.items() for number in "12"},
         },
     }
     lines = []
     for file_id, kind in enumerate(["dw", "dm", "dw", "dm", "profile"]):
-        names = rng.sample([*lists[kind], "", "cycle", " mid"], len(lists[kind]) + (3 if kind == "profile" else 2))
-        texts = [rng.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}" * 2]) + ",".join(names)]
-        for _ in range(50 if kind == "profile" else 20):
-            fields = [rng.choice(lists[kind].get(name, anything)) for name in [*names, "surplus"]]
-            texts.append(",".join(fields[: rng.choice([2, len(names), len(names), len(names), len(fields)])]))
+        names = draw.sample([*lists[kind], "", "cycle", " mid"], len(lists[kind]) + (3 if kind == "profile" else 2))
+        texts = [draw.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}" * 2]) + ",".join(names)]
+        for _ in range(80 if kind == "profile" else 20):
+            fields = [draw.choice(lists[kind].get(name, anything)) for name in [*names, "surplus"]]
+            texts.append(",".join(fields[: draw.choice([2, len(names), len(names), len(names), len(fields)])]))
         texts += ["", ",,,", " ,", "  # note,x", '"#quoted",x', '"",""', 'bill,"unclosed,quote', texts[-1]]
         lines += [
             {"line_id": number * 30_000 + file_id, "file_id": file_id, "list_type": kind, "line_text": text}

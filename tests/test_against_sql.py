@@ -8,7 +8,9 @@ import pytest
 from tallyhouse.cli import JOBS
 from tests.support import assert_matches_sql
 
-STATED = {name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()}
+STATED = {
+    name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()
+}
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 

@@ -49,7 +49,9 @@ def test_a_launch_from_csv_files_and_an_environment_file(spark, tmp_path):
         2: {"standard_date": "20260330", "job_seq": "02", "unknown": ""},
         3: {"standard_date": "20260101", "program_id": "mart.v2", "table_name": "표"},
     }
-    assert plan(mid="bill", job_d="20260215", job_seq="7") == {1: {"standard_date": "20260215", "job_seq": "7", "unknown": ""}}
+    assert plan(mid="bill", job_d="20260215", job_seq="7") == {
+        1: {"standard_date": "20260215", "job_seq": "7", "unknown": ""}
+    }
     assert plan(mid="card") == {}
     with pytest.raises(ValueError, match="unknown launch arguments"):
         plan(jobd="20260215")
@@ -73,7 +75,9 @@ def test_exports_are_plain_utf8_and_a_new_one_replaces_the_old(spark, small_data
 def test_parameters_are_values_and_must_all_be_given(spark, small_data, tmp_path):
     text = "\N{ZERO WIDTH NO-BREAK SPACE}SELECT :name AS `이름`, count(*) FROM IDENTIFIER(:source) WHERE side = :name;\n"
     script, attack = write_files(tmp_path, {"query.sql": text}) + "/query.sql", "x' OR '1'='1"
-    assert_same_rows(catalog.parameterized_query(spark, small_data, script, name=attack, source="slip_extracts"), [(attack, 0)])
+    assert_same_rows(
+        catalog.parameterized_query(spark, small_data, script, name=attack, source="slip_extracts"), [(attack, 0)]
+    )
     with pytest.raises(MissingParameter, match="name"):
         catalog.parameterized_query(spark, small_data, script, source="slip_extracts")
 

@@ -32,6 +32,7 @@ def test_arguments_take_the_types_of_their_parameters():
         return cli.parse_arguments(cli.JOBS[name], ["data_dir=a=b", token])[0]
 
     assert parsed("retain_recent", "days=3") == {"data_dir": "a=b", "days": 3}
+    assert parsed("with_audit_stamps", "out_dir=x")["as_of"] == "now"
     assert parsed("compare_extracts", "exclude=a,b")["exclude"] == ("a", "b")
     assert parsed("slice_byte_fields", 'layout={"rest": [3, null]}')["layout"] == {"rest": [3, None]}
 

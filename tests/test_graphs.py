@@ -12,10 +12,12 @@ NODES = 700
 
 @pytest.fixture(scope="module")
 def edges() -> list[tuple[str, str, int]]:
-    """Edges (node, via, length) of a long chain, a ladder, a star, cycles and random links."""
+    """Edges (node, via, length) of a long chain, ladders, dense layers, a star, cycles and random links."""
     rng = random.Random(2)
     pairs = {(n + 1, n) for n in range(300)}
-    pairs |= {(n, n - back) for n in range(312, 325) for back in (1, 2)}
+    pairs |= {(n, n - back) for n in range(312, 325) for back in (1, 2, 3)}
+    pairs |= {(n, via) for n in range(480, 490) for via in range(470, 480)} | {(490, n) for n in range(480, 490)}
+    pairs |= {(470 + n, 290 + n) for n in range(10)} | {(491, 490)}
     pairs |= {(n, 330) for n in range(331, 450)}
     pairs |= {(450, 450), (451, 450), (460, 461), (461, 462), (462, 460), (463, 462), (463, 330)}
     pairs |= {(rng.randrange(500, NODES), rng.randrange(500, NODES)) for _ in range(220)}

@@ -36,20 +36,27 @@ def test_the_cost_model_recovers_an_exact_line_and_declines_degenerate_groups(sp
         call(n, rows=millions * 10**6, dml_kind=kind, step_start="20260101000000", step_end=f"202601010000{seconds:02}")
         for n, (kind, millions, seconds) in enumerate(points)
     ]
-    fits = {row[1]: row[3:] for row in monitoring.step_cost_model(spark, write_inputs(tmp_path, step_calls=calls)).collect()}
+    fits = {
+        row[1]: row[3:] for row in monitoring.step_cost_model(spark, write_inputs(tmp_path, step_calls=calls)).collect()
+    }
     assert fits == {"I": pytest.approx((5, 3, 1)), "D": (None, None, None), "L": pytest.approx((7, 0, None))}
 
 
 def test_risk_ranks_held_out_runs_and_is_calibrated(spark, data_root):
     runs = monitoring.run_failure_risk(spark, str(data_root / "sf0.1")).collect()
     bad, good = (sorted(run.risk for run in runs if run.had_error is outcome) for outcome in (True, False))
-    area_under_curve = sum(bisect_left(good, risk) + bisect_right(good, risk) for risk in bad) / (2 * len(bad) * len(good))
+    area_under_curve = sum(
+        bisect_left(good, risk) + bisect_right(good, risk) for risk in bad
+    ) / (2 * len(bad) * len(good))
     assert area_under_curve > 0.65
     assert sum(bad + good) / len(runs) == pytest.approx(len(bad) / len(runs), abs=0.02)
 
 
 def test_risk_ignores_the_outcome_of_the_runs_it_scores(spark, tmp_path):
-    history = [call(n, error_no="E" if n % 2 else None, program_id=f"W{n % 2}", run_start=f"202601010000{n:02}") for n in range(40)]
+    history = [
+        call(n, error_no="E" if n % 2 else None, program_id=f"W{n % 2}", run_start=f"202601010000{n:02}")
+        for n in range(40)
+    ]
 
     def risks(name: str, earlier: list[dict], error_no: str | None) -> dict[str, float]:
         programs = enumerate(["W0", "W1", "MIG_new", ""], start=100)

@@ -31,7 +31,9 @@ RUNS = {
 }
 
 
-@pytest.mark.parametrize("fold, column", [(run_summary.run_summary, 1), (staged_runs, 2), (run_summary.flush_summary, 3)])
+@pytest.mark.parametrize(
+    "fold, column", [(run_summary.run_summary, 1), (staged_runs, 2), (run_summary.flush_summary, 3)]
+)
 def test_the_three_ways_of_logging(spark, fold, column):
     entries = [(name, entry) for name, case in RUNS.items() for entry in case[0]]
     calls = [call(number, *entry, program_id=name) for number, (name, entry) in enumerate(entries)]
@@ -97,7 +99,9 @@ def test_long_buffers_are_paged_and_read_back_whole(spark):
 
 def test_writing_a_date_again_replaces_only_that_date(spark, tmp_path):
     def calls_on(day: int, count: int) -> list[dict]:
-        return [call(day * 100 + n, program_id=f"W{-n % 7}", run_start=f"2026010{day}0000{n % 3}0") for n in range(count)]
+        return [
+            call(day * 100 + n, program_id=f"W{-n % 7}", run_start=f"2026010{day}0000{n % 3}0") for n in range(count)
+        ]
 
     out = tmp_path / "out"
     first = write_inputs(tmp_path / "first", step_calls=calls_on(1, 40) + calls_on(2, 30))

@@ -9,7 +9,14 @@ from tallyhouse.sources.tables import ReplaceTable
 from tests.support import assert_matches_sql, assert_same_rows, table, write_inputs
 
 FINDING = {"layer": "DW", "table_name": " T\t", "message": " m ", "check_class": "01"}
-EARLIER = {"base_date": "20260331", "layer": "DW", "table_name": "T", "column_name": "c", "check_class": "03", "check_type": "04"}
+EARLIER = {
+    "base_date": "20260331",
+    "layer": "DW",
+    "table_name": "T",
+    "column_name": "c",
+    "check_class": "03",
+    "check_type": "04",
+}
 
 
 def test_the_wording_of_a_report(spark, tmp_path):
@@ -45,11 +52,15 @@ def test_each_run_takes_the_next_round_until_none_is_left(spark, tmp_path, caplo
     finding = FINDING | {"finding_id": 1, "kind": "1테이블검증"}
     data = write_inputs(tmp_path / "in", meta_findings=[finding], report_history=[EARLIER | {"round_no": "97"}])
     with caplog.at_level(logging.INFO, "tallyhouse"):
-        assert [schema_check.metadata_report(spark, data, str(tmp_path)).first().round_no for _ in range(2)] == ["98", "99"]
+        assert [
+            schema_check.metadata_report(spark, data, str(tmp_path)).first().round_no for _ in range(2)
+        ] == ["98", "99"]
         with pytest.raises(RoundsExhausted):
             schema_check.passed_tables(spark, data, str(tmp_path))
     assert "wrote 1 report rows" in caplog.text and "no report rows were written" in caplog.text
-    stored = spark.read.parquet(str(tmp_path / "report_history")).selectExpr("round_no", "isnotnull(loaded_at - started_at)")
+    stored = spark.read.parquet(str(tmp_path / "report_history")).selectExpr(
+        "round_no", "isnotnull(loaded_at - started_at)"
+    )
     assert_same_rows(stored, [("97", False), ("98", True), ("99", True)])
 
 

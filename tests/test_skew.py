@@ -18,8 +18,12 @@ SMALL_SKEW = {
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "xxhash64(id) AS value")
-    joined = skew.spread_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("value"), F.max("count"))
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, nullif(id, 1)) AS key", "xxhash64(id) AS value"
+    )
+    joined = skew.spread_join(
+        rows, rows.groupBy("key").count(), ["key"]
+    ).groupBy("key").agg(F.max("value"), F.max("count"))
     with settings(spark, SMALL_SKEW):
         assert "skew=true" in executed_plan(joined)
 
@@ -27,7 +31,11 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
 def test_sliced_folds_equal_a_plain_window(spark):
     rng = random.Random(1)
     numbers = rng.sample(range(-400_000, 400_000), 600)
-    rows = frame(spark, "key string, id long, v long", [(rng.choice(["a", "b", None]), n, rng.choice([None, n % 9])) for n in numbers])
+    rows = frame(
+        spark,
+        "key string, id long, v long",
+        [(rng.choice(["a", "b", None]), n, rng.choice([None, n % 9])) for n in numbers],
+    )
     folds = {"total": F.sum, "low": F.min, "high": F.max}
     window = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns({name: fold("v").over(window) for name, fold in folds.items()}).collect()

@@ -44,10 +44,14 @@ def test_durations_wrap_at_a_day_and_ignore_daylight_saving(spark):
     calls = [call(number, step_start="20260308023000", step_end=end) for number, end in enumerate(ends)]
     prepared = steps.prepare_steps(table(spark, "step_calls", calls))
     start = datetime(2026, 3, 8, 2, 30)
-    assert_same_rows(prepared.select("step_start", "step_seconds", "step_elapsed"), [(start, *e) for e in ends.values()])
+    assert_same_rows(
+        prepared.select("step_start", "step_seconds", "step_elapsed"), [(start, *e) for e in ends.values()]
+    )
 
 
 def test_call_timings_cut_both_ends_to_whole_seconds(spark):
     times = {"called_at": datetime(2026, 1, 1, 23, 59, 59, 900_000), "returned_at": datetime(2026, 1, 2, 0, 0, 0, 100)}
     timing = steps.call_timings(table(spark, "step_calls", [call(1, 1000, **times)])).first()
-    assert (timing.elapsed_seconds, timing.step_code, timing.error_message, timing.call_date.day) == (1, None, "step", 2)
+    assert (
+        timing.elapsed_seconds, timing.step_code, timing.error_message, timing.call_date.day
+    ) == (1, None, "step", 2)

@@ -32,7 +32,7 @@ def deliver(spark, odd_data, tmp_path):
         (jobs.stream_flush_steps, "step_calls", None, "step_detail"),
         (jobs.stream_run_summary, "step_calls", None, "run_summary"),
         (jobs.stream_hourly_errors, "step_calls", None, "hourly_errors"),
-        (jobs.stream_closed_runs, "step_calls", "call_seq", "run_memory"),
+        (jobs.stream_closed_runs, "step_calls", "call_seq", "closed_runs"),
         (jobs.stream_billing_rollup, "bill_lines", None, "bill_item_totals"),
         (jobs.stream_reconcile_totals, "slip_extracts", None, "daily_totals"),
     ],
@@ -53,7 +53,9 @@ def test_a_stop_loses_and_doubles_nothing(deliver, odd_data, job, table, order,
 
 def test_an_alert_needs_a_call_strictly_after_the_deadline(deliver):
     def alerts(*calls: tuple[int, str, int, float]) -> list[tuple]:
-        rows = [call(n, step, program_id=name, called_at=START + timedelta(hours=hours)) for n, name, step, hours in calls]
+        rows = [
+            call(n, step, program_id=name, called_at=START + timedelta(hours=hours)) for n, name, step, hours in calls
+        ]
         return sorted(deliver(jobs.stream_stalled_runs, "step_calls", rows).select("call_seq", "deadline").collect())
 
     assert alerts((1, "slow", 1, 0), (2, "punctual", 1, 0), (3, "done", 999, 0), (4, "other", 999, 6)) == []
@@ -76,17 +78,19 @@ def test_expiry_matches_forgetting_runs_batch_by_batch(spark, deliver, tmp_path)
             ended += [(*run.closed.pop(), "closed")] if run.closed else []
             last_seen[entry["program_id"]] = entry["called_at"]
         horizon = max(last_seen.values()) - timedelta(days=2)
-        forgotten = [runs.pop(name) for name in list(runs) if last_seen[name] < horizon]
-        ended += [(*run.open, "expired") for run in forgotten if run.open]
-        result = deliver(jobs.stream_expire_open_runs, "step_calls", repeats + calls[start : start + 100], silent_days=2)
+        forgotten = {name: runs.pop(name) for name in list(runs) if last_seen[name] < horizon}
+        ended += [(*run.open, "expired") for run in forgotten.values() if run.open]
+        result = deliver(
+            jobs.stream_expire_open_runs, "step_calls", repeats + calls[start : start + 100], silent_days=2
+        )
 
     still_open = [(*run.open, "open") for run in runs.values() if run.open]
     assert {row[-1] for row in ended + still_open} == {"closed", "expired", "open"}
     assert_same_rows(result.select(*STAGED_COLUMNS, "run_state"), ended + still_open)
     tables = tmp_path / "out" / "stream_expire_open_runs"
     assert_same_rows(spark.read.parquet(str(tables / "overdue_steps")).select("call_seq"), overdue)
-    remembered = spark.read.parquet(str(tables / "run_memory" / "version-2")).select("program_id").distinct()
-    assert_same_rows(remembered, [(name,) for name in runs])
+    remembered = spark.read.parquet(str(tables / "run_memory" / "version-2")).select("program_id", "expired").distinct()
+    assert_same_rows(remembered, [(name, False) for name in runs] + [(name, True) for name in forgotten])
 
 
 def test_without_long_silences_expiry_changes_nothing(spark, odd_data):

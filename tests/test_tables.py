@@ -40,6 +40,19 @@ def test_the_newest_row_of_a_key_counts_even_if_null(spark, tmp_path):
     assert_same_rows(UpsertTable(table.folder, ["key"]).read(), [("a", None, 10), ("b", 1, 9), (None, 2, 10)])
 
 
+def test_upserts_are_read_from_the_last_full_batch_on(spark, tmp_path):
+    table = UpsertTable(Folder(spark, tmp_path), ["key"])
+    for batch, key in [(0, "a"), (1, "b"), (15, "c"), (16, "b"), (17, "c")]:
+        table.commit(frame(spark, "key string", [(key,)]), batch)
+    assert_same_rows(table.read(), [("a", 0), ("b", 16), ("c", 17)])
+    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=16", "batch=17"}
+
+
+def test_reading_a_table_without_batches_says_so(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nothing has been written"):
+        AppendTable(Folder(spark, tmp_path)).read()
+
+
 def test_reading_one_partition_opens_no_other_files(spark, tmp_path):
     table = PartitionedTable(Folder(spark, tmp_path), "day", ["v"])
     table.commit(frame(spark, "v long, day int", [(1, 1), (1, 2), (1, 3)]))

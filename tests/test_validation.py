@@ -16,13 +16,28 @@ from tests.support import assert_same_rows, executed_plan, frame, settings, writ
 def test_numbers_are_read_exactly_and_only_from_complete_objects(spark):
     # The broken texts are made up for the test.
     cases = [
-        ('{"FILTER_CNT":120E-1,"METRICS_CNT":{"s":123456789012345678905E-3}}', None, 12, Decimal("123456789012345678.91")),
-        ('{"METRICS_CNT":{"\\u0073":-1.005},"FILTER_TYPE":"a\\":1e5","FILTER_CNT":1.5}', 'a":1e5', None, Decimal("-1.01")),
+        (
+            '{"FILTER_CNT":120E-1,"METRICS_CNT":{"s":123456789012345678905E-3}}',
+            None,
+            12,
+            Decimal("123456789012345678.91"),
+        ),
+        (
+            '{"METRICS_CNT":{"\\u0073":-1.005},"FILTER_TYPE":"a\\":1e5","FILTER_CNT":1.5}',
+            'a":1e5',
+            None,
+            Decimal("-1.01"),
+        ),
         ('{"FILTER_TYPE":7,"FILTER_CNT":"7","METRICS_CNT":{"s":true}}', None, None, None),
         ('{"FILTER_CNT":9223372036854775807,"METRICS_CNT":{"s":1e400}}', None, 2**63 - 1, None),
-        *((f'{{"FILTER_TYPE":"x"{tail}', None, None, None) for tail in ("", "}]", "},1", ",1:2}", ',"a":01}', ',"a":NaN}')),
+        *(
+            (f'{{"FILTER_TYPE":"x"{tail}', None, None, None)
+            for tail in ("", "}]", "},1", ",1:2}", ',"a":01}', ',"a":NaN}')
+        ),
     ]
-    read = snapshots.read_snapshot_metrics(frame(spark, "stats_json string", [case[:1] for case in cases]), {"sum": "s"})
+    read = snapshots.read_snapshot_metrics(
+        frame(spark, "stats_json string", [case[:1] for case in cases]), {"sum": "s"}
+    )
     assert_same_rows(read.drop("filter_value"), cases)
 
 
@@ -49,14 +64,23 @@ def test_profiles_continue_the_versions_and_report_what_cannot_run(spark, tmp_pa
     day = date(2026, 1, 1)
     data = write_inputs(
         tmp_path / "in",
-        control_lines=[{"line_id": n, "file_id": 1, "list_type": "profile", "line_text": t} for n, t in enumerate(texts)],
+        control_lines=[
+            {"line_id": n, "file_id": 1, "list_type": "profile", "line_text": t} for n, t in enumerate(texts)
+        ],
         bill_lines=[{"due_date": day, "amount": 5}, {"due_date": day, "amount": 5}, {"amount": 1}],
         snapshot_history=[{"snapshot_id": 9, "side": "target", "table_name": "bill_lines", "stat_dt": day, "seq": 3}],
     )
     validation.profile_from_specs(spark, data, str(tmp_path))
-    second = validation.profile_from_specs(spark, data, str(tmp_path)).select("line_id", "seq", "metric", "metric_value")
+    second = validation.profile_from_specs(spark, data, str(tmp_path)).select(
+        "line_id", "seq", "metric", "metric_value"
+    )
     assert_same_rows(
-        second, [(1, 6, "FILTER_CNT", 2), (1, 6, "distinct_amount", 1), (1, 6, "sum_amount", 10), (3, 7, "FILTER_CNT", 3)]
+        second, [
+            (1, 6, "FILTER_CNT", 2),
+            (1, 6, "distinct_amount", 1),
+            (1, 6, "sum_amount", 10),
+            (3, 7, "FILTER_CNT", 3),
+        ]
     )
     history = sorted(spark.read.parquet(str(tmp_path / "snapshot_history")).collect())
     assert [(row.snapshot_id, row.seq) for row in history] == [(9, 3), (10, 4), (11, 5), (12, 6), (13, 7)]
@@ -70,6 +94,13 @@ def test_profiles_continue_the_versions_and_report_what_cannot_run(spark, tmp_pa
     assert_same_rows(problems, [(2, "a summed column is missing or not numeric")])
 
 
+def test_a_second_backfill_adds_versions_where_it_overlaps(spark, small_data, tmp_path):
+    for first, last in (("2026-01-01", "2026-01-02"), ("2026-01-02", "2026-01-03")):
+        validation.profile_backfill(spark, small_data, str(tmp_path), first, last)
+    stored = spark.read.parquet(str(tmp_path / "daily_profiles")).selectExpr("day(stat_dt)", "seq")
+    assert_same_rows(stored, [(1, 1), (2, 1), (2, 2), (3, 1)])
+
+
 def test_profiles_accept_any_column_name(spark):
     rows = frame(spark, "`기준 일자` date, `a.b` long", [(date(2026, 1, 1), 2), (date(2026, 1, 1), 2), (None, 1)])
     days = profiles.profile_days(rows, "기준 일자", "2026-01-01", "2026-01-02", ["a.b"], ["a.b"])
@@ -82,7 +113,9 @@ def test_a_scan_needs_a_real_period(spark, small_data, period):
         scan_period(read_input(spark, small_data, "slip_extracts"), "stat_ym", period)
 
 
-@pytest.mark.parametrize("name, column", [("bill_lines", "due_date"), ("step_calls", "called_at"), ("slip_extracts", "loaded_at")])
+@pytest.mark.parametrize(
+    "name, column", [("bill_lines", "due_date"), ("step_calls", "called_at"), ("slip_extracts", "loaded_at")]
+)
 def test_period_filters_reach_the_scan(spark, small_data, name, column):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(scan_period(read_input(spark, small_data, name), column, "202601"))
@@ -90,5 +123,7 @@ def test_period_filters_reach_the_scan(spark, small_data, name, column):
 
 
 def test_the_day_of_an_instant_is_the_business_day(spark):
-    instants = frame(spark, "hour long, at timestamp", [(hour, datetime(2026, 1, 1, hour, tzinfo=UTC)) for hour in (14, 15)])
+    instants = frame(
+        spark, "hour long, at timestamp", [(hour, datetime(2026, 1, 1, hour, tzinfo=UTC)) for hour in (14, 15)]
+    )
     assert_same_rows(scan_period(instants, "at", "20260102").select("hour"), [(15,)])
