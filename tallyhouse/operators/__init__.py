@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no input or output locations."""
+"""Transformations from DataFrames to DataFrames. They know no locations; a few use scratch space."""

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import each
@@ -16,7 +16,7 @@ from tallyhouse.functions.times import (
     wall_clock,
 )
 from tallyhouse.operators.skew import spread_join, top_per_group, with_preceding
-from tallyhouse.operators.steps import COUNTERS, FAILED, FINAL_STEP, RUN_KEY
+from tallyhouse.operators.steps import COUNTERS, FAILED, FINAL_STEP, RUN_KEY, run_date
 from tallyhouse.sources.folders import materialized
 
 PERCENTILES = (50, 95, 99)
@@ -24,11 +24,6 @@ HOUR_KEY = ["hour_start", "area"]
 HOURLY_COUNTS = ["calls", "failed_calls", "late_calls", "rejected_rows"]
 
 
-def run_date() -> Column:
-    """A run belongs to the day on which it started, even after midnight."""
-    return F.col("run_start").cast("date")
-
-
 def daily_load_summary(runs: DataFrame) -> DataFrame:
     """Per day and area of ``run_facts``: runs that finished, failed or hid an error, and rows moved."""
     return runs.groupBy(run_date().alias("run_date"), "area").agg(

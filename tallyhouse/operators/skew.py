@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from tallyhouse.functions.times import quotient
 from tallyhouse.sources.folders import Folder, materialized
 
-IDS_PER_SLICE = 65_536
+IDS_PER_SLICE = 16_384
 CUTS_PER_PARTITION = 8
 
 Fold = tuple[Callable[[Column | str], Column], Column]
@@ -84,10 +84,12 @@ def with_position(
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
-def id_slice(sequence_number: Column | str) -> Column:
-    """Slices for rows ordered by a unique sequence number, which bounds their size without a scan."""
-    number = F.col(sequence_number) if isinstance(sequence_number, str) else sequence_number
-    return quotient(number, IDS_PER_SLICE)
+def id_slice(sequence_number: str) -> Column:
+    """Slices for rows ordered by a unique counter, which bounds their size without a scan.
+
+    For numbers that lie far apart, such as hashes, use ``sampled_slice``: each would be a slice of its own.
+    """
+    return quotient(F.col(sequence_number), IDS_PER_SLICE)
 
 
 def sampled_slice(rows: DataFrame, order: Sequence[str]) -> Column:

@@ -1,4 +1,7 @@
-"""From the raw calls that load programs make to the run log, to typed step records and detail rows."""
+"""From the raw calls that load programs make to the run log, to typed step records and detail rows.
+
+The larger expressions are cached, since a stream would otherwise build them again for every batch.
+"""
 
 from functools import cache
 
@@ -39,7 +42,7 @@ DETAIL_SCHEMA = """
     run_start timestamp_ntz, step_start timestamp_ntz, step_end timestamp_ntz, step_elapsed string,
     row_count bigint, result_code string, error_no string, error_text string,
     target_table string, step_no bigint, error_detail bigint, dml_kind string, round_no string,
-    called_at timestamp_ntz"""
+    called_at timestamp_ntz, run_date date"""
 
 _TIMES = ["run_start", "step_start", "step_end"]
 
@@ -75,10 +78,16 @@ def reject_steps(calls: DataFrame) -> DataFrame:
     return distinct_calls(calls.withColumn("reason", reject_reason()).filter(F.isnotnull("reason")))
 
 
+def run_date() -> Column:
+    """A run belongs to the day on which it started, even after midnight."""
+    return F.col("run_start").cast("date")
+
+
 def parse_calls(calls: DataFrame) -> DataFrame:
-    """The well-formed calls, repeats included, with their times and row count typed."""
+    """The well-formed calls, repeats included, with typed times and row count and their ``run_date``."""
     typed = {"row_count": F.col("row_count").try_cast("long"), "round_no": F.coalesce("round_no", F.lit(" "))}
-    return calls.filter(reject_reason().isNull()).withColumns(_parsed_times() | typed)
+    well_formed = calls.filter(reject_reason().isNull())
+    return well_formed.withColumns(_parsed_times() | typed).withColumn("run_date", run_date())
 
 
 def prepare_steps(calls: DataFrame) -> DataFrame:

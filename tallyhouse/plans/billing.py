@@ -38,7 +38,7 @@ def billing_rollup_refresh(
 def refresh_item_status(table: UpsertTable, lines: DataFrame, headers: DataFrame, credit: DataFrame) -> int:
     """Upsert the items of the lines loaded since the last refresh, and return the batch written.
 
-    The table records how far it has read, so older lines are skipped at the scan and offering a line
+    The table records how far it has read, so it needs only the new lines, and offering a line
     again changes nothing. A load must therefore become visible whole, and before any later load.
     """
     stored = None

@@ -61,8 +61,9 @@ def job_launch_plan(
     settings = load_environment(spark, environment)
     catalog = export_job_catalog(spark, data_dir, out_dir, lists_dir)
     plan = launch.launch_plan(catalog, settings, {"requested": arguments} if arguments else STANDARD_LAUNCHES)
+    stored = ReplaceTable(output_folder(spark, out_dir) / "launch_plan").store(plan)
     params = F.explode("params").alias("param_name", "param_value")
-    return plan.select("launch", "job_no", "program_type", "line_id", "pgm_id", params)
+    return stored.select("launch", "job_no", "program_type", "line_id", "pgm_id", params)
 
 
 def run_catalog_queries(

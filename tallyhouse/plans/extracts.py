@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import extracts
 from tallyhouse.operators.snapshots import SIDES
-from tallyhouse.sources.folders import materialized, output_folder
+from tallyhouse.sources.folders import materialized, output_folder, temporary_folder
 from tallyhouse.sources.formats import CSV_EXTRACT
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.tables import ReplaceTable
@@ -35,10 +35,11 @@ def compare_extracts(
 
 def extract_column_diffs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show which columns of a slip the migration changed; slips without a partner are stored aside."""
-    unequal = materialized(_unequal_slips(spark, data_dir))
-    unpaired = unequal.select("slip_no", "problem").dropna(subset="problem")
-    ReplaceTable(output_folder(spark, out_dir) / "unpaired_slips").commit(unpaired)
-    return extracts.column_diffs(unequal, "slip_no")
+    out = output_folder(spark, out_dir)
+    with temporary_folder(spark) as scratch:
+        unequal = materialized(_unequal_slips(spark, data_dir), scratch)
+        ReplaceTable(out / "unpaired_slips").commit(unequal.select("slip_no", "problem").dropna(subset="problem"))
+        return ReplaceTable(out / "column_differences").store(extracts.column_diffs(unequal, "slip_no"))
 
 
 def extract_diff_causes(spark: SparkSession, data_dir: str) -> DataFrame:

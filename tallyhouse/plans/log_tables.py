@@ -22,6 +22,7 @@ from tallyhouse.operators.steps import (
     parse_calls,
     prepare_steps,
     reject_steps,
+    run_date,
     run_openers,
     step_records,
 )
@@ -37,7 +38,7 @@ class RunLog:
         self.spark = folder.spark
         self.quarantine = AppendTable(folder / "rejected_calls")
         self.detail = AppendTable(folder / "step_detail")
-        self.summary = UpsertTable(folder / "run_summary", RUN_KEY)
+        self.summary = UpsertTable(folder / "run_summary", [*RUN_KEY, "run_date"])
         self.closed_runs = AppendTable(folder / "closed_runs")
         self.open_runs = ReplaceTable(folder / "open_runs")
 
@@ -46,7 +47,7 @@ class RunLog:
         self.quarantine.commit(not_yet_in(self.quarantine, reject_steps(calls), calls))
 
     def append_direct_detail(self, calls: DataFrame) -> None:
-        logged = self.detail.read().filter(since_oldest_run(parse_calls(calls))) if self.detail.batches() else None
+        logged = self.detail.read().filter(_since_oldest_run(parse_calls(calls))) if self.detail.batches() else None
         detail = direct_detail(not_yet_in(self.detail, prepare_steps(calls), calls), run_openers(calls, logged))
         append_rows(self.detail, detail, DETAIL_SCHEMA)
 
@@ -89,7 +90,7 @@ class RunLog:
     def _staged_rows(self, batch: int, scratch: Folder) -> DataFrame:
         steps, memory = step_records(self.detail.read_batch(batch)), None
         if batch > 0:
-            earlier = self.detail.history().filter(F.col("batch") < batch).filter(since_oldest_run(steps))
+            earlier = self.detail.history().filter(F.col("batch") < batch).filter(_since_oldest_run(steps))
             continued = spread_join(earlier, steps.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
             memory = remember_runs(step_records(continued), F.col("batch"))
         return staged_runs(steps, memory, batch, scratch=scratch)
@@ -98,8 +99,8 @@ class RunLog:
         """Bring the summary level with the detail table, by a function of the stored runs and new steps."""
         for batch in self.detail.batches_not_in(self.summary):
             steps = step_records(self.detail.read_batch(batch))
-            stored = self.summary.read().filter(since_oldest_run(steps)) if batch > 0 else None
-            self.summary.commit(fold(stored, steps), batch)
+            stored = self.summary.read().filter(_since_oldest_run(steps)) if batch > 0 else None
+            self.summary.commit(fold(stored, steps).withColumn("run_date", run_date()), batch)
 
 
 def not_yet_in(table: AppendTable, rows: DataFrame, calls: DataFrame) -> DataFrame:
@@ -113,7 +114,10 @@ def not_yet_in(table: AppendTable, rows: DataFrame, calls: DataFrame) -> DataFra
     return rows.join(table.read().filter(F.col("call_seq") >= F.lit(lowest)), "call_seq", "left_anti")
 
 
-def since_oldest_run(steps: DataFrame) -> Column:
-    """A filter that spares reading the stored runs that began before any of these."""
-    oldest = steps.agg(F.min("run_start").cast("string")).first()[0]
-    return F.col("run_start") >= F.lit(oldest).cast("timestamp_ntz")
+def _since_oldest_run(steps: DataFrame) -> Column:
+    """A filter that spares reading the stored runs that began before any of these.
+
+    It tests the date because Spark does not use file statistics for wall-clock times.
+    """
+    oldest = steps.agg(F.min("run_date").cast("string")).first()[0]
+    return F.col("run_date") >= F.lit(oldest).cast("date")

@@ -63,9 +63,10 @@ def run_failure_risk(
     """Learn from earlier runs how likely a run is to hit an error, and score the later runs."""
     runs = run_outcomes(_calls(spark, data_dir))
     earlier = F.col("run_start") < wall_clock(learn_before)
-    table = ReplaceTable(output_folder(spark, out_dir) / "failure_risk_model")
-    model = table.store(run_models.fit_failure_risk(runs.filter(earlier)))
-    return run_models.score_failure_risk(runs.filter(~earlier), model).select(*RUN_KEY, "had_error", "risk")
+    out = output_folder(spark, out_dir)
+    model = ReplaceTable(out / "failure_risk_model").store(run_models.fit_failure_risk(runs.filter(earlier)))
+    scored = run_models.score_failure_risk(runs.filter(~earlier), model)
+    return ReplaceTable(out / "failure_risks").store(scored.select(*RUN_KEY, "had_error", "risk"))
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:

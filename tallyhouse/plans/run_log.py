@@ -164,7 +164,7 @@ def _split(calls: DataFrame, new_from: str) -> tuple[DataFrame, DataFrame]:
 
 def _dated_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     detail = steps.direct_detail(_steps(spark, data_dir), steps.run_openers(_calls(spark, data_dir)))
-    return detail.select(*DETAIL_COLUMNS, monitoring.run_date().alias("run_date"))
+    return detail.select(*DETAIL_COLUMNS, "run_date")
 
 
 def _summary_with_action(log: RunLog) -> DataFrame:

@@ -17,12 +17,12 @@ from tallyhouse.operators.extracts import side_totals
 from tallyhouse.operators.run_summary import SUMMARY_COLUMNS, extend_run_summary
 from tallyhouse.operators.steps import DETAIL_COLUMNS, prepare_steps
 from tallyhouse.plans.log_tables import RunLog, not_yet_in
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, settings
 from tallyhouse.sources.folders import materialized, output_folder, temporary_folder
 from tallyhouse.sources.inputs import read_inputs
 from tallyhouse.sources.tables import AppendTable, UpsertTable
 from tallyhouse.streaming.feeds import Feed
-from tallyhouse.streaming.silent_runs import ExpiringRuns, silence_alerts
+from tallyhouse.streaming.silent_runs import EARLY_SESSION_MERGE, ExpiringRuns, silence_alerts
 
 
 def stream_flush_steps(
@@ -103,7 +103,8 @@ def stream_stalled_runs(
     out = output_folder(spark, out_dir) / "stream_stalled_runs"
     alerts = AppendTable(out / "silence_alerts")
     feed = Feed("step_calls", "called_at", data_dir, out, inbox)
-    feed.maintain(alerts, lambda calls: silence_alerts(calls, timedelta(hours=silent_hours)), "append")
+    with settings(spark, EARLY_SESSION_MERGE):
+        feed.maintain(alerts, lambda calls: silence_alerts(calls, timedelta(hours=silent_hours)), "append")
     return alerts.read()
 
 

@@ -13,6 +13,9 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.folders import Folder, materialized, temporary_folder
 from tallyhouse.sources.tables import AppendTable, ReplaceTable
 
+# Sessions are merged before the shuffle only on request. Otherwise all calls of a busy run reach one task.
+EARLY_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 class ExpiringRuns:
     """The staged log with bounded state: after each batch, runs that are silent for too long are forgotten.

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from tallyhouse.operators import billing as operators
 from tallyhouse.operators.billing import ITEM_KEY, STATUS_COLUMNS
 from tallyhouse.plans import billing, billing_sql
+from tallyhouse.session import settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import read_inputs
 from tallyhouse.sources.tables import ReplaceTable, UpsertTable
@@ -13,7 +14,6 @@ from tests.support import (
     assert_same_rows,
     executed_plan,
     run_sql,
-    settings,
     stop_at_commit,
     write_inputs,
 )

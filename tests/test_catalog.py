@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_line import csv_fields
+from tallyhouse.operators.control_lists import BYTE_ORDER_MARK
 from tallyhouse.operators.scripts import MissingParameter
 from tallyhouse.plans import catalog
 from tests.support import assert_same_rows, frame
@@ -33,7 +34,7 @@ def test_a_launch_from_csv_files_and_an_environment_file(spark, tmp_path):
     files = {
         "dm/a.csv": "pgm_id,tbl_nm,job_d,mid\r\nx/mart.v2.sql,표,20260101,bill\r\n",
         "dw/b.csv": "mid,pgm_id,job_seq\nbill,second.sql,02",
-        "dw/a.csv": "\N{ZERO WIDTH NO-BREAK SPACE}mid,pgm_id,use_yn,\n # note\n,,,\n card\t,first.sql,y,x\nbill,off.sql,N\n",
+        "dw/a.csv": BYTE_ORDER_MARK + "mid,pgm_id,use_yn,\n # note\n,,,\n card\t,first.sql,y,x\nbill,off.sql,N\n",
         "environment.json": json.dumps(environment),
     }
     where = {"lists_dir": write_files(tmp_path, files), "environment": str(tmp_path / "environment.json")}
@@ -73,7 +74,7 @@ def test_exports_are_plain_utf8_and_a_new_one_replaces_the_old(spark, small_data
 
 
 def test_parameters_are_values_and_must_all_be_given(spark, small_data, tmp_path):
-    text = "\N{ZERO WIDTH NO-BREAK SPACE}SELECT :name AS `이름`, count(*) FROM IDENTIFIER(:source) WHERE side = :name;\n"
+    text = BYTE_ORDER_MARK + "SELECT :name AS `이름`, count(*) FROM IDENTIFIER(:source) WHERE side = :name;\n"
     script, attack = write_files(tmp_path, {"query.sql": text}) + "/query.sql", "x' OR '1'='1"
     assert_same_rows(
         catalog.parameterized_query(spark, small_data, script, name=attack, source="slip_extracts"), [(attack, 0)]

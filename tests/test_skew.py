@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
 from tallyhouse.operators.steps import distinct_calls
+from tallyhouse.session import settings
 from tallyhouse.sources.inputs import read_input
-from tests.support import assert_same_rows, executed_plan, frame, settings
+from tests.support import assert_same_rows, executed_plan, frame
 
 SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -6,11 +6,12 @@ import pytest
 
 from tallyhouse.operators import profiles, snapshots
 from tallyhouse.plans import validation
+from tallyhouse.session import settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.periods import scan_period
 from tallyhouse.sources.tables import ReplaceTable
-from tests.support import assert_same_rows, executed_plan, frame, settings, write_inputs
+from tests.support import assert_same_rows, executed_plan, frame, write_inputs
 
 
 def test_numbers_are_read_exactly_and_only_from_complete_objects(spark):
