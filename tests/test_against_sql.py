@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tallyhouse.cli import JOBS
+from tallyhouse.session import concurrently
 from tests.support import assert_matches_sql
 
 STATED = {
@@ -14,13 +15,19 @@ STATED = {
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data"])
+@pytest.fixture(scope="module")
+def second_session(spark):
+    return spark.newSession()
+
+
 @pytest.mark.parametrize("name", [name for name, text in STATED.items() if text])
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, STATED[name])
-    assert not SLOW_OPERATORS.search(result._jdf.queryExecution().executedPlan().toString())
+def test_job_matches_its_sql(spark, second_session, small_data, odd_data, name):
+    def check(session, data_dir: str) -> None:
+        result = JOBS[name](session, data_dir)
+        assert_matches_sql(result, data_dir, STATED[name])
+        assert not SLOW_OPERATORS.search(result._jdf.queryExecution().executedPlan().toString())
+
+    concurrently(spark, lambda: check(spark, small_data), lambda: check(second_session, odd_data))
 
 
 def test_jobs_without_sql_are_those_tested_by_other_means():
