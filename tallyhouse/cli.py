@@ -46,7 +46,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # How the text of an argument becomes a value, by the annotation of its parameter.
-_CONVERTERS = {int: int, Mapping: json.loads, tuple[str, ...]: lambda text: tuple(filter(None, text.split(",")))}
+_CONVERTERS = {
+    int: int,
+    bool: json.loads,
+    Mapping: json.loads,
+    tuple[str, ...]: lambda text: tuple(filter(None, text.split(","))),
+}
 
 
 def parse_arguments(job: Callable, tokens: Sequence[str]) -> tuple[dict[str, object], str | None]:

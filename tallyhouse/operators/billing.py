@@ -115,6 +115,9 @@ def flag_billing_lines(joined: DataFrame) -> DataFrame:
 def item_totals(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Aggregate lines into the totals from which an item's status follows.
 
+    ``last_installment`` is the highest one that counts: a scheduled product's once it is reached, any other's
+    unless it is an unpaid opening line. ``hold_code`` is the least code, with 'Z' for a line not reached.
+
     The minimum of a text would make Spark sort all lines. So lines are first hashed by item and hold code,
     and only the few rows that remain are sorted.
     """
@@ -147,7 +150,12 @@ def item_totals(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def with_fully_paid(totals: DataFrame) -> DataFrame:
-    """Decide whether an item is settled: as a lump sum, line by line, or by its agreed instalments."""
+    """Decide whether an item is settled.
+
+    A lump sum, which is a single line without agreed instalments, takes that line's flag. So does an item
+    with as many paid lines as lines that state their months. Any other item is settled once as many lines
+    as were agreed are paid in time, even if further lines are open.
+    """
     month_lines, agreed = F.col("month_lines"), F.col("agreed_months")
     lump_sum = (month_lines == 1) & (agreed == 0)
     return totals.withColumn(

@@ -48,11 +48,14 @@ def partition_totals(detail: DataFrame) -> DataFrame:
     )
 
 
-def stalled_runs(runs: DataFrame, as_of: datetime | str, silent_for: timedelta) -> DataFrame:
-    """Of ``run_facts``, the runs that neither ended nor failed and have been silent for too long."""
+def stalled_runs(runs: DataFrame, latest_runs: DataFrame, as_of: datetime | str, silent_for: timedelta) -> DataFrame:
+    """Of ``run_facts``, the runs that neither ended nor failed and have been silent for too long.
+
+    A run is ``superseded`` if its program has started again since, so that nobody needs to rerun it.
+    """
     now = wall_clock(as_of)
     stalled = (F.col("highest_step") < FINAL_STEP) & ~F.col("last_failed") & (F.col("last_seen") < now - silent_for)
-    newest = runs.groupBy("program_id").agg(F.max("run_start").alias("newest_start"))
+    newest = latest_runs.select("program_id", F.col("run_start").alias("newest_start"))
     return spread_join(runs.filter(stalled), newest, ["program_id"]).select(
         *RUN_KEY,
         "call_count",

@@ -10,12 +10,10 @@ from tallyhouse.operators.steps import COUNTERS
 # From the widest group of runs to the narrowest: its columns, and how many of its own runs weigh as
 # much as the estimate for the group around it. Sibling programs differ more than sibling subjects.
 RISK_LEVELS = {
-    "all": ([], 2),
     "area": (["area"], 20),
     "subject": (["area", "subject"], 50),
     "program": (["program_id"], 8),
 }
-RISK_WITHOUT_HISTORY = 0.5
 
 
 def step_cost_model(steps: DataFrame) -> DataFrame:
@@ -56,9 +54,12 @@ def score_failure_risk(runs: DataFrame, model: DataFrame) -> DataFrame:
     """Add each run's ``risk`` of an error, which depends on nothing but its program.
 
     Each level's error rate is shrunk towards the estimate of the level around it. A program with a long
-    history gets its own rate, and one never seen gets that of its subject or area.
+    history gets its own rate, and one never seen gets that of its subject or area. Around all areas lies
+    the overall rate, counted with one extra run of each outcome so that it exists without any history.
     """
-    scored = runs.withColumn("risk", F.lit(RISK_WITHOUT_HISTORY))
+    errors, total = (F.coalesce(F.sum(name), F.lit(0)) for name in ("errors", "runs"))
+    overall = model.filter(F.col("level") == "area").agg((errors + 1) / (total + 2))
+    scored = runs.withColumn("risk", overall.scalar())
     for level, (_, weight) in RISK_LEVELS.items():
         history = model.filter(F.col("level") == level).drop("level")
         shrunk = (F.col("errors") + F.col("risk") * weight) / (F.col("runs") + weight)

@@ -38,19 +38,20 @@ def with_script_location(jobs: DataFrame) -> DataFrame:
     return jobs.withColumns({"folder": folder, "name": script_name()})
 
 
-def run_jobs(plan: DataFrame, scripts: DataFrame) -> DataFrame:
+def run_jobs(plan: DataFrame, scripts: DataFrame, skip_repeats: bool = False) -> DataFrame:
     """Run the jobs of one launch in order, carrying on after failures; add their ``status`` and ``error``.
 
-    ``scripts`` has each script's ``folder``, ``name`` and ``text``. Jobs that come to the same text with
-    the same values for the parameters it mentions are one statement, run once at the first one's turn.
-    Spark matches jobs to statements; only the statements themselves are fetched, to be submitted.
+    ``scripts`` has each script's ``folder``, ``name`` and ``text``. Spark matches jobs to them, and only the
+    statements to submit are fetched. With ``skip_repeats``, which suits scripts that are safe to repeat, jobs
+    with the same text and the same values for the parameters it mentions share the first one's outcome.
     """
     spark = plan.sparkSession
     used = F.map_filter("params", lambda name, _: F.contains("text", F.concat(F.lit(":"), name)))
     scripted = spread_join(with_script_location(plan), scripts, ["folder", "name"], "left")
     jobs = materialized(scripted.withColumn("used", F.map_entries(used)))
 
-    statements = jobs.dropna(subset="text").groupBy("text", "used").agg(F.min("job_no").alias("first_job"))
+    identity = ["text", "used"] if skip_repeats else ["text", "used", "job_no"]
+    statements = jobs.dropna(subset="text").groupBy(*identity).agg(F.min("job_no").alias("first_job"))
     errors = {}
     for statement in statements.orderBy("first_job").toLocalIterator():
         try:
@@ -62,7 +63,7 @@ def run_jobs(plan: DataFrame, scripts: DataFrame) -> DataFrame:
     error_of = F.map_from_arrays(F.lit(list(errors)), F.lit(list(errors.values()))).cast("map<bigint,string>")
     status = F.when(F.isnull("text"), "missing").when(F.isnull("error"), "success").otherwise("failed")
     return (
-        spread_join(jobs, statements, ["text", "used"], "left")
+        spread_join(jobs, statements, identity, "left")
         .withColumn("error", error_of[F.col("first_job")])
         .select(*plan.columns, status.alias("status"), "error")
     )

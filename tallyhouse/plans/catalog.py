@@ -73,6 +73,7 @@ def run_catalog_queries(
     out_dir: str | None = None,
     lists_dir: str | None = None,
     environment: str | None = None,
+    skip_repeats: bool = False,
     **arguments: str,
 ) -> DataFrame:
     """Run the selected jobs' SQL scripts on the input tables, store each outcome and return the totals."""
@@ -82,15 +83,17 @@ def run_catalog_queries(
     )
     catalog = control_lists.job_catalog(_lines(spark, data_dir, lists_dir))
     plan = launch.launch_plan(catalog, load_environment(spark, environment), {"requested": arguments})
-    return run_launch(plan, found, data_dir, out_dir)
+    return run_launch(plan, found, data_dir, out_dir, skip_repeats)
 
 
-def run_launch(plan: DataFrame, script_texts: DataFrame, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_launch(
+    plan: DataFrame, script_texts: DataFrame, data_dir: str, out_dir: str | None = None, skip_repeats: bool = False
+) -> DataFrame:
     """Run a launch plan with the input tables and byte functions in reach, and return its totals."""
     spark = plan.sparkSession
     register_byte_functions(spark)
     with input_views(spark, data_dir):
-        outcomes = scripts.run_jobs(plan, script_texts)
+        outcomes = scripts.run_jobs(plan, script_texts, skip_repeats)
     return launch.job_outcome_totals(AppendTable(output_folder(spark, out_dir) / "job_outcomes").store(outcomes))
 
 

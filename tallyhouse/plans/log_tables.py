@@ -106,12 +106,14 @@ class RunLog:
 def not_yet_in(table: AppendTable, rows: DataFrame, calls: DataFrame) -> DataFrame:
     """Of rows made from the calls, those whose ``call_seq`` the table lacks.
 
-    Stored calls below the lowest new number are not read, as file statistics rule them out.
+    Stored calls below the lowest new number are not read, as file statistics rule them out. An anti join
+    would be moved ahead of dropping the copies of a call, and send them all to one task.
     """
     if not table.batches():
         return rows
     lowest = calls.agg(F.min("call_seq")).first()[0]
-    return rows.join(table.read().filter(F.col("call_seq") >= F.lit(lowest)), "call_seq", "left_anti")
+    stored = table.read().filter(F.col("call_seq") >= F.lit(lowest)).select("call_seq", F.lit(True).alias("stored"))
+    return rows.join(stored, "call_seq", "left").filter(F.isnull("stored")).drop("stored")
 
 
 def _since_oldest_run(steps: DataFrame) -> Column:

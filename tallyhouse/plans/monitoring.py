@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators import monitoring, run_models
-from tallyhouse.operators.run_summary import run_facts, run_outcomes
+from tallyhouse.operators.run_summary import latest_runs, run_facts, run_outcomes
 from tallyhouse.operators.steps import RUN_KEY, parse_calls, prepare_steps
 from tallyhouse.plans.defaults import NEW_BATCH_FROM, STALL_CHECK_TIME
 from tallyhouse.sources.folders import output_folder
@@ -24,7 +24,8 @@ def stalled_runs(
     spark: SparkSession, data_dir: str, as_of: str = STALL_CHECK_TIME, silent_hours: int = 24
 ) -> DataFrame:
     """List the runs that neither ended nor failed and have gone silent."""
-    return monitoring.stalled_runs(run_facts(_steps(spark, data_dir)), as_of, timedelta(hours=silent_hours))
+    runs, latest = run_facts(_steps(spark, data_dir)), latest_runs(_calls(spark, data_dir))
+    return monitoring.stalled_runs(runs, latest, as_of, timedelta(hours=silent_hours))
 
 
 def failed_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,21 @@ def test_a_launch_runs_scripts_in_order_and_carries_on_after_failures(spark, sma
     assert [row.status for row in outcomes] == ["failed", "missing", "failed", "success", "success"]
     assert "no raises" in outcomes[2].error
     assert_same_rows(spark.read.parquet(str(made)), [("20260330",)])
+
+
+@pytest.mark.parametrize("skip_repeats, days", [(False, "aab"), (True, "ab")])
+def test_a_repeated_job_runs_again_unless_repeats_are_skipped(spark, small_data, tmp_path, skip_repeats, days):
+    files = {
+        "lists/dm/a.csv": "pgm_id,job_d,tbl_nm\nadd.sql,a,X\nadd.sql,a,Y\nadd.sql,b,X\n",
+        "scripts/dm/add.sql": "INSERT INTO loaded_days VALUES (:standard_date)",
+    }
+    root = write_files(tmp_path, files)
+    spark.sql("CREATE TABLE loaded_days (day STRING) USING parquet")
+    try:
+        totals = catalog.run_catalog_queries(
+            spark, small_data, f"{root}/scripts", lists_dir=f"{root}/lists", skip_repeats=skip_repeats
+        )
+        assert ("all", 3, 3, 3, 0, 0) in totals.collect()
+        assert_same_rows(spark.table("loaded_days"), [(day,) for day in days])
+    finally:
+        spark.sql("DROP TABLE loaded_days")

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tallyhouse import cli
@@ -11,6 +13,11 @@ def test_help_describes_every_job(capsys):
     assert all(name in text for name in cli.JOBS)
 
 
+def test_the_guide_has_a_section_for_every_job():
+    lines = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8").splitlines()
+    assert {line.removeprefix("### ") for line in lines if line.startswith("### ")} == set(cli.JOBS)
+
+
 @pytest.mark.parametrize(
     "argv",
     [

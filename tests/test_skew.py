@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
 from tallyhouse.operators.steps import distinct_calls
+from tallyhouse.plans.log_tables import not_yet_in
 from tallyhouse.session import settings
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.tables import AppendTable
 from tests.support import assert_same_rows, executed_plan, frame
 
 SMALL_SKEW = {
@@ -59,6 +62,10 @@ def test_hot_groups_are_set_apart_whole(spark):
     assert skew.split_hot(rows, ["key"], 3)[1] is None
 
 
-def test_copies_of_a_call_are_dropped_before_the_shuffle(spark, small_data):
-    plan = executed_plan(distinct_calls(read_input(spark, small_data, "step_calls")))
-    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+def test_copies_of_a_call_are_dropped_before_any_shuffle(spark, small_data, tmp_path):
+    calls, table = read_input(spark, small_data, "step_calls"), AppendTable(Folder(spark, tmp_path))
+    table.commit(calls.select("call_seq").limit(10))
+    with settings(spark, SMALL_SKEW):
+        for rows in (distinct_calls(calls), not_yet_in(table, distinct_calls(calls), calls)):
+            stage_of_the_scan = executed_plan(rows).partition("FileScan")[0].rpartition("Exchange")[2]
+            assert "WindowGroupLimit" in stage_of_the_scan
