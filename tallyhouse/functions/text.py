@@ -1,5 +1,7 @@
 """Text helpers that follow Unicode rather than ASCII rules."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def upper_case(text: Column) -> Column:
+    """Spark's ``upper``, which takes seconds to load its Unicode tables, but only for text that needs them."""
+    beyond_ascii = text.rlike(r"[\P{ASCII}&&[\p{IsLowercase}\p{IsTitlecase}]]")
+    return F.when(beyond_ascii, F.upper(text)).otherwise(F.translate(text, ascii_lowercase, ascii_uppercase))
+
+
 def zero_padded(number: Column, width: int) -> Column:
     """A non-negative number of at most ``width`` digits, as text of exactly that width."""
     return F.lpad(number.cast("string"), width, "0")

@@ -1,14 +1,12 @@
 """From the raw calls that load programs make to the run log, to typed step records and detail rows.
 
-The larger expressions are cached, since a stream would otherwise build them again for every batch.
+The larger expressions are kept, since a stream would otherwise build them again for every batch.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import matches, zero_padded
+from tallyhouse.functions.text import matches, upper_case, zero_padded
 from tallyhouse.functions.times import (
     checked_compact_time,
     clock_text,
@@ -18,6 +16,7 @@ from tallyhouse.functions.times import (
     starts_with_month,
 )
 from tallyhouse.operators.skew import top_per_group
+from tallyhouse.session import built_once
 
 # Run log codes: the steps that end a run, the highest step, the two result codes, the error number of
 # a success, the schema of a table name without one, and the counter that each kind of DML adds to.
@@ -28,6 +27,10 @@ NO_ERROR = "0"
 UNKNOWN_SCHEMA = "ZZ"
 COUNTERS = {"insert_count": "I", "delete_count": "D", "read_count": "L", "reject_count": "R"}
 
+# The starts of program ids and the areas that they stand for; the first match counts.
+AREA_PREFIXES = {"MIG_": "MG", "AEB": "IF", "WF_": "STG", "M": "DM"}
+OTHER_AREA = "DW"
+
 RUN_KEY = ["program_id", "run_start"]
 STEP_COLUMNS = """call_seq area subject load_kind program_id schema_name table_name step_name base_date step_code
     round_no run_start step_start step_end step_seconds step_elapsed run_elapsed insert_count delete_count
@@ -55,7 +58,7 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
     return top_per_group(calls, "copy_no", ["call_seq"], ["call_seq"], 1).drop("copy_no")
 
 
-@cache
+@built_once
 def reject_reason() -> Column:
     """The first reason why a raw call cannot be logged, or null if it is well-formed."""
     run_start, step_start, step_end = (is_compact_time(F.col(name)) for name in _TIMES)
@@ -68,7 +71,7 @@ def reject_reason() -> Column:
     )
 
 
-@cache
+@built_once
 def _parsed_times() -> dict[str, Column]:
     return {name: checked_compact_time(F.col(name)) for name in _TIMES}
 
@@ -115,29 +118,26 @@ def classify_programs(rows: DataFrame) -> DataFrame:
     return rows.withColumn("area", _area()).withColumns(_subject_and_kind())
 
 
-@cache
+@built_once
 def _area() -> Column:
-    prefix = F.upper(F.substring("program_id", 1, 4))
-    return (
-        F.when(prefix == "MIG_", "MG")
-        .when(prefix.startswith("AEB"), "IF")
-        .when(prefix.startswith("WF_"), "STG")
-        .when(prefix.startswith("M"), "DM")
-        .otherwise("DW")
-    )
+    areas = [F.when(F.col("program_id").rlike(rf"(?i)\A{prefix}"), area) for prefix, area in AREA_PREFIXES.items()]
+    return F.coalesce(*areas, F.lit(OTHER_AREA))
 
 
-@cache
+@built_once
 def _subject_and_kind() -> dict[str, Column]:
     def code(position: int, length: int = 1) -> Column:
-        return F.upper(F.substring("program_id", position, length))
+        return F.substring("program_id", position, length)
 
     migration, interface, staging = (F.col("area") == area for area in ("MG", "IF", "STG"))
-    initial = F.when(migration, True).when(interface, False).when(staging, code(4) != "C").otherwise(code(2) == "I")
-    return {
-        "subject": F.when(migration, "MG").when(interface, code(4, 3)).when(staging, code(7, 2)).otherwise(code(4, 2)),
-        "load_kind": F.when(initial, "INI").otherwise("CHG"),
-    }
+    subject = F.when(migration, "MG").when(interface, code(4, 3)).when(staging, code(7, 2)).otherwise(code(4, 2))
+    initial = (
+        F.when(migration, True)
+        .when(interface, False)
+        .when(staging, ~code(4).isin("C", "c"))
+        .otherwise(code(2).isin("I", "i"))
+    )
+    return {"subject": upper_case(subject), "load_kind": F.when(initial, "INI").otherwise("CHG")}
 
 
 def split_table_names(classified: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def split_table_names(classified: DataFrame) -> DataFrame:
     return classified.withColumns(_schema_and_table())
 
 
-@cache
+@built_once
 def _schema_and_table() -> dict[str, Column]:
     target, interface = F.col("target_table"), F.col("area") == "IF"
     dot = F.instr(target, ".")
@@ -158,7 +158,7 @@ def route_row_counts(typed: DataFrame) -> DataFrame:
     return typed.withColumns(_counters())
 
 
-@cache
+@built_once
 def _counters() -> dict[str, Column]:
     return {
         name: F.coalesce(F.when(F.col("dml_kind") == kind, F.col("row_count")), F.lit(0))
@@ -171,7 +171,7 @@ def normalize_status(typed: DataFrame) -> DataFrame:
     return typed.withColumns(_status())
 
 
-@cache
+@built_once
 def _status() -> dict[str, Column]:
     error_no = F.coalesce("error_no", F.lit(NO_ERROR))
     failed = error_no != NO_ERROR
@@ -190,7 +190,7 @@ def with_elapsed(typed: DataFrame) -> DataFrame:
     return typed.withColumns(_durations())
 
 
-@cache
+@built_once
 def _durations() -> dict[str, Column]:
     step_seconds = seconds_between(F.col("step_start"), F.col("step_end"))
     return {

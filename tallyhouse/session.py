@@ -3,8 +3,9 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -39,6 +40,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def built_once[T](build: Callable[[], T]) -> Callable[[], T]:
+    """Keep the column expressions that a function builds for as long as their Spark context lives."""
+    for_context = lru_cache(maxsize=1)(lambda _: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one fills the executors another leaves idle.
 

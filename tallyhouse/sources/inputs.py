@@ -46,9 +46,13 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table, which may be a file or a folder of files. A table not listed here brings its schema."""
-    return PARQUET.reader(spark, SCHEMAS.get(name)).load(f"{data_dir}/{name}.parquet")
+    return PARQUET.reader(spark, SCHEMAS.get(name)).load(input_path(data_dir, name))
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

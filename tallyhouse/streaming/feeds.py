@@ -1,66 +1,50 @@
 """Where a stream's files come from: an inbox that others fill, or a stored table replayed in deliveries."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampNTZType
 
 from tallyhouse.functions.times import epoch_seconds
+from tallyhouse.session import settings
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.inputs import SCHEMAS, read_input
+from tallyhouse.sources.inputs import SCHEMAS, input_path, read_input
 from tallyhouse.sources.tables import AppendTable, BatchTable
 
 DELIVERIES = 3
 MAX_BATCH_BYTES = 64 << 30
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Feed:
     """The rows of one input table as they arrive, for a job that keeps its tables in ``out``.
 
-    They come from the Parquet files in the ``inbox``. Without one, the stored table is replayed: it is cut
-    along its ``arrival_order`` into deliveries, and each arrives after the one before has been processed.
+    They come from the Parquet files in the ``inbox``. Without one, the stored table is replayed in several
+    batches. Its own files serve for that, unless they are too few or the rows must come ``ordered_by``
+    a column. Then it is cut into deliveries, each of which arrives when the one before is done.
     """
 
     table: str
-    arrival_order: str
     data_dir: str
     out: Folder
     inbox: str | None = None
+    ordered_by: str | None = None
 
-    def catch_up(
-        self, handle: Callable[[DataFrame, int], object], query: Transform | None = None, mode: str = "append"
-    ) -> None:
-        """Resume from the checkpoint and hand over each new batch, of the rows or of a query on them.
+    def catch_up(self, handle: Callable[[DataFrame, int], object]) -> None:
+        """Resume from the checkpoint and hand over each new batch with its number.
 
         The batch in progress at a stop is handed over again, so ``handle`` must tolerate a replay.
         """
-        spark, deliveries = self.out.spark, []
-        inbox = Folder(spark, self.inbox) if self.inbox else self.out / "inbox"
-        if not self.inbox:
-            deliveries = _pending_deliveries(read_input(spark, self.data_dir, self.table), self.arrival_order, self.out)
-            inbox.create()
-        # The files of one delivery are in no order, so a replay must not cut it into smaller batches.
-        options = {"recursiveFileLookup": True} | ({"maxBytesPerTrigger": MAX_BATCH_BYTES} if self.inbox else {})
-        rows = spark.readStream.schema(SCHEMAS[self.table]).options(**options).parquet(inbox.path)
-        sink = (query(rows) if query else rows).writeStream.outputMode(mode).foreachBatch(handle)
-        running = sink.start(checkpointLocation=(self.out / "checkpoint").path)
-        try:
-            running.processAllAvailable()
-            for delivery in deliveries:
-                delivery.move_to(inbox / delivery.path.rpartition("=")[2])
-                # The first wait may be ended by a listing of the inbox that began before the move.
-                running.processAllAvailable()
-                running.processAllAvailable()
-        finally:
-            running.stop()
+        self._run(lambda rows: rows.writeStream.foreachBatch(handle), {})
 
-    def maintain(self, table: BatchTable, query: Transform, mode: str) -> None:
-        """Catch up, committing each batch of a stateful query to the table exactly once."""
+    def maintain(
+        self, table: BatchTable, query: Callable[[DataFrame], DataFrame], mode: str, tuning: Mapping[str, str]
+    ) -> None:
+        """Catch up with a stateful query, under settings of its own, committing each batch exactly once."""
 
         def commit(rows: DataFrame, batch: int) -> None:
             if table.batch_folder(batch).exists():
@@ -68,19 +52,53 @@ class Feed:
                 rows.write.format("noop").mode("append").save()
             table.commit(rows, batch)
 
-        self.catch_up(commit, query, mode)
-
-
-def _pending_deliveries(rows: DataFrame, order: str, out: Folder) -> list[Folder]:
-    holding = AppendTable(out / "replay", ["delivery"])
-    if not holding.batches():
-        is_wall_clock = isinstance(rows.schema[order].dataType, TimestampNTZType)
-        position = (epoch_seconds(F.col(order)) if is_wall_clock else F.col(order)).cast("double")
-        shares = [index / DELIVERIES for index in range(1, DELIVERIES)]
-        cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
-        holding.commit(rows.withColumn("delivery", sum(((position > cut).cast("int") for cut in cuts or ()), F.lit(0))))
-        if cuts is None:
-            # An empty table is delivered as one empty file, so that the sinks create their tables.
-            rows.write.parquet((holding.batch_folder(0) / "delivery=0").path)
-    waiting = holding.batch_folder(0)
-    return [waiting / name for name in sorted(waiting.names()) if name.startswith("delivery=")]
+        self._run(lambda rows: query(rows).writeStream.outputMode(mode).foreachBatch(commit), tuning)
+
+    def _run(self, sink: Callable[[DataFrame], DataStreamWriter], tuning: Mapping[str, str]) -> None:
+        spark = self.out.spark
+        source, options, deliveries = self._source()
+        reader = spark.readStream.schema(SCHEMAS[self.table]).options(**options)
+        with settings(spark, tuning):
+            running = sink(reader.parquet(source.path)).start(checkpointLocation=(self.out / "checkpoint").path)
+        try:
+            running.processAllAvailable()
+            for delivery in deliveries:
+                delivery.move_to(source / delivery.path.rpartition("/")[2])
+                # The first wait may be ended by a listing of the folder that began before the move.
+                running.processAllAvailable()
+                running.processAllAvailable()
+        finally:
+            running.stop()
+
+    def _source(self) -> tuple[Folder, dict[str, object], list[Folder]]:
+        """The folder to watch, the options for reading it, and the deliveries that it has yet to receive."""
+        spark = self.out.spark
+        if self.inbox:
+            return Folder(spark, self.inbox), {"maxBytesPerTrigger": MAX_BATCH_BYTES}, []
+        stored, delivered = read_input(spark, self.data_dir, self.table), self.out / "delivered"
+        files = len(stored.inputFiles())
+        if files >= DELIVERIES and not self.ordered_by and not delivered.exists():
+            folder = Folder(spark, input_path(self.data_dir, self.table))
+            return folder, {"maxFilesPerTrigger": math.ceil(files / DELIVERIES)}, []
+        delivered.create()
+        return delivered, {"recursiveFileLookup": True}, self._pending_deliveries(stored)
+
+    def _pending_deliveries(self, rows: DataFrame) -> list[Folder]:
+        holding = AppendTable(self.out / "replay", ["delivery"])
+        waiting = holding.batch_folder(0)
+        if not holding.batches():
+            position = self._position(rows).cast("double")
+            shares = [index / DELIVERIES for index in range(1, DELIVERIES)]
+            cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
+            delivery = sum(((position > cut).cast("int") for cut in cuts or ()), F.lit(0))
+            holding.commit(rows.withColumn("delivery", delivery))
+            if cuts is None:
+                # An empty table is delivered as one empty file, so that the job still creates its tables.
+                rows.write.parquet((waiting / "delivery=0").path)
+        return [waiting / name for name in sorted(waiting.names()) if name.startswith("delivery=")]
+
+    def _position(self, rows: DataFrame) -> Column:
+        if not self.ordered_by:
+            return F.col("_metadata.row_index")
+        is_wall_clock = isinstance(rows.schema[self.ordered_by].dataType, TimestampNTZType)
+        return epoch_seconds(F.col(self.ordered_by)) if is_wall_clock else F.col(self.ordered_by)

@@ -17,13 +17,16 @@ from tallyhouse.operators.extracts import side_totals
 from tallyhouse.operators.run_summary import SUMMARY_COLUMNS, extend_run_summary
 from tallyhouse.operators.steps import DETAIL_COLUMNS, prepare_steps
 from tallyhouse.plans.log_tables import RunLog, not_yet_in
-from tallyhouse.session import concurrently, settings
+from tallyhouse.session import concurrently
 from tallyhouse.sources.folders import materialized, output_folder, temporary_folder
 from tallyhouse.sources.inputs import read_inputs
 from tallyhouse.sources.tables import AppendTable, UpsertTable
 from tallyhouse.streaming.feeds import Feed
 from tallyhouse.streaming.silent_runs import EARLY_SESSION_MERGE, ExpiringRuns, silence_alerts
 
+# State of one row per day needs few partitions, however many slips there are.
+DAILY_PARTITIONS = 4
+
 
 def stream_flush_steps(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
@@ -35,7 +38,7 @@ def stream_flush_steps(
     def flush(calls: DataFrame, _: int) -> None:
         log.receive(calls, log.append_buffered_detail)
 
-    Feed("step_calls", "called_at", data_dir, out, inbox).catch_up(flush)
+    Feed("step_calls", data_dir, out, inbox).catch_up(flush)
     return log.detail.read().select(*DETAIL_COLUMNS)
 
 
@@ -50,7 +53,7 @@ def stream_run_summary(
         log.receive(calls, log.append_buffered_detail)
         log.upsert_summary(extend_run_summary)
 
-    Feed("step_calls", "called_at", data_dir, out, inbox).catch_up(add_calls)
+    Feed("step_calls", data_dir, out, inbox).catch_up(add_calls)
     return log.summary.read().select(*SUMMARY_COLUMNS)
 
 
@@ -67,7 +70,7 @@ def stream_hourly_errors(
             stored = hours.read() if batch > 0 else None
             hours.commit(monitoring.add_hourly_errors(stored, counted.read_batch(batch)), batch)
 
-    Feed("step_calls", "called_at", data_dir, out, inbox).catch_up(add_calls)
+    Feed("step_calls", data_dir, out, inbox).catch_up(add_calls)
     return hours.read().drop("changed_in")
 
 
@@ -82,7 +85,7 @@ def stream_closed_runs(
         log.receive(calls, log.append_buffered_detail)
         log.close_runs()
 
-    Feed("step_calls", "call_seq", data_dir, out, inbox).catch_up(add_calls)
+    Feed("step_calls", data_dir, out, inbox, ordered_by="call_seq").catch_up(add_calls)
     return log.closed_runs.read()
 
 
@@ -92,19 +95,27 @@ def stream_expire_open_runs(
     """Run the staged log with bounded state; rows are closed, still open, or expired after long silence."""
     out = output_folder(spark, out_dir) / "stream_expire_open_runs"
     log = ExpiringRuns(out, timedelta(days=silent_days))
-    Feed("step_calls", "call_seq", data_dir, out, inbox).catch_up(log.add_batch)
+    Feed("step_calls", data_dir, out, inbox, ordered_by="call_seq").catch_up(log.add_batch)
     return log.read()
 
 
 def stream_stalled_runs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, silent_hours: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    silent_hours: int = 6,
+    state_partitions: int = 0,
 ) -> DataFrame:
-    """Raise an alert whenever an open run stays silent for too long."""
+    """Raise an alert whenever an open run stays silent for too long.
+
+    The first start fixes the number of ``state_partitions``, by default one per core.
+    """
     out = output_folder(spark, out_dir) / "stream_stalled_runs"
     alerts = AppendTable(out / "silence_alerts")
-    feed = Feed("step_calls", "called_at", data_dir, out, inbox)
-    with settings(spark, EARLY_SESSION_MERGE):
-        feed.maintain(alerts, lambda calls: silence_alerts(calls, timedelta(hours=silent_hours)), "append")
+    tuning = EARLY_SESSION_MERGE | _state_in(state_partitions or spark.sparkContext.defaultParallelism)
+    feed = Feed("step_calls", data_dir, out, inbox, ordered_by="called_at")
+    feed.maintain(alerts, lambda calls: silence_alerts(calls, timedelta(hours=silent_hours)), "append", tuning)
     return alerts.read()
 
 
@@ -126,7 +137,7 @@ def stream_billing_rollup(
             stored = items.read() if batch > 0 else None
             items.commit(billing.merge_item_totals(stored, lines, accounts, billable), batch)
 
-        Feed("bill_lines", "loaded_at", data_dir, out, inbox).catch_up(add_lines)
+        Feed("bill_lines", data_dir, out, inbox).catch_up(add_lines)
     return items.read().select(*ITEM_KEY, *STATUS_COLUMNS)
 
 
@@ -136,6 +147,11 @@ def stream_reconcile_totals(
     """Keep each day's source and target totals side by side while both systems deliver slips."""
     out = output_folder(spark, out_dir) / "stream_reconcile_totals"
     days = UpsertTable(out / "daily_totals", ["stat_dt"])
-    feed = Feed("slip_extracts", "loaded_at", data_dir, out, inbox)
-    feed.maintain(days, lambda slips: side_totals(slips, "stat_dt", "sales_amount"), "update")
+    feed = Feed("slip_extracts", data_dir, out, inbox)
+    tuning = _state_in(DAILY_PARTITIONS)
+    feed.maintain(days, lambda slips: side_totals(slips, "stat_dt", "sales_amount"), "update", tuning)
     return days.read().drop("changed_in")
+
+
+def _state_in(partitions: int) -> dict[str, str]:
+    return {"spark.sql.shuffle.partitions": str(partitions)}

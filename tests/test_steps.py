@@ -11,6 +11,7 @@ def test_programs_are_classified_by_their_first_matching_prefix(spark):
         ("WF_C__st1", "S.A", "STG", "ST", "CHG", "S", "A"),
         ("wf_", ".", "STG", "", "INI", "", ""),
         ("MISAA_1", "A", "DM", "AA", "INI", "ZZ", "A"),
+        ("aebé가z", "A", "IF", "É가Z", "CHG", "É가Z", "A"),
         ("wcsbb_1", None, "DW", "BB", "CHG", "ZZ", None),
     ]
     calls = [call(number, program_id=case[0], target_table=case[1]) for number, case in enumerate(cases)]

@@ -51,6 +51,18 @@ def test_a_stop_loses_and_doubles_nothing(deliver, odd_data, job, table, order,
     assert_matches_sql(deliver(job, table, []), odd_data, getattr(jobs_sql, job.__name__.upper()))
 
 
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_stored_table_is_replayed_in_several_batches(spark, odd_data, tmp_path, files):
+    slips = odd_tables(seed=1)["slip_extracts"]
+    for part in range(files):
+        write_file(tmp_path / "slip_extracts.parquet" / f"{part}.parquet", "slip_extracts", slips[part::files])
+    for _ in range(2):
+        totals = jobs.stream_reconcile_totals(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_matches_sql(totals, odd_data, jobs_sql.STREAM_RECONCILE_TOTALS)
+    assert len(list(tmp_path.glob("out/*/daily_totals/batch=*"))) == 3
+    assert any(tmp_path.glob("out/*/delivered")) == (files == 1)
+
+
 def test_an_alert_needs_a_call_strictly_after_the_deadline(deliver):
     def alerts(*calls: tuple[int, str, int, float]) -> list[tuple]:
         rows = [
