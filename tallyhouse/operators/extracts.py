@@ -113,11 +113,7 @@ def diff_causes(diffs: DataFrame, key: str) -> DataFrame:
 
 def side_totals(rows: DataFrame, by: str, amount: str) -> DataFrame:
     """Each side's row count and exact sum per value of ``by``, for a table or a stream."""
-    totals = {
-        "rows": lambda side: F.count_if(side),
-        "amount": lambda side: F.sum(F.when(side, named(amount))).cast(METRIC_TYPE),
-    }
-    return _side_by_side(_both_sides(rows), by, totals)
+    return _side_by_side(_both_sides(rows), by, {"rows": F.lit(1)}, named(amount))
 
 
 def side_profiles(rows: DataFrame, by: str, amount: str, distinct: Mapping[str, str]) -> DataFrame:
@@ -131,18 +127,19 @@ def side_profiles(rows: DataFrame, by: str, amount: str, distinct: Mapping[str,
             F.sum(named(amount)).cast(METRIC_TYPE).alias("amount"),
         )
     )
-
-    def count_of(label: str):
-        return lambda side: F.max(F.when(side, F.col(label)).otherwise(0))
-
-    counts = {label: count_of(label) for label in ("rows", *distinct)}
-    return _side_by_side(per_side, by, counts | {"amount": lambda side: F.max(F.when(side, F.col("amount")))})
+    return _side_by_side(per_side, by, {label: F.col(label) for label in ("rows", *distinct)}, F.col("amount"))
 
 
-def _side_by_side(rows: DataFrame, by: str, measures: Mapping) -> DataFrame:
-    columns = [measure(_is(side)).alias(f"{side}_{label}") for label, measure in measures.items() for side in SIDES]
-    source, target = (F.struct(*(F.col(f"{side}_{label}").alias(label) for label in measures)) for side in SIDES)
-    return rows.groupBy(by).agg(*columns).withColumn("agrees", source == target)
+def _side_by_side(rows: DataFrame, by: str, counts: Mapping[str, Column], amount: Column) -> DataFrame:
+    """Sum the counts and the amount for each side, and tell whether the sides agree in all of them."""
+    totals = {
+        side: {label: F.sum(F.when(_is(side), count).otherwise(0)) for label, count in counts.items()}
+        | {"amount": F.sum(F.when(_is(side), amount)).cast(METRIC_TYPE)}
+        for side in SIDES
+    }
+    columns = [totals[side][label].alias(f"{side}_{label}") for label in (*counts, "amount") for side in SIDES]
+    source, target = (F.struct(*totals[side].values()) for side in SIDES)
+    return rows.groupBy(by).agg(*columns, (source == target).alias("agrees"))
 
 
 def preview_table(rows: DataFrame, by: str, columns: Sequence[str], count: int = 10) -> DataFrame:

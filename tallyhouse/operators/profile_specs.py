@@ -16,11 +16,13 @@ from tallyhouse.functions.text import named, switched_on
 from tallyhouse.functions.times import business_clock, compact_day, day, wall_clock
 from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.control_lists import field
-from tallyhouse.operators.profiles import exact, profile_layout, profile_table
+from tallyhouse.operators.profiles import exact, metric_names, profile_layout, profile_table
 from tallyhouse.operators.skew import id_slice, spread_join, total_count, with_position
 from tallyhouse.operators.snapshots import DAY_KEY, with_next_seq
 
 _PERIOD_KEY = ["table_name", "filter_columns", "period_day"]
+_MEASURED = f"""table_name string, filter_columns array<string>, period_day date, filter_cnt bigint,
+    measured map<string,{METRIC_TYPE}>"""
 
 
 def read_specs(records: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,30 +61,17 @@ def read_specs(records: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame
 
 def profile_from_specs(specs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``all_cnt``, ``filter_cnt`` and the map of ``metrics`` to each specification that can run."""
-    specs = specs.filter(F.isnull("problem")).withColumn(
-        "period_day", F.when(F.size("filter_columns") > 0, F.col("stat_dt"))
-    )
-    # The tables' schemas and the calendar bound what is collected here, however long the list is.
-    columns = each(lambda name: F.array_distinct(F.flatten(F.collect_set(name))), ["count_columns", "sum_columns"])
-    days = F.collect_set("period_day").alias("days")
-    scans = specs.groupBy("table_name", "filter_columns").agg(days, *columns).collect()
-    nothing = specs.limit(0).select(
-        *_PERIOD_KEY,
-        F.lit(0).cast("long").alias("filter_cnt"),
-        F.lit(None).cast(f"map<string,{METRIC_TYPE}>").alias("measured"),
-    )
-    measured = union_all([nothing, *(_measure(tables[scan.table_name], scan) for scan in scans)])
+    period_day = F.when(F.size("filter_columns") > 0, F.col("stat_dt"))
+    runnable = specs.filter(F.isnull("problem")).withColumn("period_day", period_day)
+    scans = _needed_scans(runnable)
+    results = [_measure(tables[scan.table_name], scan) for scan in scans]
+    measured = union_all(results) if results else specs.sparkSession.createDataFrame([], _MEASURED)
 
     all_cnt = F.lit(None).cast("long")
     for name in sorted({scan.table_name for scan in scans}):
         all_cnt = F.when(F.col("table_name") == name, total_count(tables[name])).otherwise(all_cnt)
 
-    def entries(columns: str, prefix: str, if_empty: int | None) -> Column:
-        names = F.transform(columns, lambda name: F.concat(F.lit(prefix), name))
-        return F.transform(names, lambda name: F.struct(name, F.coalesce(F.col("measured")[name], F.lit(if_empty))))
-
-    wanted = [entries("count_columns", "distinct_", 0), entries("sum_columns", "sum_", None)]
-    return spread_join(specs, measured, _PERIOD_KEY, "left").select(
+    return spread_join(runnable, measured, _PERIOD_KEY, "left").select(
         "line_id",
         "program_name",
         "table_name",
@@ -90,11 +79,19 @@ def profile_from_specs(specs: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
         "filter_columns",
         all_cnt.alias("all_cnt"),
         F.coalesce("filter_cnt", F.lit(0)).alias("filter_cnt"),
-        F.map_concat(*map(F.map_from_entries, wanted)).alias("metrics"),
+        F.map_concat(_asked_for("count_columns", "distinct_", 0), _asked_for("sum_columns", "sum_")).alias("metrics"),
     )
 
 
+def _needed_scans(specs: DataFrame) -> list[Row]:
+    """Per table and filter, all days and columns asked for. The schemas and the calendar bound their size."""
+    columns = each(lambda name: F.array_distinct(F.flatten(F.collect_set(name))), ["count_columns", "sum_columns"])
+    days = F.collect_set("period_day").alias("days")
+    return specs.groupBy("table_name", "filter_columns").agg(days, *columns).collect()
+
+
 def _measure(table: DataFrame, scan: Row) -> DataFrame:
+    """The ``_MEASURED`` rows of one scan. Without a filter there is one, whose ``period_day`` is null."""
     period_day = F.lit(None).cast("date")
     if scan.filter_columns:
         period_day = named(scan.filter_columns[0])
@@ -102,7 +99,7 @@ def _measure(table: DataFrame, scan: Row) -> DataFrame:
         for other in scan.filter_columns[1:]:
             table = table.filter(named(other) == period_day)
     profile = profile_table(table, period_day, scan.count_columns, {name: exact(name) for name in scan.sum_columns})
-    metrics = [part for name in profile.columns[2:] for part in (F.lit(name), exact(name))]
+    metrics = [part for name in metric_names(profile) for part in (F.lit(name), exact(name))]
     return profile.select(
         F.lit(scan.table_name).alias("table_name"),
         F.lit(scan.filter_columns).cast("array<string>").alias("filter_columns"),
@@ -112,6 +109,13 @@ def _measure(table: DataFrame, scan: Row) -> DataFrame:
     )
 
 
+def _asked_for(columns: str, prefix: str, without_rows: int | None = None) -> Column:
+    """Of all that was measured, the metrics of one kind that a specification lists."""
+    names = F.transform(columns, lambda name: F.concat(F.lit(prefix), name))
+    values = F.transform(names, lambda name: F.coalesce(F.col("measured")[name], F.lit(without_rows)))
+    return F.map_from_arrays(names, values)
+
+
 def as_next_snapshots(profiles: DataFrame, history: DataFrame, side: str) -> DataFrame:
     """Add what makes profiles the next versions in the snapshot history, in the order of their lines."""
     by_line = (["line_id"], id_slice("line_id"))

@@ -72,7 +72,7 @@ def assemble_snapshot(summary: DataFrame, stat_dt: date | str, seq: int, layout:
 
 
 def exact(name: str) -> Column:
-    """A numeric column in the type in which snapshots sum it."""
+    """A numeric column as snapshots sum it: to two decimals, so that sums do not depend on row order."""
     return named(name).cast(METRIC_TYPE)
 
 
@@ -88,6 +88,10 @@ def profile_table(rows: DataFrame, stat_dt: Column, distinct: Sequence[str], sum
     )
 
 
+def metric_names(profile: DataFrame) -> list[str]:
+    return [name for name in profile.columns if name.startswith(("distinct_", "sum_"))]
+
+
 def profile_days(
     rows: DataFrame, column: str, first: date | str, last: date | str, distinct: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:

@@ -44,7 +44,7 @@ def refresh_item_status(table: UpsertTable, lines: DataFrame, headers: DataFrame
     stored = None
     if table.batches():
         stored = table.read()
-        loaded_through = table.history().agg(F.max("loaded_through")).first()[0]
+        loaded_through = table.changes().agg(F.max("loaded_through")).first()[0]
         if loaded_through is not None:
             lines = lines.filter(F.col("loaded_at") > wall_clock(loaded_through))
     changes = billing.merge_item_totals(stored, lines, billing.account_terms(headers), billing.billable_items(credit))

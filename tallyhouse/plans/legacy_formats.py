@@ -39,13 +39,13 @@ SLIP_TEXT_QUERY = """
     FROM {slips}"""
 
 
-def measure_byte_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_byte_widths(spark: SparkSession, data_dir: str, limits: Mapping = BYTE_LIMITS) -> DataFrame:
     """Measure text columns in legacy bytes and count the values that overflow their declared width."""
     return union_all(
-        legacy_text.measure_byte_widths(read_input(spark, data_dir, name), limits).select(
+        legacy_text.measure_byte_widths(read_input(spark, data_dir, name), columns).select(
             F.lit(name).alias("table_name"), "*"
         )
-        for name, limits in BYTE_LIMITS.items()
+        for name, columns in limits.items()
     )
 
 

@@ -1,6 +1,7 @@
 """Jobs that take validation snapshots of tables and evaluate their history."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tallyhouse.functions.times import business_clock, day, wall_clock
 from tallyhouse.operators import profile_specs, profiles, signoff, snapshots
 from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.control_lists import control_records
-from tallyhouse.operators.profiles import assemble_snapshot, exact, validation_summary
+from tallyhouse.operators.profiles import assemble_snapshot, exact
 from tallyhouse.operators.run_summary import run_outcomes
 from tallyhouse.plans.defaults import FIRST_BUSINESS_DATE, LAST_BUSINESS_DATE, STAT_DATE
 from tallyhouse.session import concurrently
@@ -44,7 +45,7 @@ def validation_snapshot_flat(
     def snapshot(name: str, column: str, period: str, summed: str, filter_type: str, shown: str) -> DataFrame:
         table = read_input(spark, data_dir, name)
         in_period = periods.in_period(table, column, period)
-        summary = validation_summary(table, {name: F.lit(True)}, in_period, {"filtered_sum": exact(summed)})
+        summary = profiles.validation_summary(table, {name: F.lit(True)}, in_period, {"filtered_sum": exact(summed)})
         return assemble_snapshot(summary, checked, seq, profiles.flat_layout(filter_type, shown))
 
     daily = snapshot("bill_lines", "due_date", f"{checked:%Y%m%d}", "amount", "stat_dt", checked.isoformat())
@@ -63,16 +64,46 @@ def validation_snapshot_nested(
     checked, slips = date.fromisoformat(stat_dt), read_input(spark, data_dir, "slip_extracts")
     sums = {"상품금액": exact("product_amount"), "구매횟수": F.col("purchase_count")}
     systems = {f"{side}.slips": F.col("side") == side for side in snapshots.SIDES}
-    summary = validation_summary(slips, systems, periods.in_period(slips, "stat_dt", f"{checked:%Y%m%d}"), sums)
+    in_period = periods.in_period(slips, "stat_dt", f"{checked:%Y%m%d}")
+    summary = profiles.validation_summary(slips, systems, in_period, sums)
     rows = assemble_snapshot(summary, checked, seq, profiles.nested_layout("stat_dt", checked.isoformat(), sums))
     stored = _record(rows, out_dir, f"filtered_count bigint, metrics struct<`상품금액` {METRIC_TYPE}, `구매횟수` bigint>")
     labelled = stored.select("*", "stats.filtered_count", "stats.metrics.*").drop("stats")
     return labelled.withColumnsRenamed({"상품금액": "product_amount", "구매횟수": "purchase_count"})
 
 
+def validation_summary(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "bill_lines",
+    column: str = "loaded_at",
+    period: str = "202601",
+    sums: tuple[str, ...] = ("amount", "paid"),
+) -> DataFrame:
+    """Record any table's size and a period's count and sums, as the next version for that table and date."""
+    rows, stat_dt = read_input(spark, data_dir, table), periods.first_day(period)
+    in_period = periods.in_period(rows, column, period)
+    summary = profiles.validation_summary(rows, {table: F.lit(True)}, in_period, {name: exact(name) for name in sums})
+    snapshot = assemble_snapshot(summary, stat_dt, snapshots.FIRST_SEQ, profiles.nested_layout(column, period, sums))
+    return _append_versions(_summary_table(spark, out_dir), snapshot).drop("created_at")
+
+
+def _summary_table(spark: SparkSession, out_dir: str | None) -> AppendTable:
+    return AppendTable(output_folder(spark, out_dir) / "validation_summary")
+
+
+def _append_versions(table: AppendTable, first_versions: DataFrame) -> DataFrame:
+    """Append snapshots, raising their ``seq`` past what the table holds, and return them as stored."""
+    if not table.batches():
+        return table.store(first_versions)
+    renumbered = snapshots.with_next_seq(first_versions.drop("seq"), table.read())
+    return table.store(renumbered.select(*first_versions.columns))
+
+
 def _record(rows: DataFrame, out_dir: str | None, layout: str) -> DataFrame:
     """Append to the validation summary; return the stored rows with their JSON parsed as ``stats``."""
-    stored = AppendTable(output_folder(rows.sparkSession, out_dir) / "validation_summary").store(rows)
+    stored = _summary_table(rows.sparkSession, out_dir).store(rows)
     return stored.drop("created_at").withColumn("stats", F.from_json("filter_stats_json", layout))
 
 
@@ -126,7 +157,7 @@ def profile_backfill(
     """Take the daily profile of the billing lines for every day of a range, in one scan."""
     lines = read_input(spark, data_dir, "bill_lines")
     days = profiles.profile_days(lines, "due_date", first, last, ["bill_no", "member_no"], ["amount", "paid"])
-    metrics = {name: F.col(name) for name in days.columns if name.startswith(("distinct_", "sum_"))}
+    metrics = {name: F.col(name) for name in profiles.metric_names(days)}
     snapshot = {
         "table_name": F.lit("bill_lines"),
         "stats_json": profiles.profile_layout(F.lit("due_date"), metrics),
@@ -134,10 +165,7 @@ def profile_backfill(
         "seq": F.lit(snapshots.FIRST_SEQ).cast("long"),
     }
     table = AppendTable(output_folder(spark, out_dir) / "daily_profiles")
-    rows = days.withColumns(snapshot)
-    if table.batches():
-        rows = snapshots.with_next_seq(rows.drop("seq"), table.read())
-    return table.store(rows).select(*days.columns)
+    return _append_versions(table, days.withColumns(snapshot)).select(*days.columns)
 
 
 def scan_period(spark: SparkSession, data_dir: str, table: str = "", column: str = "", period: str = "") -> DataFrame:
@@ -155,9 +183,9 @@ def scan_period(spark: SparkSession, data_dir: str, table: str = "", column: str
     )
 
 
-def read_snapshot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all snapshots by table and version, with their filter, card count and settled amount."""
-    listing = snapshots.read_snapshot_metrics(snapshots.ordered_listing(_history(spark, data_dir)), LISTED_METRICS)
+def read_snapshot_metrics(spark: SparkSession, data_dir: str, metrics: Mapping = LISTED_METRICS) -> DataFrame:
+    """List all snapshots by table and version, with their filter and a column for each named metric."""
+    listing = snapshots.read_snapshot_metrics(snapshots.ordered_listing(_history(spark, data_dir)), metrics)
     return listing.select("listing_no", *listing.drop("listing_no", "stats_json", "created_at").columns)
 
 

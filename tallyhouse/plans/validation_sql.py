@@ -36,6 +36,15 @@ VALIDATION_SNAPSHOT_NESTED = f"""
             (sum(purchase_count) FILTER (stat_dt = DATE '2026-01-01'))::BIGINT AS purchase_count
         FROM (VALUES ('source'), ('target')) sides(side) LEFT JOIN slip_extracts USING (side) GROUP BY side)"""
 
+VALIDATION_SUMMARY = f"""
+    SELECT 'bill_lines' AS table_name, DATE '2026-01-01' AS stat_dt, 1::BIGINT AS seq,
+        (SELECT count(*) FROM bill_lines) AS row_count,
+        printf('{{"filter_type":"loaded_at","loaded_at":"202601","filtered_count":%d,'
+                || '"metrics":{{"amount":%s,"paid":%s}}}}',
+            count(*), {_json_number("sum(amount)::DECIMAL(38, 2)")}, {_json_number("sum(paid)::DECIMAL(38, 2)")}
+        ) AS filter_stats_json
+    FROM bill_lines WHERE strftime(loaded_at, '%Y%m') = '202601'"""
+
 
 def _cells(table: str) -> str:
     return f"""

@@ -18,7 +18,7 @@ def scan_period(table: DataFrame, column: str, period: str) -> DataFrame:
 
 def in_period(table: DataFrame, column: str, period: str) -> Column:
     """Whether a date or time lies in the period, or a text equals it. Instants use the business zone."""
-    start = day(_first_day(period))
+    start = day(first_day(period))
     end = F.add_months(start, 1) if len(period) == 6 else F.date_add(start, 1)
     match table.schema[column].dataType:
         case StringType():
@@ -32,7 +32,8 @@ def in_period(table: DataFrame, column: str, period: str) -> Column:
     return (named(column) >= start) & (named(column) < end)
 
 
-def _first_day(period: str) -> date:
+def first_day(period: str) -> date:
+    """The day on which a yyyyMMdd or yyyyMM period starts."""
     if not isinstance(period, str) or not re.fullmatch("[0-9]{6}|[0-9]{8}", period):
         raise ValueError(f"a period is yyyyMM or yyyyMMdd, not {period!r}")
     try:

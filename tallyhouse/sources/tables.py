@@ -63,12 +63,6 @@ class BatchTable:
     def read_batch(self, batch: int) -> DataFrame:
         return self.file_format.reader(self.folder.spark, self._schema).load(self.batch_folder(batch).path)
 
-    def history(self) -> DataFrame:
-        """The rows of all batches so far, with their ``batch`` number."""
-        self._committed()
-        schema = self._schema and StructType([*self._schema, StructField("batch", IntegerType())])
-        return self.file_format.reader(self.folder.spark, schema).load(self.folder.path)
-
     def _committed(self) -> list[int]:
         batches = self.batches()
         if not batches:
@@ -82,6 +76,13 @@ class AppendTable(BatchTable):
     def read(self) -> DataFrame:
         return self.history().drop("batch")
 
+    def history(self) -> DataFrame:
+        """The rows of all batches so far, with their ``batch`` number."""
+        newest = self._committed()[-1]
+        schema = self._schema and StructType([*self._schema, StructField("batch", IntegerType())])
+        rows = self.file_format.reader(self.folder.spark, schema).load(self.folder.path)
+        return rows.filter(F.col("batch") <= newest)
+
 
 class ReplaceTable(BatchTable):
     """Every batch is a whole new version of the table."""
@@ -119,18 +120,24 @@ class UpsertTable(BatchTable):
 
     def read(self) -> DataFrame:
         """The current rows, each with the batch that it was last ``changed_in``."""
+        return self._newest(self.changes()) if len(self._recent()) > 1 else self.changes()
+
+    def changes(self) -> DataFrame:
+        """The current rows together with those that they recently replaced, which takes no shuffle."""
+        folders = [self.batch_folder(batch).path for batch in self._recent()]
+        return self.file_format.reader(self.folder.spark, self._schema).load(folders)
+
+    def _recent(self) -> list[int]:
         batches = self._committed()
         last_full = max((batch for batch in batches if batch % self._full_every == 0), default=0)
-        folders = [self.batch_folder(batch).path for batch in batches if batch >= last_full]
-        changes = self.file_format.reader(self.folder.spark, self._schema).load(folders)
-        return changes if len(folders) == 1 else self._newest(changes)
+        return [batch for batch in batches if batch >= last_full]
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("changed_in")))
         return changes.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age")
 
 
-class PartitionedTable(BatchTable):
+class PartitionedTable(AppendTable):
     """Every batch replaces the partitions that it holds and leaves the others."""
 
     def __init__(self, folder: Folder, column: str, cluster_by: Sequence[str]):

@@ -55,6 +55,15 @@ def test_snapshots_are_appended_with_their_date_version_and_time(spark, small_da
     assert_same_rows(stored.select("stat_dt", "seq"), [(date(2026, 1, 1), 1), (date(1999, 1, 1), 4)] * 2)
 
 
+def test_any_table_can_be_snapshotted_and_takes_the_next_version(spark, tmp_path):
+    orders = frame(spark, "`기준월` string, `합계` double", [("202602", 0.1), ("202602", 0.2), ("202601", 5.0)])
+    orders.write.parquet(str(tmp_path / "orders.parquet"))
+    for seq in (1, 2):
+        row = validation.validation_summary(spark, *[str(tmp_path)] * 2, "orders", "기준월", "202602", ("합계",)).first()
+        assert row[:4] == ("orders", date(2026, 2, 1), seq, 3)
+        assert json.loads(row.filter_stats_json)["metrics"] == {"합계": 0.3}
+
+
 def test_profiles_continue_the_versions_and_report_what_cannot_run(spark, tmp_path):
     texts = [
         "v_stat_dt,v_table_name,v_sum_col1,v_cnt_col1,v_filter_col1",
