@@ -99,6 +99,7 @@ def flag_billing_lines(joined: DataFrame) -> DataFrame:
     of headers under which it was received or was due by the header's last receipt.
     """
     due, receipts = F.col("due_date"), F.col("receipts")
+    # The first receipt day on or after the due date. A lambda would take the stage out of generated code.
     next_receipt = F.array_position(F.sort_array(F.array_append(receipts["day"], due)), due).cast("int")
     covered = due <= F.try_element_at(receipts, F.lit(-1))["day"]
     covering_headers = F.when(covered, F.element_at(receipts, next_receipt)["headers"]).otherwise(0)

@@ -1,13 +1,14 @@
-"""Every job that has a statement in SQL returns exactly its rows, on generated and on odd tables."""
+"""Every job that has a statement in SQL returns exactly its rows, on generated, odd and empty tables."""
 
 import importlib
 import re
+from functools import partial
 
 import pytest
 
 from tallyhouse.cli import JOBS
 from tallyhouse.session import concurrently
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_inputs
 
 STATED = {
     name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()
@@ -16,18 +17,20 @@ SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas
 
 
 @pytest.fixture(scope="module")
-def second_session(spark):
-    return spark.newSession()
+def data_sets(spark, small_data, odd_data, tmp_path_factory):
+    """Each folder of tables with a session of its own, so that they can be checked side by side."""
+    empty_data = write_inputs(tmp_path_factory.mktemp("empty"))
+    return [(spark.newSession(), data_dir) for data_dir in (small_data, odd_data, empty_data)]
 
 
 @pytest.mark.parametrize("name", [name for name, text in STATED.items() if text])
-def test_job_matches_its_sql(spark, second_session, small_data, odd_data, name):
+def test_job_matches_its_sql(spark, data_sets, name):
     def check(session, data_dir: str) -> None:
         result = JOBS[name](session, data_dir)
         assert_matches_sql(result, data_dir, STATED[name])
         assert not SLOW_OPERATORS.search(result._jdf.queryExecution().executedPlan().toString())
 
-    concurrently(spark, lambda: check(spark, small_data), lambda: check(second_session, odd_data))
+    concurrently(spark, *(partial(check, *data_set) for data_set in data_sets))
 
 
 def test_jobs_without_sql_are_those_tested_by_other_means():

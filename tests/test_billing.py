@@ -85,9 +85,8 @@ def test_a_refresh_survives_a_stop_and_a_repeat(spark, small_data, tmp_path):
 def test_filters_and_projection_reach_the_scan_of_the_lines(spark, small_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         inputs = read_inputs(spark, small_data, "bill_lines", "bill_headers", "credit_items")
-        (scan,) = (
-            line for line in executed_plan(operators.billing_rollup(*inputs)).splitlines() if "bill_lines" in line
-        )
+        plan = executed_plan(operators.billing_rollup(*inputs))
+    (scan,) = (line for line in plan.splitlines() if "bill_lines" in line)
     assert "EqualTo(detail_code,00)" in scan and "EqualTo(deleted,0)" in scan and "amount" not in scan
 
 

@@ -12,18 +12,14 @@ from tests.support import assert_same_rows, frame, write_inputs
 
 
 def test_any_text_survives_a_csv_extract(spark, tmp_path):
-    rng = random.Random(1)
+    rng, characters = random.Random(1), 'a가😀 \t\n\r",\\#\0\N{ZERO WIDTH NO-BREAK SPACE}'
 
     def text() -> str | None:
-        return rng.choice(
-            [None, "".join(rng.choices('a가😀 \t\n\r",\\#\0\N{ZERO WIDTH NO-BREAK SPACE}', k=rng.randrange(5)))]
-        )
+        return rng.choice([None, "".join(rng.choices(characters, k=rng.randrange(5)))])
 
     rows = [(text(), text(), text()) for _ in range(5_000)] + [("가" * 2_000_000, "", None)]
-    stored = ReplaceTable(Folder(spark, tmp_path), file_format=CSV_EXTRACT).store(
-        frame(spark, "a string, b string, c string", rows)
-    )
-    assert_same_rows(stored, rows)
+    table = ReplaceTable(Folder(spark, tmp_path), file_format=CSV_EXTRACT)
+    assert_same_rows(table.store(frame(spark, "a string, b string, c string", rows)), rows)
 
 
 @pytest.mark.parametrize("name", ["slip_extracts", "bill_lines", "step_calls"])

@@ -31,9 +31,8 @@ def byte_substring(text: str | None, position: int | None, length: int | None) -
 
 def with_sql_functions(spark, rows):
     register_byte_functions(spark)
-    return frame(spark, "s string, p long, n long", rows).selectExpr(
-        "*", "substrb_euckr(s, p, n)", "byte_length_euckr(s)"
-    )
+    arguments = frame(spark, "s string, p long, n long", rows)
+    return arguments.selectExpr("*", "substrb_euckr(s, p, n)", "byte_length_euckr(s)")
 
 
 def test_known_byte_substrings(spark):

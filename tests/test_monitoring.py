@@ -45,9 +45,8 @@ def test_the_cost_model_recovers_an_exact_line_and_declines_degenerate_groups(sp
 def test_risk_ranks_held_out_runs_and_is_calibrated(spark, data_root):
     runs = monitoring.run_failure_risk(spark, str(data_root / "sf0.1")).collect()
     bad, good = (sorted(run.risk for run in runs if run.had_error is outcome) for outcome in (True, False))
-    area_under_curve = sum(
-        bisect_left(good, risk) + bisect_right(good, risk) for risk in bad
-    ) / (2 * len(bad) * len(good))
+    pairs_in_order = sum(bisect_left(good, risk) + bisect_right(good, risk) for risk in bad) / 2
+    area_under_curve = pairs_in_order / (len(bad) * len(good))
     assert area_under_curve > 0.65
     assert sum(bad + good) / len(runs) == pytest.approx(len(bad) / len(runs), abs=0.02)
 

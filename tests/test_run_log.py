@@ -99,9 +99,8 @@ def test_long_buffers_are_paged_and_read_back_whole(spark):
 
 def test_writing_a_date_again_replaces_only_that_date(spark, tmp_path):
     def calls_on(day: int, count: int) -> list[dict]:
-        return [
-            call(day * 100 + n, program_id=f"W{-n % 7}", run_start=f"2026010{day}0000{n % 3}0") for n in range(count)
-        ]
+        starts = [f"2026010{day}0000{n % 3}0" for n in range(count)]
+        return [call(day * 100 + n, program_id=f"W{-n % 7}", run_start=start) for n, start in enumerate(starts)]
 
     out = tmp_path / "out"
     first = write_inputs(tmp_path / "first", step_calls=calls_on(1, 40) + calls_on(2, 30))

@@ -52,15 +52,13 @@ def test_each_run_takes_the_next_round_until_none_is_left(spark, tmp_path, caplo
     finding = FINDING | {"finding_id": 1, "kind": "1테이블검증"}
     data = write_inputs(tmp_path / "in", meta_findings=[finding], report_history=[EARLIER | {"round_no": "97"}])
     with caplog.at_level(logging.INFO, "tallyhouse"):
-        assert [
-            schema_check.metadata_report(spark, data, str(tmp_path)).first().round_no for _ in range(2)
-        ] == ["98", "99"]
+        for expected in ("98", "99"):
+            assert schema_check.metadata_report(spark, data, str(tmp_path)).first().round_no == expected
         with pytest.raises(RoundsExhausted):
             schema_check.passed_tables(spark, data, str(tmp_path))
     assert "wrote 1 report rows" in caplog.text and "no report rows were written" in caplog.text
-    stored = spark.read.parquet(str(tmp_path / "report_history")).selectExpr(
-        "round_no", "isnotnull(loaded_at - started_at)"
-    )
+    history = spark.read.parquet(str(tmp_path / "report_history"))
+    stored = history.selectExpr("round_no", "isnotnull(loaded_at - started_at)")
     assert_same_rows(stored, [("97", False), ("98", True), ("99", True)])
 
 

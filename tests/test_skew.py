@@ -5,13 +5,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
+from tallyhouse.operators.billing import billing_rollup
 from tallyhouse.operators.steps import distinct_calls
 from tallyhouse.plans.log_tables import not_yet_in
 from tallyhouse.session import settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.tables import AppendTable
-from tests.support import assert_same_rows, executed_plan, frame
+from tests.support import assert_same_rows, executed_plan, frame, table
 
 SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -21,15 +22,25 @@ SMALL_SKEW = {
 }
 
 
+def numbers(spark):
+    return spark.range(0, 60_000, numPartitions=8)
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, nullif(id, 1)) AS key", "xxhash64(id) AS value"
-    )
-    joined = skew.spread_join(
-        rows, rows.groupBy("key").count(), ["key"]
-    ).groupBy("key").agg(F.max("value"), F.max("count"))
+    rows = numbers(spark).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "xxhash64(id) AS value")
+    joined = skew.spread_join(rows, rows.groupBy("key").count(), ["key"])
+    with settings(spark, SMALL_SKEW):
+        assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
+
+
+def test_the_roll_up_splits_an_account_with_a_third_of_all_lines(spark):
+    lines = numbers(spark).selectExpr("if(id % 3 = 0, 0, id div 50) AS bill_no", "xxhash64(id) AS member_no")
+    live = {"product_code": "101", "mgmt_no": 1, "detail_code": "00", "deleted": 0, "bill_code": "00"}
+    lines = lines.withColumns({name: F.lit(value) for name, value in live.items()})
+    lines = lines.unionByName(table(spark, "bill_lines", []), allowMissingColumns=True)
+    headers = table(spark, "bill_headers", [{"bill_no": number} for number in range(1_200)])
     with settings(spark, SMALL_SKEW):
-        assert "skew=true" in executed_plan(joined)
+        assert "skew=true" in executed_plan(billing_rollup(lines, headers, lines))
 
 
 def test_sliced_folds_equal_a_plain_window(spark):
@@ -63,9 +74,9 @@ def test_hot_groups_are_set_apart_whole(spark):
 
 
 def test_copies_of_a_call_are_dropped_before_any_shuffle(spark, small_data, tmp_path):
-    calls, table = read_input(spark, small_data, "step_calls"), AppendTable(Folder(spark, tmp_path))
-    table.commit(calls.select("call_seq").limit(10))
+    calls, logged = read_input(spark, small_data, "step_calls"), AppendTable(Folder(spark, tmp_path))
+    logged.commit(calls.select("call_seq").limit(10))
     with settings(spark, SMALL_SKEW):
-        for rows in (distinct_calls(calls), not_yet_in(table, distinct_calls(calls), calls)):
+        for rows in (distinct_calls(calls), not_yet_in(logged, distinct_calls(calls), calls)):
             stage_of_the_scan = executed_plan(rows).partition("FileScan")[0].rpartition("Exchange")[2]
             assert "WindowGroupLimit" in stage_of_the_scan

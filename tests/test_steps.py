@@ -53,6 +53,5 @@ def test_durations_wrap_at_a_day_and_ignore_daylight_saving(spark):
 def test_call_timings_cut_both_ends_to_whole_seconds(spark):
     times = {"called_at": datetime(2026, 1, 1, 23, 59, 59, 900_000), "returned_at": datetime(2026, 1, 2, 0, 0, 0, 100)}
     timing = steps.call_timings(table(spark, "step_calls", [call(1, 1000, **times)])).first()
-    assert (
-        timing.elapsed_seconds, timing.step_code, timing.error_message, timing.call_date.day
-    ) == (1, None, "step", 2)
+    assert (timing.elapsed_seconds, timing.call_date.day) == (1, 2)
+    assert (timing.step_code, timing.error_message) == (None, "step")

@@ -31,14 +31,11 @@ def test_numbers_are_read_exactly_and_only_from_complete_objects(spark):
         ),
         ('{"FILTER_TYPE":7,"FILTER_CNT":"7","METRICS_CNT":{"s":true}}', None, None, None),
         ('{"FILTER_CNT":9223372036854775807,"METRICS_CNT":{"s":1e400}}', None, 2**63 - 1, None),
-        *(
-            (f'{{"FILTER_TYPE":"x"{tail}', None, None, None)
-            for tail in ("", "}]", "},1", ",1:2}", ',"a":01}', ',"a":NaN}')
-        ),
     ]
-    read = snapshots.read_snapshot_metrics(
-        frame(spark, "stats_json string", [case[:1] for case in cases]), {"sum": "s"}
-    )
+    broken_ends = ("", "}]", "},1", ",1:2}", ',"a":01}', ',"a":NaN}')
+    cases += [('{"FILTER_TYPE":"x"' + end, None, None, None) for end in broken_ends]
+    history = frame(spark, "stats_json string", [case[:1] for case in cases])
+    read = snapshots.read_snapshot_metrics(history, {"sum": "s"})
     assert_same_rows(read.drop("filter_value"), cases)
 
 
@@ -133,7 +130,6 @@ def test_period_filters_reach_the_scan(spark, small_data, name, column):
 
 
 def test_the_day_of_an_instant_is_the_business_day(spark):
-    instants = frame(
-        spark, "hour long, at timestamp", [(hour, datetime(2026, 1, 1, hour, tzinfo=UTC)) for hour in (14, 15)]
-    )
+    hours = [(hour, datetime(2026, 1, 1, hour, tzinfo=UTC)) for hour in (14, 15)]
+    instants = frame(spark, "hour long, at timestamp", hours)
     assert_same_rows(scan_period(instants, "at", "20260102").select("hour"), [(15,)])
