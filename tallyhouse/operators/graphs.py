@@ -91,14 +91,18 @@ def _relax(rows: DataFrame, best: Aggregate, width: int) -> DataFrame:
     An edge that skips a finished node disappears.
     """
     length, known = F.col("path.length"), F.col("known")
-    stays = F.isnull("via") | (F.array_size("open_edges") > width)
     shortcuts = F.transform("open_edges", lambda edge: _step(edge["via"], length + edge["path"]["length"], None))
+    onward = F.when(F.array_size("open_edges") > width, F.array(F.struct("via", "path"))).otherwise(shortcuts)
     offer = F.when(known.isNotNull(), _step(None, length + known["length"], known["origin"]))
-    onward = F.when(stays, F.array(F.struct("via", "path"))).otherwise(shortcuts)
-    return (
-        spread_join(rows, _summary(rows).withColumnRenamed("node", "via"), ["via"], "left")
-        .select("node", F.when(F.isnull("via"), F.col("path")).alias("before"), F.inline(F.array_append(onward, offer)))
+    relaxed = (
+        spread_join(rows.filter(F.isnotnull("via")), _summary(rows).withColumnRenamed("node", "via"), ["via"])
+        .select("node", F.inline(F.array_append(onward, offer)))
         .filter(F.isnotnull("path"))
+    )
+    return (
+        rows.filter(F.isnull("via"))
+        .select("node", "via", "path", F.col("path").alias("before"))
+        .unionByName(relaxed, allowMissingColumns=True)
         .groupBy("node", "via")
         .agg(best("path").alias("path"), (~best("path").eqNullSafe(best("before"))).alias("improved"))
     )

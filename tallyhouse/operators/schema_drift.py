@@ -36,13 +36,16 @@ def compared_columns(catalog: DataFrame) -> DataFrame:
     return columns.withColumn("same", F.col("actual").eqNullSafe(F.col("declared")))
 
 
-def schema_drift(catalog: DataFrame) -> DataFrame:
-    """A finding for each table or column on one side only, and each column whose type differs."""
+def schema_drift(catalog: DataFrame, tables: DataFrame | None = None) -> DataFrame:
+    """A finding for each table or column on one side only, and each column whose type differs.
+
+    ``tables`` limits the check to some of the ``catalog_tables``.
+    """
     differing = compared_columns(catalog).filter(~F.col("same"))
-    tables = catalog_tables(catalog)
+    tables = catalog_tables(catalog) if tables is None else tables
     in_both = F.col("found_in") == "both"
     found_in = _found_in(*map(F.isnotnull, SIDES))
-    columns = spread_join(differing, tables.filter(~in_both), TABLE_KEY, "left_anti").select(
+    columns = spread_join(differing, tables.filter(in_both).select(*TABLE_KEY), TABLE_KEY).select(
         *TABLE_KEY,
         "column_name",
         F.when(found_in == "both", TYPE_KIND).otherwise(COLUMN_KIND).alias("kind"),

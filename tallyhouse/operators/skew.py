@@ -20,8 +20,9 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Adaptive execution splits a skewed partition only if no neighbouring aggregate shares the join's
     partitioning, and a lookup is nearly always such an aggregate. A null-safe join is partitioned by
-    expressions of its own, so it can always be split. Null keys match each other; drop them from the
-    lookup where they should not. Spark still broadcasts a lookup that it measures to be small.
+    expressions of its own, so it can be split, unless another on the same keys follows directly. Null
+    keys match each other; drop them from the lookup where they should not. Spark still broadcasts a
+    lookup that it measures to be small.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
