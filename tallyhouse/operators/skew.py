@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.times import quotient
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder, materialized
 
 IDS_PER_SLICE = 16_384
@@ -93,15 +94,27 @@ def id_slice(sequence_number: str) -> Column:
     return quotient(F.col(sequence_number), IDS_PER_SLICE)
 
 
+def hash_fraction(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends on the values alone, for repeatable samples."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
+
+
+def hashed_sample(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """At most ``count`` rows, those whose keys have the lowest hashes."""
+    draw = hash_fraction(*keys)
+    # Without thinning, every task of the scan would send a whole sample to the one that merges them.
+    return rows.filter(draw < (2 * count + 100) / max(rows.count(), 1)).orderBy(draw).limit(count)
+
+
 def sampled_slice(rows: DataFrame, order: Sequence[str]) -> Column:
     """Slices of about equal size for any unique ascending order.
 
     The cuts are a sample of the keys, a few per shuffle partition. They become a literal, so a task
     that is run again puts its rows in the same slices, which range partitioning does not promise.
     """
-    wanted = CUTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1
     key = F.struct(*order)
-    sample = rows.select(key.alias("cut")).orderBy(F.xxhash64("cut")).limit(wanted)
+    sample = hashed_sample(rows.select(key.alias("cut")), ["cut"], wanted)
     text = sample.agg(F.to_json(F.sort_array(F.collect_list("cut")))).first()[0]
     cuts = F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType))
 
@@ -112,6 +125,11 @@ def sampled_slice(rows: DataFrame, order: Sequence[str]) -> Column:
     return F.aggregate(binary_search, F.lit(0), advance)
 
 
+def sampled_range(rows: DataFrame, order: Sequence[str]) -> Column:
+    """The number of a shuffle partition for each row, such that the partitions are even ranges of the order."""
+    return quotient(sampled_slice(rows, order), CUTS_PER_PARTITION).cast("int")
+
+
 def top_per_group(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

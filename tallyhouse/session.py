@@ -29,6 +29,11 @@ def build_session(name: str, extra: Mapping[str, str] | None = None) -> SparkSes
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(extra or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set to spread a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for the length of a block."""

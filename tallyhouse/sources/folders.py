@@ -21,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelt out."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
@@ -47,6 +52,12 @@ class Folder:
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes())
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file at this path. Fails if there is one."""
+        system, path = self._hadoop()
+        with closing(system.create(path, False)) as stream:
+            stream.write(bytearray(content))
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder. Fails if the target exists, also when another writer just made it."""
         system, path = self._hadoop()
@@ -103,7 +114,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
         folder.remove()
 
 
-def materialized(rows: DataFrame, within: Folder | None = None) -> DataFrame:
+def materialized(rows: DataFrame, within: Folder | None = None, compression: str | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts their lineage in a way that survives the loss of executors, and tells the optimizer
@@ -111,5 +122,5 @@ def materialized(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = within / uuid.uuid4().hex if within else scratch_folder(spark)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder.path)
