@@ -29,20 +29,20 @@ _HINT = re.compile(r"[=:(<]|\#[ ]*define")
 _OPERAND = re.compile(
     r"""[ \t]*+(?:
         [bfru]{0,2}(?P<quote>\"\"\"|''')(?P<block>(?s:.*?))(?P=quote)
-      | [bfru]{0,2}(?P<mark>["'`])(?P<string>(?:\\.|(?!(?P=mark))[^\\\n])*+)(?P=mark)
+      | [bfru]{0,2}(?P<mark>["'`])(?P<string>(?:\\.|(?!(?P=mark))[^\\\n])*+)(?P=mark)?
       | \$\{?(?P<reference>[A-Za-z_][\w.]*+)\}?
-      | (?P<word>[^\s"'`,;&<>(){}\[\]]++)(?![(\[])
+      | (?P<word>[^\s"'`,;&<>(){}\[\]]++)
     )""",
     re.VERBOSE,
 )
-_JOIN = re.compile(r"[ \t]*+(?:(?:\+|\.\.?|\|\|)[ \t]*+(?=[\w\"'`$])|(?=[\"']))")
+_JOIN = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)[ \t]*+(?=[\w"'`$])|(?<=["'])[ \t]*+(?=["'])""")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}")
-_STATEMENT_END = re.compile(r"[ \t]*+(?:$|[\r\n,;&<)}\]#\"']|//|--?\w|\w++=)")
+_STATEMENT_END = re.compile(r"[ \t]*+(?:$|[\r\n,;&<)}\]#]|(?<![=:])[\"']|//|--?\w|\w++=)")
 
 
 @dataclass(frozen=True)
 class Operand:
-    """A span that is a ``string``'s content, a ``reference`` to a name, or a ``word`` that may be either."""
+    """A ``string``'s content, a ``reference`` to a name, a ``word`` that may be either, or ``unclosed``."""
 
     kind: str
     start: int
@@ -72,14 +72,11 @@ def _assignments(text: str, position: int, end: int, nested: bool) -> Iterator[A
         name, position = target[target.lastgroup], target.end()
         if target[0].endswith("(") and not _SETTER.search(name):
             continue
-        operands, after = _value(text, position, end)
-        # An unquoted word with more words behind it is prose, or the next target after an empty value.
-        if not operands or (operands[-1].kind == "word" and not _STATEMENT_END.match(text, after, end)):
-            operands = operands[:-1]
-            if not operands:
-                position = max(position, text.rfind("=", position, after - 1), text.rfind(":", position, after - 1))
-                continue
-        position = after
+        operands, position = _value(text, position, end)
+        # An unquoted word with more behind it is prose, a call, or the next target after an empty value.
+        if operands and operands[-1].kind == "word" and not _STATEMENT_END.match(text, position, end):
+            word = operands.pop()
+            position = max(word.start, *(text.rfind(operator, word.start, word.end - 1) for operator in "=:"))
         yield Assignment(name, tuple(part for operand in operands for part in _interpolated(text, operand)))
         if not nested:
             for operand in operands:
@@ -90,8 +87,9 @@ def _value(text: str, position: int, end: int) -> tuple[list[Operand], int]:
     """The operands from this position on, and where the last one ends."""
     operands, after = [], position
     while match := _OPERAND.match(text, position, end):
-        operands.append(Operand(match.lastgroup.replace("block", "string"), *match.span(match.lastgroup)))
         after = match.end()
+        kind = "unclosed" if match.end("string") == after else match.lastgroup.replace("block", "string")
+        operands.append(Operand(kind, *match.span(match.lastgroup)))
         if not (join := _JOIN.match(text, after, end)):
             break
         position = join.end()
