@@ -10,12 +10,13 @@ from typing import NamedTuple
 import numpy as np
 
 # Per line: a hash of the elements and classes that lead to it; the numbers of its box (the nearest layout element),
-# of that box's parent and of the marked main content around it, or 0; and flags.
+# of that box's parent and of the marked main content around it, or 0; and whether it lies in the
+# page's furniture, is mostly links, is a top heading, lies in an article element, or has a class within its box.
 LAYOUT = np.dtype([("path", "<u4"), ("box", "<u4"), ("parent", "<u4"), ("main", "<u4"), ("flags", "u1")])
-FURNITURE, LINKS, HEADLINE, ARTICLE = 1, 2, 4, 8
+FURNITURE, LINKS, HEADLINE, ARTICLE, CLASSED = 1, 2, 4, 8, 16
 
 # Elements by their part in a page, after the HTML standard.
-_BOXES = frozenset("article aside body center dialog div fieldset footer form header main menu nav section".split())
+_BOXES = frozenset("article aside center dialog div fieldset footer form header main menu nav section".split())
 _TEXT_BLOCKS = frozenset(
     """address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p pre summary
     table tbody td tfoot th thead tr ul""".split()
@@ -116,7 +117,9 @@ class _Page:
             path = zlib.crc32(label.encode(), path)
             if name in _BOXES or (name == "td" and not main):
                 self._boxes += 1
-                box, parent = self._boxes, box
+                box, parent, flags = self._boxes, box, flags & ~CLASSED
+            elif label != name:
+                flags |= CLASSED
         if part == "furniture" and name in _BLOCKS or name == "header" and not main:
             flags |= FURNITURE
         elif part in ("article", "main") and not flags & ARTICLE:
@@ -163,6 +166,6 @@ def _described(name: str, attributes: str) -> tuple[str, str | None]:
         return label, "unseen"
     if name == "main" or values.get("role") == "main":
         return label, "main"
-    if name in _FURNITURE_ELEMENTS or (name != "body" and _FURNITURE_WORDS.intersection(words)):
+    if name in _FURNITURE_ELEMENTS or _FURNITURE_WORDS.intersection(words):
         return label, "furniture"
     return label, "article" if name == "article" or values.get("role") == "article" else None

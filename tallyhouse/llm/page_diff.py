@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.alignment import common_positions
 from tallyhouse.llm.documents import whole_text
-from tallyhouse.llm.html_lines import ARTICLE, FURNITURE, HEADLINE, LAYOUT, LINKS, Lines, split_lines
+from tallyhouse.llm.html_lines import ARTICLE, CLASSED, FURNITURE, HEADLINE, LAYOUT, LINKS, Lines, split_lines
 from tallyhouse.llm.tasks import each_text, map_blocks, with_computed
 from tallyhouse.operators.skew import sampled_range, top_per_group
 from tallyhouse.session import shuffle_partitions
@@ -157,12 +157,16 @@ def _main_lines(layout: np.ndarray, content: np.ndarray, prose: np.ndarray, shar
     # An article may be dealt over several boxes of one kind, with adverts between them.
     alike = (layout["path"] == layout["path"][heart]) & (layout["parent"] == layout["parent"][heart])
     is_body = np.bincount(box, own * alike, layout["parent"].max() + 1) > 0
-    body, headline = is_body[box], content & ((flags & HEADLINE) > 0)
+    in_body, headline = is_body[box], content & ((flags & HEADLINE) > 0)
+    styled_apart = shared & in_body & ((flags & CLASSED) > 0)
+    if styled_apart.any():
+        in_body &= ~styled_apart | np.isin(layout["path"], layout["path"][own > 0])
     if main := layout["main"][heart]:
-        return content & (layout["main"] == main) & (body | headline | ~shared)
+        return content & (layout["main"] == main) & (in_body | headline | ~shared)
 
+    # A body without a box of its own stands between lines of the template.
     places = np.arange(len(layout))
-    inside = places[body | is_body[layout["parent"]]]
+    inside = places[(in_body | is_body[layout["parent"]]) & (box[heart] > 0 or ~shared)]
     titles = places[headline & ~shared & (places <= inside[0])]
     within = (places >= (titles[-1] if len(titles) else inside[0])) & (places <= inside[-1])
-    return content & within & (body | ~shared & (headline | (prose > 0)))
+    return content & within & (in_body | ~shared & (headline | (prose > 0)))
