@@ -1,9 +1,9 @@
 """Toxicity as a graded severity, predicted by ordinal regression on the words of a text.
 
-A text's terms are its words in lower case and their stems. A term's value is its count over the root of the text's
-length, so that one insult weighs more in a remark than in a book, but many cannot hide in a long text. Spark counts
-the terms of the labelled sample and keeps those that depend on the grade. The model is fitted on that small matrix,
-and applied to all texts without a shuffle.
+A text's terms are its words in lower case and their stems. A term's value is the root of its share of the words, so
+that one insult weighs more in a remark than in a book, and several different ones more than one repeated. Spark
+counts the terms of the labelled sample and keeps those that depend on the grade. The model is fitted on that small
+matrix, and applied to all texts without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -31,7 +31,9 @@ THRESHOLD = 0.5
 
 # The likelihood-ratio statistic that a term needs. With two grades, chance reaches it once in 10,000 terms.
 _MIN_EVIDENCE = 15.0
-_PENALTY = 0.01
+# Texts count as this many words longer, which keeps the values of very short ones moderate.
+_SMOOTHING_WORDS = 50
+_PENALTY = 0.0003
 _STEM_CHARS = 5
 _COUNTING_BLOCK_BYTES = 8 << 20
 
@@ -127,7 +129,7 @@ class _Terms:
     def entries(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, column and value of the feature matrix over these terms, in order of row."""
         rows, columns, counts = self.counts(pc.index_in(self.names, terms).fill_null(-1).to_numpy())
-        return rows, columns, counts / np.sqrt(self.lengths[rows])
+        return rows, columns, np.sqrt(counts / (self.lengths[rows] + _SMOOTHING_WORDS))
 
 
 def _telling_terms(sample: DataFrame, totals: dict[float, int], max_terms: int, max_entries: int) -> pa.Array:
