@@ -1,11 +1,13 @@
 """Changes to stored tables, expressed as the table that results."""
 
+import json
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.functions.text import named
 from tallyhouse.functions.times import day
@@ -16,6 +18,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of text and numbers as a table. Unlike ``createDataFrame``, this needs no Python on the executors."""
+    fields = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
+
+
 def replace_by_key(target: DataFrame, touched: DataFrame, keys: Sequence[str], new_rows: DataFrame) -> DataFrame:
     """Delete the touched keys from a table of one row per key, and insert the new rows for them.
 

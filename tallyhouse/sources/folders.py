@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,32 +21,45 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.path.rpartition("/")[0] or ".")
+
     def uri(self) -> str:
         """The path with its file system spelt out."""
-        system, path = self._hadoop()
+        system, path = self._hadoop
         return system.makeQualified(path).toString()
 
     def exists(self) -> bool:
-        system, path = self._hadoop()
+        system, path = self._hadoop
         return system.exists(path)
 
     def create(self) -> None:
-        system, path = self._hadoop()
+        system, path = self._hadoop
         system.mkdirs(path)
 
     def remove(self) -> None:
         """Delete the folder. Only for one that this run made under a name of its own choosing."""
-        system, path = self._hadoop()
+        system, path = self._hadoop
         system.delete(path, True)
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        system, path = self._hadoop()
+        system, path = self._hadoop
         return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        system, path = self._hadoop
+        return system.getContentSummary(path).getLength()
+
     def read_bytes(self) -> bytes:
         """The content of the small file at this path."""
-        system, path = self._hadoop()
+        system, path = self._hadoop
         if not system.isFile(path):
             raise FileNotFoundError(self.path)
         with closing(system.open(path)) as stream:
@@ -54,18 +67,19 @@ class Folder:
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file at this path. Fails if there is one."""
-        system, path = self._hadoop()
+        system, path = self._hadoop
         with closing(system.create(path, False)) as stream:
             stream.write(bytearray(content))
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder. Fails if the target exists, also when another writer just made it."""
-        system, path = self._hadoop()
-        moved = not target.exists() and system.rename(path, target._hadoop()[1])
+        system, path = self._hadoop
+        moved = not target.exists() and system.rename(path, target._hadoop[1])
         # Renaming onto a folder that appeared in the meantime moves the source inside it.
         if not moved or (target / path.getName()).exists():
             raise FileExistsError(f"cannot publish {self.path} as {target.path}")
 
+    @cached_property
     def _hadoop(self):
         path = _hadoop_path_class(self.spark._jvm)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -94,7 +108,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
 def _own_folder(spark: SparkSession, shared: str) -> Folder:
     folder = Folder(spark, shared) / f"tallyhouse-{uuid.uuid4().hex}"
     folder.create()
-    system, path = folder._hadoop()
+    system, path = folder._hadoop
     system.deleteOnExit(path)
     return folder
 

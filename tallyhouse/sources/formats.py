@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -50,3 +51,18 @@ CSV_EXTRACT = FileFormat(
         "mode": "FAILFAST",
     },
 )
+
+# A line that is a whole record, and not the kind of blank one that only the reader of whole files keeps.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A\x{{FEFF}}?(?![\x00-\x20]+\z){_FIELD}(?:,{_FIELD})*+\z"
+
+
+def read_extract(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
+    """A delivered CSV extract with all values as text.
+
+    A file can be split between tasks only if its values hold no ``line_breaks``. Unless the caller knows, a scan of
+    the lines, which can always be split, finds out.
+    """
+    if line_breaks is None:
+        line_breaks = spark.read.text(path).filter(~F.col("value").rlike(_WHOLE_RECORD)).count() > 0
+    return CSV_EXTRACT.reader(spark).option("multiLine", line_breaks).load(path)

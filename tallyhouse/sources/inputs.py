@@ -43,6 +43,7 @@ SCHEMAS = {
         approved_text string, legacy_record string, loaded_at timestamp_ltz""",
     "control_lines": "line_id bigint, file_id bigint, list_type string, line_text string",
     "job_attributes": "application string, job_group string, job_name string, attr_name string, attr_value string",
+    "job_scripts": "script_id bigint, folder string, file_name string, script_text string",
 }
 
 
@@ -55,6 +56,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return PARQUET.reader(spark, SCHEMAS.get(name)).load(input_path(data_dir, name))
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A table with whatever columns its files have, or None if the folder lacks it."""
+    path = input_path(data_dir, name)
+    return spark.read.parquet(path) if Folder(spark, path).exists() else None
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_input(spark, data_dir, name) for name in names]

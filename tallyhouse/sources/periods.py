@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from tallyhouse.functions.text import named
-from tallyhouse.functions.times import BUSINESS_ZONE, day
+from tallyhouse.functions.times import BUSINESS_ZONE, business_time, compact_day, day
+
+PERIODS = ("day", "month")
+PERIOD_TYPES = (StringType, DateType, TimestampNTZType, TimestampType)
 
 
 def scan_period(table: DataFrame, column: str, period: str) -> DataFrame:
@@ -32,6 +35,17 @@ def in_period(table: DataFrame, column: str, period: str) -> Column:
     return (named(column) >= start) & (named(column) < end)
 
 
+def period_start(table: DataFrame, column: str, period: str) -> Column:
+    """The first day of each row's "day" or "month". A text must be exactly a real yyyyMMdd or yyyyMM, or gives null."""
+    value = named(column)
+    match table.schema[column].dataType:
+        case StringType():
+            return compact_day(F.concat(value, F.lit("01")) if period == "month" else value)
+        case TimestampType():
+            value = business_time(value)
+    return F.trunc(value.cast("date"), "month") if period == "month" else value.cast("date")
+
+
 def first_day(period: str) -> date:
     """The day on which a yyyyMMdd or yyyyMM period starts."""
     if not isinstance(period, str) or not re.fullmatch("[0-9]{6}|[0-9]{8}", period):

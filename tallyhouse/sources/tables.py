@@ -1,4 +1,4 @@
-"""Tables that jobs write: plain files in one numbered folder per batch.
+"""Tables that grow, and the state of jobs: plain files in one numbered folder per batch.
 
 A batch is written to a hidden folder and then renamed, so readers see all of it or none, and a job
 that stops leaves the table as it was. Committing a batch number that exists does nothing, which makes
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.functions.text import named
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.formats import PARQUET, FileFormat
 
@@ -84,8 +85,8 @@ class AppendTable(BatchTable):
         return rows.filter(F.col("batch") <= newest)
 
 
-class ReplaceTable(BatchTable):
-    """Every batch is a whole new version of the table."""
+class VersionedTable(BatchTable):
+    """State of which every batch is a whole new version, so that a replay can start from the one before."""
 
     _prefix = "version-"
 
@@ -118,58 +119,32 @@ class UpsertTable(BatchTable):
             rows = self._newest(rows.unionByName(self.read()))
         return super().commit(rows, batch)
 
-    def read(self) -> DataFrame:
-        """The current rows, each with the batch that it was last ``changed_in``."""
-        return self._newest(self.changes()) if len(self._recent()) > 1 else self.changes()
-
-    def changes(self) -> DataFrame:
-        """The current rows together with those that they recently replaced, which takes no shuffle."""
-        folders = [self.batch_folder(batch).path for batch in self._recent()]
-        return self.file_format.reader(self.folder.spark, self._schema).load(folders)
+    def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those current ``before`` a batch, each with the batch that it was last ``changed_in``.
 
-    def _recent(self) -> list[int]:
-        batches = self._committed()
+        ``only`` has some of the key columns. Other keys are dropped before the versions of a row are ranked.
+        """
+        batches = [batch for batch in self._committed() if before is None or batch < before]
         last_full = max((batch for batch in batches if batch % self._full_every == 0), default=0)
-        return [batch for batch in batches if batch >= last_full]
+        folders = [self.batch_folder(batch).path for batch in batches if batch >= last_full]
+        changes = self.file_format.reader(self.folder.spark, self._schema).load(folders)
+        if only is not None:
+            changes = spread_join(changes, only, only.columns, "left_semi")
+        return self._newest(changes) if len(folders) > 1 else changes
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("changed_in")))
         return changes.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age")
 
 
-class PartitionedTable(AppendTable):
-    """Every batch replaces the partitions that it holds and leaves the others."""
-
-    def __init__(self, folder: Folder, column: str, cluster_by: Sequence[str]):
-        super().__init__(folder, [column])
-        self.column = column
-        self.cluster_by = cluster_by
-
-    def commit(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Write the rows sorted. Ranges give a small partition one file and spread a large one."""
-        order = [self.column, *self.cluster_by]
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return super().commit(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), batch)
-
-    def read(self) -> DataFrame:
-        oldest, *later = self._committed()
-        newest = {
-            name.removeprefix(f"{self.column}="): batch
-            for batch in later
-            for name in self.batch_folder(batch).names()
-        }
-        # A test of partition columns alone, so replaced partitions are pruned rather than read.
-        current = F.lit(oldest)
-        if newest:
-            batch_of = F.map_from_arrays(F.lit(list(newest)), F.lit(list(newest.values())))
-            current = F.coalesce(batch_of[F.col(self.column).cast("string")], current)
-        return self.history().filter(F.col("batch") == current).drop("batch")
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """Rows in the column order and types of a table's schema."""
+    return rows.select(*(named(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
 
 
 def append_rows(table: AppendTable, rows: DataFrame, schema: str) -> DataFrame:
-    """Append rows in the column order and types of the table's schema, and return them as stored."""
-    columns = [named(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
-    return table.store(rows.select(*columns))
+    """Append rows, ``conformed`` to the table's schema, and return them as stored."""
+    return table.store(conformed(rows, schema))
 
 
 def copy_of(rows: DataFrame, folder: Folder) -> AppendTable:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 from unittest import mock
 
@@ -38,6 +39,11 @@ def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def records(names: str, rows, **shared) -> list[dict]:
+    """Tuples as rows of an input table, with the ``shared`` fields added to each."""
+    return [shared | dict(zip(names.split(), row, strict=True)) for row in rows]
+
+
 def call(call_seq: int, step_no: int = 1, rows: int | None = None, error_no: str | None = None, **fields) -> dict:
     """A well-formed call that inserts rows, of one and the same run unless ``fields`` say otherwise."""
     return {
@@ -70,6 +76,22 @@ def stop_at_commit(table_name: str, batch: int, published: bool = False):
         yield
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """A list that, after the block, holds the physical plan of every query run in it, writes included."""
+    history, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def latest_first():
+        bus.waitUntilEmpty()
+        executions = history.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    plans, before = [], next((execution.executionId() for execution in latest_first()), -1)
+    yield plans
+    plans += [new.physicalPlanDescription() for new in takewhile(lambda e: e.executionId() > before, latest_first())]
+
+
 def write_file(path: Path, name: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow_table(name, rows), path)

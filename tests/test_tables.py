@@ -5,7 +5,8 @@ import pytest
 
 from tallyhouse.sources import folders
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.tables import AppendTable, PartitionedTable, ReplaceTable, UpsertTable, append_rows
+from tallyhouse.sources.published import PartitionedTable, ReplaceTable
+from tallyhouse.sources.tables import AppendTable, UpsertTable, VersionedTable, append_rows
 from tests.support import assert_same_rows, frame
 
 
@@ -54,18 +55,47 @@ def test_reading_a_table_without_batches_says_so(spark, tmp_path):
 
 
 def test_reading_one_partition_opens_no_other_files(spark, tmp_path):
-    table = PartitionedTable(Folder(spark, tmp_path), "day", ["v"])
+    table = PartitionedTable(Folder(spark, tmp_path / "t"), "day", ["v"])
     table.commit(frame(spark, "v long, day int", [(1, 1), (1, 2), (1, 3)]))
     table.commit(frame(spark, "v long, day int", [(2, 2)]))
     # Files that must not be read are corrupted for the test.
-    for path in tmp_path.glob("batch=0/day=[12]/*.parquet"):
+    for path in tmp_path.glob("t/day=1/*.parquet"):
         path.write_bytes(b"not parquet")
     assert_same_rows(table.read().filter("day > 1"), [(2, 2), (1, 3)])
 
 
+def test_a_replaced_table_is_plain_and_its_old_files_are_kept_out_of_sight(spark, tmp_path):
+    table = ReplaceTable(Folder(spark, tmp_path / "t"))
+    table.commit(spark.range(5))
+    with pytest.raises(Exception, match="half written"):
+        table.commit(spark.range(100).filter("isnull(assert_true(id < 99, 'half written'))"))
+    table.commit(table.read().filter("id > 2"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "t"), recursiveFileLookup=True), [(3,), (4,)])
+    (replaced,) = tmp_path.glob("_t/*/replaced/t")
+    assert spark.read.parquet(str(replaced)).count() == 5
+
+
+@pytest.mark.parametrize("moves_done", range(5))
+def test_a_change_that_stopped_is_dropped_or_completed_whole(spark, tmp_path, moves_done):
+    table = PartitionedTable(Folder(spark, tmp_path / "t"), "day", ["v"])
+    table.commit(frame(spark, "v long, day int", [(1, 1)]))
+    move_to, countdown = Folder.move_to, iter(range(moves_done))
+
+    def failing(source: Folder, target: Folder) -> None:
+        if next(countdown, None) is None:
+            raise OSError("simulated stop")
+        move_to(source, target)
+
+    with mock.patch.object(Folder, "move_to", failing), pytest.raises(OSError, match="simulated stop"):
+        table.commit(frame(spark, "v long, day int", [(2, 1), (2, 2)]))
+    table.append(frame(spark, "v long, day int", [(3, 1)]))
+    expected = [(2, 1), (2, 2)] if moves_done else [(1, 1)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "t")), [*expected, (3, 1)])
+
+
 def test_only_versions_written_by_this_run_are_discarded(spark, tmp_path):
-    ReplaceTable(Folder(spark, tmp_path)).commit(spark.range(1))
-    table = ReplaceTable(Folder(spark, tmp_path))
+    VersionedTable(Folder(spark, tmp_path)).commit(spark.range(1))
+    table = VersionedTable(Folder(spark, tmp_path))
     for size in (2, 3):
         table.commit(spark.range(size))
     table.discard_own_versions(before=2)
