@@ -100,7 +100,8 @@ def flag_billing_lines(joined: DataFrame) -> DataFrame:
     """
     due, receipts = F.col("due_date"), F.col("receipts")
     # The first receipt day on or after the due date. A lambda would take the stage out of generated code.
-    next_receipt = F.array_position(F.sort_array(F.array_append(receipts["day"], due)), due).cast("int")
+    searched = F.array_position(F.sort_array(F.array_append(receipts["day"], due)), due).cast("int")
+    next_receipt = F.when(F.array_size(receipts) == 1, 1).otherwise(searched)
     covered = due <= F.try_element_at(receipts, F.lit(-1))["day"]
     covering_headers = F.when(covered, F.element_at(receipts, next_receipt)["headers"]).otherwise(0)
     return joined.filter(is_live_line()).withColumns(
@@ -173,22 +174,25 @@ def billing_rollup(lines: DataFrame, headers: DataFrame, credit: DataFrame) -> D
     return with_fully_paid(totals).select(*ITEM_KEY, *STATUS_COLUMNS)
 
 
-def merge_item_totals(
-    stored: DataFrame | None, lines: DataFrame, accounts: DataFrame, billable: DataFrame
-) -> DataFrame:
-    """Add new lines to stored totals; return the touched items' totals and status, with an ``action``."""
-    arrived = match_live_credit(item_totals(lines, accounts), billable)
+def billable_totals(lines: DataFrame, accounts: DataFrame, billable: DataFrame, complete: bool = False) -> DataFrame:
+    """The ``item_totals`` of billable items, which are ``complete`` if these are all of their lines."""
+    return match_live_credit(item_totals(lines, accounts), billable).withColumn("complete", F.lit(complete))
+
+
+def merge_item_totals(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """Add stored totals to the ``billable_totals`` that are not complete, and give each its status and ``action``."""
     if stored is None:
-        return with_fully_paid(arrived).withColumn("action", F.lit("inserted"))
+        return with_fully_paid(arrived).withColumn("action", F.lit("inserted")).drop("complete")
     before, status = F.col("before"), F.struct(*STATUS_COLUMNS)
+    carried = F.when(~F.col("complete"), before)
     known = stored.select(*ITEM_KEY, F.struct(*_MAXIMA, *_MINIMA, *_SUMS, status.alias("status")).alias("before"))
     merged = arrived.join(known, ITEM_KEY, "left").withColumns(
-        {name: F.greatest(name, before[name]) for name in _MAXIMA}
-        | {name: F.least(name, before[name]) for name in _MINIMA}
-        | {name: F.coalesce(F.col(name) + before[name], name, before[name]) for name in _SUMS}
+        {name: F.greatest(name, carried[name]) for name in _MAXIMA}
+        | {name: F.least(name, carried[name]) for name in _MINIMA}
+        | {name: F.coalesce(F.col(name) + carried[name], name, carried[name]) for name in _SUMS}
     )
     action = F.when(before.isNull(), "inserted").when(before["status"] == status, "unchanged").otherwise("updated")
-    return with_fully_paid(merged).withColumn("action", action).drop("before")
+    return with_fully_paid(merged).withColumn("action", action).drop("before", "complete")
 
 
 def member_status(items: DataFrame) -> DataFrame:

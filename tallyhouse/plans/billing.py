@@ -8,9 +8,10 @@ from tallyhouse.operators import billing
 from tallyhouse.operators.billing import ITEM_KEY, STATUS_COLUMNS
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.defaults import NEW_BATCH_FROM
+from tallyhouse.plans.item_tables import ItemStatus
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.inputs import read_input, read_inputs
-from tallyhouse.sources.tables import ReplaceTable, UpsertTable
+from tallyhouse.sources.published import ReplaceTable
 
 
 def billing_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,33 +23,18 @@ def billing_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def billing_rollup_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_before: str = NEW_BATCH_FROM
 ) -> DataFrame:
-    """Refresh the stored item status from newly loaded lines, and tell what happened to each item.
+    """Refresh the stored item status from new and late lines, and tell what happened to each item.
 
     A table that does not exist yet is first built from the lines loaded before ``first_load_before``.
     """
     lines, headers, credit = _ledgers(spark, data_dir)
-    table = UpsertTable(output_folder(spark, out_dir) / "bill_item_totals", ITEM_KEY)
-    if not table.batches():
-        refresh_item_status(table, lines.filter(F.col("loaded_at") < wall_clock(first_load_before)), headers, credit)
-    batch = refresh_item_status(table, lines, headers, credit)
+    lookups = billing.account_terms(headers), billing.billable_items(credit)
+    status = ItemStatus(output_folder(spark, out_dir))
+    if not status.totals.batches():
+        status.refresh(lines.filter(F.col("loaded_at") < wall_clock(first_load_before)), *lookups)
+    batch = status.refresh(lines, *lookups)
     action = F.when(F.col("changed_in") == batch, F.col("action")).otherwise("unchanged")
-    return table.read().select(*ITEM_KEY, *STATUS_COLUMNS, action.alias("action"))
-
-
-def refresh_item_status(table: UpsertTable, lines: DataFrame, headers: DataFrame, credit: DataFrame) -> int:
-    """Upsert the items of the lines loaded since the last refresh, and return the batch written.
-
-    The table records how far it has read, so it needs only the new lines, and offering a line
-    again changes nothing. A load must therefore become visible whole, and before any later load.
-    """
-    stored = None
-    if table.batches():
-        stored = table.read()
-        loaded_through = table.changes().agg(F.max("loaded_through")).first()[0]
-        if loaded_through is not None:
-            lines = lines.filter(F.col("loaded_at") > wall_clock(loaded_through))
-    changes = billing.merge_item_totals(stored, lines, billing.account_terms(headers), billing.billable_items(credit))
-    return table.commit(changes.withColumn("loaded_through", lines.agg(F.max("loaded_at")).scalar()))
+    return status.totals.read().select(*ITEM_KEY, *STATUS_COLUMNS, action.alias("action"))
 
 
 def billing_member_status(spark: SparkSession, data_dir: str) -> DataFrame:

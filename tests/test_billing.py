@@ -1,18 +1,23 @@
 import random
+import re
 from datetime import date, datetime
 
+import pytest
+
 from tallyhouse.operators import billing as operators
 from tallyhouse.operators.billing import ITEM_KEY, STATUS_COLUMNS
 from tallyhouse.plans import billing, billing_sql
 from tallyhouse.session import settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import read_inputs
-from tallyhouse.sources.tables import ReplaceTable, UpsertTable
-from tests.odd_tables import NEVER
+from tallyhouse.sources.tables import UpsertTable
+from tallyhouse.streaming.jobs import stream_billing_rollup
+from tests.odd_tables import NEVER, odd_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     executed_plan,
+    executed_plans,
     run_sql,
     stop_at_commit,
     write_inputs,
@@ -64,9 +69,9 @@ def test_condensed_headers_count_like_all_pairs(spark, tmp_path):
 
 
 def test_a_rerun_replaces_the_status_table(spark, small_data, tmp_path):
-    first = billing.billing_rollup(spark, small_data, str(tmp_path))
+    first = billing.billing_rollup(spark, small_data, str(tmp_path)).collect()
     billing.billing_rollup(spark, small_data, str(tmp_path))
-    assert_same_rows(ReplaceTable(Folder(spark, tmp_path / "bill_item_status")).read(), first)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "bill_item_status")), first)
 
 
 def test_a_refresh_survives_a_stop_and_a_repeat(spark, small_data, tmp_path):
@@ -82,6 +87,28 @@ def test_a_refresh_survives_a_stop_and_a_repeat(spark, small_data, tmp_path):
     assert_same_rows(repeated.select("action").distinct(), [("unchanged",)])
 
 
+def test_a_refresh_takes_in_lines_that_arrive_with_an_equal_or_older_stamp(spark, tmp_path):
+    tables = odd_tables(seed=1)
+    lines, newest = tables["bill_lines"], max(line["loaded_at"] for line in tables["bill_lines"])
+    early = [line for line in lines[::2] if line["loaded_at"] < newest]
+    for number, arrived in enumerate([early, lines, lines]):
+        data = write_inputs(tmp_path / str(number), **tables | {"bill_lines": arrived})
+        refreshed = billing.billing_rollup_refresh(spark, data, str(tmp_path))
+        assert_matches_sql(refreshed.drop("action"), data, billing_sql.BILLING_ROLLUP)
+    assert_same_rows(refreshed.select("action").distinct(), [("unchanged",)])
+    with pytest.raises(ValueError, match="disappeared"):
+        billing.billing_rollup_refresh(spark, str(tmp_path / "0"), str(tmp_path))
+
+
+@pytest.mark.parametrize("job", [billing.billing_rollup_refresh, stream_billing_rollup])
+def test_an_upsert_ranks_only_the_items_that_it_touches(spark, small_data, tmp_path, job):
+    with executed_plans(spark) as plans:
+        for _ in range(2):
+            job(spark, small_data, str(tmp_path))
+    below_ranking = [below for plan in plans for below in re.findall(r"(?s)- WindowGroupLimit(.*?)Scan", plan)]
+    assert below_ranking and all("LeftSemi" in below for below in below_ranking)
+
+
 def test_filters_and_projection_reach_the_scan_of_the_lines(spark, small_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         inputs = read_inputs(spark, small_data, "bill_lines", "bill_headers", "credit_items")
