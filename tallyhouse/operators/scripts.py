@@ -1,22 +1,21 @@
-"""Running Spark SQL scripts with named string parameters."""
+"""Spark SQL scripts with named string parameters: running one, and checking those of a whole catalog."""
 
-import logging
 from collections.abc import Mapping
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.control_lists import script_name
+from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.sources.folders import materialized
-
-log = logging.getLogger(__name__)
 
 # The job group whose scripts lie in the top folder instead of their catalog's.
 SHARED_GROUP = "bm"
 
+# Quoted text, comments and the cast operator, in none of which a colon marks a parameter.
+_NOT_CODE = r"""(?s)'[^']*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/|::"""
+_PARAMETER = r":([A-Za-z_]\w*)"
+
 
 class MissingParameter(ValueError):
     """A script uses a parameter for which no value was given."""
@@ -32,38 +31,35 @@ def parameterized_query(spark: SparkSession, text: str, params: Mapping[str, str
         raise MissingParameter(f"no value for the parameter {error.getMessageParameters()['name']}") from None
 
 
-def with_script_location(jobs: DataFrame) -> DataFrame:
-    """Add the ``folder``, below that of all scripts, and the file ``name`` of each catalog job's script."""
-    folder = F.when(F.col("mid") == SHARED_GROUP, "").otherwise(F.col("program_type"))
-    return jobs.withColumns({"folder": folder, "name": script_name()})
-
-
-def run_jobs(plan: DataFrame, scripts: DataFrame, skip_repeats: bool = False) -> DataFrame:
-    """Run the jobs of one launch in order, carrying on after failures; add their ``status`` and ``error``.
+def audit_scripts(jobs: DataFrame, scripts: DataFrame) -> DataFrame:
+    """Hold catalog jobs with their ``params`` against the latest saved version of their scripts, without running any.
 
-    ``scripts`` has each script's ``folder``, ``name`` and ``text``. Spark matches jobs to them, and only the
-    statements to submit are fetched. With ``skip_repeats``, which suits scripts that are safe to repeat, jobs
-    with the same text and the same values for the parameters it mentions share the first one's outcome.
+    ``status`` is 'missing', 'empty' for a script of nothing but comments, 'unbound' if it has ``unbound_params`` that
+    the job's catalog does not declare, and else 'ready'. ``blank_params`` are used, but would be passed as empty text.
     """
-    spark = plan.sparkSession
-    used = F.map_filter("params", lambda name, _: F.contains("text", F.concat(F.lit(":"), name)))
-    scripted = spread_join(with_script_location(plan), scripts, ["folder", "name"], "left")
-    jobs = materialized(scripted.withColumn("used", F.map_entries(used)))
-
-    identity = ["text", "used"] if skip_repeats else ["text", "used", "job_no"]
-    statements = jobs.dropna(subset="text").groupBy(*identity).agg(F.min("job_no").alias("first_job"))
-    errors = {}
-    for statement in statements.orderBy("first_job").toLocalIterator():
-        try:
-            parameterized_query(spark, statement.text, dict(statement.used)).write.format("noop").mode("append").save()
-        except (MissingParameter, PySparkException, Py4JJavaError) as error:
-            errors[statement.first_job] = str(error).strip().partition("\n")[0]
-            log.error("job %d failed: %s", statement.first_job, errors[statement.first_job])
-
-    error_of = F.map_from_arrays(F.lit(list(errors)), F.lit(list(errors.values()))).cast("map<bigint,string>")
-    status = F.when(F.isnull("text"), "missing").when(F.isnull("error"), "success").otherwise("failed")
-    return (
-        spread_join(jobs, statements, identity, "left")
-        .withColumn("error", error_of[F.col("first_job")])
-        .select(*plan.columns, status.alias("status"), "error")
+    code = F.regexp_replace(F.max_by("script_text", "script_id"), _NOT_CODE, " ")
+    latest = scripts.groupBy("folder", "file_name").agg(
+        F.max("script_id").alias("script_id"),
+        code.rlike(r"[^\p{IsWhite_Space};\x{FEFF}]").alias("has_statement"),
+        F.sort_array(F.array_distinct(F.regexp_extract_all(code, F.lit(_PARAMETER)))).alias("used"),
+    )
+    location = {
+        "folder": F.when(F.col("mid") == SHARED_GROUP, "").otherwise(F.col("program_type")),
+        "file_name": trimmed(F.substr("pgm_id", F.instr("pgm_id", "/") + 1)),
+    }
+    unbound = F.array_except("used", F.map_keys("params"))
+    status = (
+        F.when(F.isnull("script_id"), "missing")
+        .when(~F.col("has_statement").eqNullSafe(True), "empty")
+        .when(F.array_size(unbound) > 0, "unbound")
+        .otherwise("ready")
+    )
+    return spread_join(jobs.withColumns(location), latest, list(location), "left").select(
+        "line_id",
+        "program_type",
+        "pgm_id",
+        "script_id",
+        status.alias("status"),
+        F.concat_ws(",", unbound).alias("unbound_params"),
+        F.concat_ws(",", F.filter("used", lambda name: F.col("params")[name] == "")).alias("blank_params"),
     )

@@ -13,7 +13,7 @@ from tallyhouse.operators.run_summary import latest_runs
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.formats import JSON_LINES
 from tallyhouse.sources.inputs import input_views, read_input
-from tallyhouse.sources.tables import AppendTable, ReplaceTable
+from tallyhouse.sources.published import ReplaceTable
 from tallyhouse.sources.text_files import read_text, read_text_files
 
 # What the jobs below show when they are called without launch arguments.
@@ -66,35 +66,14 @@ def job_launch_plan(
     return stored.select("launch", "job_no", "program_type", "line_id", "pgm_id", params)
 
 
-def run_catalog_queries(
-    spark: SparkSession,
-    data_dir: str,
-    scripts_dir: str,
-    out_dir: str | None = None,
-    lists_dir: str | None = None,
-    environment: str | None = None,
-    skip_repeats: bool = False,
-    **arguments: str,
-) -> DataFrame:
-    """Run the selected jobs' SQL scripts on the input tables, store each outcome and return the totals."""
-    found = union_all(
-        read_text_files(spark, f"{scripts_dir}/{folder}", "*.sql").withColumn("folder", F.lit(folder))
-        for folder in ("", *CATALOG_FIELDS)
-    )
-    catalog = control_lists.job_catalog(_lines(spark, data_dir, lists_dir))
-    plan = launch.launch_plan(catalog, load_environment(spark, environment), {"requested": arguments})
-    return run_launch(plan, found, data_dir, out_dir, skip_repeats)
-
-
-def run_launch(
-    plan: DataFrame, script_texts: DataFrame, data_dir: str, out_dir: str | None = None, skip_repeats: bool = False
+def audit_job_scripts(
+    spark: SparkSession, data_dir: str, lists_dir: str | None = None, environment: str | None = None, **arguments: str
 ) -> DataFrame:
-    """Run a launch plan with the input tables and byte functions in reach, and return its totals."""
-    spark = plan.sparkSession
-    register_byte_functions(spark)
-    with input_views(spark, data_dir):
-        outcomes = scripts.run_jobs(plan, script_texts, skip_repeats)
-    return launch.job_outcome_totals(AppendTable(output_folder(spark, out_dir) / "job_outcomes").store(outcomes))
+    """Tell before a launch which selected jobs lack a script, a statement in it, or a parameter that it uses."""
+    settings, launches = load_environment(spark, environment), {"requested": arguments}
+    selected = launch.select_jobs(control_lists.job_catalog(_lines(spark, data_dir, lists_dir)), settings, launches)
+    jobs = launch.resolve_job_params(selected, settings, launches)
+    return scripts.audit_scripts(jobs, read_input(spark, data_dir, "job_scripts"))
 
 
 def parameterized_query(spark: SparkSession, data_dir: str, script: str | None = None, **params: str) -> DataFrame:

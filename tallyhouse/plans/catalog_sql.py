@@ -1,6 +1,6 @@
 """The results of the job catalog jobs in DuckDB SQL."""
 
-from tallyhouse.plans.common_sql import CONTROL_LISTS, LATEST_RUNS, STEPS
+from tallyhouse.plans.common_sql import CONTROL_LISTS, LATEST_RUNS, STEPS, trimmed
 
 
 def _value(name: str) -> str:
@@ -58,3 +58,28 @@ JOB_OUTCOME_TOTALS = f"""
     FROM (VALUES ('dw'), ('dm'), ('all')) scopes(scope)
     LEFT JOIN (FROM listed_jobs WHERE enabled) ON scope IN (program_type, 'all')
     LEFT JOIN latest_runs USING (program_id) GROUP BY scope"""
+
+_PIECES = r"""(?s)''[^'']*''|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/|::|:[A-Za-z_]\w*|[^\s\pZ;]"""
+
+AUDIT_JOB_SCRIPTS = f"""
+    WITH {CONTROL_LISTS},
+    scripts AS (
+        SELECT *, regexp_extract_all(coalesce(script_text, ''), '{_PIECES}') AS pieces
+        FROM job_scripts QUALIFY script_id = max(script_id) OVER (PARTITION BY folder, file_name)),
+    scripted AS (
+        SELECT line_id, program_type, pgm_id, script_id, unnest(coalesce(pieces, []) || [NULL]) AS piece
+        FROM listed_jobs LEFT JOIN scripts ON folder = if(mid = 'bm', '', program_type)
+            AND file_name = {trimmed("regexp_replace(pgm_id, '^[^/]*/', '')")}
+        WHERE enabled),
+    bound AS (
+        SELECT line_id, ':' || param_name AS piece, param_value FROM ({JOB_LAUNCH_PLAN}) WHERE launch = 'nightly'),
+    marked AS (
+        SELECT *, nullif(regexp_extract(piece, '^:(\\w+)$', 1), '') AS name
+        FROM scripted LEFT JOIN bound USING (line_id, piece))
+    SELECT line_id, program_type, pgm_id, script_id,
+        CASE WHEN script_id IS NULL THEN 'missing'
+             WHEN count(*) FILTER (length(piece) = 1 OR name IS NOT NULL) = 0 THEN 'empty'
+             WHEN count(name) > count(param_value) THEN 'unbound' ELSE 'ready' END AS status,
+        coalesce(string_agg(DISTINCT name, ',' ORDER BY name) FILTER (param_value IS NULL), '') AS unbound_params,
+        coalesce(string_agg(DISTINCT name, ',' ORDER BY name) FILTER (param_value = ''), '') AS blank_params
+    FROM marked GROUP BY line_id, program_type, pgm_id, script_id"""

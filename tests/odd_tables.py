@@ -51,6 +51,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "slip_extracts": _slip_extracts(draw),
         "control_lines": _control_lines(draw),
         "job_attributes": _job_attributes(draw),
+        "job_scripts": _job_scripts(draw),
     }
 
 
@@ -219,7 +220,23 @@ def _job_attributes(draw: Draw) -> list[dict]:
     rows = draw.rows(90, **job, attr_name=["MONTH", "DESCRIPTION", "month"], attr_value=TEXTS)
     rows += draw.rows(16, **job, attr_name=["CMDLINE"], attr_value=commands)
     rows += draw.rows(36, **job, attr_name=["INCOND"], attr_value=[text.format(j) for text in conditions for j in jobs])
-    return draw.with_repeats(rows)
+    rows = draw.with_repeats(rows)
+    timetable = {
+        "DAYSCAL": ["EVERYDAY", " EVERYDAY", "BANKDAY", "FIRSTDAY", "LASTDAY", "everyday", "", None],
+        "MONTH": ["1-12", "1-12", "03,2", "1-1,3-99999999999999999999", "3-1", "1, 2,x,,1-2-3"],
+        "TIMEFROM": ["0000", "0230", "2359", "2400", "230", ""],
+        "TIMEUNTIL": ["0000", "0229", "0230 ", "2359", "0060", None],
+    }
+    for name, values in timetable.items():
+        rows += draw.rows(60, **job, attr_name=[name], attr_value=values)
+    return rows
+
+
+def _job_scripts(draw: Draw) -> list[dict]:
+    texts = [None, "", "-- :later\r\n/* :no */;", "SELECT 1::int, ':no' AS `:no`", "SELECT :program_id, :run_mode"]
+    texts += ["SELECT :job_seq || :Job_seq || :job_seq", "SELECT :standard_date -- it's\n, 'cut :off"]
+    names = [" m.sql", "m", *(f"{name}.sql" for name in PROGRAMS)]
+    return draw.rows(60, "script_id", folder=["dw", "dm", ""], file_name=names, script_text=texts)
 
 
 def _control_lines(draw: Draw) -> list[dict]:

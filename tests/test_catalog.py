@@ -9,7 +9,7 @@ from tallyhouse.functions.csv_line import csv_fields
 from tallyhouse.operators.control_lists import BYTE_ORDER_MARK
 from tallyhouse.operators.scripts import MissingParameter
 from tallyhouse.plans import catalog
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, records, write_inputs
 
 
 def write_files(folder, files: dict[str, str]) -> str:
@@ -66,10 +66,11 @@ def test_a_missing_or_malformed_environment_is_refused(spark, tmp_path, text):
 
 
 def test_exports_are_plain_utf8_and_a_new_one_replaces_the_old(spark, small_data, tmp_path):
-    first, second = (catalog.export_job_catalog(spark, small_data, str(tmp_path)) for _ in range(2))
+    first, second = (catalog.export_job_catalog(spark, small_data, str(tmp_path)).collect() for _ in range(2))
     assert_same_rows(second, first)
+    assert spark.read.json(str(tmp_path / "job_catalog")).count() == len(first)
     for kind, absent in (("dw", "tbl_nm"), ("dm", "target_table")):
-        text = "".join(path.read_text("utf-8") for path in tmp_path.glob(f"job_catalog/version-1/*={kind}/*.json"))
+        text = "".join(path.read_text("utf-8") for path in tmp_path.glob(f"job_catalog/*={kind}/*.json"))
         assert not text.isascii() and "\\u" not in text and absent not in text
 
 
@@ -93,38 +94,25 @@ def test_a_script_leaves_the_session_s_views_as_they_were(spark, small_data):
         spark.catalog.dropTempView("slip_extracts")
 
 
-def test_a_launch_runs_scripts_in_order_and_carries_on_after_failures(spark, small_data, tmp_path):
-    made = tmp_path / "made"
-    files = {
-        "lists/dm/a.csv": "mid,pgm_id\nbill,bill/읽기 + 1.sql\n",
-        "lists/dw/a.csv": "mid,pgm_id\nbill,typo.sql\nbill,absent.sql\nbill,raises.sql\nbm,write.sql\n",
-        "scripts/dw/typo.sql": "SELEC 1",
-        "scripts/dw/raises.sql": "SELECT raise_error('no ' || :program_id) FROM bill_headers",
-        "scripts/write.sql": f"INSERT OVERWRITE DIRECTORY '{made}' USING parquet SELECT :standard_date AS day",
-        "scripts/dm/읽기 + 1.sql": f"SELECT assert_true(byte_length_euckr(day) = 8) FROM parquet.`{made}`",
-    }
-    root = write_files(tmp_path, files)
-    totals = catalog.run_catalog_queries(spark, small_data, f"{root}/scripts", f"{root}/out", f"{root}/lists")
-    assert_same_rows(totals, [("dw", 4, 4, 1, 3, 1), ("dm", 1, 1, 1, 0, 0), ("all", 5, 5, 2, 3, 1)])
-    outcomes = spark.read.parquet(f"{root}/out/job_outcomes").orderBy("job_no").collect()
-    assert [row.status for row in outcomes] == ["failed", "missing", "failed", "success", "success"]
-    assert "no raises" in outcomes[2].error
-    assert_same_rows(spark.read.parquet(str(made)), [("20260330",)])
-
-
-@pytest.mark.parametrize("skip_repeats, days", [(False, "aab"), (True, "ab")])
-def test_a_repeated_job_runs_again_unless_repeats_are_skipped(spark, small_data, tmp_path, skip_repeats, days):
-    files = {
-        "lists/dm/a.csv": "pgm_id,job_d,tbl_nm\nadd.sql,a,X\nadd.sql,a,Y\nadd.sql,b,X\n",
-        "scripts/dm/add.sql": "INSERT INTO loaded_days VALUES (:standard_date)",
-    }
-    root = write_files(tmp_path, files)
-    spark.sql("CREATE TABLE loaded_days (day STRING) USING parquet")
-    try:
-        totals = catalog.run_catalog_queries(
-            spark, small_data, f"{root}/scripts", lists_dir=f"{root}/lists", skip_repeats=skip_repeats
-        )
-        assert ("all", 3, 3, 3, 0, 0) in totals.collect()
-        assert_same_rows(spark.table("loaded_days"), [(day,) for day in days])
-    finally:
-        spark.sql("DROP TABLE loaded_days")
+def test_scripts_are_audited_against_the_parameters_of_their_jobs(spark, tmp_path):
+    listed = ["mid,pgm_id,job_seq", "bill,bill/ok.sql,", "bm,ok.sql,1", "bill,typo.sql,1", "bill,later.sql,1"]
+    saved = [
+        ("ok.sql", "SELECT :outdated"),
+        ("ok.sql", "SELECT :job_seq, ':text', 1::int -- :comment"),
+        ("typo.sql", "SELECT :Job_seq, :standard_date, :day"),
+        ("later.sql", "/* to do */ ;"),
+    ]
+    data = write_inputs(
+        tmp_path,
+        control_lines=[{"line_id": n, "file_id": 1, "list_type": "dw", "line_text": t} for n, t in enumerate(listed)],
+        job_scripts=records("script_id file_name script_text", [(n, *row) for n, row in enumerate(saved)], folder="dw"),
+    )
+    assert_same_rows(
+        catalog.audit_job_scripts(spark, data).drop("program_type", "pgm_id"),
+        [
+            (1, 1, "ready", "", "job_seq"),
+            (2, None, "missing", "", ""),
+            (3, 2, "unbound", "Job_seq,day", ""),
+            (4, 3, "empty", "", ""),
+        ],
+    )
