@@ -1,6 +1,6 @@
 """Writing and reading the JSON in which validation snapshots keep their metrics."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ _NEXT_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
 )
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def stats_to_json(fields: Mapping[str, Column | Mapping]) -> Column:
@@ -28,47 +29,54 @@ def _struct(fields: Mapping[str, Column | Mapping]) -> Column:
     )
 
 
-def parse_stats(text: Column) -> Column:
-    """Parse snapshot JSON once, for the accessors below.
+def parse_object(text: Column, keys: Sequence[str], nested: str) -> Column:
+    """Parse a JSON object once, for the accessors below: the values of the ``keys`` and the ``nested`` object.
 
-    The text is parsed as the first of two array elements. Spark stops reading after one value, so
-    only finding the second element proves that the text was one complete value and nothing more.
+    Of a repeated key the last value counts. The text is parsed as the first of two array elements. Spark stops reading
+    after one value, so only finding the second element proves that the text was one complete object and nothing more.
     """
+    fields = ", ".join([*(f"{key}: variant" for key in keys), f"{nested}: map<string,string>", f"`{_MARK}`: boolean"])
     marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
-    return F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_MARK}"]')))
+    pair = F.concat(F.lit("["), marked, F.lit(f',{{"{_MARK}":true}}]'))
+    return F.from_json(pair, f"array<struct<{fields}>>", _STRICT)
+
+
+def parse_stats(text: Column) -> Column:
+    """``parse_object`` for the JSON of a profile."""
+    return parse_object(text, ("FILTER_TYPE", "FILTER_VALUE", "FILTER_CNT"), "METRICS_CNT")
 
 
 def has_key(stats: Column, key: str) -> Column:
     """Whether the object has the key, even with a null value."""
-    return _value(stats, key, "variant").isNotNull()
+    return _value(stats, key).isNotNull()
 
 
 def text_at(stats: Column, key: str) -> Column:
     """The string under a key; null for any other type."""
-    text = _value(stats, key, "string")
-    return F.when((F.schema_of_variant(_value(stats, key, "variant")) == "STRING") & ~text.startswith(_MARK), text)
+    text = _value(stats, key).try_cast("string")
+    return F.when((F.schema_of_variant(_value(stats, key)) == "STRING") & ~text.startswith(_MARK), text)
 
 
-def number_at(stats: Column, key: str) -> Column:
-    """The number under a key, rounded half up to two decimals; null for any other type."""
-    return _number(_value(stats, key, "string"), METRIC_TYPE)
+def number_at(stats: Column, key: str, as_type: str = METRIC_TYPE) -> Column:
+    """The number under a key, by default rounded half up to two decimals; null for any other type."""
+    return _number(_value(stats, key).try_cast("string"), as_type)
 
 
 def whole_number_at(stats: Column, key: str) -> Column:
     """The whole number under a key, however it is spelled; null for anything else."""
-    text = _value(stats, key, "string")
-    number = _number(text, "decimal(38,19)")
-    return F.coalesce(_number(text, "long"), F.when(number % 1 == 0, number.try_cast("long")))
+    number = number_at(stats, key, "decimal(38,19)")
+    return F.coalesce(number_at(stats, key, "long"), F.when(number % 1 == 0, number.try_cast("long")))
 
 
-def numbers_at(stats: Column, key: str) -> Column:
-    """The object under a key as a map, with values read as ``number_at`` reads them."""
-    return F.transform_values(_value(stats, key, "map<string,string>"), lambda _, text: _number(text, METRIC_TYPE))
+def numbers_at(stats: Column, key: str, as_type: str = METRIC_TYPE) -> Column:
+    """The nested object as a map, with values read as ``number_at`` reads them."""
+    last_first = F.reverse(F.map_entries(_value(stats, key)))
+    entries = F.filter(last_first, lambda entry, place: F.array_position(last_first["key"], entry["key"]) > place)
+    return F.transform_values(F.map_from_entries(entries), lambda _, text: _number(text, as_type))
 
 
-def _value(stats: Column, key: str, as_type: str) -> Column:
-    complete = F.try_variant_get(stats, "$[1]", "string") == _MARK
-    return F.when(complete, F.try_variant_get(stats, f"$[0]['{key}']", as_type))
+def _value(stats: Column, key: str) -> Column:
+    return F.when(F.get(stats, 1)[_MARK], F.get(stats, 0)[key])
 
 
 def _number(text: Column, as_type: str) -> Column:

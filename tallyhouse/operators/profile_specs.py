@@ -14,10 +14,10 @@ from tallyhouse.functions.aggregates import each
 from tallyhouse.functions.stats_json import METRIC_TYPE
 from tallyhouse.functions.text import named, switched_on
 from tallyhouse.functions.times import business_clock, compact_day, day, wall_clock
-from tallyhouse.operators.changes import union_all
+from tallyhouse.operators.changes import literal_table, union_all
 from tallyhouse.operators.control_lists import field
 from tallyhouse.operators.profiles import exact, metric_names, profile_layout, profile_table
-from tallyhouse.operators.skew import id_slice, spread_join, total_count, with_position
+from tallyhouse.operators.skew import sampled_slice, spread_join, total_count, with_position
 from tallyhouse.operators.snapshots import DAY_KEY, with_next_seq
 
 _PERIOD_KEY = ["table_name", "filter_columns", "period_day"]
@@ -65,7 +65,7 @@ def profile_from_specs(specs: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     runnable = specs.filter(F.isnull("problem")).withColumn("period_day", period_day)
     scans = _needed_scans(runnable)
     results = [_measure(tables[scan.table_name], scan) for scan in scans]
-    measured = union_all(results) if results else specs.sparkSession.createDataFrame([], _MEASURED)
+    measured = union_all(results) if results else literal_table(specs.sparkSession, [], _MEASURED)
 
     all_cnt = F.lit(None).cast("long")
     for name in sorted({scan.table_name for scan in scans}):
@@ -98,8 +98,9 @@ def _measure(table: DataFrame, scan: Row) -> DataFrame:
         table = table.filter(period_day.isin(*map(day, scan.days)))
         for other in scan.filter_columns[1:]:
             table = table.filter(named(other) == period_day)
-    profile = profile_table(table, period_day, scan.count_columns, {name: exact(name) for name in scan.sum_columns})
-    metrics = [part for name in metric_names(profile) for part in (F.lit(name), exact(name))]
+    sums = {name: exact(table, name) for name in scan.sum_columns}
+    profile = profile_table(table, period_day, scan.count_columns, sums)
+    metrics = [part for name in metric_names(profile) for part in (F.lit(name), named(name).cast(METRIC_TYPE))]
     return profile.select(
         F.lit(scan.table_name).alias("table_name"),
         F.lit(scan.filter_columns).cast("array<string>").alias("filter_columns"),
@@ -118,7 +119,7 @@ def _asked_for(columns: str, prefix: str, without_rows: int | None = None) -> Co
 
 def as_next_snapshots(profiles: DataFrame, history: DataFrame, side: str) -> DataFrame:
     """Add what makes profiles the next versions in the snapshot history, in the order of their lines."""
-    by_line = (["line_id"], id_slice("line_id"))
+    by_line = (["line_id"], sampled_slice(profiles, ["line_id"]))
     numbered = with_position(with_position(profiles, "version_no", DAY_KEY, *by_line), "new_no", [], *by_line)
     highest_id = history.agg(F.coalesce(F.max("snapshot_id"), F.lit(0))).scalar()
     return with_next_seq(numbered, history.filter(F.col("side") == side)).withColumns(

@@ -5,12 +5,15 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
-from tallyhouse.functions.stats_json import METRIC_TYPE, stats_to_json
+from tallyhouse.functions.stats_json import stats_to_json
 from tallyhouse.functions.text import named
 from tallyhouse.functions.times import day, day_text
 from tallyhouse.operators.skew import total_count
 
+INEXACT_SCALE = 18
+
 
 def validation_summary(
     rows: DataFrame, tables: Mapping[str, Column], in_period: Column, sums: Mapping[str, Column]
@@ -34,15 +37,16 @@ def validation_summary(
 
 def flat_layout(filter_type: str, filter_value: str) -> Column:
     """Snapshot JSON for a ``validation_summary`` with one sum, called ``filtered_sum``."""
-    return _summary_json(filter_type, filter_value, filtered_sum=F.col("filtered_sum"))
+    return summary_layout(filter_type, filter_value, filtered_sum=F.col("filtered_sum"))
 
 
 def nested_layout(filter_type: str, filter_value: str, labels: Iterable[str]) -> Column:
     """Snapshot JSON for a ``validation_summary`` with labelled sums."""
-    return _summary_json(filter_type, filter_value, metrics={label: named(label) for label in labels})
+    return summary_layout(filter_type, filter_value, metrics={label: named(label) for label in labels})
 
 
-def _summary_json(filter_type: str, filter_value: str, **sums) -> Column:
+def summary_layout(filter_type: str, filter_value: Column | str, **sums) -> Column:
+    """The start that both layouts share, followed by the sums."""
     period = {"filter_type": F.lit(filter_type), filter_type: F.lit(filter_value)}
     return stats_to_json({**period, "filtered_count": F.col("filtered_count"), **sums})
 
@@ -59,21 +63,27 @@ def profile_layout(filter_type: Column, metrics: Column | Mapping[str, Column])
     )
 
 
-def assemble_snapshot(summary: DataFrame, stat_dt: date | str, seq: int, layout: Column) -> DataFrame:
-    """Rows for the validation summary table, stamped with their creation time."""
+def assemble_snapshot(summary: DataFrame, stat_dt: Column, seq: int, layout: Column, *kept: str) -> DataFrame:
+    """Rows for the validation summary table, stamped with their creation time, and any ``kept`` columns."""
     return summary.select(
         "table_name",
-        day(stat_dt).alias("stat_dt"),
+        stat_dt.alias("stat_dt"),
         F.lit(seq).cast("long").alias("seq"),
         "row_count",
         layout.alias("filter_stats_json"),
         F.current_timestamp().alias("created_at"),
+        *kept,
     )
 
 
-def exact(name: str) -> Column:
-    """A numeric column as snapshots sum it: to two decimals, so that sums do not depend on row order."""
-    return named(name).cast(METRIC_TYPE)
+def exact(rows: DataFrame, name: str) -> Column:
+    """A numeric column as a wide decimal with all its own decimals, and at least two, for sums that lose nothing.
+
+    Floating-point numbers and text are given ``INEXACT_SCALE`` decimals, so that their sums do not depend on row order.
+    """
+    kind = rows.select(named(name)).schema[0].dataType
+    scale = kind.scale if isinstance(kind, DecimalType) else 0 if isinstance(kind, IntegralType) else INEXACT_SCALE
+    return named(name).cast(DecimalType(38, max(scale, 2)))
 
 
 def profile_table(rows: DataFrame, stat_dt: Column, distinct: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:

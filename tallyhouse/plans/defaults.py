@@ -1,11 +1,15 @@
 """The moments of the migration rehearsal that jobs use unless they are given others.
 
-Fixed defaults keep a job's result repeatable. A scheduled run passes its own, such as ``as_of=now``.
+Fixed defaults keep the result of a call from Python repeatable. The command line never uses them: there ``as_of`` is
+now unless it is given, and every other date is required.
 """
 
 STAT_DATE = "2026-01-01"
+STAT_MONTH = "202601"
 NEW_BATCH_FROM = "2026-03-01"
 FIRST_BUSINESS_DATE = "2024-01-01"
 LAST_BUSINESS_DATE = "2026-03-31"
-STALL_CHECK_TIME = "2026-04-01"
+STALL_CHECK_TIME = "2026-04-01T00:00:00"
 CHECK_INSTANT = "2026-03-30T23:00:00Z"
+
+REHEARSAL_DATES = (STAT_DATE, STAT_MONTH, NEW_BATCH_FROM, FIRST_BUSINESS_DATE, LAST_BUSINESS_DATE)

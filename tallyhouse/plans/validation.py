@@ -1,7 +1,7 @@
 """Jobs that take validation snapshots of tables and evaluate their history."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +10,33 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.stats_json import METRIC_TYPE
 from tallyhouse.functions.text import named
 from tallyhouse.functions.times import business_clock, day, wall_clock
-from tallyhouse.operators import profile_specs, profiles, signoff, snapshots
-from tallyhouse.operators.changes import union_all
+from tallyhouse.operators import listed_tables, profile_specs, profiles, signoff, snapshots
+from tallyhouse.operators.changes import literal_table, union_all
 from tallyhouse.operators.control_lists import control_records
+from tallyhouse.operators.listed_tables import ListEntry
 from tallyhouse.operators.profiles import assemble_snapshot, exact
 from tallyhouse.operators.run_summary import run_outcomes
-from tallyhouse.plans.defaults import FIRST_BUSINESS_DATE, LAST_BUSINESS_DATE, STAT_DATE
+from tallyhouse.operators.snapshots import SIDES
+from tallyhouse.plans.defaults import FIRST_BUSINESS_DATE, LAST_BUSINESS_DATE, STAT_DATE, STAT_MONTH
 from tallyhouse.session import concurrently
 from tallyhouse.sources import periods
-from tallyhouse.sources.folders import materialized, output_folder
-from tallyhouse.sources.inputs import SCHEMAS, read_input, read_inputs
-from tallyhouse.sources.tables import AppendTable, ReplaceTable, append_rows, copy_of
+from tallyhouse.sources.folders import Folder, materialized, output_folder, temporary_folder
+from tallyhouse.sources.inputs import SCHEMAS, find_table, read_input, read_inputs
+from tallyhouse.sources.published import ReplaceTable
+from tallyhouse.sources.tables import AppendTable, append_rows, copy_of
 
 log = logging.getLogger(__name__)
 
 PROFILED_TABLES = ("bill_lines", "bill_headers", "credit_items", "slip_extracts")
 LISTED_METRICS = {"distinct_cards": "distinct_카드번호", "settled_amount": "sum_정산금액"}
+INSPECTED_TABLES = ("bill_lines", "bill_headers", "credit_items", "step_calls", "report_history", "retired_table")
+
+# Table, period column, period and summed columns of the tables that both systems deliver.
+RECONCILED_TABLES = (
+    ("slip_extracts", "stat_dt", "day", ("product_amount", "purchase_count")),
+    ("slip_extracts", "stat_ym", "month", ("sales_amount",)),
+    ("snapshot_history", "created_at", "day", ("all_cnt",)),
+)
 
 # Table, period column, period and identifying column of the scans that spot-check the period filters.
 PERIOD_SCANS = [
@@ -45,8 +56,9 @@ def validation_snapshot_flat(
     def snapshot(name: str, column: str, period: str, summed: str, filter_type: str, shown: str) -> DataFrame:
         table = read_input(spark, data_dir, name)
         in_period = periods.in_period(table, column, period)
-        summary = profiles.validation_summary(table, {name: F.lit(True)}, in_period, {"filtered_sum": exact(summed)})
-        return assemble_snapshot(summary, checked, seq, profiles.flat_layout(filter_type, shown))
+        sums = {"filtered_sum": exact(table, summed)}
+        summary = profiles.validation_summary(table, {name: F.lit(True)}, in_period, sums)
+        return assemble_snapshot(summary, day(checked), seq, profiles.flat_layout(filter_type, shown))
 
     daily = snapshot("bill_lines", "due_date", f"{checked:%Y%m%d}", "amount", "stat_dt", checked.isoformat())
     monthly = snapshot("slip_extracts", "stat_ym", f"{checked:%Y%m}", "sales_amount", "stat_ym", f"{checked:%Y%m}")
@@ -62,11 +74,11 @@ def validation_snapshot_nested(
 ) -> DataFrame:
     """Record each system's number of slips, and one day's count and labelled sums."""
     checked, slips = date.fromisoformat(stat_dt), read_input(spark, data_dir, "slip_extracts")
-    sums = {"상품금액": exact("product_amount"), "구매횟수": F.col("purchase_count")}
-    systems = {f"{side}.slips": F.col("side") == side for side in snapshots.SIDES}
+    sums = {"상품금액": exact(slips, "product_amount"), "구매횟수": F.col("purchase_count")}
+    systems = {f"{side}.slips": F.col("side") == side for side in SIDES}
     in_period = periods.in_period(slips, "stat_dt", f"{checked:%Y%m%d}")
     summary = profiles.validation_summary(slips, systems, in_period, sums)
-    rows = assemble_snapshot(summary, checked, seq, profiles.nested_layout("stat_dt", checked.isoformat(), sums))
+    rows = assemble_snapshot(summary, day(checked), seq, profiles.nested_layout("stat_dt", checked.isoformat(), sums))
     stored = _record(rows, out_dir, f"filtered_count bigint, metrics struct<`상품금액` {METRIC_TYPE}, `구매횟수` bigint>")
     labelled = stored.select("*", "stats.filtered_count", "stats.metrics.*").drop("stats")
     return labelled.withColumnsRenamed({"상품금액": "product_amount", "구매횟수": "purchase_count"})
@@ -78,17 +90,107 @@ def validation_summary(
     out_dir: str | None = None,
     table: str = "bill_lines",
     column: str = "loaded_at",
-    period: str = "202601",
+    period: str = STAT_MONTH,
     sums: tuple[str, ...] = ("amount", "paid"),
 ) -> DataFrame:
     """Record any table's size and a period's count and sums, as the next version for that table and date."""
-    rows, stat_dt = read_input(spark, data_dir, table), periods.first_day(period)
-    in_period = periods.in_period(rows, column, period)
-    summary = profiles.validation_summary(rows, {table: F.lit(True)}, in_period, {name: exact(name) for name in sums})
+    rows, stat_dt = read_input(spark, data_dir, table), day(periods.first_day(period))
+    in_period, summed = periods.in_period(rows, column, period), {name: exact(rows, name) for name in sums}
+    summary = profiles.validation_summary(rows, {table: F.lit(True)}, in_period, summed)
     snapshot = assemble_snapshot(summary, stat_dt, snapshots.FIRST_SEQ, profiles.nested_layout(column, period, sums))
     return _append_versions(_summary_table(spark, out_dir), snapshot).drop("created_at")
 
 
+def inspect_listed_tables(
+    spark: SparkSession, data_dir: str, tables: tuple[str, ...] = INSPECTED_TABLES, sample_size: int = 10
+) -> DataFrame:
+    """Give the size and a few rows of every listed table in either system's folder, and name the missing ones."""
+    if not tables:
+        raise ValueError("the list of tables is empty")
+    unknown = listed_tables.inspect_table(spark.range(0), 0)
+    unknown = unknown.select(*(F.lit(None).cast(kind).alias(name) for name, kind in unknown.dtypes))
+
+    def inspected(name: str) -> DataFrame:
+        rows = find_table(spark, data_dir, name)
+        facts = unknown if rows is None else listed_tables.inspect_table(rows, sample_size)
+        return facts.select(F.lit(name).alias("table_name"), F.lit(rows is not None).alias("found"), "*")
+
+    return union_all(map(inspected, dict.fromkeys(tables)))
+
+
+def reconcile_listed_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target_dir: str | None = None,
+    tables: Sequence = RECONCILED_TABLES,
+    seq: int = 1,
+) -> DataFrame:
+    """Snapshot every period of the listed tables in both systems, and compare the latest versions metric by metric.
+
+    The source's tables are in ``data_dir`` and the target's in ``target_dir``. Without that, each table holds both
+    and tells them apart by ``side``. Entries that cannot be applied are stored in ``list_problems``.
+    """
+    out = output_folder(spark, out_dir)
+    usable = _usable_entries([ListEntry(*entry) for entry in tables], data_dir, target_dir, out)
+    summaries = {side: AppendTable(out / side / "validation_summary") for side in SIDES}
+    with temporary_folder(spark) as scratch:
+        taken = union_all(listed_tables.period_snapshots(entry, *systems, seq) for entry, systems in usable)
+        taken = materialized(taken, scratch)
+        for side, summary in summaries.items():
+            summary.commit(taken.filter(F.col("side") == side).drop("side"))
+    stored = union_all(summary.read().withColumn("side", F.lit(side)) for side, summary in summaries.items())
+    listing = listed_tables.list_snapshots(stored.orderBy("table_name", "seq", "stat_dt", "side"))
+    listing = ReplaceTable(out / "snapshot_listing").store(listing)
+    listed = [F.lit([entry.table_name, entry.period_column]) for entry, _ in usable]
+    compared = listed_tables.compare_latest(listing.filter(F.array("table_name", "period_column").isin(listed)))
+    return ReplaceTable(out / "listed_table_reconciliation").store(compared)
+
+
+def _usable_entries(
+    entries: Sequence[ListEntry], data_dir: str, target_dir: str | None, out: Folder
+) -> list[tuple[ListEntry, list[DataFrame]]]:
+    """The entries that can be applied, each with both systems' rows. The others are logged and stored."""
+
+    def rows_of(name: str, side: str, folder: str) -> DataFrame | None:
+        rows = find_table(out.spark, folder, name)
+        if target_dir or rows is None:
+            return rows
+        return rows.filter(F.col("side") == side) if "side" in rows.columns else None
+
+    usable, problems = {}, []
+    for entry in entries:
+        key = entry.table_name, entry.period_column
+        systems = [rows_of(entry.table_name, *place) for place in zip(SIDES, (data_dir, target_dir or data_dir))]
+        if problem := "it is listed twice" if key in usable else next(filter(None, map(entry.problem, systems)), None):
+            log.warning("skipped %s by %s because %s", *key, problem)
+            problems.append((*key, problem))
+        else:
+            usable[key] = entry, systems
+    schema = "table_name string, period_column string, problem string"
+    ReplaceTable(out / "list_problems").commit(literal_table(out.spark, problems, schema))
+    if not usable:
+        raise ValueError(f"no entry of the list can be applied; see {out.path}/list_problems")
+    return list(usable.values())
+
+
+def list_validation_snapshots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stat_dt: str = STAT_DATE
+) -> DataFrame:
+    """List the metrics of all flat and nested snapshots in the validation summary, by table and version.
+
+    A summary that does not exist yet is first given the snapshots of ``stat_dt``.
+    """
+    out_dir = output_folder(spark, out_dir).path
+    summary = _summary_table(spark, out_dir)
+    if not summary.batches():
+        validation_snapshot_flat(spark, data_dir, out_dir, stat_dt)
+        validation_snapshot_nested(spark, data_dir, out_dir, stat_dt)
+    described = ["table_name", "seq", "stat_dt", "period_column", "layout"]
+    listing = listed_tables.list_snapshots(summary.read().orderBy(*described[:3]))
+    return listing.select(*described, F.explode("metrics").alias("metric", "metric_value"))
+
+
 def _summary_table(spark: SparkSession, out_dir: str | None) -> AppendTable:
     return AppendTable(output_folder(spark, out_dir) / "validation_summary")
 
@@ -129,7 +231,7 @@ def profile_from_specs(
     measured, history = concurrently(spark, measure, lambda: copy_of(earlier, out / "snapshot_history"))
     taken = materialized(profile_specs.as_next_snapshots(measured, history.read(), side))
     append_rows(history, taken, SCHEMAS["snapshot_history"])
-    metrics = F.map_concat(F.create_map(F.lit("FILTER_CNT"), exact("filter_cnt")), "metrics")
+    metrics = F.map_concat(F.create_map(F.lit("FILTER_CNT"), F.col("filter_cnt").cast(METRIC_TYPE)), "metrics")
     described = ["line_id", "program_name", "table_name", "stat_dt", "seq", "all_cnt"]
     return taken.select(*described, F.explode(metrics).alias("metric", "metric_value"))
 
@@ -144,7 +246,7 @@ def profile_table(
 ) -> DataFrame:
     """Profile any table for each value of its period column, without recording a snapshot."""
     rows = read_input(spark, data_dir, table)
-    return profiles.profile_table(rows, named(column), distinct, {name: exact(name) for name in sums})
+    return profiles.profile_table(rows, named(column), distinct, {name: exact(rows, name) for name in sums})
 
 
 def profile_backfill(

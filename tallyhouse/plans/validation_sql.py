@@ -201,3 +201,38 @@ _CHECKS = f"""
         ON target_table = t.layer || '.' || t.table_name"""
 
 MIGRATION_SIGNOFF = f"SELECT *, coalesce(schema_ok AND data_ok AND load_ok, false) AS signed_off FROM ({_CHECKS})"
+
+
+def _period_metrics(table: str, column: str, start: str, **sums: str) -> str:
+    metrics = {"filtered_count": "count(period)", **{label: f"sum({name})" for label, name in sums.items()}}
+    values = {name: f"{value} FILTER (side = '{{side}}')" for name, value in metrics.items()}
+    values["row_count"] = f"(SELECT count(*) FROM {table} WHERE side = '{{side}}')"
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, '{column}' AS period_column, period AS stat_dt, '{metric}' AS metric,
+            ({value.format(side="source")})::DECIMAL(38, 2) AS source_value,
+            ({value.format(side="target")})::DECIMAL(38, 2) AS target_value
+        FROM (SELECT *, ({start})::DATE AS period FROM {table})
+        WHERE side IN ('source', 'target') AND period IS NOT NULL GROUP BY period"""
+        for metric, value in values.items()
+    )
+
+
+_DAILY_SUMS = {name: name for name in ("product_amount", "purchase_count")}
+
+RECONCILE_LISTED_TABLES = f"""
+    SELECT *, target_value - source_value AS difference,
+        if(source_value IS NOT DISTINCT FROM target_value, 'match', 'mismatch') AS status
+    FROM ({_period_metrics("slip_extracts", "stat_dt", "stat_dt", **_DAILY_SUMS)} UNION ALL
+          {_period_metrics("slip_extracts", "stat_ym", parsed("stat_ym", "%Y%m"), filtered_sum="sales_amount")}
+          UNION ALL {_period_metrics("snapshot_history", "created_at", "created_at", filtered_sum="all_cnt")})"""
+
+LIST_VALIDATION_SNAPSHOTS = f"""
+    SELECT table_name, seq, stat_dt, filter_type AS period_column, 'flat' AS layout,
+        unnest(['row_count', 'filtered_count', 'filtered_sum']) AS metric,
+        unnest([row_count, filtered_count, filtered_sum])::DECIMAL(38, 12) AS metric_value
+    FROM ({VALIDATION_SNAPSHOT_FLAT})
+    UNION ALL
+    SELECT table_name, seq, stat_dt, 'stat_dt', 'nested', unnest(['row_count', 'filtered_count', '상품금액', '구매횟수']),
+        unnest([row_count, filtered_count, product_amount, purchase_count])::DECIMAL(38, 12)
+    FROM ({VALIDATION_SNAPSHOT_NESTED})"""

@@ -5,13 +5,14 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.operators import profiles, snapshots
+from tallyhouse.operators.listed_tables import list_snapshots
 from tallyhouse.plans import validation
 from tallyhouse.session import settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.periods import scan_period
-from tallyhouse.sources.tables import ReplaceTable
-from tests.support import assert_same_rows, executed_plan, frame, write_inputs
+from tallyhouse.sources.published import ReplaceTable
+from tests.support import assert_same_rows, frame, write_inputs
 
 
 def test_numbers_are_read_exactly_and_only_from_complete_objects(spark):
@@ -32,6 +33,15 @@ def test_numbers_are_read_exactly_and_only_from_complete_objects(spark):
         ('{"FILTER_TYPE":7,"FILTER_CNT":"7","METRICS_CNT":{"s":true}}', None, None, None),
         ('{"FILTER_CNT":9223372036854775807,"METRICS_CNT":{"s":1e400}}', None, 2**63 - 1, None),
     ]
+    cases += [
+        ('{"FILTER_CNT":5,"note":1,"note":{"a":1,"a":2}}', None, 5, None),
+        ('{"FILTER_CNT":5,"METRICS_CNT":{"s":1,"t":2,"s":3},"FILTER_CNT":6}', None, 6, Decimal(3)),
+        ('{"FILTER_TYPE":{"a":"b"},"METRICS_CNT":[{"s":1}],"FILTER_CNT":7}', None, 7, None),
+        ('{"METRICS_CNT":"none","FILTER_TYPE":"x"}', "x", None, None),
+        ('{"FILTER_CNT":1},{"FILTER_CNT":2}', None, None, None),
+        ('[{"FILTER_CNT":1}]', None, None, None),
+        ("{'FILTER_TYPE':'x'}", None, None, None),
+    ]
     broken_ends = ("", "}]", "},1", ",1:2}", ',"a":01}', ',"a":NaN}')
     cases += [('{"FILTER_TYPE":"x"' + end, None, None, None) for end in broken_ends]
     history = frame(spark, "stats_json string", [case[:1] for case in cases])
@@ -121,15 +131,98 @@ def test_a_scan_needs_a_real_period(spark, small_data, period):
 
 
 @pytest.mark.parametrize(
-    "name, column", [("bill_lines", "due_date"), ("step_calls", "called_at"), ("slip_extracts", "loaded_at")]
+    "value, partitioned",
+    [
+        ("make_date(2026, month, 1)", False),
+        ("make_timestamp(2026, month, 9, 0, 0, 0)", False),
+        ("concat('20260', month)", False),
+        # Spark uses no file statistics for wall-clock times, so only folders can be skipped.
+        ("make_timestamp_ntz(2026, month, 1, 0, 0, 0)", True),
+    ],
 )
-def test_period_filters_reach_the_scan(spark, small_data, name, column):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = executed_plan(scan_period(read_input(spark, small_data, name), column, "202601"))
-    assert f"GreaterThanOrEqual({column}," in plan and f"LessThan({column}," in plan
+def test_a_period_scan_reads_only_the_rows_of_its_period(spark, tmp_path, value, partitioned):
+    rows = spark.range(0, 400, numPartitions=4).selectExpr("int(id div 100 + 1) AS month", f"{value} AS at")
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        rows.write.parquet(str(tmp_path / "t"), partitionBy="at" if partitioned else None)
+    found = scan_period(spark.read.schema(rows.schema).parquet(str(tmp_path / "t")), "at", "202602")
+    assert len(found.collect()) == 100
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
 
 
 def test_the_day_of_an_instant_is_the_business_day(spark):
     hours = [(hour, datetime(2026, 1, 1, hour, tzinfo=UTC)) for hour in (14, 15)]
     instants = frame(spark, "hour long, at timestamp", hours)
     assert_same_rows(scan_period(instants, "at", "20260102").select("hour"), [(15,)])
+
+
+def test_small_values_are_summed_before_anything_is_rounded(spark, tmp_path):
+    fees = spark.range(1000).selectExpr("'202601' AS month", "0.004::decimal(18, 4) AS fee", "0.004d AS rate")
+    fees.write.parquet(str(tmp_path / "fees.parquet"))
+    table = {"table": "fees", "column": "month", "sums": ("fee", "rate")}
+    snapshot = validation.validation_summary(spark, str(tmp_path), **table).first()
+    assert json.loads(snapshot.filter_stats_json)["metrics"] == {"fee": 4, "rate": 4}
+    assert_same_rows(validation.profile_table(spark, str(tmp_path), distinct=(), **table), [("202601", 1000, 4, 4)])
+
+
+def test_listed_tables_are_inspected_whatever_their_columns(spark, tmp_path):
+    columns = {
+        "`a.b`": ("1234567890123456789.10", Decimal("1234567890123456789.10")),
+        "`날짜`": ("DATE '0606-06-06'", "0606-06-06"),
+        "wall": ("TIMESTAMP_NTZ '2026-03-08 02:30:00.000001'", "2026-03-08T02:30:00.000001"),
+        "instant": ("TIMESTAMP '2026-01-01 09:00:00.5+09:00'", "2026-01-01T00:00:00.500000Z"),
+        "nothing": ("string(null)", None),
+    }
+    rows = spark.range(25).selectExpr("id", *(f"{value} AS {name}" for name, (value, _) in columns.items()))
+    rows.write.parquet(str(tmp_path / "full.parquet"))
+    rows.limit(0).write.parquet(str(tmp_path / "empty.parquet"))
+    empty, full, gone = sorted(
+        validation.inspect_listed_tables(spark, str(tmp_path), ("full", "gone", "empty", "full")).collect()
+    )
+    assert (empty, gone) == (("empty", True, 0, 6, 0, "[]"), ("gone", False, None, None, None, None))
+    sample = json.loads(full.sample_json, parse_float=Decimal)
+    assert full[:5] == ("full", True, 25, 6, 10) and len({row.pop("id") for row in sample}) == 10
+    assert sample == [{name.strip("`"): shown for name, (_, shown) in columns.items()}] * 10
+
+
+def test_snapshots_of_other_writers_are_listed(spark):
+    # The last text is cut off on purpose.
+    texts = [
+        '{\n  "filter_type": "stat_dt",\n  "stat_dt": "2026-01-01",\n  "filtered_count": 12,\n'
+        '  "metrics": {\n    "상품금액": 98765.0,\n    "row_count": 7\n  }\n}\n',
+        '{"filter_type":"stat_ym","stat_ym":"202601","filtered_count":0,"filtered_sum":null}',
+        '{"filter_type":"stat_ym"',
+    ]
+    listed = list_snapshots(frame(spark, "row_count long, filter_stats_json string", [(50, text) for text in texts]))
+    assert list(map(tuple, listed.collect())) == [
+        ("stat_dt", "nested", {"row_count": 50, "filtered_count": 12, "상품금액": 98765, "metrics.row_count": 7}),
+        ("stat_ym", "flat", {"row_count": 50, "filtered_count": 0, "filtered_sum": None}),
+        (None, None, {"row_count": 50}),
+    ]
+
+
+def test_listed_tables_are_reconciled_by_their_latest_snapshots(spark, tmp_path):
+    def system(name: str, *rows: tuple) -> str:
+        fees = [(month, Decimal(fee)) for month, fee in rows]
+        frame(spark, "month string, fee decimal(9,4)", fees).write.parquet(str(tmp_path / name / "fees.parquet"))
+        return str(tmp_path / name)
+
+    source = system("old", ("202601", "1.001"), ("202602", "2"), ("202613", "9"))
+    tables = [["fees", "month", "month", ["fee"]], ["gone", "day"], ["fees", "typo"], ["fees", "month", "month"]]
+    validation.reconcile_listed_tables(spark, source, str(tmp_path), source, tables)
+    target = system("new", ("202601", "1.002"))
+    compared = validation.reconcile_listed_tables(spark, source, str(tmp_path), target, tables, seq=2)
+    assert_same_rows(
+        compared.selectExpr("month(stat_dt)", *compared.columns[3:]),
+        [
+            (1, "row_count", 3, 1, -2, "mismatch"),
+            (1, "filtered_count", 1, 1, 0, "match"),
+            (1, "filtered_sum", 1, 1, 0, "mismatch"),
+            (2, "row_count", 3, 1, -2, "mismatch"),
+            (2, "filtered_count", 1, 0, -1, "mismatch"),
+            (2, "filtered_sum", 2, None, None, "mismatch"),
+        ],
+    )
+    assert_same_rows(spark.read.parquet(str(tmp_path / "target/validation_summary")).select("seq"), [(1,), (2,)] * 2)
+    problems = spark.read.parquet(str(tmp_path / "list_problems")).drop("problem")
+    assert_same_rows(problems, [entry[:2] for entry in tables[1:]])
