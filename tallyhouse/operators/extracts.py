@@ -1,14 +1,20 @@
 """Comparing the extracts of a table that the source and the target system delivered."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from tallyhouse.functions.stats_json import METRIC_TYPE
 from tallyhouse.functions.text import named, trimmed
+from tallyhouse.functions.times import SECONDS_PER_DAY
 from tallyhouse.operators.skew import spread_join, top_per_group
 from tallyhouse.operators.snapshots import SIDES
+from tallyhouse.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 100_000
 
@@ -27,10 +33,13 @@ def _both_sides(rows: DataFrame) -> DataFrame:
 def compare_extracts(source: DataFrame, target: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """The rows that one extract has more often than the other, that many times, with their ``side``.
 
-    Both directions come from one signed count. Rows are compared by value, never by hash.
+    Both directions come from one signed count. Rows are compared by value, never by hash. Apart from the excluded
+    ones, both extracts must have the same columns, in any order.
     """
-    if unknown := set(exclude) - set(source.columns):
+    if unknown := set(exclude) - {*source.columns, *target.columns}:
         raise ValueError(f"cannot exclude unknown columns: {sorted(unknown)}")
+    if unmatched := set(source.columns).symmetric_difference(target.columns) - set(exclude):
+        raise ValueError(f"only one extract has the columns {sorted(unmatched)}; exclude them to compare the rest")
     compared = [named(name) for name in source.columns if name not in exclude]
     surplus = F.col("_surplus")
     unequal = (
@@ -48,7 +57,7 @@ def _repeated(rows: DataFrame, times: Column) -> DataFrame:
     """Repeat rows in chunks that are spread over the tasks, as one row may have very many copies."""
     remaining = F.explode(F.sequence(times, F.lit(1), F.lit(-COPIES_PER_CHUNK)))
     chunks = rows.withColumn("_remaining", remaining)
-    spread = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession))
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_remaining", F.lit(COPIES_PER_CHUNK)))))
 
 
@@ -92,25 +101,56 @@ def column_diffs(unequal: DataFrame, key: str) -> DataFrame:
     return paired.filter(~F.col("source_value").eqNullSafe(F.col("target_value")))
 
 
-def diff_causes(diffs: DataFrame, key: str) -> DataFrame:
-    """Count ``column_diffs`` by column and by the first conversion fault that explains them."""
-    source, target = F.col("source_value"), F.col("target_value")
-    before, after = (value.try_cast("decimal(38,6)") for value in (source, target))
-    cause = (
-        F.when(F.concat_ws("", source, target) == "", "null_or_empty")
-        .when(target.isNull(), "lost")
-        .when(source.isNull(), "filled_in")
-        .when(trimmed(source) == trimmed(target), "padding")
-        .when((before != after) & (F.abs(before - after) < 1), "rounding")
-        .when(source.startswith(target), "cut_off")
-        .when(target.rlike(_COMBINING) & ~source.rlike(_COMBINING), "decomposed")
-        .otherwise("other")
-    )
-    return diffs.groupBy("column_name", cause.alias("cause")).agg(
+def diff_causes(unequal: DataFrame, key: str) -> DataFrame:
+    """Count the changed values of paired ``unequal_keys`` by column and by the first fault that explains them."""
+    causes = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            _cause(*(F.col(side)[field.name] for side in SIDES), field.dataType).alias("cause"),
+        )
+        for field in unequal.schema["source"].dataType
+    ]
+    changes = unequal.filter(F.isnull("problem")).select(key, F.inline(F.array(*causes))).filter(F.isnotnull("cause"))
+    return changes.groupBy("column_name", "cause").agg(
         F.count("*").alias("changed_values"), F.min(key).alias(f"first_{key}")
     )
 
 
+def _cause(source: Column, target: Column, kind: DataType) -> Column:
+    """Why two values of a type differ; null if they do not."""
+    cause = F.when(source.eqNullSafe(target), None).when(F.concat_ws("", source, target) == "", "null_or_empty")
+    cause = cause.when(target.isNull(), "lost").when(source.isNull(), "filled_in")
+    match kind:
+        case StringType():
+            faults = {
+                "padding": trimmed(source) == trimmed(target),
+                "cut_off": source.startswith(target),
+                "decomposed": target.rlike(_COMBINING) & ~source.rlike(_COMBINING),
+            }
+        case NumericType():
+            before, after = (value.try_cast("decimal(37,10)") for value in (source, target))
+            faults = {"sign_flip": before == -after, "rounding": _is_rounded(before, after)}
+        case DateType():
+            faults = {"date_shift": F.abs(F.date_diff(target, source)) == 1}
+        case TimestampType() | TimestampNTZType():
+            seconds = F.abs((target - source).cast("decimal(18,6)"))
+            faults = {"rounding": seconds < 1, "zone_shift": (seconds % 900 == 0) & (seconds <= SECONDS_PER_DAY)}
+        case _:
+            faults = {}
+    for name, explains in faults.items():
+        cause = cause.when(explains, name)
+    return cause.otherwise("other")
+
+
+def _is_rounded(before: Column, after: Column) -> Column:
+    """Whether a number was rounded or truncated to a multiple of a power of ten, up to a million.
+
+    Zero is a multiple of them all, so it counts as a rounded value only up to a thousand.
+    """
+    error, units = F.abs(before - after), [Decimal(10) ** power for power in range(-9, 7)]
+    return reduce(or_, ((after % unit == 0) & (error < unit) for unit in units)) & ((after != 0) | (error < 1000))
+
+
 def side_totals(rows: DataFrame, by: str, amount: str) -> DataFrame:
     """Each side's row count and exact sum per value of ``by``, for a table or a stream."""
     return _side_by_side(_both_sides(rows), by, {"rows": F.lit(1)}, named(amount))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import extracts
 from tallyhouse.operators.snapshots import SIDES
 from tallyhouse.sources.folders import materialized, output_folder, temporary_folder
-from tallyhouse.sources.formats import CSV_EXTRACT
+from tallyhouse.sources.formats import CSV_EXTRACT, read_extract
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.tables import ReplaceTable
+from tallyhouse.sources.published import ReplaceTable
 
 
 def compare_extracts(
@@ -17,15 +17,17 @@ def compare_extracts(
     out_dir: str | None = None,
     exclude: tuple[str, ...] = ("loaded_at",),
     files: tuple[str, ...] = (),
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Store the rows in which the source's and the target's CSV extracts differ.
 
     ``files`` names the two headed extracts within ``data_dir``, which are then compared as text. Without
-    it, the extracts are first written from the slips table.
+    it, the extracts are first written from the slips table. ``line_breaks`` says whether values in the files hold
+    any, which spares looking for them.
     """
     out = output_folder(spark, out_dir)
     if files:
-        source, target = (CSV_EXTRACT.reader(spark).load(f"{data_dir}/{name}") for name in files)
+        source, target = (read_extract(spark, f"{data_dir}/{name}", line_breaks) for name in files)
     else:
         slips = _slips(spark, data_dir).filter(F.col("side").isin(*SIDES))
         stored = ReplaceTable(out / "slip_extracts_csv", ["side"], CSV_EXTRACT).store(slips)
@@ -44,7 +46,7 @@ def extract_column_diffs(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def extract_diff_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the changed values of each column by their likely cause, such as padding or rounding."""
-    return extracts.diff_causes(extracts.column_diffs(_unequal_slips(spark, data_dir), "slip_no"), "slip_no")
+    return extracts.diff_causes(_unequal_slips(spark, data_dir), "slip_no")
 
 
 def reconcile_extract_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,13 +43,21 @@ _COMBINING = r"'[\x{1100}-\x{11FF}\x{0300}-\x{036F}]'"
 EXTRACT_DIFF_CAUSES = f"""
     SELECT column_name,
         CASE WHEN coalesce(s, '') = coalesce(t, '') THEN 'null_or_empty' WHEN t IS NULL THEN 'lost'
-             WHEN s IS NULL THEN 'filled_in' WHEN {trimmed("s")} = {trimmed("t")} THEN 'padding'
-             WHEN nullif(abs(try_cast(s AS DECIMAL(37, 6)) - try_cast(t AS DECIMAL(37, 6))), 0) < 1 THEN 'rounding'
-             WHEN starts_with(s, t) THEN 'cut_off'
+             WHEN s IS NULL THEN 'filled_in'
+             WHEN column_name = 'stat_dt' THEN if(abs(s::DATE - t::DATE) = 1, 'date_shift', 'other')
+             WHEN column_name IN ('member_no', 'sales_amount', 'product_amount', 'purchase_count') THEN
+                 CASE WHEN s_cents = -t_cents THEN 'sign_flip'
+                      WHEN abs(s_cents - t_cents) < 10 ** if(t_cents = 0, 5, least(zeros, 8)) THEN 'rounding'
+                      ELSE 'other' END
+             WHEN {trimmed("s")} = {trimmed("t")} THEN 'padding' WHEN starts_with(s, t) THEN 'cut_off'
              WHEN regexp_matches(t, {_COMBINING}) AND NOT regexp_matches(s, {_COMBINING}) THEN 'decomposed'
              ELSE 'other' END AS cause,
         count(*) AS changed_values, min(slip_no) AS first_slip_no
-    FROM ({EXTRACT_COLUMN_DIFFS}) diffs(slip_no, column_name, s, t) GROUP BY ALL"""
+    FROM (SELECT *, (try_cast(s AS DECIMAL(30, 2)) * 100)::HUGEINT AS s_cents,
+              (try_cast(t AS DECIMAL(30, 2)) * 100)::HUGEINT AS t_cents,
+              length(regexp_extract(t_cents::VARCHAR, '0*$')) AS zeros
+          FROM ({EXTRACT_COLUMN_DIFFS}) diffs(slip_no, column_name, s, t))
+    GROUP BY ALL"""
 
 RECONCILE_EXTRACT_TOTALS = side_by_side(
     rows="count(*)",

@@ -1,13 +1,16 @@
 import random
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from tallyhouse.operators import extracts as operators
 from tallyhouse.plans import extracts
+from tallyhouse.session import settings
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.formats import CSV_EXTRACT
+from tallyhouse.sources.formats import CSV_EXTRACT, read_extract
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.tables import ReplaceTable
+from tallyhouse.sources.published import ReplaceTable
 from tests.support import assert_same_rows, frame, write_inputs
 
 
@@ -18,14 +21,14 @@ def test_any_text_survives_a_csv_extract(spark, tmp_path):
         return rng.choice([None, "".join(rng.choices(characters, k=rng.randrange(5)))])
 
     rows = [(text(), text(), text()) for _ in range(5_000)] + [("가" * 2_000_000, "", None)]
-    table = ReplaceTable(Folder(spark, tmp_path), file_format=CSV_EXTRACT)
+    table = ReplaceTable(Folder(spark, tmp_path / "t"), file_format=CSV_EXTRACT)
     assert_same_rows(table.store(frame(spark, "a string, b string, c string", rows)), rows)
 
 
 @pytest.mark.parametrize("name", ["slip_extracts", "bill_lines", "step_calls"])
 def test_every_type_survives_a_csv_extract(spark, odd_data, tmp_path, name):
     rows = read_input(spark, odd_data, name)
-    assert_same_rows(ReplaceTable(Folder(spark, tmp_path), file_format=CSV_EXTRACT).store(rows), rows)
+    assert_same_rows(ReplaceTable(Folder(spark, tmp_path / "t"), file_format=CSV_EXTRACT).store(rows), rows)
 
 
 def test_surplus_copies_are_returned_on_their_side(spark, monkeypatch):
@@ -54,3 +57,63 @@ def test_slips_that_cannot_be_paired_are_listed(spark, tmp_path):
     assert_same_rows(extracts.extract_column_diffs(spark, data, str(tmp_path)), [(4, "member_no", "1", None)])
     unpaired = ReplaceTable(Folder(spark, tmp_path / "unpaired_slips")).read()
     assert_same_rows(unpaired, [(1, "source_only"), (2, "target_only"), (3, "conflicting_rows")])
+
+
+def test_extracts_with_different_headers_are_refused_in_either_order(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("id\n1\n")
+    (tmp_path / "new.csv").write_text("id,extra\n1,x\n")
+    for files in (("old.csv", "new.csv"), ("new.csv", "old.csv")):
+        with pytest.raises(ValueError, match=r"only one extract has the columns \['extra'\]"):
+            extracts.compare_extracts(spark, str(tmp_path), exclude=(), files=files)
+        assert extracts.compare_extracts(spark, str(tmp_path), exclude=("extra",), files=files).isEmpty()
+
+
+@pytest.mark.parametrize("last", ["", "two\nlines", "old\rbreak"])
+def test_one_large_extract_is_split_between_tasks_unless_a_value_breaks_its_line(spark, tmp_path, last):
+    rows = [(str(number), 'say "가", ok') for number in range(20_000)] + [("last", last)]
+    lines = [f'{key},"{text.replace('"', '""')}"\r\n' for key, text in rows]
+    (tmp_path / "large.csv").write_bytes("".join(["key,text\r\n", *lines, "null,\r\n"]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        read = read_extract(spark, str(tmp_path / "large.csv")).selectExpr("*", "spark_partition_id()").collect()
+    assert_same_rows([row[:2] for row in read], [*rows, ("null", None)])
+    assert (len({row[2] for row in read}) > 5) == (not last)
+
+
+@pytest.mark.parametrize(
+    "kind, cases",
+    [
+        ("string", [("", None, "null_or_empty"), ("a", None, "lost"), (None, "a", "filled_in"), ("", " ", "padding")]),
+        ("string", [("120", "12", "cut_off"), ("가", "\u1100\u1161", "decomposed"), ("1.4", "1.0", "other")]),
+        ("long", [(120, 12, "other"), (5, -5, "sign_flip"), (1499, 1500, "rounding"), (5000, 0, "other")]),
+        (
+            "decimal(15,2)",
+            [
+                (Decimal("32900.00"), Decimal("32000.00"), "rounding"),
+                (Decimal("-0.45"), Decimal("-0.50"), "rounding"),
+                (Decimal("900.00"), Decimal("0.00"), "rounding"),
+                (Decimal("32900.00"), Decimal("31000.00"), "other"),
+            ],
+        ),
+        ("date", [(date(2026, 1, 1), date(2025, 12, 31), "date_shift"), (date(2026, 1, 2), date(2026, 2, 1), "other")]),
+        (
+            "timestamp_ntz",
+            [
+                (datetime(2026, 1, 1, 9), datetime(2026, 1, 1), "zone_shift"),
+                (datetime(2026, 1, 1, 0, 0, 0, 500), datetime(2026, 1, 1), "rounding"),
+                (datetime(2026, 1, 1, 0, 1), datetime(2026, 1, 1), "other"),
+            ],
+        ),
+    ],
+)
+def test_each_cause_of_a_changed_value_is_told_by_its_type(spark, kind, cases):
+    columns = ", ".join(f"c{number} {kind}" for number in range(len(cases)))
+    source, target, causes = zip(*cases, strict=True)
+    rows = frame(spark, f"id long, side string, {columns}", [(7, "source", *source), (7, "target", *target)])
+    found = operators.diff_causes(operators.unequal_keys(rows, "id", rows.columns[2:]), "id")
+    assert_same_rows(found, [(f"c{number}", cause, 1, 7) for number, cause in enumerate(causes)])
+
+
+def test_all_changed_amounts_and_dates_of_the_stored_slips_are_explained(spark, data_root):
+    causes = extracts.extract_diff_causes(spark, str(data_root / "sf0.1")).select("column_name", "cause")
+    changed = causes.filter("column_name IN ('sales_amount', 'stat_dt')")
+    assert_same_rows(changed, [("sales_amount", "rounding"), ("stat_dt", "date_shift")])
