@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import each
@@ -16,7 +16,7 @@ from tallyhouse.functions.times import (
     wall_clock,
 )
 from tallyhouse.operators.skew import spread_join, top_per_group, with_preceding
-from tallyhouse.operators.steps import COUNTERS, FAILED, FINAL_STEP, RUN_KEY, run_date
+from tallyhouse.operators.steps import COUNTERS, FAILED, FINAL_STEP, RUN_KEY, counter_total, run_date
 from tallyhouse.sources.folders import materialized
 
 PERCENTILES = (50, 95, 99)
@@ -48,20 +48,40 @@ def partition_totals(detail: DataFrame) -> DataFrame:
     )
 
 
-def stalled_runs(runs: DataFrame, latest_runs: DataFrame, as_of: datetime | str, silent_for: timedelta) -> DataFrame:
+def log_table_totals(summary: DataFrame, detail: DataFrame, new_from: datetime | str) -> DataFrame:
+    """Control totals per table and ``run_date`` of a log, and whether the calls since ``new_from`` touched the date."""
+
+    def totals(rows: DataFrame, moved: Column, *more: Column) -> DataFrame:
+        return rows.groupBy("run_date").agg(
+            F.struct(
+                F.count("*").alias("stored_rows"),
+                F.count_distinct("program_id").alias("programs"),
+                F.count_if(F.col("result_code") == FAILED).alias("failed_rows"),
+                F.sum(moved).alias("row_total"),
+            ),
+            *more,
+        )
+
+    is_new = F.col("called_at") >= wall_clock(new_from)
+    action = F.when(F.bool_and(is_new), "added").when(F.bool_or(is_new), "changed").otherwise("kept")
+    runs = totals(summary, counter_total()).toDF("run_date", "summary")
+    calls = totals(detail, F.col("row_count"), action).toDF("run_date", "detail", "action")
+    tables = runs.join(calls, "run_date", "full").unpivot(["run_date", "action"], None, "log_table", "totals")
+    return tables.select("log_table", "run_date", "totals.*", "action")
+
+
+def stalled_runs(runs: DataFrame, as_of: datetime | str, silent_for: timedelta) -> DataFrame:
     """Of ``run_facts``, the runs that neither ended nor failed and have been silent for too long.
 
     A run is ``superseded`` if its program has started again since, so that nobody needs to rerun it.
     """
     now = wall_clock(as_of)
     stalled = (F.col("highest_step") < FINAL_STEP) & ~F.col("last_failed") & (F.col("last_seen") < now - silent_for)
-    newest = latest_runs.select("program_id", F.col("run_start").alias("newest_start"))
-    return spread_join(runs.filter(stalled), newest, ["program_id"]).select(
-        *RUN_KEY,
-        "call_count",
-        "step_no",
-        "step_name",
-        "last_seen",
+    shown = [*RUN_KEY, "call_count", "step_no", "step_name", "last_seen"]
+    runs = materialized(runs.select(*shown, stalled.alias("stalled")))
+    newest = runs.groupBy("program_id").agg(F.max("run_start").alias("newest_start"))
+    return spread_join(runs.filter("stalled"), newest, ["program_id"]).select(
+        *shown,
         quotient(seconds_between(F.col("last_seen"), now), SECONDS_PER_HOUR).alias("silent_hours"),
         (F.col("newest_start") > F.col("run_start")).alias("superseded"),
     )

@@ -76,9 +76,14 @@ def _parsed_times() -> dict[str, Column]:
     return {name: checked_compact_time(F.col(name)) for name in _TIMES}
 
 
+def check_calls(calls: DataFrame) -> DataFrame:
+    """Add each raw call's ``reason`` for rejection, if it has not been checked yet."""
+    return calls if "reason" in calls.columns else calls.withColumn("reason", reject_reason())
+
+
 def reject_steps(calls: DataFrame) -> DataFrame:
     """The malformed calls, once each, with all their fields and a ``reason``."""
-    return distinct_calls(calls.withColumn("reason", reject_reason()).filter(F.isnotnull("reason")))
+    return distinct_calls(check_calls(calls).filter(F.isnotnull("reason")))
 
 
 def run_date() -> Column:
@@ -89,7 +94,7 @@ def run_date() -> Column:
 def parse_calls(calls: DataFrame) -> DataFrame:
     """The well-formed calls, repeats included, with typed times and row count and their ``run_date``."""
     typed = {"row_count": F.col("row_count").try_cast("long"), "round_no": F.coalesce("round_no", F.lit(" "))}
-    well_formed = calls.filter(reject_reason().isNull())
+    well_formed = check_calls(calls).filter(F.isnull("reason")).drop("reason")
     return well_formed.withColumns(_parsed_times() | typed).withColumn("run_date", run_date())
 
 
@@ -243,7 +248,7 @@ def program_catalog(calls: DataFrame) -> DataFrame:
 def call_timings(calls: DataFrame, procedure_name: str = "sp_log") -> DataFrame:
     """How long the log took to answer each call, and why it refused the call if it did."""
     started, ended, step = F.col("called_at"), F.col("returned_at"), F.col("step_no")
-    return distinct_calls(calls.withColumn("reason", reject_reason())).select(
+    return distinct_calls(check_calls(calls)).select(
         "call_seq",
         F.lit(procedure_name).alias("procedure_name"),
         started.alias("started_at"),

@@ -6,18 +6,21 @@ are offered again are recognised by their number, so no call is lost or counted
 """
 
 from collections.abc import Callable
+from datetime import date, timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import day
 from tallyhouse.operators.changes import replace_by_key
-from tallyhouse.operators.run_summary import merge_run_log, update_run_log
-from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.run_summary import SUMMARY_COLUMNS, merge_run_log, update_run_log
 from tallyhouse.operators.staged_runs import is_closed, remember_runs, staged_runs
 from tallyhouse.operators.steps import (
     DETAIL_SCHEMA,
     RUN_KEY,
     buffered_detail,
+    check_calls,
     direct_detail,
     parse_calls,
     prepare_steps,
@@ -28,11 +31,33 @@ from tallyhouse.operators.steps import (
 )
 from tallyhouse.session import concurrently
 from tallyhouse.sources.folders import Folder, materialized, temporary_folder
-from tallyhouse.sources.tables import AppendTable, ReplaceTable, UpsertTable, append_rows
+from tallyhouse.sources.published import Journal, PartitionedTable
+from tallyhouse.sources.tables import AppendTable, UpsertTable, VersionedTable, append_rows, conformed
+
+
+class Delivery:
+    """Raw calls offered to the log, and the bounds below which stored rows cannot concern them."""
+
+    def __init__(self, calls: DataFrame):
+        self.calls = calls
+
+    def not_yet_in(self, table: AppendTable, rows: DataFrame) -> DataFrame:
+        """Of rows made from the calls, those that the table lacks. File statistics rule out its lower numbers."""
+        if not table.batches():
+            return rows
+        return _unlogged(rows, table.read().filter(F.col("call_seq") >= F.lit(self._lowest.call_seq)))
+
+    def since_oldest_run(self) -> Column:
+        return _since(self._lowest.run_day)
+
+    @cached_property
+    def _lowest(self) -> Row:
+        run_day = F.when(F.isnull("reason"), F.left("run_start", F.lit(8)))
+        return check_calls(self.calls).agg(F.min("call_seq").alias("call_seq"), F.min(run_day).alias("run_day")).first()
 
 
 class RunLog:
-    """The log's tables in one folder. A folder has one writer and keeps to one way of loading."""
+    """The log's tables in one folder, a batch per load. A folder has one writer and keeps to one way of loading."""
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
@@ -40,27 +65,37 @@ class RunLog:
         self.detail = AppendTable(folder / "step_detail")
         self.summary = UpsertTable(folder / "run_summary", [*RUN_KEY, "run_date"])
         self.closed_runs = AppendTable(folder / "closed_runs")
-        self.open_runs = ReplaceTable(folder / "open_runs")
+        self.open_runs = VersionedTable(folder / "open_runs")
+        self.memory = UpsertTable(folder / "run_memory", [*RUN_KEY, "run_date", "step_no"])
 
-    def set_aside(self, calls: DataFrame) -> None:
-        """Quarantine the malformed calls, with all their fields and the reason."""
-        self.quarantine.commit(not_yet_in(self.quarantine, reject_steps(calls), calls))
+    def append_direct_detail(self, delivery: Delivery) -> None:
+        steps, logged = delivery.not_yet_in(self.detail, prepare_steps(delivery.calls)), None
+        if self.detail.batches():
+            # The summary knows the same runs in far fewer rows, unless the last load stopped before it got there.
+            level = (table for table in (self.summary, self.memory) if not self.detail.batches_not_in(table))
+            logged = next(level, self.detail).read().filter(delivery.since_oldest_run())
+        self._append(direct_detail(steps, run_openers(delivery.calls, logged)))
 
-    def append_direct_detail(self, calls: DataFrame) -> None:
-        logged = self.detail.read().filter(_since_oldest_run(parse_calls(calls))) if self.detail.batches() else None
-        detail = direct_detail(not_yet_in(self.detail, prepare_steps(calls), calls), run_openers(calls, logged))
-        append_rows(self.detail, detail, DETAIL_SCHEMA)
+    def append_buffered_detail(self, delivery: Delivery) -> None:
+        self._append(buffered_detail(delivery.not_yet_in(self.detail, prepare_steps(delivery.calls))))
 
-    def append_buffered_detail(self, calls: DataFrame) -> None:
-        append_rows(self.detail, buffered_detail(not_yet_in(self.detail, prepare_steps(calls), calls)), DETAIL_SCHEMA)
+    def _append(self, detail: DataFrame) -> None:
+        """Files are sorted by run, so that readers can skip most of even a backfill's batch by date."""
+        append_rows(self.detail, detail.sortWithinPartitions("run_date", *RUN_KEY), DETAIL_SCHEMA)
 
-    def receive(self, calls: DataFrame, append_detail: Callable[[DataFrame], None]) -> None:
+    def receive(self, calls: DataFrame, append_detail: Callable[[Delivery], None]) -> None:
         """Put every new call in the quarantine or, by one of the two methods above, in the detail table."""
-        concurrently(self.spark, lambda: self.set_aside(calls), lambda: append_detail(calls))
+        delivery = Delivery(calls)
+        concurrently(self.spark, lambda: set_aside(self.quarantine, delivery), lambda: append_detail(delivery))
+
+    def _receive_directly(self, calls: DataFrame) -> None:
+        """This reads the calls three or four times, so they are checked once beforehand."""
+        with temporary_folder(self.spark) as scratch:
+            self.receive(materialized(check_calls(calls), scratch), self.append_direct_detail)
 
     def load_direct(self, calls: DataFrame) -> None:
         """Log calls one after another: insert new runs into the summary and update known ones."""
-        self.receive(calls, self.append_direct_detail)
+        self._receive_directly(calls)
         self.upsert_summary(update_run_log)
 
     def flush(self, calls: DataFrame) -> None:
@@ -70,7 +105,7 @@ class RunLog:
 
     def load_staged(self, calls: DataFrame) -> None:
         """Log calls through the table of open runs, from which final calls move rows to the closed ones."""
-        self.receive(calls, self.append_direct_detail)
+        self._receive_directly(calls)
         for batch in self.detail.batches_not_in(self.open_runs):
             with temporary_folder(self.spark) as scratch:
                 rows = materialized(self._staged_rows(batch, scratch), scratch)
@@ -88,38 +123,90 @@ class RunLog:
                 self.closed_runs.commit(self._staged_rows(batch, scratch).filter(is_closed()), batch)
 
     def _staged_rows(self, batch: int, scratch: Folder) -> DataFrame:
+        """Continue the batch's runs from the memory table and bring that up to date. No earlier detail is read."""
         steps, memory = step_records(self.detail.read_batch(batch)), None
         if batch > 0:
-            earlier = self.detail.history().filter(F.col("batch") < batch).filter(_since_oldest_run(steps))
-            continued = spread_join(earlier, steps.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
-            memory = remember_runs(step_records(continued), F.col("batch"))
-        return staged_runs(steps, memory, batch, scratch=scratch)
+            continued = self.memory.read(only=steps.select(*RUN_KEY).distinct(), before=batch)
+            memory = materialized(continued.filter(_since_oldest(steps)).drop("run_date", "changed_in"), scratch)
+        remembered = remember_runs(steps, batch, memory).withColumn("run_date", run_date())
+        rows, _ = concurrently(
+            self.spark,
+            lambda: staged_runs(steps, memory, batch, scratch=scratch),
+            lambda: self.memory.commit(remembered, batch),
+        )
+        return rows
 
     def upsert_summary(self, fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Bring the summary level with the detail table, by a function of the stored runs and new steps."""
         for batch in self.detail.batches_not_in(self.summary):
             steps = step_records(self.detail.read_batch(batch))
-            stored = self.summary.read().filter(_since_oldest_run(steps)) if batch > 0 else None
+            stored = self.summary.read().filter(_since_oldest(steps)) if batch > 0 else None
             self.summary.commit(fold(stored, steps).withColumn("run_date", run_date()), batch)
 
 
-def not_yet_in(table: AppendTable, rows: DataFrame, calls: DataFrame) -> DataFrame:
-    """Of rows made from the calls, those whose ``call_seq`` the table lacks.
+class DailyRunLog:
+    """The direct log as two plain tables with a partition per ``run_date``, their files sorted by run.
 
-    Stored calls below the lowest new number are not read, as file statistics rule them out. An anti join
-    would be moved ahead of dropping the copies of a call, and send them all to one task.
+    A load changes both tables or neither. It reads and writes only the dates that it has calls for: their detail
+    gains files, and their summary is written anew.
     """
-    if not table.batches():
-        return rows
-    lowest = calls.agg(F.min("call_seq")).first()[0]
-    stored = table.read().filter(F.col("call_seq") >= F.lit(lowest)).select("call_seq", F.lit(True).alias("stored"))
+
+    def __init__(self, folder: Folder):
+        self.spark = folder.spark
+        self.quarantine = AppendTable(folder / "rejected_calls")
+        self._journal = Journal(folder, "changes")
+        self.detail = PartitionedTable(folder / "step_detail", "run_date", [*RUN_KEY, "call_seq"], self._journal)
+        self.summary = PartitionedTable(folder / "run_summary", "run_date", RUN_KEY, self._journal)
+
+    def load(self, calls: DataFrame) -> None:
+        """Log the calls that are not logged yet, as ``RunLog.load_direct`` does."""
+        with self._journal.change(), temporary_folder(self.spark) as scratch:
+            calls = materialized(check_calls(calls), scratch)
+            steps, stored = prepare_steps(calls), None
+            if self.summary.partitions():
+                offered = _on_dates_of(parse_calls(calls))
+                steps = _unlogged(steps, self.detail.read(DETAIL_SCHEMA).filter(offered))
+                stored = self.summary.read().filter(offered)
+            detail = materialized(conformed(direct_detail(steps, run_openers(calls, stored)), DETAIL_SCHEMA), scratch)
+            runs = update_run_log(stored, step_records(detail)).drop("action")
+            if stored is not None:
+                touched = stored.filter(_on_dates_of(detail)).select(*SUMMARY_COLUMNS)
+                runs = replace_by_key(touched, detail, RUN_KEY, runs).select(*SUMMARY_COLUMNS)
+            concurrently(
+                self.spark,
+                lambda: set_aside(self.quarantine, Delivery(calls)),
+                lambda: self.detail.append(detail),
+                lambda: self.summary.commit(runs.withColumn("run_date", run_date())),
+            )
+
+    def expire(self, as_of: date | str, days: int) -> None:
+        """Take the dates more than ``days`` before ``as_of`` out of both tables."""
+        first_kept = date.fromisoformat(str(as_of)) - timedelta(days)
+        for table in (self.detail, self.summary):
+            table.retire(lambda run_day: date.fromisoformat(run_day) < first_kept)
+
+
+def set_aside(quarantine: AppendTable, delivery: Delivery) -> None:
+    """Quarantine the malformed calls once each, with all their fields and the reason."""
+    quarantine.commit(delivery.not_yet_in(quarantine, reject_steps(delivery.calls)))
+
+
+def _unlogged(rows: DataFrame, logged: DataFrame) -> DataFrame:
+    """An anti join would be moved ahead of dropping the copies of a call, and send them all to one task."""
+    stored = logged.select("call_seq", F.lit(True).alias("stored"))
     return rows.join(stored, "call_seq", "left").filter(F.isnull("stored")).drop("stored")
 
 
-def _since_oldest_run(steps: DataFrame) -> Column:
-    """A filter that spares reading the stored runs that began before any of these.
+def _since(oldest: date | str | None) -> Column:
+    """A filter that spares reading older runs. It tests the date, as Spark has no statistics for wall-clock times."""
+    return F.col("run_date") >= day(oldest) if oldest else F.lit(False)
 
-    It tests the date because Spark does not use file statistics for wall-clock times.
-    """
-    oldest = steps.agg(F.min("run_date").cast("string")).first()[0]
-    return F.col("run_date") >= F.lit(oldest).cast("date")
+
+def _since_oldest(steps: DataFrame) -> Column:
+    return _since(steps.agg(F.min("run_date")).first()[0])
+
+
+def _on_dates_of(rows: DataFrame) -> Column:
+    """A filter that prunes all partitions but those of the rows, of which there is at most one per calendar day."""
+    dates = rows.agg(F.to_json(F.collect_set("run_date"))).first()[0]
+    return F.array_contains(F.from_json(F.lit(dates), "array<date>"), F.col("run_date"))

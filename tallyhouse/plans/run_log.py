@@ -1,5 +1,7 @@
 """Jobs that load the calls of load programs into the run log and maintain its tables."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,12 @@ from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators import changes, monitoring, staged_runs, step_buffers, steps
 from tallyhouse.operators import run_summary as summaries
 from tallyhouse.operators.run_summary import SUMMARY_COLUMNS
-from tallyhouse.operators.steps import DETAIL_COLUMNS, RUN_KEY, STEP_COLUMNS
+from tallyhouse.operators.steps import DETAIL_COLUMNS, DETAIL_SCHEMA, RUN_KEY, STEP_COLUMNS
 from tallyhouse.plans.defaults import LAST_BUSINESS_DATE, NEW_BATCH_FROM
-from tallyhouse.plans.log_tables import RunLog
-from tallyhouse.sources.folders import output_folder
+from tallyhouse.plans.log_tables import DailyRunLog, Delivery, RunLog, set_aside
+from tallyhouse.sources.folders import Folder, output_folder
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.tables import PartitionedTable, ReplaceTable
+from tallyhouse.sources.published import PartitionedTable, ReplaceTable
 
 
 def run_log_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,6 +58,22 @@ def merge_run_log(
     return _summary_with_action(log)
 
 
+def maintain_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    new_from: str = NEW_BATCH_FROM,
+    as_of: str = LAST_BUSINESS_DATE,
+    days: int = 730,
+) -> DataFrame:
+    """Load the earlier and the new calls into a log stored by date, expire old dates, and total the remaining ones."""
+    log = DailyRunLog(output_folder(spark, out_dir) / "daily_log")
+    for calls in _split(_calls(spark, data_dir), new_from):
+        log.load(calls)
+    log.expire(as_of, days)
+    return monitoring.log_table_totals(log.summary.read(), log.detail.read(), new_from)
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the direct summary from all calls without touching the stored log, to audit or recover it."""
     return summaries.run_summary(_steps(spark, data_dir))
@@ -87,7 +105,7 @@ def run_log_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the calls that cannot be logged, each with the reason."""
     log = RunLog(output_folder(spark, out_dir) / "direct_log")
-    log.set_aside(_calls(spark, data_dir))
+    set_aside(log.quarantine, Delivery(_calls(spark, data_dir)))
     return log.quarantine.read().select("call_seq", *RUN_KEY, "reason")
 
 
@@ -104,14 +122,14 @@ def prepare_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def step_detail_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a detail row for every call that is not logged yet, and return the detail table."""
     log = RunLog(output_folder(spark, out_dir) / "direct_log")
-    log.append_direct_detail(_calls(spark, data_dir))
+    log.append_direct_detail(Delivery(_calls(spark, data_dir)))
     return log.detail.read().select(*DETAIL_COLUMNS)
 
 
 def step_detail_buffered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the detail rows of a flush for the calls not logged yet, and return the detail table."""
     log = RunLog(output_folder(spark, out_dir) / "buffered_log")
-    log.append_buffered_detail(_calls(spark, data_dir))
+    log.append_buffered_detail(Delivery(_calls(spark, data_dir)))
     return log.detail.read().select(*DETAIL_COLUMNS)
 
 
@@ -135,20 +153,33 @@ def call_timings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def write_partitioned_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the detail log by run date, clustered by run, and return each stored date's totals."""
-    table = PartitionedTable(output_folder(spark, out_dir) / "daily_step_detail", "run_date", [*RUN_KEY, "call_seq"])
-    table.commit(_dated_detail(spark, data_dir))
+    table = _daily_detail(output_folder(spark, out_dir))
+    table.commit(_dated_detail(_calls(spark, data_dir)))
     return monitoring.partition_totals(table.read())
 
 
 def retain_recent(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = LAST_BUSINESS_DATE, days: int = 730
 ) -> DataFrame:
-    """Write the part of the detail log that is within the retention period; runs stay or go whole."""
-    table = ReplaceTable(output_folder(spark, out_dir) / "retained_step_detail")
-    retained = table.store(changes.retain_recent(_dated_detail(spark, data_dir), "run_date", as_of, days))
+    """Write the part of the detail log that is within the retention period; runs stay or go whole.
+
+    The log is the one that ``write_partitioned_log`` stored in ``out_dir``, of which no expired date is read. Without
+    one it is built from the calls, and the scan already leaves out those of expired runs.
+    """
+    out = output_folder(spark, out_dir)
+    if (stored := _daily_detail(out)).partitions():
+        detail = stored.read(DETAIL_SCHEMA).select(*DETAIL_COLUMNS, "run_date")
+    else:
+        first_kept = (date.fromisoformat(as_of) - timedelta(days)).isoformat().replace("-", "")
+        detail = _dated_detail(_calls(spark, data_dir).filter(F.col("run_start") >= first_kept))
+    retained = ReplaceTable(out / "retained_step_detail").store(changes.retain_recent(detail, "run_date", as_of, days))
     return retained.select("call_seq", *RUN_KEY, "run_date", "age_days")
 
 
+def _daily_detail(out: Folder) -> PartitionedTable:
+    return PartitionedTable(out / "daily_step_detail", "run_date", [*RUN_KEY, "call_seq"])
+
+
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "step_calls")
 
@@ -162,8 +193,8 @@ def _split(calls: DataFrame, new_from: str) -> tuple[DataFrame, DataFrame]:
     return calls.filter(~is_new), calls.filter(is_new)
 
 
-def _dated_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    detail = steps.direct_detail(_steps(spark, data_dir), steps.run_openers(_calls(spark, data_dir)))
+def _dated_detail(calls: DataFrame) -> DataFrame:
+    detail = steps.direct_detail(steps.prepare_steps(calls), steps.run_openers(calls))
     return detail.select(*DETAIL_COLUMNS, "run_date")
 
 

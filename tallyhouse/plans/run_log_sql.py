@@ -142,3 +142,16 @@ RETAIN_RECENT = f"""
     WITH {STEPS} SELECT call_seq, program_id, run_start, run_start::DATE AS run_date,
         DATE '2026-03-31' - run_start::DATE AS age_days
     FROM steps WHERE run_start >= TIMESTAMP '2024-03-31'"""
+
+MAINTAIN_RUN_LOG = f"""
+    WITH {STEPS},
+    stored AS (
+        SELECT 'summary' AS log_table, run_start::DATE AS run_date, program_id, result_code, {_TOTAL} AS moved
+        FROM ({UPDATE_RUN_LOG})
+        UNION ALL SELECT 'detail', run_start::DATE, program_id, result_code, coalesce(row_count, 0) FROM steps),
+    dates AS (
+        SELECT run_start::DATE AS run_date, if(min(is_new), 'added', if(max(is_new), 'changed', 'kept')) AS action
+        FROM steps GROUP BY ALL)
+    SELECT log_table, run_date, count(*) AS stored_rows, count(DISTINCT program_id) AS programs,
+        count(*) FILTER (result_code = '99') AS failed_rows, sum(moved)::BIGINT AS row_total, action
+    FROM stored JOIN dates USING (run_date) WHERE run_date >= DATE '2024-03-31' GROUP BY ALL"""

@@ -16,7 +16,8 @@ from tallyhouse.operators.billing import ITEM_KEY, STATUS_COLUMNS
 from tallyhouse.operators.extracts import side_totals
 from tallyhouse.operators.run_summary import SUMMARY_COLUMNS, extend_run_summary
 from tallyhouse.operators.steps import DETAIL_COLUMNS, prepare_steps
-from tallyhouse.plans.log_tables import RunLog, not_yet_in
+from tallyhouse.plans.item_tables import ItemStatus
+from tallyhouse.plans.log_tables import Delivery, RunLog
 from tallyhouse.session import concurrently
 from tallyhouse.sources.folders import materialized, output_folder, temporary_folder
 from tallyhouse.sources.inputs import read_inputs
@@ -65,7 +66,7 @@ def stream_hourly_errors(
     counted, hours = AppendTable(out / "counted_calls"), UpsertTable(out / "hourly_errors", monitoring.HOUR_KEY)
 
     def add_calls(calls: DataFrame, _: int) -> None:
-        counted.commit(not_yet_in(counted, monitoring.hourly_contributions(prepare_steps(calls)), calls))
+        counted.commit(Delivery(calls).not_yet_in(counted, monitoring.hourly_contributions(prepare_steps(calls))))
         for batch in counted.batches_not_in(hours):
             stored = hours.read() if batch > 0 else None
             hours.commit(monitoring.add_hourly_errors(stored, counted.read_batch(batch)), batch)
@@ -124,7 +125,7 @@ def stream_billing_rollup(
 ) -> DataFrame:
     """Keep the bill item status current as loads of lines arrive, upserting the items that they touch."""
     out = output_folder(spark, out_dir) / "stream_billing_rollup"
-    items = UpsertTable(out / "bill_item_totals", ITEM_KEY)
+    status = ItemStatus(out)
     with temporary_folder(spark) as scratch:
         headers, credit = read_inputs(spark, data_dir, "bill_headers", "credit_items")
         accounts, billable = concurrently(
@@ -134,11 +135,10 @@ def stream_billing_rollup(
         )
 
         def add_lines(lines: DataFrame, batch: int) -> None:
-            stored = items.read() if batch > 0 else None
-            items.commit(billing.merge_item_totals(stored, lines, accounts, billable), batch)
+            status.upsert(billing.billable_totals(lines, accounts, billable), batch)
 
         Feed("bill_lines", data_dir, out, inbox).catch_up(add_lines)
-    return items.read().select(*ITEM_KEY, *STATUS_COLUMNS)
+    return status.totals.read().select(*ITEM_KEY, *STATUS_COLUMNS)
 
 
 def stream_reconcile_totals(

@@ -1,5 +1,6 @@
 import random
-from datetime import date
+import re
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +10,19 @@ from tallyhouse.operators.run_summary import SUMMARY_COLUMNS
 from tallyhouse.operators.staged_runs import staged_runs
 from tallyhouse.operators.steps import DETAIL_COLUMNS, STEP_COLUMNS, prepare_steps
 from tallyhouse.plans import run_log, run_log_sql
-from tallyhouse.plans.log_tables import RunLog
+from tallyhouse.plans.log_tables import DailyRunLog, RunLog
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import read_input
 from tests.models import STAGED_COLUMNS, erratic_calls, staged_rows
-from tests.support import assert_matches_sql, assert_same_rows, call, stop_at_commit, table, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    call,
+    executed_plans,
+    stop_at_commit,
+    table,
+    write_inputs,
+)
 
 # Runs as calls of (step, inserted rows, error), and their rows of (rows, result, finished) per way of logging.
 RUNS = {
@@ -108,8 +117,8 @@ def test_writing_a_date_again_replaces_only_that_date(spark, tmp_path):
     run_log.write_partitioned_log(spark, first, str(out))
     totals = run_log.write_partitioned_log(spark, second, str(out)).select("run_date", "detail_rows")
     assert_same_rows(totals, [(date(2026, 1, 1), 40), (date(2026, 1, 2), 5), (date(2026, 1, 3), 1)])
-    files = list(out.glob("daily_step_detail/*/run_date=*/*.parquet"))
-    assert files
+    files = list(out.glob("daily_step_detail/run_date=*/*.parquet"))
+    assert files and spark.read.parquet(str(out / "daily_step_detail")).count() == 46
     for path in files:
         keys = [(row["program_id"], row["run_start"]) for row in pq.ParquetFile(path).read().to_pylist()]
         assert keys == sorted(keys)
@@ -120,3 +129,68 @@ def test_retention_keeps_the_boundary_day_and_the_future(spark, tmp_path):
     data = write_inputs(tmp_path, step_calls=[call(number, run_start=start) for number, start in enumerate(starts)])
     retained = run_log.retain_recent(spark, data, as_of="2026-01-10", days=2)
     assert_same_rows(retained.select("call_seq", "age_days"), [(1, 2), (2, -1)])
+
+
+def test_retention_reads_no_expired_rows(spark, tmp_path):
+    data = write_inputs(tmp_path, step_calls=[call(1, run_start="20200101000000"), call(2)])
+    with executed_plans(spark) as plans:
+        run_log.retain_recent(spark, data)
+    scans = [line for plan in plans for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert scans and all("GreaterThanOrEqual(run_start,20240331)" in scan for scan in scans)
+
+    run_log.write_partitioned_log(spark, data, str(tmp_path))
+    # A file that must not be read is corrupted for the test.
+    next(tmp_path.glob("daily_step_detail/run_date=2020-01-01/*.parquet")).write_bytes(b"not parquet")
+    assert_same_rows(run_log.retain_recent(spark, "unused", str(tmp_path)).select("call_seq"), [(2,)])
+
+
+def test_a_staged_load_reads_no_earlier_detail_to_continue_a_run(spark, tmp_path):
+    log = RunLog(Folder(spark, tmp_path))
+    for calls in ([call(1, 1, 10)], [call(2, 2, 5)], [call(3, 999, 1)]):
+        log.receive(table(spark, "step_calls", calls), log.append_buffered_detail)
+        with executed_plans(spark) as plans:
+            log.close_runs()
+    assert set(re.findall(r"/step_detail([^]]*)]", "".join(plans))) == {"/batch=2"}
+    assert_same_rows(log.closed_runs.read().select("call_seq", "insert_count"), [(3, 16)])
+
+
+def test_a_direct_load_checks_its_calls_once(spark, small_data, tmp_path):
+    for _ in range(2):
+        with executed_plans(spark) as plans:
+            run_log.run_log_direct(spark, small_data, str(tmp_path))
+        assert "".join(plans).count("step_calls.parquet") == 1
+
+
+def test_the_daily_log_changes_only_touched_dates_and_expires_old_ones(spark, tmp_path):
+    def on(day: int, number: int, *fields, late: bool = False) -> dict:
+        return call(number, *fields, run_start=f"2026010{day}000000", called_at=datetime(2026, 3 if late else 1, 1))
+
+    earlier = [on(1, 1), on(2, 2, 1, 10), on(3, 3, 1, 10), on(3, 4, 1000), on(3, 7) | {"program_id": "other"}]
+    later = [on(3, 5, 2, 5, "E", late=True), on(4, 6, 1, 1, late=True) | {"dml_kind": "U"}]
+    log, stored = DailyRunLog(Folder(spark, tmp_path / "daily_log")), tmp_path / "daily_log"
+    log.load(table(spark, "step_calls", earlier))
+    untouched = set(stored.glob("*/run_date=2026-01-02/*.parquet"))
+
+    data = write_inputs(tmp_path, step_calls=earlier + later + later)
+    for _ in range(2):
+        totals = run_log.maintain_run_log(spark, data, str(tmp_path), as_of="2026-01-03", days=1)
+        assert_same_rows(
+            totals,
+            [
+                ("summary", date(2026, 1, 2), 1, 1, 0, 10, "kept"),
+                ("detail", date(2026, 1, 2), 1, 1, 0, 10, "kept"),
+                ("summary", date(2026, 1, 3), 2, 2, 1, 15, "changed"),
+                ("detail", date(2026, 1, 3), 3, 2, 1, 15, "changed"),
+                ("summary", date(2026, 1, 4), 1, 1, 0, 0, "added"),
+                ("detail", date(2026, 1, 4), 1, 1, 0, 1, "added"),
+            ],
+        )
+    assert len(untouched) == 2 and set(stored.glob("*/run_date=2026-01-02/*.parquet")) == untouched
+    assert sorted(row.call_seq for row in spark.read.parquet(str(stored / "step_detail")).collect()) == [2, 3, 5, 6, 7]
+    assert_same_rows(log.quarantine.read().select("call_seq", "reason"), [(4, "step")])
+
+
+def test_the_daily_summary_equals_the_one_stored_by_batch(spark, odd_data, tmp_path):
+    run_log.maintain_run_log(spark, odd_data, str(tmp_path), days=100_000)
+    daily = spark.read.parquet(str(tmp_path / "daily_log" / "run_summary")).select(*SUMMARY_COLUMNS)
+    assert_matches_sql(daily, odd_data, f"SELECT * EXCLUDE action FROM ({run_log_sql.UPDATE_RUN_LOG})")
