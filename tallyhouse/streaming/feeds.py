@@ -1,5 +1,6 @@
 """Where a stream's files come from: an inbox that others fill, or a stored table replayed in deliveries."""
 
+import logging
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -15,7 +16,9 @@ from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import SCHEMAS, input_path, read_input
 from tallyhouse.sources.tables import AppendTable, BatchTable
 
-DELIVERIES = 3
+log = logging.getLogger(__name__)
+
+MIN_DELIVERIES = 3
 MAX_BATCH_BYTES = 64 << 30
 
 
@@ -63,10 +66,13 @@ class Feed:
         try:
             running.processAllAvailable()
             for delivery in deliveries:
-                delivery.move_to(source / delivery.path.rpartition("/")[2])
+                delivery.move_to(source / delivery.name)
                 # The first wait may be ended by a listing of the folder that began before the move.
                 running.processAllAvailable()
                 running.processAllAvailable()
+            states = (state for batch in running.recentProgress for state in batch.stateOperators)
+            if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+                log.warning("%d row(s) of %s came out of order, too late to be counted", dropped, self.table)
         finally:
             running.stop()
 
@@ -76,26 +82,27 @@ class Feed:
         if self.inbox:
             return Folder(spark, self.inbox), {"maxBytesPerTrigger": MAX_BATCH_BYTES}, []
         stored, delivered = read_input(spark, self.data_dir, self.table), self.out / "delivered"
-        files = len(stored.inputFiles())
-        if files >= DELIVERIES and not self.ordered_by and not delivered.exists():
-            folder = Folder(spark, input_path(self.data_dir, self.table))
-            return folder, {"maxFilesPerTrigger": math.ceil(files / DELIVERIES)}, []
+        folder, files = Folder(spark, input_path(self.data_dir, self.table)), len(stored.inputFiles())
+        deliveries = max(MIN_DELIVERIES, math.ceil(folder.size() / MAX_BATCH_BYTES))
+        if files >= deliveries and not self.ordered_by and not delivered.exists():
+            return folder, {"maxFilesPerTrigger": math.ceil(files / deliveries)}, []
         delivered.create()
-        return delivered, {"recursiveFileLookup": True}, self._pending_deliveries(stored)
+        return delivered, {"recursiveFileLookup": True}, self._pending_deliveries(stored, deliveries)
 
-    def _pending_deliveries(self, rows: DataFrame) -> list[Folder]:
+    def _pending_deliveries(self, rows: DataFrame, count: int) -> list[Folder]:
         holding = AppendTable(self.out / "replay", ["delivery"])
         waiting = holding.batch_folder(0)
         if not holding.batches():
             position = self._position(rows).cast("double")
-            shares = [index / DELIVERIES for index in range(1, DELIVERIES)]
-            cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
-            delivery = sum(((position > cut).cast("int") for cut in cuts or ()), F.lit(0))
+            shares = [index / count for index in range(1, count)]
+            cuts = rows.agg(F.percentile_approx(position, shares, 30 * count)).first()[0]
+            delivery = F.array_size(F.filter(F.lit(cuts or [0.0]), lambda cut: position > cut))
             holding.commit(rows.withColumn("delivery", delivery))
             if cuts is None:
                 # An empty table is delivered as one empty file, so that the job still creates its tables.
                 rows.write.parquet((waiting / "delivery=0").path)
-        return [waiting / name for name in sorted(waiting.names()) if name.startswith("delivery=")]
+        numbers = sorted(int(name.partition("=")[2]) for name in waiting.names() if name.startswith("delivery="))
+        return [waiting / f"delivery={number}" for number in numbers]
 
     def _position(self, rows: DataFrame) -> Column:
         if not self.ordered_by:

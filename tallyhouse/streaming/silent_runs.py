@@ -9,20 +9,28 @@ from tallyhouse.functions.times import epoch_seconds
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.staged_runs import is_closed, open_rows, remember_runs, staged_runs
 from tallyhouse.operators.steps import RUN_KEY, STEP_COLUMNS, normalize_status, parse_calls, prepare_steps
+from tallyhouse.plans.log_tables import Delivery, set_aside
 from tallyhouse.session import concurrently
 from tallyhouse.sources.folders import Folder, materialized, temporary_folder
-from tallyhouse.sources.tables import AppendTable, ReplaceTable
+from tallyhouse.sources.tables import AppendTable, VersionedTable
 
 # Sessions are merged before the shuffle only on request. Otherwise all calls of a busy run reach one task.
 EARLY_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+QUORUM = 3
+
+# In the year 2255. Later times would overflow when stretched, and count as this one.
+_LAST_STRETCHABLE_SECOND = 9_000_000_000
+
 
 class ExpiringRuns:
     """The staged log with bounded state: after each batch, runs that are silent for too long are forgotten.
 
-    Time is the latest ``called_at`` seen. ``ended`` receives the closed rows, and the open row of a run
-    when it is forgotten. A later call starts such a run afresh. If that call is itself too old it may be
-    a repeat of a forgotten one, and goes to ``overdue`` instead of being counted.
+    ``ended`` receives the closed rows, and the open row of a run when it is forgotten. A later call starts such a run
+    afresh. If that call is itself too old it may be a repeat of a forgotten one, and goes to ``overdue`` instead of
+    being counted. Malformed calls go to the ``quarantine``.
+
+    Time is the latest ``called_at`` that ``QUORUM`` different runs have reached, so one bad clock cannot move it.
 
     The state is a table rather than per-key stream state. Each batch can then use the batch operator,
     which stays in the JVM and spreads a run that floods the stream over many tasks.
@@ -33,50 +41,67 @@ class ExpiringRuns:
         self.silent_for = silent_for
         self.ended = AppendTable(folder / "ended_runs")
         self.overdue = AppendTable(folder / "overdue_steps")
-        self.memory = ReplaceTable(folder / "run_memory")
+        self.quarantine = AppendTable(folder / "rejected_calls")
+        self.memory = VersionedTable(folder / "run_memory")
+        self.clock = VersionedTable(folder / "clock")
 
     def add_batch(self, calls: DataFrame, batch: int) -> None:
         memory = _active(self.memory.read_batch(batch - 1)) if batch > 0 else None
         with temporary_folder(self.spark) as scratch:
-            arrived = materialized(self._new_steps(calls, memory), scratch)
+            arrived = materialized(self._new_steps(calls, memory, batch), scratch)
             steps = arrived.filter(~F.col("overdue"))
             rows, *_ = concurrently(
                 self.spark,
                 lambda: staged_runs(steps, memory, batch, scratch=scratch),
-                lambda: self.memory.commit(self._next_memory(steps, memory, batch), batch),
+                lambda: self._remember(steps, memory, batch),
                 lambda: self.overdue.commit(arrived.filter("overdue").select(*STEP_COLUMNS), batch),
+                lambda: set_aside(self.quarantine, Delivery(calls)),
             )
             expired = open_rows(self.memory.read_batch(batch).filter("expired"))
             self.ended.commit(_as(rows.filter(is_closed()), "closed").union(_as(expired, "expired")), batch)
-        self.memory.discard_own_versions(before=batch - 1)
+        for state in (self.memory, self.clock):
+            state.discard_own_versions(before=batch - 1)
 
     def read(self) -> DataFrame:
         """Every row with its ``run_state``: closed, expired or open."""
         return self.ended.read().union(_as(open_rows(_active(self.memory.read())), "open"))
 
-    def _new_steps(self, calls: DataFrame, memory: DataFrame | None) -> DataFrame:
+    def _new_steps(self, calls: DataFrame, memory: DataFrame | None, batch: int) -> DataFrame:
         """A run's calls arrive in order, so one that is not past the last remembered call is a repeat."""
         steps = prepare_steps(calls)
         if memory is None:
             return steps.withColumn("overdue", F.lit(False))
         seen = memory.groupBy(*RUN_KEY).agg(F.max("latest.call_seq").alias("seen_through"))
-        unknown_run, too_old = F.isnull("seen_through"), F.col("called_at") < self._horizon(memory)
+        unknown_run, too_old = F.isnull("seen_through"), F.col("called_at") < self._horizon(batch - 1)
         return (
             spread_join(steps, seen, RUN_KEY, "left")
             .filter(unknown_run | (F.col("call_seq") > F.col("seen_through")))
             .withColumn("overdue", unknown_run & too_old.eqNullSafe(True))
         )
 
-    def _next_memory(self, steps: DataFrame, memory: DataFrame | None, batch: int) -> DataFrame:
-        """The memory after a batch. Runs marked ``expired`` are not carried into the next one."""
-        times = steps.select(F.col("called_at").alias("last_seen"))
-        if memory is not None:
-            times = times.union(memory.select("last_seen"))
-        expired = F.max("last_seen").over(Window.partitionBy(*RUN_KEY)) < self._horizon(times)
-        return remember_runs(steps, batch, memory).withColumn("expired", expired)
+    def _remember(self, steps: DataFrame, memory: DataFrame | None, batch: int) -> None:
+        """Store the clock and the memory after a batch. Runs marked ``expired`` are not carried into the next one."""
+        self.clock.commit(self._witnesses(steps, batch), batch)
+        expired = F.max("last_seen").over(Window.partitionBy(*RUN_KEY)) < self._horizon(batch)
+        self.memory.commit(remember_runs(steps, batch, memory).withColumn("expired", expired.eqNullSafe(True)), batch)
+
+    def _witnesses(self, steps: DataFrame, batch: int) -> DataFrame:
+        """The ``QUORUM`` runs seen last, each with its time. The earliest of them tells the time.
+
+        The others count as at most a day ahead of it, or else bad clocks would add up to a quorum over the years.
+        """
+        seen = steps.select(*RUN_KEY, "called_at")
+        if batch > 0:
+            seen = seen.union(self.clock.read_batch(batch - 1))
+        runs = seen.groupBy(*RUN_KEY).agg(F.max("called_at").alias("called_at"))
+        latest = runs.orderBy(F.desc("called_at"), *RUN_KEY).limit(QUORUM)
+        credible = F.min("called_at").over(Window.partitionBy()) + timedelta(days=1)
+        return latest.withColumn("called_at", F.least("called_at", credible))
 
-    def _horizon(self, times: DataFrame) -> Column:
-        return times.agg(F.max("last_seen") - self.silent_for).scalar()
+    def _horizon(self, batch: int) -> Column:
+        """The time before which a run's last call makes it too old after a batch; null without a quorum."""
+        now = F.when(F.count("*") == QUORUM, F.min("called_at"))
+        return self.clock.read_batch(batch).agg(now - self.silent_for).scalar()
 
 
 def _active(memory: DataFrame) -> DataFrame:
@@ -91,14 +116,16 @@ def silence_alerts(calls: DataFrame, silent_for: timedelta) -> DataFrame:
     """From calls in ``called_at`` order, the non-final ones that no call of their run followed in time.
 
     A run's calls form a session that ends after that much silence, and only its last call is kept as
-    state. The watermark closes it once any call, to the millisecond, is past the deadline.
+    state. The watermark closes it once any call is past the deadline. Spark keeps watermarks in milliseconds, so
+    event time is stretched a thousandfold, which makes that exact to the microsecond.
     """
     last = F.col("last")
+    seconds = F.least(F.greatest(epoch_seconds(F.col("called_at")), F.lit(0)), F.lit(_LAST_STRETCHABLE_SECOND))
     return (
         normalize_status(parse_calls(calls))
-        .withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("called_at"))))
+        .withColumn("event_time", F.timestamp_seconds(seconds * 1000))
         .withWatermark("event_time", "1 millisecond")
-        .groupBy(*RUN_KEY, F.session_window("event_time", f"{int(silent_for.total_seconds())} seconds"))
+        .groupBy(*RUN_KEY, F.session_window("event_time", f"{int(silent_for.total_seconds() * 1000)} seconds"))
         .agg(F.max(F.struct("called_at", "call_seq", "step_no", "is_final")).alias("last"))
         .filter(~last["is_final"])
         .select("last.call_seq", *RUN_KEY, "last.step_no", (last["called_at"] + silent_for).alias("deadline"))

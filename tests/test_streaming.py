@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.plans import run_log_sql
 from tallyhouse.streaming import jobs, jobs_sql
+from tallyhouse.streaming.silent_runs import QUORUM
 from tests.models import STAGED_COLUMNS, StagedRun, erratic_calls
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, call, stop_at_commit, write_file
@@ -76,6 +77,26 @@ def test_an_alert_needs_a_call_strictly_after_the_deadline(deliver):
     assert [number for number, _ in alerts((8, "last", 1, 15), (1, "slow", 1, 0))] == [1, 5, 7]
 
 
+def test_an_alert_is_exact_to_the_microsecond_and_dropped_calls_are_reported(deliver, caplog):
+    def alerted(number: int, step: int, **after: float) -> list[int]:
+        row = call(number, step, program_id=f"W{number}", called_at=START + timedelta(**after))
+        return [alert.call_seq for alert in deliver(jobs.stream_stalled_runs, "step_calls", [row]).collect()]
+
+    assert alerted(1, 1, microseconds=400) == alerted(2, 999, hours=6, microseconds=400) == []
+    assert alerted(3, 999, hours=6, microseconds=401) == alerted(4, 1, hours=-1) == [1]
+    assert "1 row(s) of step_calls came out of order" in caplog.text
+
+
+def test_expiry_survives_a_bad_clock_and_quarantines_malformed_calls(spark, deliver, tmp_path):
+    for batch in range(QUORUM + 1):
+        times = [START + timedelta(days=batch)] * QUORUM + [START + timedelta(days=365)]
+        calls = [call(batch * 10 + n, program_id=f"W{batch}{n}", called_at=time) for n, time in enumerate(times)]
+        result = deliver(jobs.stream_expire_open_runs, "step_calls", [*calls, call(-1, 1000)])
+    assert [row.run_state for row in result.collect()] == ["open"] * (QUORUM + 1) ** 2
+    rejected = spark.read.parquet(str(tmp_path / "out" / "stream_expire_open_runs" / "rejected_calls"))
+    assert_same_rows(rejected.select("call_seq", "reason"), [(-1, "step")])
+
+
 def test_expiry_matches_forgetting_runs_batch_by_batch(spark, deliver, tmp_path):
     calls = erratic_calls(seed=9, count=300)
     for index, entry in enumerate(calls):
@@ -89,7 +110,7 @@ def test_expiry_matches_forgetting_runs_batch_by_batch(spark, deliver, tmp_path)
             run.log(entry)
             ended += [(*run.closed.pop(), "closed")] if run.closed else []
             last_seen[entry["program_id"]] = entry["called_at"]
-        horizon = max(last_seen.values()) - timedelta(days=2)
+        horizon = sorted(last_seen.values())[-QUORUM] - timedelta(days=2)
         forgotten = {name: runs.pop(name) for name in list(runs) if last_seen[name] < horizon}
         ended += [(*run.open, "expired") for run in forgotten.values() if run.open]
         result = deliver(
