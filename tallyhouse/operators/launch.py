@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.control_lists import CATALOG_FIELDS, is_enabled, program
-from tallyhouse.operators.skew import id_slice, spread_join, with_position
+from tallyhouse.operators.skew import sampled_slice, spread_join, with_position
 
 Arguments = Mapping[str, str]
 
@@ -79,7 +79,8 @@ def _selects(environment: Environment, arguments: Arguments) -> Column:
 def number_jobs(selected: DataFrame) -> DataFrame:
     """Add ``job_no``, the order within a launch: warehouse jobs before the marts built on them."""
     catalog_no = F.array_position(F.lit(list(CATALOG_FIELDS)), F.col("program_type"))
-    return with_position(selected, "job_no", ["launch"], ["line_id"], F.struct(catalog_no, id_slice("line_id")))
+    slices = F.struct(catalog_no, sampled_slice(selected, ["line_id"]))
+    return with_position(selected, "job_no", ["launch"], ["line_id"], slices)
 
 
 def resolve_job_params(selected: DataFrame, environment: Environment, launches: Mapping[str, Arguments]) -> DataFrame:

@@ -10,7 +10,6 @@ from tallyhouse.functions.times import quotient
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder, materialized
 
-IDS_PER_SLICE = 16_384
 CUTS_PER_PARTITION = 8
 
 Fold = tuple[Callable[[Column | str], Column], Column]
@@ -86,14 +85,6 @@ def with_position(
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
-def id_slice(sequence_number: str) -> Column:
-    """Slices for rows ordered by a unique counter, which bounds their size without a scan.
-
-    For numbers that lie far apart, such as hashes, use ``sampled_slice``: each would be a slice of its own.
-    """
-    return quotient(F.col(sequence_number), IDS_PER_SLICE)
-
-
 def hash_fraction(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends on the values alone, for repeatable samples."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

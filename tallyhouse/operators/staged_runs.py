@@ -25,7 +25,7 @@ from tallyhouse.operators.run_summary import (
     summary_error_text,
     yes_no,
 )
-from tallyhouse.operators.skew import id_slice, split_hot, spread_join, with_preceding
+from tallyhouse.operators.skew import sampled_slice, split_hot, spread_join, with_preceding
 from tallyhouse.operators.steps import COUNTERS, FAILED, FINAL_STEP, RUN_KEY, SUCCEEDED, counter_total
 from tallyhouse.sources.folders import Folder, materialized
 
@@ -107,9 +107,9 @@ def _long_run_anchors(calls: DataFrame, scratch: Folder | None) -> DataFrame:
     call adds its counters to three lanes, its hundred, its ten and its step, and each anchor reads the
     running totals of at most 27 lanes. The work stays linear in the number of calls.
     """
-    backwards = F.struct(-F.col("load_no"), -id_slice("call_seq"))
+    slices = sampled_slice(calls, [*RUN_KEY, *_ORDER])
     linked = with_preceding(
-        calls, RUN_KEY, [F.desc(name) for name in _ORDER], backwards, closer=(F.min, F.struct(*_CLOSER))
+        calls, RUN_KEY, [F.desc(name) for name in _ORDER], -slices, closer=(F.min, F.struct(*_CLOSER))
     )
     anchors = materialized(linked.filter(_leaves_a_row()), scratch)
 
@@ -129,7 +129,7 @@ def _long_run_anchors(calls: DataFrame, scratch: Folder | None) -> DataFrame:
         per_unit(calls).unionByName(reads, allowMissingColumns=True),
         [*RUN_KEY, "unit", "lane"],
         _ORDER,
-        F.struct("load_no", id_slice("call_seq")),
+        slices,
         **{name: (F.sum, F.col(name)) for name in COUNTERS},
     )
     lower = lanes.filter("is_read").groupBy(*_ORDER).agg(F.struct(*each(F.sum, COUNTERS)).alias("lower"))

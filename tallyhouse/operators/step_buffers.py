@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import id_slice, split_hot, with_position
+from tallyhouse.operators.skew import sampled_slice, split_hot, with_position
 from tallyhouse.operators.steps import RUN_KEY, STEP_COLUMNS
 
 PAGE_RECORDS = 2_000
@@ -18,7 +18,7 @@ def buffer_steps(steps: DataFrame, page_records: int = PAGE_RECORDS) -> DataFram
     paged = short.withColumn("first_pos", F.lit(0).cast("long"))
     if long is not None:
         before = F.col("first_pos") - 1
-        numbered = with_position(long, "first_pos", RUN_KEY, ["call_seq"], id_slice("call_seq"))
+        numbered = with_position(long, "first_pos", RUN_KEY, ["call_seq"], sampled_slice(long, [*RUN_KEY, "call_seq"]))
         paged = paged.unionByName(numbered.withColumn("first_pos", before - before % page_records))
     record = F.struct(*(name for name in STEP_COLUMNS if name not in RUN_KEY))
     return paged.groupBy(*RUN_KEY, "first_pos").agg(F.sort_array(F.collect_list(record)).alias("records"))

@@ -1,13 +1,14 @@
 import random
 from collections import Counter
+from unittest import mock
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import skew
+from tallyhouse.operators import findings, skew
 from tallyhouse.operators.billing import billing_rollup
 from tallyhouse.operators.steps import distinct_calls
-from tallyhouse.plans.log_tables import not_yet_in
+from tallyhouse.plans.log_tables import Delivery
 from tallyhouse.session import settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import read_input
@@ -54,7 +55,7 @@ def test_sliced_folds_equal_a_plain_window(spark):
     folds = {"total": F.sum, "low": F.min, "high": F.max}
     window = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns({name: fold("v").over(window) for name, fold in folds.items()}).collect()
-    for slices in (skew.id_slice("id"), skew.sampled_slice(rows, ["key", "id"])):
+    for slices in (skew.sampled_slice(rows, ["id"]), skew.sampled_slice(rows, ["key", "id"])):
         inputs = {name: (fold, F.col("v")) for name, fold in folds.items()}
         assert_same_rows(skew.with_preceding(rows, ["key"], ["id"], slices, **inputs), expected)
 
@@ -65,6 +66,15 @@ def test_sampled_slices_cut_through_a_hot_value(spark):
     assert slices == sorted(slices) and max(Counter(slices).values()) < 3_000
 
 
+def test_numbering_a_hot_table_stays_split_when_its_ids_lie_far_apart(spark):
+    rows = spark.range(30_000).selectExpr("'DW' AS layer", "'T' AS table_name", "'' AS kind", "xxhash64(id) finding_id")
+    with mock.patch.object(findings, "with_preceding", wraps=skew.with_preceding) as fold:
+        numbered = findings.number_findings(rows)
+    sizes = [size for _, size in rows.groupBy(fold.call_args.args[3]).count().collect()]
+    assert len(sizes) <= 64 and max(sizes) < 5_000
+    assert [row.sort_key for row in numbered.orderBy("finding_id").collect()] == list(range(1, 30_001))
+
+
 def test_hot_groups_are_set_apart_whole(spark):
     rows = frame(spark, "key string", [("a",), ("a",), (None,), (None,), (None,)])
     ordinary, hot = skew.split_hot(rows, ["key"], 2)
@@ -77,6 +87,6 @@ def test_copies_of_a_call_are_dropped_before_any_shuffle(spark, small_data, tmp_
     calls, logged = read_input(spark, small_data, "step_calls"), AppendTable(Folder(spark, tmp_path))
     logged.commit(calls.select("call_seq").limit(10))
     with settings(spark, SMALL_SKEW):
-        for rows in (distinct_calls(calls), not_yet_in(logged, distinct_calls(calls), calls)):
+        for rows in (distinct_calls(calls), Delivery(calls).not_yet_in(logged, distinct_calls(calls))):
             stage_of_the_scan = executed_plan(rows).partition("FileScan")[0].rpartition("Exchange")[2]
             assert "WindowGroupLimit" in stage_of_the_scan
