@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.skew import spread_join, top_per_group
 from tallyhouse.sources.folders import materialized, temporary_folder
 
@@ -30,7 +31,7 @@ def longest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """
     # While anything acyclic is left, some node depends on finished nodes only and will finish next.
     nodes = _contract(starts, edges, F.max, lambda before, after: after.unfinished == before.unfinished)
-    return nodes.filter(F.size("open_edges") == 0).select("node", "known.length")
+    return nodes.filter("finished").select("node", "known.length")
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -43,21 +44,26 @@ def _contract(starts: DataFrame, edges: DataFrame, best: Aggregate, settled: Cal
     """Repeat ``_relax`` until the ``_progress`` before and after a pass is settled; return the ``_summary``.
 
     The graph is held as rows of ``node``, ``via`` and ``path``. A row with a ``via`` is an open edge; the one
-    without is the best known path to its node. A node without open edges is finished.
+    without is the best known path to its node. A node without open edges is finished, and once no open edge leads
+    from it either, it stays behind in the last pass that had it.
     """
     rows = starts.select("node", _step(None, F.col("length"), F.col("node")).alias("step"))
     rows = rows.union(edges.select("node", _step(F.col("via"), F.col("length"), None)))
     with temporary_folder(edges.sparkSession) as scratch:
         rows = materialized(rows.select("node", "step.*", F.lit(True).alias("improved")), scratch)
         first = after = _progress(rows)
+        passed = []
         while after.unfinished:
+            passed.append(rows.filter(F.isnull("via") & F.col("improved")))
             # Skipping only nodes with a single open edge adds no rows.
             width = BYPASS_WIDTH if after.size <= 2 * first.size else 1
             rows = materialized(_relax(rows, best, width), scratch)
             before, after = after, _progress(rows)
             if settled(before, after):
                 break
-        return materialized(_summary(rows))
+        paths = union_all([rows, *passed]).groupBy("node")
+        known = best(F.when(F.isnull("via"), F.col("path"))).alias("known")
+        return materialized(paths.agg(known, (F.count("via") == 0).alias("finished")))
 
 
 def _progress(rows: DataFrame) -> Row:
@@ -94,13 +100,16 @@ def _relax(rows: DataFrame, best: Aggregate, width: int) -> DataFrame:
     shortcuts = F.transform("open_edges", lambda edge: _step(edge["via"], length + edge["path"]["length"], None))
     onward = F.when(F.array_size("open_edges") > width, F.array(F.struct("via", "path"))).otherwise(shortcuts)
     offer = F.when(known.isNotNull(), _step(None, length + known["length"], known["origin"]))
+    open_edges = rows.filter(F.isnotnull("via"))
+    needed = open_edges.select(F.explode(F.array("node", "via")).alias("node")).distinct()
     relaxed = (
-        spread_join(rows.filter(F.isnotnull("via")), _summary(rows).withColumnRenamed("node", "via"), ["via"])
+        spread_join(open_edges, _summary(rows).withColumnRenamed("node", "via"), ["via"])
         .select("node", F.inline(F.array_append(onward, offer)))
         .filter(F.isnotnull("path"))
     )
     return (
         rows.filter(F.isnull("via"))
+        .join(needed, "node", "left_semi")
         .select("node", "via", "path", F.col("path").alias("before"))
         .unionByName(relaxed, allowMissingColumns=True)
         .groupBy("node", "via")

@@ -67,3 +67,11 @@ def test_connected_groups_match_merging_sets(spark, edges, writes):
     found = [frozenset(node for node, other in labels if other == label) for label in {row.label for row in labels}]
     assert Counter(found) == Counter(set(group_of.values())) and len(labels) == len(group_of)
     assert writes.call_count < 50
+
+
+def test_finished_nodes_are_not_carried_through_later_passes(spark, writes):
+    links = [(f"c{n + 1}", f"c{n}", 1) for n in range(40)] + [(f"leaf{n}", "c0", 1) for n in range(1_000)]
+    starts = frame(spark, "node string, length long", [("c0", 0), *((node, 0) for node, _, _ in links)])
+    lengths = dict(graphs.longest_paths(starts, frame(spark, "node string, via string, length long", links)).collect())
+    assert (len(lengths), lengths["leaf7"], lengths["c40"]) == (1_041, 1, 40)
+    assert writes.call_args_list[-2].args[0].count() < 100
