@@ -1,10 +1,12 @@
 """Questions about the job scheduler's export: what jobs launch, what they wait for and what follows."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import word
-from tallyhouse.functions.times import seconds_between
+from tallyhouse.functions.text import matches, trimmed, word
+from tallyhouse.functions.times import day, seconds_between
 from tallyhouse.operators.control_lists import is_enabled, program
 from tallyhouse.operators.graphs import connected_groups, longest_paths, nearest_origins
 from tallyhouse.operators.skew import spread_join
@@ -14,6 +16,8 @@ from tallyhouse.sources.folders import materialized
 ATTRIBUTES = ("CMDLINE", "DAYSCAL", "DESCRIPTION", "INCOND", "MONTH", "TIMEFROM", "TIMEUNTIL")
 SUCCESS_SUFFIX = "-OK"
 
+_MINUTES_PER_DAY = 1440
+
 
 def pivot_job_attributes(attributes: DataFrame) -> DataFrame:
     """One row per job, with each attribute's distinct values sorted and joined by commas.
@@ -139,3 +143,76 @@ def schedule_catalog_audit(catalog: DataFrame, attributes: DataFrame, latest_run
     )
     programs = listed.join(scheduled, "program_id", "full").join(logged, "program_id", "full")
     return programs.filter(F.col("program_id") != "").fillna(0).withColumn("status", status)
+
+
+def audit_scheduled_runs(attributes: DataFrame, runs: DataFrame, first: date | str, last: date | str) -> DataFrame:
+    """For each job, program and day on which it is due, whether one of the distinct ``runs`` began in its window.
+
+    A window ends on its day or the next. So each due day meets a single row, which counts the program's runs for each
+    minute of those two days, and neither a busy program nor one that many jobs launch multiplies any rows.
+    """
+    if date.fromisoformat(str(first)) > date.fromisoformat(str(last)):
+        raise ValueError(f"the range starts on {first}, after its end on {last}")
+    started, days_late = F.col("run_start"), F.col("days_late")
+    minute = days_late * _MINUTES_PER_DAY + F.hour(started) * 60 + F.minute(started)
+    starts = (
+        runs.withColumn("days_late", F.explode(F.lit([0, 1])))
+        .groupBy("program_id", F.date_sub(started.cast("date"), days_late).alias("due_date"), minute.alias("minute"))
+        .count()
+        .filter(F.col("due_date").between(day(first), day(last)))
+        .groupBy("program_id", "due_date")
+        .agg(F.collect_list(F.struct("minute", "count")).alias("starts"), F.min("minute").alias("earliest"))
+    )
+    due = (
+        spread_join(launched_programs(attributes), _timetables(attributes), ["job_name"])
+        .withColumn("due_date", F.explode(F.sequence(day(first), day(last))))
+        .filter(_is_due(F.col("due_date")))
+    )
+    opens, closes, midnight = F.col("opens"), F.col("closes"), F.col("due_date").cast("timestamp_ntz")
+    within = F.filter("starts", lambda start: (start["minute"] >= opens) & (start["minute"] < closes))
+    on_time = F.coalesce(F.aggregate(within["count"], F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0))
+    status = F.when(on_time > 0, "on_time").when(F.col("earliest") < _MINUTES_PER_DAY, "outside_window")
+    return spread_join(due, starts, ["program_id", "due_date"], "left").select(
+        "job_name",
+        "program_id",
+        "due_date",
+        (midnight + F.make_dt_interval(mins=opens)).alias("window_start"),
+        (midnight + F.make_dt_interval(mins=closes)).alias("window_end"),
+        on_time.alias("runs_in_window"),
+        status.otherwise("missed").alias("status"),
+    )
+
+
+def _timetables(attributes: DataFrame) -> DataFrame:
+    """Each job's ``calendar``, its ``months``, and the minutes after midnight at which its window opens and closes."""
+
+    def least(name: str) -> Column:
+        return F.min(F.when(F.col("attr_name") == name, F.nullif(trimmed("attr_value"), F.lit(""))))
+
+    def minutes(name: str, default: str) -> Column:
+        clock = F.when(matches(least(name), r"(?:[01]\d|2[0-3])[0-5]\d"), least(name)).otherwise(default)
+        return F.substring(clock, 1, 2).cast("int") * 60 + F.substring(clock, 3, 2).cast("int")
+
+    def covers(item: Column, month: Column) -> Column:
+        low, high = (F.substring_index(item, "-", end).try_cast("double") for end in (1, -1))
+        return matches(item, r"\d+(?:-\d+)?") & month.between(low, high)
+
+    opens, until = minutes("TIMEFROM", "0000"), minutes("TIMEUNTIL", "2359")
+    jobs = attributes.groupBy("job_name").agg(
+        least("DAYSCAL").alias("calendar"),
+        F.split(F.coalesce(least("MONTH"), F.lit("1-12")), ",").alias("months"),
+        opens.alias("opens"),
+        (until + 1 + F.when(until < opens, _MINUTES_PER_DAY).otherwise(0)).alias("closes"),
+    )
+    listed = F.filter(F.lit(list(range(1, 13))), lambda month: F.exists("months", lambda item: covers(item, month)))
+    return jobs.withColumn("months", listed)
+
+
+def _is_due(when: Column) -> Column:
+    calendar = F.col("calendar")
+    return F.array_contains("months", F.month(when)) & (
+        F.when(calendar == "EVERYDAY", True)
+        .when(calendar == "BANKDAY", F.weekday(when) < 5)
+        .when(calendar == "FIRSTDAY", F.day(when) == 1)
+        .when(calendar == "LASTDAY", when == F.last_day(when))
+    )

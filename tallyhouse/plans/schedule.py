@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import schedule
 from tallyhouse.operators.control_lists import job_catalog
 from tallyhouse.operators.run_summary import latest_runs
+from tallyhouse.operators.steps import RUN_KEY, parse_calls
+from tallyhouse.plans.defaults import LAST_BUSINESS_DATE, STAT_DATE
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.tables import ReplaceTable
+from tallyhouse.sources.published import ReplaceTable
 
 
 def pivot_job_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,6 +49,14 @@ def schedule_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.schedule_catalog_audit(catalog, _attributes(spark, data_dir), _latest_runs(spark, data_dir))
 
 
+def audit_scheduled_runs(
+    spark: SparkSession, data_dir: str, first: str = STAT_DATE, last: str = LAST_BUSINESS_DATE
+) -> DataFrame:
+    """Find the loads of a range of days that the scheduler's calendars called for but that were missed or mistimed."""
+    runs = parse_calls(read_input(spark, data_dir, "step_calls")).select(*RUN_KEY).distinct()
+    return schedule.audit_scheduled_runs(_attributes(spark, data_dir), runs, first, last)
+
+
 def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "job_attributes")
 

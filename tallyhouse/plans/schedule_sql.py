@@ -1,6 +1,6 @@
 """The results of the scheduler jobs in DuckDB SQL, with the graph walked by recursive queries."""
 
-from tallyhouse.plans.common_sql import CONTROL_LISTS, LATEST_RUNS, STEPS, word
+from tallyhouse.plans.common_sql import CONTROL_LISTS, LATEST_RUNS, STEPS, trimmed, word
 
 _GRAPH = f"""
     jobs AS (SELECT DISTINCT job_name FROM job_attributes),
@@ -91,3 +91,36 @@ SCHEDULE_CATALOG_AUDIT = f"""
     FROM (SELECT program_id, enabled FROM listed_jobs UNION ALL BY NAME FROM launches
           UNION ALL BY NAME SELECT program_id, run_start FROM last_steps)
     WHERE program_id <> '' GROUP BY program_id"""
+
+
+def _least(name: str) -> str:
+    return f"min(nullif({trimmed('attr_value')}, '')) FILTER (attr_name = '{name}')"
+
+
+def _clock(name: str, default: str) -> str:
+    valid = f"regexp_full_match({_least(name)}, '([01][0-9]|2[0-3])[0-5][0-9]')"
+    return f"strptime(if({valid}, {_least(name)}, '{default}'), '%H%M')::TIME"
+
+
+AUDIT_SCHEDULED_RUNS = f"""
+    WITH {_GRAPH}, {STEPS},
+    timetables AS (
+        SELECT job_name, {_least("DAYSCAL")} AS calendar, string_split({_least("MONTH")}, ',') AS items,
+            {_clock("TIMEFROM", "0000")} AS opens, {_clock("TIMEUNTIL", "2359")} AS closes
+        FROM job_attributes GROUP BY job_name),
+    due AS (
+        SELECT job_name, program_id, due_date, due_date + opens AS window_start,
+            due_date + if(closes < opens, 1, 0) + closes + INTERVAL 1 MINUTE AS window_end
+        FROM (SELECT *, DATE '2026-01-01' + unnest(range(90))::INT AS due_date FROM timetables)
+        JOIN launches USING (job_name)
+        WHERE program_id IS NOT NULL
+            AND CASE calendar WHEN 'EVERYDAY' THEN true WHEN 'BANKDAY' THEN isodow(due_date) <= 5
+                WHEN 'FIRSTDAY' THEN day(due_date) = 1 WHEN 'LASTDAY' THEN day(due_date + 1) = 1 END
+            AND (items IS NULL OR len(list_filter(items, lambda item: regexp_full_match(item, '[0-9]+(-[0-9]+)?')
+                AND month(due_date) BETWEEN try_cast(split_part(item, '-', 1) AS DOUBLE)
+                    AND try_cast(split_part(item, '-', -1) AS DOUBLE))) > 0))
+    SELECT due.*, count(*) FILTER (run_start >= window_start AND run_start < window_end) AS runs_in_window,
+        CASE WHEN runs_in_window > 0 THEN 'on_time' WHEN bool_or(run_start::DATE = due_date) THEN 'outside_window'
+             ELSE 'missed' END AS status
+    FROM due LEFT JOIN last_steps USING (program_id)
+    GROUP BY job_name, due.program_id, due_date, window_start, window_end"""
