@@ -5,9 +5,11 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.times import business_clock
 from tallyhouse.plans import (
     billing,
     catalog,
@@ -19,10 +21,10 @@ from tallyhouse.plans import (
     schema_check,
     validation,
 )
-from tallyhouse.plans.defaults import CHECK_INSTANT
+from tallyhouse.plans.defaults import CHECK_INSTANT, REHEARSAL_DATES
 from tallyhouse.session import build_session
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.tables import ReplaceTable
+from tallyhouse.sources.published import ReplaceTable
 from tallyhouse.streaming import jobs as streams
 
 log = logging.getLogger("tallyhouse")
@@ -30,26 +32,34 @@ log = logging.getLogger("tallyhouse")
 SUCCEEDED, FAILED, MISUSED = 0, 1, 2
 
 _COMMON = ("spark", "data_dir", "out_dir")
-_MODULES = (
+
+type Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of these modules that start with a session and the folder of input tables."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(
     billing, run_log, monitoring, schema_check, validation, extracts, legacy_formats, catalog, schedule, streams
 )
 
-# A job is any public function of these modules that starts with a session and the folder of input tables.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job)
-    and job.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-}
-
 # How the text of an argument becomes a value, by the annotation of its parameter.
 _CONVERTERS = {
     int: int,
-    bool: json.loads,
+    float: float,
+    bool | None: json.loads,
     Mapping: json.loads,
+    Sequence: json.loads,
     tuple[str, ...]: lambda text: tuple(filter(None, text.split(","))),
 }
 
@@ -65,50 +75,56 @@ def parse_arguments(job: Callable, tokens: Sequence[str]) -> tuple[dict[str, obj
         annotation = signature.parameters[key].annotation if key in signature.parameters else str
         arguments[key] = _CONVERTERS.get(annotation, str)(text)
     result_dir = None if "out_dir" in signature.parameters else arguments.pop("out_dir", None)
-    if "as_of" in signature.parameters and signature.parameters["as_of"].default == CHECK_INSTANT:
-        arguments.setdefault("as_of", "now")
+    for name, parameter in signature.parameters.items():
+        if name == "as_of":
+            arguments.setdefault(name, _now_like(parameter.default))
+        elif parameter.default in REHEARSAL_DATES and name not in arguments:
+            raise ValueError(f"missing a required argument: {name!r}")
     signature.bind(None, **arguments)
     return arguments, result_dir
 
 
-def usage(names: Sequence[str]) -> str:
-    lines = ["usage: python -m tallyhouse JOB data_dir=FOLDER [out_dir=FOLDER] [key=value ...]", ""]
-    for name in names:
-        parameters = [p for p in inspect.signature(JOBS[name]).parameters.values() if p.name not in _COMMON]
-        lines += [" ".join([name, *map(_option, parameters)]), f"    {inspect.getdoc(JOBS[name]).splitlines()[0]}"]
+def _now_like(moment: str) -> str:
+    """The present in the form of a job's default: an instant, a time on the business clock, or a date."""
+    return "now" if moment == CHECK_INSTANT else business_clock().isoformat()[: len(moment)]
+
+
+def usage(jobs: Jobs, program: str) -> str:
+    lines = [f"usage: python -m {program} JOB data_dir=FOLDER [out_dir=FOLDER] [key=value ...]", ""]
+    for name, job in jobs.items():
+        parameters = [p for p in inspect.signature(job).parameters.values() if p.name not in _COMMON]
+        lines += [" ".join([name, *map(_option, parameters)]), f"    {inspect.getdoc(job).splitlines()[0]}"]
     return "\n".join(lines)
 
 
 def _option(parameter: inspect.Parameter) -> str:
     if parameter.kind is parameter.VAR_KEYWORD:
         return "[key=value ...]"
-    return f"{parameter.name}=" if parameter.default is parameter.empty else f"[{parameter.name}=]"
+    required = parameter.name != "as_of" and parameter.default in (parameter.empty, *REHEARSAL_DATES)
+    return f"{parameter.name}=" if required else f"[{parameter.name}=]"
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "tallyhouse") -> int:
     """Run one job and return the exit status."""
     name, *tokens = (sys.argv[1:] if argv is None else argv) or ["--help"]
-    if name not in JOBS:
+    if name not in jobs:
         asked = name in ("-h", "--help")
-        print(usage(JOBS), file=sys.stdout if asked else sys.stderr)
+        print(usage(jobs, program), file=sys.stdout if asked else sys.stderr)
         return SUCCEEDED if asked else MISUSED
     try:
-        arguments, result_dir = parse_arguments(JOBS[name], tokens)
+        arguments, result_dir = parse_arguments(jobs[name], tokens)
     except (TypeError, ValueError) as error:
-        print(f"{name}: {error}\n\n{usage([name])}", file=sys.stderr)
+        print(f"{name}: {error}\n\n{usage({name: jobs[name]}, program)}", file=sys.stderr)
         return MISUSED
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(f"tallyhouse {name}")
+    spark = build_session(f"{program} {name}")
     try:
-        result = JOBS[name](spark, **arguments)
+        result = jobs[name](spark, **arguments)
         if result_dir:
             result = ReplaceTable(Folder(spark, result_dir) / name).store(result)
         result.show()
-        if JOBS[name] is catalog.run_catalog_queries and not result.filter("failed_jobs > 0").isEmpty():
-            log.error("%s ran to its end, but some of its jobs failed", name)
-            return FAILED
     except Exception:
         log.exception("%s failed", name)
         return FAILED

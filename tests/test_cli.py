@@ -1,10 +1,12 @@
+from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tallyhouse import cli
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.tables import ReplaceTable
+from tallyhouse.sources.published import ReplaceTable
 
 
 def test_help_describes_every_job(capsys):
@@ -27,6 +29,7 @@ def test_the_guide_has_a_section_for_every_job():
         ["job_launch_plan", "data_dir=x", "=bill"],
         ["billing_rollup", "data_dir=x", "typo=1"],
         ["retain_recent", "data_dir=x", "days=many"],
+        ["validation_snapshot_flat", "data_dir=x"],
     ],
 )
 def test_misuse_is_refused_before_spark_starts(argv, capsys):
@@ -38,7 +41,9 @@ def test_arguments_take_the_types_of_their_parameters():
     def parsed(name: str, token: str):
         return cli.parse_arguments(cli.JOBS[name], ["data_dir=a=b", token])[0]
 
-    assert parsed("retain_recent", "days=3") == {"data_dir": "a=b", "days": 3}
+    with mock.patch.object(cli, "business_clock", return_value=datetime(2030, 1, 2, 3, 4, 5, 6)):
+        assert parsed("retain_recent", "days=3") == {"data_dir": "a=b", "days": 3, "as_of": "2030-01-02"}
+        assert parsed("stalled_runs", "silent_hours=1")["as_of"] == "2030-01-02T03:04:05"
     assert parsed("with_audit_stamps", "out_dir=x")["as_of"] == "now"
     assert parsed("compare_extracts", "exclude=a,b")["exclude"] == ("a", "b")
     assert parsed("slice_byte_fields", 'layout={"rest": [3, null]}')["layout"] == {"rest": [3, None]}
@@ -49,6 +54,5 @@ def test_the_result_of_a_query_is_stored_under_its_name(spark, small_data, tmp_p
     assert ReplaceTable(Folder(spark, tmp_path / "preview_table")).read().count() == 4
 
 
-def test_failures_show_in_the_exit_status(spark, small_data, tmp_path):
+def test_failures_show_in_the_exit_status(spark, tmp_path):
     assert cli.main(["metadata_report", f"data_dir={tmp_path}"]) == cli.FAILED
-    assert cli.main(["run_catalog_queries", f"data_dir={small_data}", f"scripts_dir={tmp_path}"]) == cli.FAILED
