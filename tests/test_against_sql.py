@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.cli import JOBS
 from tallyhouse.session import concurrently
-from tests.support import assert_matches_sql, write_inputs
+from tests.support import assert_matches_sql, executed_plans, write_inputs
 
 STATED = {
     name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()
@@ -26,18 +26,18 @@ def data_sets(spark, small_data, odd_data, tmp_path_factory):
 @pytest.mark.parametrize("name", [name for name, text in STATED.items() if text])
 def test_job_matches_its_sql(spark, data_sets, name):
     def check(session, data_dir: str) -> None:
-        result = JOBS[name](session, data_dir)
-        assert_matches_sql(result, data_dir, STATED[name])
-        assert not SLOW_OPERATORS.search(result._jdf.queryExecution().executedPlan().toString())
+        assert_matches_sql(JOBS[name](session, data_dir), data_dir, STATED[name])
 
-    concurrently(spark, *(partial(check, *data_set) for data_set in data_sets))
+    with executed_plans(spark) as plans:
+        concurrently(spark, *(partial(check, *data_set) for data_set in data_sets))
+    assert plans and not list(filter(SLOW_OPERATORS.search, plans))
 
 
 def test_jobs_without_sql_are_those_tested_by_other_means():
     assert {name for name, text in STATED.items() if not text} == {
         "approx_profile_distinct",
         "approx_step_percentiles",
-        "run_catalog_queries",
+        "inspect_listed_tables",
         "run_failure_risk",
         "schema_check_report",
         "stream_expire_open_runs",
