@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 SAMPLE_ROWS = 5_000
 MAX_ENTRIES = 8_000_000
 
+# Fitting takes 2 MB per language.
+MAX_LANGUAGES = 500
+
 LONGEST_NGRAM = 4
 BUCKETS = 1 << 18
 
@@ -61,7 +64,9 @@ def train_language_model(
     calls everything undetermined.
     """
     labelled = docs.select(whole_text(), F.col("lang").cast("string")).filter(F.isnotnull("lang"))
-    sizes = dict(labelled.groupBy("lang").count().collect())
+    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values; is it a column of language codes?")
     frequencies = summed_counts(labelled.select("text"), _document_frequencies, BUCKETS)
     idf = (np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1).astype(np.float32) * (frequencies > 0)
 
@@ -89,8 +94,9 @@ def train_language_model(
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole text, and its calibrated probability as ``score``.
 
-    Nothing but the text is looked at. One that is null or has no letter is ``und`` with score 0, and of equally
-    likely languages the first in sorted order is named.
+    Nothing but the row's own text is looked at, however long or often repeated. One that is null or has no letter is
+    ``und`` with score 0, and of equally likely languages the first in sorted order is named. Other columns pass through
+    unless they have one of the new names, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

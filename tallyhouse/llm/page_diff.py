@@ -50,10 +50,10 @@ class _Page(NamedTuple):
 def extract_main_text(pages: DataFrame, partners: int = PARTNERS) -> DataFrame:
     """Each page's ``page_id``, ``url``, main ``text``, nearest ``partner_id`` and ``n_shared_lines`` deleted.
 
-    The text has one line per block, in page order. It is empty if the ``html`` is null or has no main text. A page
-    that is alone on its host or has a null ``url`` has no partner, and is judged by its markup alone. Copies of a page
-    are no partners for it, so repeated rows each get their full text. Equal URLs are ordered by a hash of the id.
-    Other columns are ignored, and an empty table gives no rows.
+    The text has one line per block, in page order, however long the page. It is empty if the ``html`` is null or has
+    no main text. A page that is alone on its host or has a null ``url`` has no partner, and is judged by its markup
+    alone. Copies of a page are no partners for it, so repeated rows each get their full text. Equal URLs are ordered
+    by a hash of the id, which may be null. Other columns are ignored, and an empty table gives no rows.
     """
     url = F.col("url").cast("string")
     host, path = (F.coalesce(F.regexp_extract(F.make_valid_utf8(url), _URL, group), F.lit("")) for group in (1, 2))

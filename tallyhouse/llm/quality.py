@@ -164,8 +164,9 @@ def order_rules(rules: Sequence[Rule], costs: Sequence[float], outcomes: Mapping
 def with_quality_verdict(docs: DataFrame, cascade: Sequence[Step], measures: Sequence[str] = ()) -> DataFrame:
     """Add ``kept``, the first rule that the text is ``rejected_by``, and the named counts of ``Text``.
 
-    Each row is judged by its own whole text. A null text is empty, so the default rules reject it, and all its
-    counts are zero.
+    Each row is judged by its own whole text, however long or often repeated, and a measure exactly at a rule's limit
+    passes. A null text is empty, so the default rules reject it and all its counts are zero. Other columns pass
+    through unless they have one of the new names, and an empty table stays empty.
     """
     rules = [step.rule for step in cascade]
 

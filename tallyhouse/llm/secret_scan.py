@@ -79,7 +79,11 @@ class _Constant:
 
 
 def with_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Add ``secrets``, the array of what ``find_secrets`` finds in each whole text; empty for a null text."""
+    """Add ``secrets``, the array of what ``find_secrets`` finds in each whole text; none in a null or empty one.
+
+    Each row is scanned on its own, however long or often repeated. Other columns pass through unless they have that
+    name, and an empty table stays empty.
+    """
     schema = "secrets array<struct<kind: string, start: long, end: long, score: double>>"
     return with_computed(docs, [whole_text()], each_text(lambda text: (find_secrets(text, min_score),)), schema)
 

@@ -81,8 +81,9 @@ def train_severity_model(
 def with_severity(docs: DataFrame, model: SeverityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add the expected grade as ``severity``, the likeliest ``grade``, and whether the text is ``toxic``.
 
-    It is if a grade above 0 has a probability over the threshold. Each row is judged by its own whole text. One that
-    is null or has no words has severity and grade 0, and of equally likely grades the lowest is named.
+    It is if a grade above 0 has a probability over the threshold. Each row is judged by its own whole text, however
+    long or often repeated. One that is null or has no words has severity and grade 0, and of equally likely grades the
+    lowest is named. Other columns pass through unless they have one of the new names, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
