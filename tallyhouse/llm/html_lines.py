@@ -10,10 +10,15 @@ from typing import NamedTuple
 import numpy as np
 
 # Per line: a hash of the elements and classes that lead to it; the numbers of its box (the nearest layout element),
-# of that box's parent and of the marked main content around it, or 0; and whether it lies in the
-# page's furniture, is mostly links, is a top heading, lies in an article element, or has a class within its box.
+# of that box's parent and of the marked main content around it, or 0; and the flags below.
 LAYOUT = np.dtype([("path", "<u4"), ("box", "<u4"), ("parent", "<u4"), ("main", "<u4"), ("flags", "u1")])
-FURNITURE, LINKS, HEADLINE, ARTICLE, CLASSED = 1, 2, 4, 8, 16
+
+FURNITURE = 1  # in a menu, advert or the like
+LINKS = 2  # mostly links
+HEADLINE = 4  # in a top heading
+ARTICLE = 8  # in an article element
+WRAPPED = 16  # in an article element that itself lies in furniture
+CLASSED = 32  # in an element with a class of its own within its box
 
 # Elements by their part in a page, after the HTML standard.
 _BOXES = frozenset("article aside center dialog div fieldset footer form header main menu nav section".split())
@@ -24,7 +29,7 @@ _TEXT_BLOCKS = frozenset(
 _BLOCKS = _BOXES | _TEXT_BLOCKS | {"br", "hr"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas object select svg template video".split())
-_CLOSED_BY_NEXT = frozenset("dd dt li p td th tr".split())
+_CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
 _RAW_TEXT_END = {
     name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE)
     for name in ("iframe", "noscript", "script", "style", "textarea", "title")
@@ -109,7 +114,7 @@ class _Page:
         self._parts, self._owner, self._link_chars = [], None, 0
 
     def open(self, name: str, attributes: str) -> None:
-        if name in _CLOSED_BY_NEXT and self._stack[-1].name == name or name in ("a", "p"):
+        if name in ("a", "p") or (name in _CLOSED_BY_NEXT and self._stack[-1].name == name):
             self.close(name)
         _, path, box, parent, main, flags, unseen = self._stack[-1]
         label, part = _described(name, attributes if name != "a" or "hidden" in attributes else "")
@@ -120,11 +125,13 @@ class _Page:
                 box, parent, flags = self._boxes, box, flags & ~CLASSED
             elif label != name:
                 flags |= CLASSED
-        if part == "furniture" and name in _BLOCKS or name == "header" and not main:
+        if (part == "furniture" and name in _BLOCKS) or (name == "header" and not main):
             flags |= FURNITURE
         elif part in ("article", "main") and not flags & ARTICLE:
-            # Some sites wrap a whole page in a form or a misleading class, but never put the main element in a menu.
-            main, flags = max(box, 1), flags | ARTICLE if part == "article" else flags & ~FURNITURE
+            # Some sites wrap a whole page in a form or a misleading class, but none puts its main element in a menu.
+            if part == "article":
+                flags |= ARTICLE | (WRAPPED if flags & FURNITURE else 0)
+            main, flags = max(box, 1), flags & ~FURNITURE
         flags |= LINKS if name == "a" and "href" in attributes else HEADLINE if name == "h1" else 0
         self._stack.append(_Element(name, path, box, parent, main, flags, unseen or part == "unseen"))
         self._open[name] += 1
@@ -158,7 +165,9 @@ class _Page:
 def _described(name: str, attributes: str) -> tuple[str, str | None]:
     """An element's label in a path, and the part that its markup gives it, if any."""
     values = {key.lower(): "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    # The id of a heading is made from its text, and says nothing about its part.
+    keys = ("class", "role") if re.fullmatch("h[1-6]", name) else ("class", "id", "role")
+    names = " ".join(values.get(key, "") for key in keys).split()
     parts = ([word.lower() for word in _WORD.findall(each)] for each in names)
     words = [word for part in parts if part and part[0] not in _MODIFIERS for word in part]
     label = " ".join([name, *words])

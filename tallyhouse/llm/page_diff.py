@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.alignment import common_positions
 from tallyhouse.llm.documents import whole_text
-from tallyhouse.llm.html_lines import ARTICLE, CLASSED, FURNITURE, HEADLINE, LAYOUT, LINKS, Lines, split_lines
+from tallyhouse.llm.html_lines import ARTICLE, CLASSED, FURNITURE, HEADLINE, LAYOUT, LINKS, WRAPPED, Lines, split_lines
 from tallyhouse.llm.tasks import each_text, map_blocks, with_computed
 from tallyhouse.operators.skew import sampled_range, top_per_group
 from tallyhouse.session import shuffle_partitions
@@ -124,7 +124,7 @@ def _with_near(pages: Iterable[_Page], reach: int) -> Iterator[tuple[_Page, list
 
 def _extracted(page: _Page, near: Sequence[_Page], partners: int) -> tuple:
     title, texts, layout = page.lines
-    content = (layout["flags"] & FURNITURE) == 0
+    content = _content(layout)
     prose = np.fromiter(map(len, texts), np.int64, len(texts)) * (content & ((layout["flags"] & LINKS) == 0))
     shared, chosen, total = np.zeros(len(texts), bool), [], prose.sum()
     for other in near:
@@ -140,6 +140,13 @@ def _extracted(page: _Page, near: Sequence[_Page], partners: int) -> tuple:
     return page.page_id, page.url, text, chosen[0] if chosen else None, np.count_nonzero(shared & ~kept)
 
 
+def _content(layout: np.ndarray) -> np.ndarray:
+    """The lines outside furniture. An article within furniture is a teaser or a comment, unless it has a headline."""
+    flags = layout["flags"]
+    titled = np.bincount(layout["main"], (flags & (HEADLINE | FURNITURE)) == HEADLINE) > 0
+    return ((flags & FURNITURE) == 0) & (((flags & WRAPPED) == 0) | titled[layout["main"]])
+
+
 def _main_lines(layout: np.ndarray, content: np.ndarray, prose: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Which lines are the article, given the characters of ``prose`` in each and which are ``shared``.
 

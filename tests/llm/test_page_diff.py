@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, frame
 
 NOTICE = prose("notice", 150)
 
-# Made-up sites. Only the first two say in their markup what is what.
+# Made-up sites. Only the first three say in their markup what is what.
 TEMPLATES = {
     "semantic": """<header><h1>Site</h1></header><nav>{noise}</nav><main><article><header><h1>{title}</h1></header>
         {first}<aside>{noise}</aside>{rest}<footer>{noise}</footer></article>
@@ -25,6 +25,8 @@ TEMPLATES = {
     "classes": """<div id="cookie-bar">{noise}</div><div class="wrap has-sidebar"><div class="post"><h1>{title}</h1>
         {first}<div class="adSlot">{noise}</div>{rest}</div><div class="sidebar">{noise}</div></div>
         <ol class="comment-list"><li>{noise} {noise} {noise} {noise}</ol>""",
+    "wrapped": """<form><div class="content-sidebar-wrap"><article><h1 id="social-media">{title}</h1>{first}
+        <div class="share">{noise}</div>{rest}</article><aside><article>{noise} {notice}</article></aside></div>""",
     "soup": """<div class="x1">{notice}</div><div class="x2"><h1>{title}</h1><div class="x3">{first}
         <div class="x4">Tell a friend</div>{rest}<p class="y">Print</p></div></div>
         <div class="x5"><a href="/">{noise}</a></div><div class="x6">All rights reserved</div>""",
