@@ -59,7 +59,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``. Rows with a null language or without a letter teach nothing.
 
-    The driver gets at most ``sample_rows`` distinct texts with ``max_entries`` n-gram counts between them. Every
+    The n-gram counts of at most ``sample_rows`` distinct texts are collected, ``max_entries`` of them in all. Every
     language has an equal claim on the sample, so rare ones are learned too. Without any labelled text, the model
     calls everything undetermined.
     """

@@ -112,8 +112,8 @@ class _Segment:
         rarest_first = sizes.argsort(axis=1, kind="stable")
         counts = sizes.min(axis=1).astype(np.int64)
         possible = np.flatnonzero(counts)
-        rounds = offsets_of(counts[possible] * (max_gap + 1))[:-1] // _CANDIDATES_AT_ONCE
-        for chosen in np.split(possible, np.flatnonzero(np.diff(rounds)) + 1):
+        batches = offsets_of(counts[possible] * (max_gap + 1))[:-1] // _CANDIDATES_AT_ONCE
+        for chosen in np.split(possible, np.flatnonzero(np.diff(batches)) + 1):
             phrase, start = self._candidates(chosen, lists, rarest_first[chosen, 0], max_gap)
             for places in rarest_first.T[1:]:
                 place = places[phrase]

@@ -170,10 +170,10 @@ def with_quality_verdict(docs: DataFrame, cascade: Sequence[Step], measures: Seq
     """
     rules = [step.rule for step in cascade]
 
-    def judge(data: bytes) -> tuple:
+    def apply_rules(data: bytes) -> tuple:
         text = Text(data)
         broken = next((rule.name for rule in rules if rule.rejects(text)), None)
         return broken is None, broken, *(getattr(text, name) for name in measures)
 
     schema = ", ".join(["kept boolean", "rejected_by string", *(f"{name} long" for name in measures)])
-    return with_computed(docs, [whole_text().cast("binary")], each_text(judge), schema)
+    return with_computed(docs, [whole_text().cast("binary")], each_text(apply_rules), schema)

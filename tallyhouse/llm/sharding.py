@@ -1,7 +1,7 @@
 """Sharding by balanced label propagation: linked documents end up together, and shards stay even.
 
 This follows Ugander and Backstrom, "Balanced label propagation for partitioning massive graphs" (2013). Linked
-documents start in random shards. In each round, joins count where a document's neighbours are, and it asks to move
+documents start in random shards. In each pass, joins count where a document's neighbours are, and it asks to move
 to the shard with most of them. Requests are granted as far as the shards' capacity allows, the greatest gains
 first. Documents without links are placed last, and level the shards.
 
@@ -24,7 +24,7 @@ from tallyhouse.sources.folders import Folder, materialized, temporary_folder
 
 SHARDS = 8
 SLACK = 0.005
-MAX_ROUNDS = 20
+MAX_PASSES = 20
 
 _MOVE_LOTS = 65_536
 _FILL_LOTS_PER_SHARD = 512
@@ -41,7 +41,7 @@ def assign_shards(
     shards: int = SHARDS,
     links: DataFrame | None = None,
     slack: float = SLACK,
-    max_rounds: int = MAX_ROUNDS,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Each row's ``key``, ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``, its place there from 0 on.
 
@@ -61,7 +61,7 @@ def assign_shards(
         rows = materialized(rows, scratch)
         edges = materialized(_both_ways(_equal_text_links(rows) if links is None else links), scratch)
         capacity = (rows.agg(F.sum("size")).first()[0] or 0) / shards * (1 + slack)
-        linked = _propagate(_nodes(rows, edges), edges, shards, capacity, max_rounds, scratch)
+        linked = _propagate(_nodes(rows, edges), edges, shards, capacity, max_passes, scratch)
         placed = _levelled(materialized(rows.join(linked, "doc_id", "left")), F.xxhash64("key"), shards)
 
     shuffled = F.xxhash64(F.lit("slot"), "key")
@@ -115,21 +115,21 @@ def _levelled(rows: DataFrame, row_hash: Column, shards: int) -> DataFrame:
 
 
 def _propagate(
-    nodes: DataFrame, edges: DataFrame, shards: int, capacity: float, max_rounds: int, scratch: Folder
+    nodes: DataFrame, edges: DataFrame, shards: int, capacity: float, max_passes: int, scratch: Folder
 ) -> DataFrame:
-    """The ``shard`` of each linked ``doc_id`` in the round that cut the fewest edges."""
+    """The ``shard`` of each linked ``doc_id`` in the pass that cut the fewest edges."""
     nodes = _levelled(materialized(nodes, scratch), F.xxhash64("doc_id"), shards)
-    best, least_cut, idle_rounds = nodes, None, 0
-    for number in range(max_rounds + 1):
+    best, least_cut, idle_passes = nodes, None, 0
+    for number in range(max_passes + 1):
         requests = materialized(_requests(nodes, edges, shards, number), scratch)
         lots = requests.groupBy("shard", "target", "lot").agg(*(F.sum(c).alias(c) for c in ("size", "gain", "cut")))
         lots = lots.collect()
         cut = sum(lot.cut for lot in lots)
         if least_cut is None or cut < least_cut:
-            best, least_cut, idle_rounds = requests, cut, 0
+            best, least_cut, idle_passes = requests, cut, 0
         else:
-            idle_rounds += 1
-        if cut == 0 or idle_rounds == 3:
+            idle_passes += 1
+        if cut == 0 or idle_passes == 3:
             break
         granted = number_table(_grants(lots, capacity, shards))[F.col("lot")] == 1
         nodes = requests.withColumn("shard", F.when(granted, F.col("target")).otherwise(F.col("shard")))
@@ -137,9 +137,9 @@ def _propagate(
 
 
 def _requests(nodes: DataFrame, edges: DataFrame, shards: int, number: int) -> DataFrame:
-    """Each node with its ``cut`` edges and, if it asks to move in this round, its ``target``, ``gain`` and ``lot``.
+    """Each node with its ``cut`` edges and, if it asks to move in this pass, its ``target``, ``gain`` and ``lot``.
 
-    Neighbours that move at once may merely swap places. So a node asks in only one of each two rounds, at random,
+    Neighbours that move at once may merely swap places. So a node asks in only one of each two passes, at random,
     but never in the same one as its anchor.
     """
     nodes = nodes.select("doc_id", "size", "anchor", "shard")

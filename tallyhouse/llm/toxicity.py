@@ -58,9 +58,9 @@ def train_severity_model(
 ) -> SeverityModel:
     """Learn from the documents that ``labels`` gives a ``grade``: 0 for harmless, and higher for worse.
 
-    At most ``sample_rows`` labels are used, chosen by a hash of their id. The driver gets at most ``max_terms`` terms
-    and ``max_entries`` matrix entries. Labels with a null id or grade are skipped, of several for one id the worst
-    counts, and so it does among equal texts, which are learned from once. Without labels, everything is harmless.
+    At most ``sample_rows`` labels are used, chosen by a hash of their id. At most ``max_terms`` terms and
+    ``max_entries`` matrix entries are collected. Labels with a null id or grade are skipped. Equal texts are learned
+    from once, and like ids with several labels take the worst grade. Without labels, everything is harmless.
     """
     graded = labels.select(F.col("doc_id").cast("long"), F.col(grade).cast("double").alias("grade")).dropna()
     chosen = hashed_sample(graded.groupBy("doc_id").agg(F.max("grade").alias("grade")), ["doc_id"], sample_rows)
@@ -87,7 +87,7 @@ def with_severity(docs: DataFrame, model: SeverityModel, threshold: float = THRE
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(texts: pa.Array) -> list[np.ndarray]:
+    def predict(texts: pa.Array) -> list[np.ndarray]:
         model, block = shared.value, _Terms(texts)
         rows, columns, values = block.entries(model.terms)
         scores = np.bincount(rows, values * model.weights[columns], len(texts))
@@ -96,13 +96,13 @@ def with_severity(docs: DataFrame, model: SeverityModel, threshold: float = THRE
         toxic = chances @ (model.grades > 0) > threshold
         return [chances @ model.grades * worded, model.grades[chances.argmax(axis=1)] * worded, toxic & worded]
 
-    return with_computed(docs, [whole_text()], judge, "severity double, grade double, toxic boolean")
+    return with_computed(docs, [whole_text()], predict, "severity double, grade double, toxic boolean")
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``with_severity`` does not call toxic, with all their columns as they were."""
-    judged = with_severity(docs.select("text", F.struct("*").alias("row")), model, threshold)
-    return judged.filter(~F.col("toxic")).select("row.*")
+    scored = with_severity(docs.select("text", F.struct("*").alias("row")), model, threshold)
+    return scored.filter(~F.col("toxic")).select("row.*")
 
 
 class _Terms:
