@@ -69,9 +69,11 @@ def test_connected_groups_match_merging_sets(spark, edges, writes):
     assert writes.call_count < 50
 
 
-def test_finished_nodes_are_not_carried_through_later_passes(spark, writes):
-    links = [(f"c{n + 1}", f"c{n}", 1) for n in range(40)] + [(f"leaf{n}", "c0", 1) for n in range(1_000)]
+def test_finished_nodes_are_not_carried_through_later_passes(spark):
+    links = [(f"c{n + 1}", f"c{n}", 1) for n in range(20)] + [(f"leaf{n}", "c0", 1) for n in range(1_000)]
     starts = frame(spark, "node string, length long", [("c0", 0), *((node, 0) for node, _, _ in links)])
-    lengths = dict(graphs.longest_paths(starts, frame(spark, "node string, via string, length long", links)).collect())
-    assert (len(lengths), lengths["leaf7"], lengths["c40"]) == (1_041, 1, 40)
-    assert writes.call_args_list[-2].args[0].count() < 100
+    sizes, relax = [], graphs._relax
+    with mock.patch.object(graphs, "_relax", lambda rows, *rest: sizes.append(rows.count()) or relax(rows, *rest)):
+        lengths = dict(graphs.longest_paths(starts, edge_frame(spark, links)).collect())
+    assert (len(lengths), lengths["leaf7"], lengths["c20"]) == (1_021, 1, 20)
+    assert sizes[0] > 2_000 and max(sizes[2:]) < 50
