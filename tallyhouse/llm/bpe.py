@@ -7,6 +7,7 @@ cannot change the result, since no merge crosses a piece. Nothing is shuffled; o
 """
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +27,28 @@ INDEX_BLOCK_BYTES = 14 << 20
 _NONE = -1
 
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = INDEX_BLOCK_BYTES) -> DataFrame:
+def with_token_ids(
+    docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False, block_bytes: int = INDEX_BLOCK_BYTES
+) -> DataFrame:
     """Add each text's ``n_tokens`` and its ``token_ids``, packed as little-endian unsigned 32-bit integers.
 
     The ids are those of the ``tokenizers`` library without added special tokens; a special token spelt out in the
-    text gets its own id. A null or empty text has no ids. Each row is encoded on its own, whatever its length.
+    text gets its own id, and of equal pairs the leftmost merges first. A ``round_trip`` also adds what
+    ``with_decoded_text`` would, without sending the ids to a second Python worker.
+
+    A null or empty text has no ids. Each row is encoded on its own, however long or often repeated. Other columns
+    pass through unless they have one of the new names, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        ids = encode_by_pieces(texts, shared.value.special_ids, lambda pieces: PairIndex(pieces, shared.value).merged())
-        return [pc.list_value_length(ids), packed_ids(*flat_lists(ids))]
+    def encode(texts: pa.Array) -> Iterator[list]:
+        known = shared.value
+        for ids in encode_by_pieces(texts, known.special_ids, lambda pieces: PairIndex(pieces, known).merged()):
+            packed = packed_ids(*flat_lists(ids))
+            yield [pc.list_value_length(ids), packed, *([_decoded(packed, known.tokens)] if round_trip else [])]
 
-    return with_computed(docs, [whole_text()], encode, "n_tokens long, token_ids binary", block_bytes)
+    schema = "n_tokens long, token_ids binary" + (", decoded string" if round_trip else "")
+    return with_computed(docs, [whole_text()], encode, schema, block_bytes)
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -47,13 +57,14 @@ def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null ids give an empty text. Unknown ids are skipped, and bytes that are not UTF-8 become replacement characters.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    packed = F.coalesce("token_ids", F.lit(b""))
+    return with_computed(rows, [packed], lambda ids: [_decoded(ids, shared.value)], "decoded string")
 
-    def decode(packed: pa.Array) -> list[list[str]]:
-        ids, offsets = unpacked_ids(packed)
-        data, token_offsets = flat_bytes(shared.value.take(pa.array(ids, mask=ids >= len(shared.value))))
-        return [[text.decode(errors="replace") for text in cut_bytes(data, token_offsets[offsets]).to_pylist()]]
 
-    return with_computed(rows, [F.coalesce("token_ids", F.lit(b""))], decode, "decoded string")
+def _decoded(packed: pa.Array, tokens: pa.BinaryArray) -> list[str]:
+    ids, offsets = unpacked_ids(packed)
+    data, token_offsets = flat_bytes(tokens.take(pa.array(ids, mask=ids >= len(tokens))))
+    return [text.decode(errors="replace") for text in cut_bytes(data, token_offsets[offsets]).to_pylist()]
 
 
 def packed_ids(ids: np.ndarray, offsets: np.ndarray, dtype: str = "<u4") -> pa.BinaryArray:

@@ -5,7 +5,7 @@ characters with the one space before it. Most pieces of a block are repeats, so
 """
 
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import cache
 from itertools import pairwise
 
@@ -15,7 +15,9 @@ import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import cut_bytes, cut_lists, flat_bytes
+from tallyhouse.llm.tasks import blocks
 
+_PART_BYTES = 512 << 10
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
 # One character of each class: white space, letter, number and other.
@@ -25,17 +27,22 @@ _WHITE_SPACE = 0
 
 def encode_by_pieces(
     texts: pa.Array, special_ids: Mapping[bytes, int], encode: Callable[[pa.BinaryArray], pa.ListArray]
-) -> pa.ListArray:
-    """The token ids of each text, given a function that finds those of distinct ordinary pieces."""
-    pieces, first_pieces = split_pieces(texts, special_ids)
-    pieces = pieces.dictionary_encode()
-    ids = encode(pieces.dictionary)
-    special = pc.index_in(pieces.dictionary, pa.array(list(special_ids), pa.binary()))
+) -> Iterator[pa.ListArray]:
+    """The token ids of each text, given a function that finds those of distinct ordinary pieces.
+
+    Splitting and ids take many times the memory of their text, so both are done for a few texts at a time.
+    """
+    parts = [split_pieces(part[0], special_ids) for part in blocks([pa.record_batch([texts], ["text"])], _PART_BYTES)]
+    numbered = pa.chunked_array(pieces for pieces, _ in parts).dictionary_encode().chunks
+    distinct = numbered[0].dictionary if numbered else pa.array([], pa.binary())
+    known = encode(distinct)
+    special = pc.index_in(distinct, pa.array(list(special_ids), pa.binary()))
     if special.null_count < len(special):
-        whole = pa.array([[number] for number in special_ids.values()], ids.type)
-        ids = pc.coalesce(whole.take(special), ids)
-    ids = ids.take(pieces.indices)
-    return cut_lists(ids.values, ids.offsets.to_numpy()[first_pieces])
+        known = pc.coalesce(pa.array([[number] for number in special_ids.values()], known.type).take(special), known)
+    numbers = pa.chunked_array([chunk.indices for chunk in numbered], pa.int32())
+    for pieces, first_pieces in parts:
+        ids, numbers = known.take(numbers[: len(pieces)].combine_chunks()), numbers[len(pieces) :]
+        yield cut_lists(ids.values, ids.offsets.to_numpy()[first_pieces])
 
 
 def split_pieces(texts: pa.Array, special_tokens: Collection[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:

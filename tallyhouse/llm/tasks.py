@@ -29,13 +29,14 @@ type Columns = Sequence[pa.Array | np.ndarray | Sequence]
 def with_computed(
     rows: DataFrame,
     inputs: Sequence[Column | str],
-    compute: Callable[..., Columns],
+    compute: Callable[..., Columns | Iterator[Columns]],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the schema's columns, which ``compute`` returns for a block of the inputs given as Arrow arrays.
 
-    Only the inputs travel to Python. The first must be text or binary without nulls, and it sizes the blocks.
+    Only the inputs travel to Python. The first must be text or binary without nulls, and it sizes the blocks. A large
+    result can be yielded in consecutive parts instead of being returned.
     """
     ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
@@ -43,7 +44,9 @@ def with_computed(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in blocks(map(pa.RecordBatch.from_struct_array, batches), block_bytes):
-            yield _batch(compute(*block.columns), layout).to_struct_array()
+            computed = compute(*block.columns)
+            for columns in computed if isinstance(computed, Iterator) else [computed]:
+                yield _batch(columns, layout).to_struct_array()
 
     # The function is deterministic. Denying it stops the optimizer from running it again for a filter.
     result = F.arrow_udf(run, fields).asNondeterministic()(F.struct(*inputs))
@@ -70,7 +73,7 @@ def map_blocks(
 def summed_counts(rows: DataFrame, numbers: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
     """How often each number below ``size`` is returned for the blocks of the whole table.
 
-    A task shuffles at most ``size`` rows, and no more than that reach the driver.
+    A task shuffles at most ``size`` rows, and no more than that are collected.
     """
 
     def count(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -103,6 +106,8 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.R
             if room <= 0:
                 block, pending, room = _joined(pending), [], block_bytes
                 yield block
+                # Arrow would otherwise keep every task's peak for as long as its Python worker lives.
+                pa.default_memory_pool().release_unused()
     if pending:
         yield _joined(pending)
 

@@ -8,6 +8,7 @@ leaves no trace:
   ``checkpoints`` that ``huffman`` describes. The files in order of name hold the documents in order of id.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, chain, pairwise
 
@@ -85,11 +86,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def _tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, dtype: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def tokenize(texts: pa.Array) -> list:
+    def tokenize(texts: pa.Array) -> Iterator[list]:
         tokenizer = _piece_tokenizer(shared.value)
-        ids, offsets = flat_lists(encode_by_pieces(texts, tokenizer.special_ids, tokenizer.encode))
-        ended = offsets + np.arange(len(offsets))
-        return [np.diff(ended), packed_ids(np.insert(ids.astype(dtype), offsets[1:], end_id), ended, dtype)]
+        for ids, offsets in map(flat_lists, encode_by_pieces(texts, tokenizer.special_ids, tokenizer.encode)):
+            ended = offsets + np.arange(len(offsets))
+            yield [np.diff(ended), packed_ids(np.insert(ids.astype(dtype), offsets[1:], end_id), ended, dtype)]
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("tie", F.xxhash64("text"))
     schema = "n_tokens long, token_ids binary"
