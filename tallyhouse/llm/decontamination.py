@@ -1,7 +1,6 @@
 """Finding benchmark text in training documents, by searching a positional index for the benchmark's windows."""
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +10,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import offsets_of, ranges, split_words
 from tallyhouse.llm.documents import whole_text, without_rows
 from tallyhouse.llm.postings import Phrases, indexed_documents, search, write_index
-from tallyhouse.sources.folders import materialized, temporary_folder
+from tallyhouse.operators.changes import union_all
+from tallyhouse.operators.skew import with_preceding
+from tallyhouse.sources.folders import Folder, materialized, temporary_folder
 
 WINDOW_WORDS = 10
 MAX_GAP = 2
 
-# The benchmark is searched in blocks of about this much text, which bounds what is collected and broadcast.
+# The benchmark is searched one block of this much text at a time, which bounds what is collected and broadcast.
 QUERY_BLOCK_BYTES = 2 << 20
 
 _DOCUMENT = ("segment", "entry")
@@ -28,24 +29,31 @@ def benchmark_matches(
     window_words: int = WINDOW_WORDS,
     max_gap: int = MAX_GAP,
     block_bytes: int = QUERY_BLOCK_BYTES,
+    scratch: Folder | None = None,
 ) -> DataFrame:
     """The matches of ``postings.search`` for every window of every benchmark item, with its ``item_id``.
 
     A window is a run of ``window_words`` words. A shorter item is one window, and one without words has none.
     """
     spark, found = index.sparkSession, []
-    for items in _item_blocks(benchmark, block_bytes):
+    for items in _item_blocks(benchmark, block_bytes, scratch):
         phrases, owners = _windows(items, window_words)
         owners = F.broadcast(spark.createDataFrame(owners, "phrase long, item_id string"))
-        found.append(search(index, phrases, max_gap).join(owners, "phrase").drop("phrase"))
-    return reduce(DataFrame.union, found)
+        found.append(materialized(search(index, phrases, max_gap).join(owners, "phrase").drop("phrase"), scratch))
+    return union_all(found)
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _item_blocks(benchmark: DataFrame, block_bytes: int, scratch: Folder | None) -> Iterator[pa.Table]:
+    """The distinct items, in blocks that are within the given size but for their last item."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
-    count = 1 + (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes
-    for number in range(count):
-        yield items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
+    size, place = F.octet_length("text") + 1, F.xxhash64("item_id", "text")
+    total = items.agg(F.sum(size)).first()[0] or 0
+    if total <= block_bytes:
+        yield items.toArrow()
+        return
+    placed = materialized(with_preceding(items, [], [place], F.shiftright(place, 56), offset=(F.sum, size)), scratch)
+    for start in range(0, total, block_bytes):
+        yield placed.filter(F.coalesce("offset", F.lit(0)).between(start, start + block_bytes - 1)).toArrow()
 
 
 def _windows(items: pa.Table, window_words: int) -> tuple[Phrases, pa.Table]:
@@ -74,7 +82,7 @@ def contamination_report(
     """
     with temporary_folder(docs.sparkSession) as scratch:
         index = write_index(docs, (scratch / "index").path)
-        hits = _hits(benchmark_matches(index, benchmark, window_words, max_gap))
+        hits = _hits(benchmark_matches(index, benchmark, window_words, max_gap, scratch=scratch))
         report = indexed_documents(index).join(hits, list(_DOCUMENT), "left").fillna(0, ["n_hit", "n_near_hit"])
         return materialized(
             report.select(
@@ -102,6 +110,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     """The rows, with all their columns, that ``contamination_report`` would not call contaminated."""
     with temporary_folder(docs.sparkSession) as scratch:
         index = write_index(docs, (scratch / "index").path)
-        matched = benchmark_matches(index, benchmark, window_words, max_gap=0).select(*_DOCUMENT).distinct()
+        matches = benchmark_matches(index, benchmark, window_words, max_gap=0, scratch=scratch)
+        matched = matches.select(*_DOCUMENT).distinct()
         keys = materialized(indexed_documents(index).join(matched, list(_DOCUMENT)).select("key"))
     return without_rows(docs, keys)
