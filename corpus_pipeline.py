@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, decontamination, secret_scan, simhash, toxicity
 from tallyhouse.llm.documents import read_documents, whole_text
+from tallyhouse.llm.tasks import unused_name
 from tallyhouse.llm.vocabulary import Vocabulary, read_tokenizer
 from tallyhouse.session import build_session
 from tallyhouse.sources.folders import output_folder
@@ -35,8 +36,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets replaced by a marker and ``n_chars`` counted anew; null for a null text."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """All documents, with secrets replaced by a marker. A row without any, as one with a null text, stays as it is."""
+    original = unused_name()
+    redacted = secret_scan.redact_secrets(docs.withColumn(original, F.col("text")))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +49,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is empty. Other columns are dropped.
     """
     vocabulary = Vocabulary.from_json(read_tokenizer(spark))
-    decoded = bpe.with_decoded_text(bpe.with_token_ids(docs.select("doc_id", whole_text()), vocabulary), vocabulary)
+    decoded = bpe.with_token_ids(docs.select("doc_id", whole_text()), vocabulary, round_trip=True)
     return decoded.select("doc_id", "n_tokens", "token_ids", (F.col("decoded") == F.col("text")).alias("round_trip"))
 
 
