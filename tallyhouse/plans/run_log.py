@@ -15,6 +15,7 @@ from tallyhouse.plans.log_tables import DailyRunLog, Delivery, RunLog, set_aside
 from tallyhouse.sources.folders import Folder, output_folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.published import PartitionedTable, ReplaceTable
+from tallyhouse.sources.tables import VersionedTable
 
 
 def run_log_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,7 +92,7 @@ def replace_open_runs(
 ) -> DataFrame:
     """Bring the table of each open run's last call up to date with the calls since ``new_from``."""
     earlier, later = map(steps.steps_with_repeats, _split(_calls(spark, data_dir), new_from))
-    table = ReplaceTable(output_folder(spark, out_dir) / "open_calls")
+    table = VersionedTable(output_folder(spark, out_dir) / "open_calls")
     if not table.batches():
         table.commit(staged_runs.open_calls(earlier).withColumn("action", F.lit("inserted")))
     return table.store(changes.replace_by_key(table.read(), later, RUN_KEY, staged_runs.open_calls(later)))

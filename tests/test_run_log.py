@@ -191,6 +191,6 @@ def test_the_daily_log_changes_only_touched_dates_and_expires_old_ones(spark, tm
 
 
 def test_the_daily_summary_equals_the_one_stored_by_batch(spark, odd_data, tmp_path):
-    run_log.maintain_run_log(spark, odd_data, str(tmp_path), days=100_000)
+    run_log.maintain_run_log(spark, odd_data, str(tmp_path), as_of="0001-01-01", days=0)
     daily = spark.read.parquet(str(tmp_path / "daily_log" / "run_summary")).select(*SUMMARY_COLUMNS)
     assert_matches_sql(daily, odd_data, f"SELECT * EXCLUDE action FROM ({run_log_sql.UPDATE_RUN_LOG})")
