@@ -75,6 +75,12 @@ def numbers_at(stats: Column, key: str, as_type: str = METRIC_TYPE) -> Column:
     return F.transform_values(F.map_from_entries(entries), lambda _, text: _number(text, as_type))
 
 
+def nested_number_at(stats: Column, key: str, name: str) -> Column:
+    """One of the ``numbers_at`` a key, without reading the others."""
+    values = F.filter(F.map_entries(_value(stats, key)), lambda entry: entry["key"] == name)["value"]
+    return _number(F.try_element_at(values, F.lit(-1)), METRIC_TYPE)
+
+
 def _value(stats: Column, key: str) -> Column:
     return F.when(F.get(stats, 1)[_MARK], F.get(stats, 0)[key])
 

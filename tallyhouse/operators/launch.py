@@ -78,9 +78,8 @@ def _selects(environment: Environment, arguments: Arguments) -> Column:
 
 def number_jobs(selected: DataFrame) -> DataFrame:
     """Add ``job_no``, the order within a launch: warehouse jobs before the marts built on them."""
-    catalog_no = F.array_position(F.lit(list(CATALOG_FIELDS)), F.col("program_type"))
-    slices = F.struct(catalog_no, sampled_slice(selected, ["line_id"]))
-    return with_position(selected, "job_no", ["launch"], ["line_id"], slices)
+    order = [F.array_position(F.lit(list(CATALOG_FIELDS)), F.col("program_type")), "line_id"]
+    return with_position(selected, "job_no", ["launch"], order, sampled_slice(selected, order))
 
 
 def resolve_job_params(selected: DataFrame, environment: Environment, launches: Mapping[str, Arguments]) -> DataFrame:

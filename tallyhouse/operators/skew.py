@@ -12,6 +12,9 @@ from tallyhouse.sources.folders import Folder, materialized
 
 CUTS_PER_PARTITION = 8
 
+# So few rows are no burden to one task, and are not worth cutting into slices.
+UNSLICED_ROWS = 32_768
+
 Fold = tuple[Callable[[Column | str], Column], Column]
 
 
@@ -45,7 +48,7 @@ def split_hot(
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_by: Column, **folds: Fold
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_by: Column | None, **folds: Fold
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group; null for the first row.
 
@@ -55,12 +58,15 @@ def with_preceding(
 
     Each fold is named for its result and pairs ``F.sum``, ``F.min`` or ``F.max`` with an input.
     """
-    sliced = rows.withColumns({"_slice": slice_by, **{name: value for name, (_, value) in folds.items()}})
+    inputs = {name: value for name, (_, value) in folds.items()}
 
     def over(window):
         preceding = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: fold(name).over(preceding) for name, (fold, _) in folds.items()}
 
+    if slice_by is None:
+        return rows.withColumns(inputs).withColumns(over(Window.partitionBy(*keys).orderBy(*order)))
+    sliced = rows.withColumns({"_slice": slice_by, **inputs})
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carries = (
         sliced.groupBy(*keys, "_slice")
@@ -78,7 +84,7 @@ def with_preceding(
 
 
 def with_position(
-    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str], slice_by: Column
+    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str], slice_by: Column | None
 ) -> DataFrame:
     """Number each group's rows from 1, slice by slice as ``with_preceding`` does."""
     counted = with_preceding(rows, keys, order, slice_by, **{name: (F.sum, F.lit(1))})
@@ -90,22 +96,27 @@ def hash_fraction(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
 
 
-def hashed_sample(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """At most ``count`` rows, those whose keys have the lowest hashes."""
-    draw = hash_fraction(*keys)
+def hashed_sample(rows: DataFrame, keys: Sequence[str], count: int, total: int | None = None) -> DataFrame:
+    """At most ``count`` of the ``total`` rows, those whose keys have the lowest hashes."""
+    draw, total = hash_fraction(*keys), rows.count() if total is None else total
     # Without thinning, every task of the scan would send a whole sample to the one that merges them.
-    return rows.filter(draw < (2 * count + 100) / max(rows.count(), 1)).orderBy(draw).limit(count)
+    return rows.filter(draw < (2 * count + 100) / max(total, 1)).orderBy(draw).limit(count)
 
 
-def sampled_slice(rows: DataFrame, order: Sequence[str]) -> Column:
-    """Slices of about equal size for any unique ascending order.
+def sampled_slice(rows: DataFrame, order: Sequence[Column | str]) -> Column | None:
+    """Slices of about equal size for any unique ascending order; none for at most ``UNSLICED_ROWS`` rows.
 
     The cuts are a sample of the keys, a few per shuffle partition. They become a literal, so a task
     that is run again puts its rows in the same slices, which range partitioning does not promise.
     """
+    total = rows.count()
+    return _cuts_passed(rows, order, total) if total > UNSLICED_ROWS else None
+
+
+def _cuts_passed(rows: DataFrame, order: Sequence[Column | str], total: int | None = None) -> Column:
     wanted = CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1
     key = F.struct(*order)
-    sample = hashed_sample(rows.select(key.alias("cut")), ["cut"], wanted)
+    sample = hashed_sample(rows.select(key.alias("cut")), ["cut"], wanted, total)
     text = sample.agg(F.to_json(F.sort_array(F.collect_list("cut")))).first()[0]
     cuts = F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType))
 
@@ -118,7 +129,7 @@ def sampled_slice(rows: DataFrame, order: Sequence[str]) -> Column:
 
 def sampled_range(rows: DataFrame, order: Sequence[str]) -> Column:
     """The number of a shuffle partition for each row, such that the partitions are even ranges of the order."""
-    return quotient(sampled_slice(rows, order), CUTS_PER_PARTITION).cast("int")
+    return quotient(_cuts_passed(rows, order), CUTS_PER_PARTITION).cast("int")
 
 
 def top_per_group(

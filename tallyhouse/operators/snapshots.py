@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.stats_json import (
     METRIC_TYPE,
     has_key,
+    nested_number_at,
     number_at,
     numbers_at,
     parse_stats,
@@ -40,9 +41,8 @@ def read_snapshot_metrics(history: DataFrame, metrics: Mapping[str, str]) -> Dat
     }
     return (
         history.withColumn("stats", parse_stats(F.col("stats_json")))
-        .withColumn("numbers", numbers_at(stats, "METRICS_CNT"))
-        .withColumns(filters | {name: F.col("numbers")[key] for name, key in metrics.items()})
-        .drop("stats", "numbers")
+        .withColumns(filters | {name: nested_number_at(stats, "METRICS_CNT", key) for name, key in metrics.items()})
+        .drop("stats")
     )
 
 

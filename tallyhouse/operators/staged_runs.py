@@ -108,8 +108,9 @@ def _long_run_anchors(calls: DataFrame, scratch: Folder | None) -> DataFrame:
     running totals of at most 27 lanes. The work stays linear in the number of calls.
     """
     slices = sampled_slice(calls, [*RUN_KEY, *_ORDER])
+    backwards = None if slices is None else -slices
     linked = with_preceding(
-        calls, RUN_KEY, [F.desc(name) for name in _ORDER], -slices, closer=(F.min, F.struct(*_CLOSER))
+        calls, RUN_KEY, [F.desc(name) for name in _ORDER], backwards, closer=(F.min, F.struct(*_CLOSER))
     )
     anchors = materialized(linked.filter(_leaves_a_row()), scratch)
 

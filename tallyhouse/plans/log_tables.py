@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import day
 from tallyhouse.operators.changes import replace_by_key
 from tallyhouse.operators.run_summary import SUMMARY_COLUMNS, merge_run_log, update_run_log
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.staged_runs import is_closed, remember_runs, staged_runs
 from tallyhouse.operators.steps import (
     DETAIL_SCHEMA,
@@ -38,8 +39,12 @@ from tallyhouse.sources.tables import AppendTable, UpsertTable, VersionedTable,
 class Delivery:
     """Raw calls offered to the log, and the bounds below which stored rows cannot concern them."""
 
-    def __init__(self, calls: DataFrame):
-        self.calls = calls
+    def __init__(self, calls: DataFrame, scratch: Folder | None = None):
+        """With scratch space the calls are checked once, now, and later reads only look up the few malformed ones."""
+        self.calls, self.rejects = calls, reject_steps(calls)
+        if scratch:
+            self.rejects = materialized(self.rejects, scratch)
+            self.calls = spread_join(calls, self.rejects.select("call_seq", "reason"), ["call_seq"], "left")
 
     def not_yet_in(self, table: AppendTable, rows: DataFrame) -> DataFrame:
         """Of rows made from the calls, those that the table lacks. File statistics rule out its lower numbers."""
@@ -83,19 +88,18 @@ class RunLog:
         """Files are sorted by run, so that readers can skip most of even a backfill's batch by date."""
         append_rows(self.detail, detail.sortWithinPartitions("run_date", *RUN_KEY), DETAIL_SCHEMA)
 
-    def receive(self, calls: DataFrame, append_detail: Callable[[Delivery], None]) -> None:
-        """Put every new call in the quarantine or, by one of the two methods above, in the detail table."""
-        delivery = Delivery(calls)
-        concurrently(self.spark, lambda: set_aside(self.quarantine, delivery), lambda: append_detail(delivery))
+    def receive(self, calls: DataFrame, append_detail: Callable[[Delivery], None], check_first: bool = False) -> None:
+        """Put every new call in the quarantine or, by one of the two methods above, in the detail table.
 
-    def _receive_directly(self, calls: DataFrame) -> None:
-        """This reads the calls three or four times, so they are checked once beforehand."""
+        The direct one reads the calls several times, which makes it pay to check them first.
+        """
         with temporary_folder(self.spark) as scratch:
-            self.receive(materialized(check_calls(calls), scratch), self.append_direct_detail)
+            delivery = Delivery(calls, scratch if check_first else None)
+            concurrently(self.spark, lambda: set_aside(self.quarantine, delivery), lambda: append_detail(delivery))
 
     def load_direct(self, calls: DataFrame) -> None:
         """Log calls one after another: insert new runs into the summary and update known ones."""
-        self._receive_directly(calls)
+        self.receive(calls, self.append_direct_detail, check_first=True)
         self.upsert_summary(update_run_log)
 
     def flush(self, calls: DataFrame) -> None:
@@ -105,10 +109,10 @@ class RunLog:
 
     def load_staged(self, calls: DataFrame) -> None:
         """Log calls through the table of open runs, from which final calls move rows to the closed ones."""
-        self._receive_directly(calls)
+        self.receive(calls, self.append_direct_detail, check_first=True)
         for batch in self.detail.batches_not_in(self.open_runs):
             with temporary_folder(self.spark) as scratch:
-                rows = materialized(self._staged_rows(batch, scratch), scratch)
+                rows = self._staged_rows(batch, scratch)
                 self.closed_runs.commit(rows.filter(is_closed()), batch)
                 still_open = rows.filter(~is_closed())
                 if batch > 0:
@@ -131,7 +135,7 @@ class RunLog:
         remembered = remember_runs(steps, batch, memory).withColumn("run_date", run_date())
         rows, _ = concurrently(
             self.spark,
-            lambda: staged_runs(steps, memory, batch, scratch=scratch),
+            lambda: materialized(staged_runs(steps, memory, batch, scratch=scratch), scratch),
             lambda: self.memory.commit(remembered, batch),
         )
         return rows
@@ -161,7 +165,8 @@ class DailyRunLog:
     def load(self, calls: DataFrame) -> None:
         """Log the calls that are not logged yet, as ``RunLog.load_direct`` does."""
         with self._journal.change(), temporary_folder(self.spark) as scratch:
-            calls = materialized(check_calls(calls), scratch)
+            delivery = Delivery(calls, scratch)
+            calls = delivery.calls
             steps, stored = prepare_steps(calls), None
             if self.summary.partitions():
                 offered = _on_dates_of(parse_calls(calls))
@@ -174,7 +179,7 @@ class DailyRunLog:
                 runs = replace_by_key(touched, detail, RUN_KEY, runs).select(*SUMMARY_COLUMNS)
             concurrently(
                 self.spark,
-                lambda: set_aside(self.quarantine, Delivery(calls)),
+                lambda: set_aside(self.quarantine, delivery),
                 lambda: self.detail.append(detail),
                 lambda: self.summary.commit(runs.withColumn("run_date", run_date())),
             )
@@ -188,7 +193,7 @@ class DailyRunLog:
 
 def set_aside(quarantine: AppendTable, delivery: Delivery) -> None:
     """Quarantine the malformed calls once each, with all their fields and the reason."""
-    quarantine.commit(delivery.not_yet_in(quarantine, reject_steps(delivery.calls)))
+    quarantine.commit(delivery.not_yet_in(quarantine, delivery.rejects))
 
 
 def _unlogged(rows: DataFrame, logged: DataFrame) -> DataFrame:

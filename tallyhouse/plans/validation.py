@@ -221,12 +221,15 @@ def profile_from_specs(
     tables = {name: read_input(spark, data_dir, name) for name in allowed}
     lines, earlier = read_inputs(spark, data_dir, "control_lines", "snapshot_history")
 
+    def report(specs: DataFrame) -> None:
+        for problem, count in specs.dropna(subset="problem").groupBy("problem").count().collect():
+            log.warning("skipped %d specification(s) because %s; see %s/profile_specs", count, problem, out.path)
+
     def measure() -> DataFrame:
         specs = profile_specs.read_specs(control_records(lines, ["profile"]), tables)
         specs = ReplaceTable(out / "profile_specs").store(specs)
-        for problem, count in specs.dropna(subset="problem").groupBy("problem").count().collect():
-            log.warning("skipped %d specification(s) because %s; see %s/profile_specs", count, problem, out.path)
-        return materialized(profile_specs.profile_from_specs(specs, tables))
+        planned, _ = concurrently(spark, lambda: profile_specs.profile_from_specs(specs, tables), lambda: report(specs))
+        return materialized(planned)
 
     measured, history = concurrently(spark, measure, lambda: copy_of(earlier, out / "snapshot_history"))
     taken = materialized(profile_specs.as_next_snapshots(measured, history.read(), side))

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Skew is judged by compressed size, and the rows of one key compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Rows are costly to parse and format, so even a small shuffle is worth spreading over idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k",
     # Graph passes and stream batches repeat their plans, which the default cache is too small to hold.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # By default every date folder of a partitioned table is listed by a task of its own.

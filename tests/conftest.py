@@ -8,6 +8,14 @@ from tests.odd_tables import odd_tables
 from tests.support import write_inputs
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_slices():
+    """Treat all but the tiniest tables as large, so that the suite goes through the sliced folds as well."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tallyhouse.operators.skew.UNSLICED_ROWS", 10)
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

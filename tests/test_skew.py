@@ -55,7 +55,7 @@ def test_sliced_folds_equal_a_plain_window(spark):
     folds = {"total": F.sum, "low": F.min, "high": F.max}
     window = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns({name: fold("v").over(window) for name, fold in folds.items()}).collect()
-    for slices in (skew.sampled_slice(rows, ["id"]), skew.sampled_slice(rows, ["key", "id"])):
+    for slices in (None, skew.sampled_slice(rows, ["id"]), skew.sampled_slice(rows, ["key", "id"])):
         inputs = {name: (fold, F.col("v")) for name, fold in folds.items()}
         assert_same_rows(skew.with_preceding(rows, ["key"], ["id"], slices, **inputs), expected)
 
