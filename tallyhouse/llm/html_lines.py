@@ -38,9 +38,10 @@ _RAW_TEXT_END = {
 # Elements, and words in roles, classes and ids, by which pages name what surrounds their content.
 _FURNITURE_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies footer gdpr login masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related replies reply respond share sidebar signup social
+    sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 # A class that starts with one of these words tells what an element has or is about, not what it is.
 _MODIFIERS = frozenset("category has no tag with without".split())
