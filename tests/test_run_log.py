@@ -158,7 +158,7 @@ def test_a_direct_load_checks_its_calls_once(spark, small_data, tmp_path):
     for _ in range(2):
         with executed_plans(spark) as plans:
             run_log.run_log_direct(spark, small_data, str(tmp_path))
-        assert "".join(plans).count("step_calls.parquet") == 1
+        assert sum("RLIKE(row_count" in plan for plan in plans) == 1
 
 
 def test_the_daily_log_changes_only_touched_dates_and_expires_old_ones(spark, tmp_path):
