@@ -43,7 +43,7 @@ def test_propagation_finds_communities_among_given_links(spark):
     links += [(rng.randrange(800), rng.randrange(800)) for _ in range(100)]
     given = frame(spark, "source int, target int", [*links, (1, 5000), (None, 2)])
     docs = documents(spark, [(n, f"{n:04}") for n in range(800)])
-    placed = sharding.assign_shards(docs, 4, given, slack=0.05, max_rounds=10).collect()
+    placed = sharding.assign_shards(docs, 4, given, slack=0.05, max_passes=10).collect()
     shard = {row.doc_id: row.shard for row in placed}
     assert max(Counter(shard.values()).values()) <= 200 * 1.05
     assert sum(shard[a] != shard[b] for a, b in links) < 0.2 * len(links)
