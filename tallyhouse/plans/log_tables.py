@@ -23,6 +23,7 @@ from tallyhouse.operators.steps import (
     buffered_detail,
     check_calls,
     direct_detail,
+    distinct_calls,
     parse_calls,
     prepare_steps,
     reject_steps,
@@ -41,10 +42,16 @@ class Delivery:
 
     def __init__(self, calls: DataFrame, scratch: Folder | None = None):
         """With scratch space the calls are checked once, now, and later reads only look up the few malformed ones."""
-        self.calls, self.rejects = calls, reject_steps(calls)
+        self.calls, self.rejects, self._distinct = calls, reject_steps(calls), None
         if scratch:
             self.rejects = materialized(self.rejects, scratch)
-            self.calls = spread_join(calls, self.rejects.select("call_seq", "reason"), ["call_seq"], "left")
+            reasons = self.rejects.select("call_seq", "reason")
+            self.calls = spread_join(calls, reasons, ["call_seq"], "left")
+            self._distinct = distinct_calls(calls).join(reasons, "call_seq", "left")
+
+    def steps(self) -> DataFrame:
+        """The ``prepare_steps`` of the calls. Looking up the malformed ones shares the shuffle that drops copies."""
+        return prepare_steps(self.calls) if self._distinct is None else step_records(parse_calls(self._distinct))
 
     def not_yet_in(self, table: AppendTable, rows: DataFrame) -> DataFrame:
         """Of rows made from the calls, those that the table lacks. File statistics rule out its lower numbers."""
@@ -74,7 +81,7 @@ class RunLog:
         self.memory = UpsertTable(folder / "run_memory", [*RUN_KEY, "run_date", "step_no"])
 
     def append_direct_detail(self, delivery: Delivery) -> None:
-        steps, logged = delivery.not_yet_in(self.detail, prepare_steps(delivery.calls)), None
+        steps, logged = delivery.not_yet_in(self.detail, delivery.steps()), None
         if self.detail.batches():
             # The summary knows the same runs in far fewer rows, unless the last load stopped before it got there.
             level = (table for table in (self.summary, self.memory) if not self.detail.batches_not_in(table))
@@ -82,7 +89,7 @@ class RunLog:
         self._append(direct_detail(steps, run_openers(delivery.calls, logged)))
 
     def append_buffered_detail(self, delivery: Delivery) -> None:
-        self._append(buffered_detail(delivery.not_yet_in(self.detail, prepare_steps(delivery.calls))))
+        self._append(buffered_detail(delivery.not_yet_in(self.detail, delivery.steps())))
 
     def _append(self, detail: DataFrame) -> None:
         """Files are sorted by run, so that readers can skip most of even a backfill's batch by date."""
@@ -167,7 +174,7 @@ class DailyRunLog:
         with self._journal.change(), temporary_folder(self.spark) as scratch:
             delivery = Delivery(calls, scratch)
             calls = delivery.calls
-            steps, stored = prepare_steps(calls), None
+            steps, stored = delivery.steps(), None
             if self.summary.partitions():
                 offered = _on_dates_of(parse_calls(calls))
                 steps = _unlogged(steps, self.detail.read(DETAIL_SCHEMA).filter(offered))

@@ -11,6 +11,7 @@ from tallyhouse.operators.staged_runs import staged_runs
 from tallyhouse.operators.steps import DETAIL_COLUMNS, STEP_COLUMNS, prepare_steps
 from tallyhouse.plans import run_log, run_log_sql
 from tallyhouse.plans.log_tables import DailyRunLog, RunLog
+from tallyhouse.session import settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import read_input
 from tests.models import STAGED_COLUMNS, erratic_calls, staged_rows
@@ -161,6 +162,15 @@ def test_a_direct_load_checks_its_calls_once(spark, small_data, tmp_path):
         assert sum("RLIKE(row_count" in plan for plan in plans) == 1
 
 
+def test_a_direct_load_shuffles_whole_calls_once_when_nothing_can_be_broadcast(spark, odd_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        summary = run_log.run_log_direct(spark, odd_data)
+    (detail_plan,) = (plan for plan in plans if "opens_run" in plan)
+    shuffled = re.findall(r"\(\d+\) ShuffleQueryStage\nOutput .*", detail_plan)
+    assert sum("step_name" in columns for columns in shuffled) == 1
+    assert_matches_sql(summary, odd_data, run_log_sql.RUN_LOG_DIRECT)
+
+
 def test_the_daily_log_changes_only_touched_dates_and_expires_old_ones(spark, tmp_path):
     def on(day: int, number: int, *fields, late: bool = False) -> dict:
         return call(number, *fields, run_start=f"2026010{day}000000", called_at=datetime(2026, 3 if late else 1, 1))
