@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import named
 from tallyhouse.llm.documents import number_table, row_key
 from tallyhouse.llm.tasks import unused_name
 from tallyhouse.operators.skew import CUTS_PER_PARTITION, spread_join, with_position
@@ -51,14 +52,15 @@ def assign_shards(
     break all ties, so the result does not depend on the partitioning.
 
     A null text counts as empty. Rows with a null id have no links, rows that share a linked id move together, and
-    repeated rows each get a slot. Links to unknown ids and other columns are ignored; an empty table gives no rows.
+    repeated rows each get a slot. Links to unknown ids are ignored, and an empty table gives no rows. Other columns
+    only enter the hash ``variant``, by which ``write_shards`` tells rows of one id and text apart.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     spark = docs.sparkSession
     with temporary_folder(spark) as scratch:
-        rows = with_size(docs).select(row_key().alias("key"), F.col("doc_id").cast("long"), "size", "text_crc32")
-        rows = materialized(rows, scratch)
+        rows = docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), _variant(docs), "text")
+        rows = materialized(with_size(rows).drop("text"), scratch)
         edges = materialized(_both_ways(_equal_text_links(rows) if links is None else links), scratch)
         capacity = (rows.agg(F.sum("size")).first()[0] or 0) / shards * (1 + slack)
         linked = _propagate(_nodes(rows, edges), edges, shards, capacity, max_passes, scratch)
@@ -66,19 +68,32 @@ def assign_shards(
 
     shuffled = F.xxhash64(F.lit("slot"), "key")
     slice_bits = (CUTS_PER_PARTITION * shuffle_partitions(spark) // shards + 1).bit_length()
-    numbered = with_position(placed, "slot", ["shard"], [shuffled, "key"], F.shiftright(shuffled, 64 - slice_bits))
+    order = [shuffled, "key", "variant"]
+    numbered = with_position(placed, "slot", ["shard"], order, F.shiftright(shuffled, 64 - slice_bits))
     return numbered.withColumn("slot", F.col("slot") - 1)
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Write the documents, each with its ``slot``, to a new folder per shard whose files are in order of slot."""
+    """Write the documents, each with its ``slot``, to a new folder per shard whose files are in order of slot.
+
+    The assignment must have been made from these very rows and columns; the write fails on a row that it lacks.
+    """
     key = unused_name()
-    keyed = docs.drop("shard", "slot").withColumn(key, row_key()).dropDuplicates([key])
-    placed = keyed.join(assignment.select(F.col("key").alias(key), "shard", "slot"), key).drop(key)
+    keyed = docs.drop("shard", "slot").withColumn(key, F.struct(row_key().alias("key"), _variant(docs)))
+    places = assignment.select(F.struct("key", "variant").alias(key), "shard", "slot")
+    shard = F.coalesce("shard", F.raise_error("the assignment was made from other rows or columns"))
+    placed = keyed.dropDuplicates([key]).join(places, key, "left").withColumn("shard", shard).drop(key)
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _variant(docs: DataFrame) -> Column:
+    """A hash of the columns that are written besides id and text. Hashing skips nulls, so they are marked."""
+    others = [named(name) for name in sorted(set(docs.columns) - {"doc_id", "text", "shard", "slot"})]
+    parts = (part for column in others for part in (column.isNull(), column.cast("string")))
+    return F.xxhash64(F.lit(len(others)), *parts).alias("variant")
+
+
 def _equal_text_links(rows: DataFrame) -> DataFrame:
     """A star from each text's first document to the others, which connects a group without listing its pairs."""
     same_text = ["text_hash", "text_crc32", "size"]

@@ -2,6 +2,9 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.errors import PySparkException
+
 from tallyhouse.llm import jobs, sharding
 from tallyhouse.session import settings
 from tests.llm.corpora import ODD_DOCS, UNRULY_DOCS, documents, prose
@@ -62,3 +65,16 @@ def test_every_row_is_written_to_its_slot(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_same_rows(written.select("doc_id", "text"), ODD_DOCS + UNRULY_DOCS)
     assert_same_rows(written.select("doc_id", "shard", "slot").distinct(), assignment.select("doc_id", "shard", "slot"))
+
+
+def test_rows_of_one_id_and_text_are_written_with_their_own_other_columns(spark, tmp_path):
+    others = [("web", None), ("web", None), (None, "web"), ("null", "web"), ("books", "de")]
+    rows = [(doc_id, "same", *values) for doc_id in (None, 1) for values in others]
+    docs = frame(spark, "doc_id long, text string, source string, `lang.code` string", rows)
+    assignment = sharding.assign_shards(docs, 2)
+    sharding.write_shards(docs, assignment, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert_same_rows(written.drop("shard", "slot"), rows)
+    assert written.select("shard", "slot").distinct().count() == len(rows)
+    with pytest.raises(PySparkException, match="other rows or columns"):
+        sharding.write_shards(docs.drop("source"), assignment, str(tmp_path / "other"))
