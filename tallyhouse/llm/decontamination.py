@@ -69,6 +69,31 @@ def _windows(items: pa.Table, window_words: int) -> tuple[Phrases, pa.Table]:
     return Phrases(encoded.dictionary, distinct), owners.group_by(owners.column_names).aggregate([])
 
 
+def matched_passages(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_gap: int = MAX_GAP
+) -> DataFrame:
+    """Where each row quotes each benchmark item: ``doc_id``, ``item_id``, ``exact``, ``start`` and ``end``.
+
+    A passage runs from word ``start``, counted from 0, up to ``end``. It joins an item's matches that overlap or
+    touch, the ``exact`` ones apart from those with gaps. Null texts match nothing, ids may be null in either table, and
+    a repeated row has its passages repeated. Other columns are ignored, and an empty table gives no rows.
+    """
+    kind = (*_DOCUMENT, "item_id", "exact")
+    in_order = Window.partitionBy(*kind).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    with temporary_folder(docs.sparkSession) as scratch:
+        index = write_index(docs, (scratch / "index").path)
+        passages = (
+            benchmark_matches(index, benchmark, window_words, max_gap, scratch=scratch)
+            .withColumn("apart", F.col("start") > reached)
+            .withColumn("passage", F.count_if("apart").over(in_order))
+            .groupBy(*kind, "passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        )
+        located = passages.join(indexed_documents(index), list(_DOCUMENT))
+        return materialized(located.select("key.doc_id", "item_id", "exact", "start", "end"))
+
+
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_gap: int = MAX_GAP
 ) -> DataFrame:
