@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -29,7 +29,15 @@ _TEXT_BLOCKS = frozenset(
 _BLOCKS = _BOXES | _TEXT_BLOCKS | {"br", "hr"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas object select svg template video".split())
-_CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The blocks that end, even without an end tag, where one of these starts. Any block ends a paragraph.
+_IMPLIED_ENDS = {
+    "li": {"li"},
+    "tr": {"td", "th", "tr"},
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(_HEADINGS, _HEADINGS),
+}
 _RAW_TEXT_END = {
     name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE)
     for name in ("iframe", "noscript", "script", "style", "textarea", "title")
@@ -43,6 +51,8 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo recommended related replies reply respond share sidebar signup social
     sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
+# Elements in which sites wrap whole pages, under names such as "sidebar-right".
+_WRAPPERS = frozenset("div form section".split())
 # A class that starts with one of these words tells what an element has or is about, not what it is.
 _MODIFIERS = frozenset("category has no tag with without".split())
 
@@ -56,6 +66,7 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 
 
 class Lines(NamedTuple):
@@ -67,15 +78,28 @@ class Lines(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """An open element. ``block`` names the nearest block, and ``suspect`` numbers furniture that may be misnamed."""
+
     name: str = ""
+    block: str = ""
     path: int = 0
     box: int = 0
     parent: int = 0
     main: int = 0
     flags: int = 0
+    suspect: int = 0
     unseen: bool = False
 
 
+class _Markup(NamedTuple):
+    """What a start tag says: its ``label`` in a path, whether it marks an "article" or the "main" content, and more."""
+
+    label: str
+    content: str | None
+    furniture: bool
+    unseen: bool
+
+
 def split_lines(html: str) -> Lines:
     """Each block's text, with character references decoded and white space collapsed; empty blocks are left out.
 
@@ -103,79 +127,115 @@ def split_lines(html: str) -> Lines:
             page.open(name, attributes)
     page.add_text(html[position:])
     page.end_line()
-    return Lines(page.title, page.texts, np.array(page.layout, LAYOUT))
+    return page.lines()
 
 
 class _Page:
     """The open elements, the line being gathered and the finished lines."""
 
     def __init__(self):
-        self.title, self.texts, self.layout = "", [], []
-        self._stack, self._open, self._boxes = [_Element()], Counter(), 0
+        self.title, self._texts, self._layout, self._suspects = "", [], [], []
+        self._stack, self._open, self._boxes, self._main_with_prose = [_Element()], defaultdict(int), 0, 0
         self._parts, self._owner, self._link_chars = [], None, 0
 
     def open(self, name: str, attributes: str) -> None:
-        if name in ("a", "p") or (name in _CLOSED_BY_NEXT and self._stack[-1].name == name):
-            self.close(name)
-        _, path, box, parent, main, flags, unseen = self._stack[-1]
-        label, part = _described(name, attributes if name != "a" or "hidden" in attributes else "")
+        self._close_implied(name)
+        _, block, path, box, parent, main, flags, suspect, unseen = self._stack[-1]
+        plain_link = name == "a" and "class" not in attributes and "hidden" not in attributes
+        markup = _described(name, "" if plain_link else attributes)
         if name in _BLOCKS:
-            path = zlib.crc32(label.encode(), path)
+            block, path = name, zlib.crc32(markup.label.encode(), path)
             if name in _BOXES or (name == "td" and not main):
                 self._boxes += 1
                 box, parent, flags = self._boxes, box, flags & ~CLASSED
-            elif label != name:
+            elif markup.label != name:
                 flags |= CLASSED
-        if (part == "furniture" and name in _BLOCKS) or (name == "header" and not main):
-            flags |= FURNITURE
-        elif part in ("article", "main") and not flags & ARTICLE:
+        highlighting = name not in _BLOCKS and (self._open["pre"] or self._open["code"])
+        reply = markup.content == "article" and flags & ARTICLE and main == self._main_with_prose
+        if (markup.furniture and not highlighting) or reply or (name == "header" and not main):
+            flags, suspect = flags | FURNITURE, box if name in _WRAPPERS and (suspect or not flags & FURNITURE) else 0
+        if markup.content and not flags & ARTICLE:
             # Some sites wrap a whole page in a form or a misleading class, but none puts its main element in a menu.
-            if part == "article":
+            if markup.content == "article":
                 flags |= ARTICLE | (WRAPPED if flags & FURNITURE else 0)
-            main, flags = max(box, 1), flags & ~FURNITURE
+            main, flags, suspect = max(box, 1), flags & ~FURNITURE, 0
         flags |= LINKS if name == "a" and "href" in attributes else HEADLINE if name == "h1" else 0
-        self._stack.append(_Element(name, path, box, parent, main, flags, unseen or part == "unseen"))
+        self._stack.append(_Element(name, block, path, box, parent, main, flags, suspect, unseen or markup.unseen))
         self._open[name] += 1
 
+    def _close_implied(self, starting: str) -> None:
+        if starting == "a":
+            self.close("a")
+        elif starting in _BLOCKS and not (self._stack[-1].unseen and any(self._open[name] for name in _UNSEEN)):
+            self.close("p")
+            while (block := self._stack[-1].block) in _IMPLIED_ENDS.get(starting, ()):
+                self.close(block)
+
     def close(self, name: str) -> None:
+        if name in _HEADINGS and self._stack[-1].block in _HEADINGS:
+            name = self._stack[-1].block
         closed = None
         while self._open[name] and closed != name:
             closed = self._stack.pop().name
             self._open[closed] -= 1
 
     def add_text(self, raw: str) -> None:
+        """A line belongs to the element of its first text, but to furniture only if all its text does."""
         element = self._stack[-1]
         if not element.unseen:
             text = unescape(raw)
             self._parts.append(text)
             if element.flags & LINKS:
                 self._link_chars += len(text.strip())
-            if not self._owner and text.strip():
+            if (not self._owner or self._owner.flags & ~element.flags & FURNITURE) and text.strip():
                 self._owner = element
 
     def end_line(self) -> None:
         if owner := self._owner:
             text = " ".join("".join(self._parts).split())
             flags = owner.flags & ~LINKS | (LINKS if 2 * self._link_chars > len(text) else 0)
-            self.texts.append(text)
-            self.layout.append((owner.path, owner.box, owner.parent, owner.main, flags))
+            self._texts.append(text)
+            self._layout.append((owner.path, owner.box, owner.parent, owner.main, flags))
+            self._suspects.append(owner.suspect)
+            if not flags & (FURNITURE | HEADLINE | LINKS):
+                self._main_with_prose = owner.main
         self._parts, self._owner, self._link_chars = [], None, 0
 
+    def lines(self) -> Lines:
+        layout = np.array(self._layout, LAYOUT)
+        layout["flags"][self._misnamed(layout)] ^= FURNITURE
+        return Lines(self.title, self._texts, layout)
+
+    def _misnamed(self, layout: np.ndarray) -> list[int]:
+        """The lines of a wrapper that only sounds like furniture, on a page with no other headline or marked content.
+
+        It is told by a headline that makes up most of the title, with more prose than lies outside all furniture.
+        """
+        flags = layout["flags"]
+        outside, headline = (flags & FURNITURE) == 0, (flags & HEADLINE) > 0
+        if (outside & (headline | (layout["main"] > 0))).any():
+            return []
+        title, suspects = " ".join(unescape(self.title).split()), np.array(self._suspects, np.int64)
+        for number in np.flatnonzero(headline & (suspects > 0)):
+            if 2 * len(self._texts[number]) > len(title) and self._texts[number] in title:
+                within = np.flatnonzero(suspects == suspects[number])
+                prose = np.fromiter(map(len, self._texts), np.int64) * ((flags & (HEADLINE | LINKS)) == 0)
+                return within.tolist() if prose[within].sum() > prose[outside].sum() else []
+        return []
+
 
 @lru_cache(maxsize=4096)
-def _described(name: str, attributes: str) -> tuple[str, str | None]:
-    """An element's label in a path, and the part that its markup gives it, if any."""
+def _described(name: str, attributes: str) -> _Markup:
     values = {key.lower(): "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading is made from its text, and says nothing about its part.
-    keys = ("class", "role") if re.fullmatch("h[1-6]", name) else ("class", "id", "role")
+    # The id of a heading, or of an anchor in it, is made from its text and says nothing about its part.
+    keys = ("class", "id", "role") if name in _BLOCKS - _HEADINGS else ("class", "role")
     names = " ".join(values.get(key, "") for key in keys).split()
     parts = ([word.lower() for word in _WORD.findall(each)] for each in names)
     words = [word for part in parts if part and part[0] not in _MODIFIERS for word in part]
-    label = " ".join([name, *words])
-    if name in _UNSEEN or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return label, "unseen"
-    if name == "main" or values.get("role") == "main":
-        return label, "main"
-    if name in _FURNITURE_ELEMENTS or _FURNITURE_WORDS.intersection(words):
-        return label, "furniture"
-    return label, "article" if name == "article" or values.get("role") == "article" else None
+    sounds_like_furniture = name not in ("html", "body") and not _FURNITURE_WORDS.isdisjoint(words)
+    return _Markup(
+        label=" ".join([name, *words]),
+        content=next((kind for kind in ("main", "article") if kind in (name, values.get("role"))), None),
+        furniture=name in _FURNITURE_ELEMENTS or (sounds_like_furniture and "main" not in (name, values.get("role"))),
+        unseen=name in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))),
+    )

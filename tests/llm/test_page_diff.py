@@ -71,6 +71,7 @@ def test_alignment_is_a_longest_common_subsequence(left, right, strip):
         ('<script>"</p>"</script ><STYLE>p{}</style>a<!-- <p>b -->c<!---->d<?x y?>', ["acd"]),
         ("<a title='1 > 0' href=x>1 < 2</a></div></span><i", ["1 < 2"]),
         ('<p hidden>a<p style="display: none">b</p><p>c<button>d</button><svg/>e<textarea>f</textarea>', ["ce"]),
+        ('<p style="DISPLAY:NONE">a<p style="visibility: hidden">b<p>c<template><i><p>d</p></i></template>', ["c"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><script>never closed", ["a", "b", "c"]),
     ],
 )
@@ -78,7 +79,7 @@ def test_markup_becomes_lines(html, lines):
     assert split_lines(html).texts == lines
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<a b='", "</p>", "<", "<!--", "<b><p>x", "<a x="])
+@pytest.mark.parametrize("unit", ["<div>", "<a b='", "</p>", "<", "<!--", "<b><p>x", "<a x=", "<li><b>", "<h1>x"])
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     split_lines(unit * 50_000)
@@ -92,6 +93,29 @@ def test_every_kind_of_template_leaves_just_the_article(spark):
     assert all(row.n_shared_lines == 4 for row in found if "soup" in row.url)
 
 
+def test_furniture_ends_where_a_browser_ends_it_and_misleading_names_lose_no_article(spark):
+    story = prose("story", 30)
+    start, kept = f"<h1>Headline</h1><p>{story}</p>", f"Headline\n{story}"
+    cases = {
+        f"<article>{start}<span class=ad>Buy</span><p>end</p><a class=sponsored href=x>Buy</a>": f"{kept}\nend",
+        f"<article>{start}<x-box class=comments><p>First!</p></x-box>": kept,
+        f"<article>{start}<p><span class=notice>Note:</span> mind this": f"{kept}\nNote: mind this",
+        f"<article>{start}<pre><i class=comment># why</i></pre><h2><span id=Ads>Ads</span>": f"{kept}\n# why\nAds",
+        f"<article>{start}<p class=ad>Buy<h2>More</h2><ul><li class=ad><b>Buy<li>item</ul>": f"{kept}\nMore\nitem",
+        f"<article>{start}<h3 class=related>See also</h2><p>end": f"{kept}\nend",
+        f"<article>{start}<section><article><p>A reader's reply</article></section>": kept,
+        f"<article><article>{start}</article></article>": kept,
+        f"<body class=sidebar-left><p class=cookie-notice>We use cookies{start}": kept,
+        f"<article class='post comments-open'>{start}</article><article class=comment>{NOTICE}</article>": kept,
+        f"<title>Headline | Site</title><div class=sidebar-right><div>{start}</div><div class=sidebar>{NOTICE}": kept,
+        f"<title>Headline</title><form><div>{start}</div><nav>{NOTICE}</nav></form>": kept,
+        "<title>Nothing found | Site</title><div class=masthead><h1>Site</h1><p>Our motto</div>": "",
+        "<title>Site</title><header><div class=banner><h1>Site</h1><p>Our motto</div></header>": "",
+    }
+    found = extracted(spark, [(number, None, html) for number, html in enumerate(cases)])
+    assert_same_rows(found.select("page_id", "text"), list(enumerate(cases.values())))
+
+
 def test_copies_and_common_passages_are_not_mistaken_for_the_template(spark):
     pages = [site("soup", 0)] * 2 + [site("soup", n, ("A passage that every article quotes.",)) for n in range(1, 5)]
     pages += [site("semantic", 9)] * 6
