@@ -9,35 +9,60 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_TYPE = r"(?:Optional\[)?&?(?i:string|str|bytes)(?:[\]?]|[ ]\|[ ]None)?"
 
 # What can introduce a value, with the name that it is given to.
 _TARGET = re.compile(
     rf"""(?<![\w.])(?:
         (?:name|key)["']?[ ]*+[:=][ ]*+["']?(?P<entry>{_NAME})["']?,?\s++["']?value["']?[ ]*+[:=]
-      | \#[ ]*+define[ \t]++(?P<macro>{_NAME})[ \t]
+      | (?:\#[ ]*+define|(?m:^)ENV)[ \t]++(?P<macro>{_NAME})[ \t]
+      | (?:var|const)[ \t]++(?P<declared>{_NAME})[ \t]++string[ \t]*+=
       | (?<!\w-)(?P<variable>{_NAME})(?:
-            (?:["']\]?)?[ \t]*+(?::[ \t]*+&?(?i:str|string|bytes)[ \t]*+=|:=|=>|=(?![=~])|:(?![:/]))
+            (?:["']\]?|\[\d*+\])?[ \t]*+(?::[ \t]*+{_TYPE}[ \t]*+=|[:+]=|=>|<-[ ]|=(?![=~])|:(?![:/]))
           | \((?:["'](?P<argument>{_NAME})["'],(?=[ ]*+["']))?
         )
-    ) | <(?P<element>{_NAME})>""",
+    ) | <(?P<element>{_NAME})>
+      | ://[^\s/:@]*+:(?P<login>[^\s/@"']++)@""",
     re.VERBOSE | re.ASCII,
 )
 _SETTER = re.compile(r"(?:^|\.)(?:set|with)[A-Z_]\w*$")
-_HINT = re.compile(r"[=:(<]|\#[ ]*define")
+_HINT = re.compile(r"[=:(<]|\#[ ]*define|ENV")
 
-# One operand of a value: a string with any of the usual quotes, a reference, or an unquoted word.
+# Values are searched this many levels deep, which reaches a connection string in a script in a YAML block.
+_NESTING = 2
+
+# What may stand between an operator and its value: a bracket, a line break, or an HTTP authentication scheme.
+_LEAD_IN = re.compile(
+    r"""[ \t]*+(?:
+        (?P<bracket>\()\s*+(?=[bfru]{0,2}["'`])
+      | \\\r?\n
+      | \r?\n(?=[ \t]++(?P<mark>["'])[^"'\n]*+(?P=mark)[ \t]*+(?![:=]))
+      | (?:Basic|Bearer)[ ]
+    )?""",
+    re.VERBOSE,
+)
+
+# One operand of a value: a string with any of the usual quotes or as a YAML block, a reference, or an unquoted word.
 _OPERAND = re.compile(
     r"""[ \t]*+(?:
         [bfru]{0,2}(?P<quote>\"\"\"|''')(?P<block>(?s:.*?))(?P=quote)
       | [bfru]{0,2}(?P<mark>["'`])(?P<string>(?:\\.|(?!(?P=mark))[^\\\n])*+)(?P=mark)?
+      | [|>][+-]?\r?\n(?P<indent>[ ]++)(?P<indented>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)
       | \$\{?(?P<reference>[A-Za-z_][\w.]*+)\}?
       | (?P<word>[^\s"'`,;&<>(){}\[\]]++)
     )""",
     re.VERBOSE,
 )
-_JOIN = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)[ \t]*+(?=[\w"'`$])|(?<=["'])[ \t]*+(?=["'])""")
+# What concatenates two operands: an operator, a line break next to a plus or after a backslash, or mere adjacency.
+_JOIN = re.compile(
+    r"""[ \t]*+(?:\+\s*+|\.\.?|\|\|)[ \t]*+(?=[\w"'`$])
+      | (?:\s*+\+|[ \t+]*+\\\r?\n|(?<=["']))[ \t]*+(?=["'])""",
+    re.VERBOSE,
+)
+_NEXT_IN_BRACKETS = re.compile(r"""\s*+(?=[bfru]{0,2}["'])""")
+_CHAINED = re.compile(r"[ \t]++=(?![=~>])")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}")
-_STATEMENT_END = re.compile(r"[ \t]*+(?:$|[\r\n,;&<)}\]#]|(?<![=:])[\"']|//|--?\w|\w++=)")
+_STATEMENT_END = re.compile(r"[ \t]*+(?:$|[\r\n,;&<)}\]#]|(?<![=:])[\"']|//|\\\r?\n|--?\w|\w++=)")
 
 
 @dataclass(frozen=True)
@@ -60,37 +85,52 @@ class Assignment:
 def lex_assignments(text: str) -> Iterator[Assignment]:
     """The assignments of a text in order, in time proportional to its length.
 
-    Besides ``=``, ``:``, ``:=`` and ``=>``, with quoted, indexed or typed targets, it knows macros, XML elements,
-    name and value entries, setters, and calls with a quoted name and value. Strings are searched for assignments of
-    their own, as connection strings have them.
+    Besides ``=``, ``+=``, ``:``, ``:=``, ``<-`` and ``=>``, with quoted, indexed, typed or chained targets, it knows
+    macros, XML elements, name and value entries, setters, calls with a quoted name and value, and the password in a
+    URL. Strings are searched for assignments of their own, as connection strings have them.
     """
-    return _assignments(text, 0, len(text), nested=False) if _HINT.search(text) else iter(())
+    return _assignments(text, 0, len(text), _NESTING) if _HINT.search(text) else iter(())
 
 
-def _assignments(text: str, position: int, end: int, nested: bool) -> Iterator[Assignment]:
+def _assignments(text: str, position: int, end: int, nesting: int) -> Iterator[Assignment]:
+    chained = []
     while target := _TARGET.search(text, position, end):
         name, position = target[target.lastgroup], target.end()
+        if target.lastgroup == "login":
+            yield Assignment("url password", tuple(_interpolated(text, Operand("string", *target.span("login")))))
+            continue
         if target[0].endswith("(") and not _SETTER.search(name):
             continue
         operands, position = _value(text, position, end)
-        # An unquoted word with more behind it is prose, a call, or the next target after an empty value.
+        # An unquoted word with more behind it is prose, a call, or the next target: in a chain, or after no value.
         if operands and operands[-1].kind == "word" and not _STATEMENT_END.match(text, position, end):
             word = operands.pop()
             position = max(word.start, *(text.rfind(operator, word.start, word.end - 1) for operator in "=:"))
+            if target[0].endswith("=") and _CHAINED.match(text, word.end, end):
+                chained.append(Assignment(name, (Operand("reference", word.start, word.end),)))
+                continue
+            if (url := text.rfind("://", word.start, word.end)) >= 0:
+                position = url
+        if target[0].endswith("+="):
+            operands.insert(0, Operand("reference", *target.span("variable")))
         yield Assignment(name, tuple(part for operand in operands for part in _interpolated(text, operand)))
-        if not nested:
+        while chained:
+            yield chained.pop()
+        if nesting:
             for operand in operands:
-                yield from _assignments(text, operand.start, operand.end, nested=True)
+                yield from _assignments(text, operand.start, operand.end, nesting - 1)
 
 
 def _value(text: str, position: int, end: int) -> tuple[list[Operand], int]:
     """The operands from this position on, and where the last one ends."""
-    operands, after = [], position
+    operands, after, lead_in = [], position, _LEAD_IN.match(text, position, end)
+    position = lead_in.end()
     while match := _OPERAND.match(text, position, end):
         after = match.end()
-        kind = "unclosed" if match.end("string") == after else match.lastgroup.replace("block", "string")
-        operands.append(Operand(kind, *match.span(match.lastgroup)))
-        if not (join := _JOIN.match(text, after, end)):
+        kind = match.lastgroup if match.lastgroup in ("reference", "word") else "string"
+        operands.append(Operand("unclosed" if match.end("string") == after else kind, *match.span(match.lastgroup)))
+        join = _JOIN.match(text, after, end) or (lead_in["bracket"] and _NEXT_IN_BRACKETS.match(text, after, end))
+        if not join:
             break
         position = join.end()
     return operands, after

@@ -49,8 +49,8 @@ _HARMLESS_WORDS = frozenset(
 )
 # Values that stand in for a secret.
 _PLACEHOLDER = re.compile(
-    r"<.*>|\[.*\]|\{.*\}|%.*%|\$[A-Z_]+|(?i:change_?me|example|none|null|optional|placeholder|redacted|required"
-    r"|string|todo|undefined|your[-_ ].*)"
+    r"<.*>|\[.*\]|\{.*\}|%.*%|\$[A-Z_]+|(?i:change_?me|example|none|null|optional|password|placeholder|redacted"
+    r"|required|string|todo|undefined|your[-_ ].*)"
 )
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _VARIABLE = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*[.!?:]?")

@@ -19,7 +19,7 @@ PATTERNS = [
     ("hex", "[0-9a-f]+", 0, 24),
 ]
 FRAGMENTS = """token Api_Key ſecret toKen passwd = : " ' ''' AKIA MADEUP0123 0123456789ab
-    😀 + ( ) < > ${x} x \\""".split()
+    😀 + ( ) < > ${x} x \\ | :// @""".split()
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -58,6 +58,20 @@ def test_pattern_findings_equal_plain_searches_and_others_lie_in_the_text(text):
         ('db.setPassword("m4de!up"); env.put("API_KEY", "als0!up"); checkPassword("n0t!this")', ["m4de!up", "als0!up"]),
         ('url = "Server=db1;Pwd=m4de!up;Port=1"', ["m4de!up"]),
         ('PRIVATE_KEY = """m4de\nup!"""', ["m4de\nup!"]),
+        ('pwd = (\n    "m4de!"\n    "up#1"\n)\n"not part of it"', ["m4de!", "up#1"]),
+        ('pwd = "m4de" +\n  "!up"\n  + "#1" \\\n  "#2"\npassphrase = \\\n "als0!up"', "m4de !up #1 #2 als0!up".split()),
+        ('x = "m4de!"\nx += "up#1"\npwd = x', ["m4de!", "up#1"]),
+        ('pwd = a = b = "m4de!up"; c = "n0t!this"', ["m4de!up"]),
+        ('var pwd string = "m4de!up"; char db_pwd[32] = "als0!up";', ["m4de!up", "als0!up"]),
+        ('pwd: Optional[str] = "m4de!up"\ndb.pwd <- "als0!up"', ["m4de!up", "als0!up"]),
+        ("ENV DB_PWD m4de!up\nENV APP_PWD=als0!up \\\n  MODE=n0t!this", ["m4de!up", "als0!up"]),
+        ("private_key: |\n  m4de!up\n  als0!up\nmode: n0t!this", ["m4de!up\n  als0!up"]),
+        ('script: |\n  dsn = "Server=db1;Pwd=m4de!up"', ["m4de!up"]),
+        ('"pwd":\n  "m4de!up",\ncredentials:\n  "user_name1": "someone"', ["m4de!up"]),
+        ('db = "sql://me:m4de!up@db.test:5432/x"; see: ftp://me:als0!up@db.test now', ["m4de!up", "als0!up"]),
+        ('x = "m4de!up"; db = f"sql://me:{x}@db.test"', ["m4de!up"]),
+        ("sql://user:password@db.test http://db.test:8080/me@home", []),
+        ("Authorization: Bearer m4de.up_1\n", ["m4de.up_1"]),
         ("It isn't safe, so don't write pwd = 'm4de!up' anywhere.", ["m4de!up"]),
         ('password_file = "/etc/app1.conf"; public_key = "m4de!up"; sort_key = "column_12"; title = "m4de!up"', []),
         ('pwd = "<your password>"; pwd = "********"; pwd = getenv("HOME_12"); pwd = unknown; pwd = "${UNSET_1}"', []),
@@ -76,7 +90,11 @@ def test_a_more_sensitive_name_gives_a_higher_score():
     assert len(find_secrets('key = "m4de!up#123"; passphrase = "m4de!up#123"', min_score=0.8)) == 1
 
 
-@pytest.mark.parametrize("unit", ["a=", "a-", "pwd = pwd + pwd;", 'a="', "a='''", "a:b ", "x(", "<a>", "a=b.", "a=\\'"])
+@pytest.mark.parametrize(
+    "unit",
+    ["a=", "a-", "pwd = pwd + pwd;", 'a="', "a='''", "a:b ", "x(", "<a>", "a=b.", "a=\\'"]
+    + ["a = ", "pwd += pwd;", " a: |\n", "a=://b:", "a=(", 'a:\n "'],
+)
 def test_hostile_text_takes_linear_time(unit):
     started = time.process_time()
     find_secrets('pwd = "m4de!up";' + unit * 40_000 + "( word")
