@@ -67,6 +67,7 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 class Lines(NamedTuple):
@@ -183,7 +184,7 @@ class _Page:
         """A line belongs to the element of its first text, but to furniture only if all its text does."""
         element = self._stack[-1]
         if not element.unseen:
-            text = unescape(raw)
+            text = _decoded(raw)
             self._parts.append(text)
             if element.flags & LINKS:
                 self._link_chars += len(text.strip())
@@ -215,7 +216,7 @@ class _Page:
         outside, headline = (flags & FURNITURE) == 0, (flags & HEADLINE) > 0
         if (outside & (headline | (layout["main"] > 0))).any():
             return []
-        title, suspects = " ".join(unescape(self.title).split()), np.array(self._suspects, np.int64)
+        title, suspects = " ".join(_decoded(self.title).split()), np.array(self._suspects, np.int64)
         for number in np.flatnonzero(headline & (suspects > 0)):
             if 2 * len(self._texts[number]) > len(title) and self._texts[number] in title:
                 within = np.flatnonzero(suspects == suspects[number])
@@ -224,6 +225,11 @@ class _Page:
         return []
 
 
+def _decoded(raw: str) -> str:
+    """Decode character references. Python refuses numbers of thousands of digits, and eight are beyond Unicode too."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 @lru_cache(maxsize=4096)
 def _described(name: str, attributes: str) -> _Markup:
     values = {key.lower(): "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes)}

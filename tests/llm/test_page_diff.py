@@ -86,6 +86,13 @@ def test_hostile_markup_takes_linear_time(unit):
     assert time.process_time() - started < 10
 
 
+def test_character_references_of_any_length_are_decoded(spark):
+    references = {"9" * 5_000: "\ufffd", "0" * 5_000: "\ufffd", "0" * 5_000 + "65": "A", "000128512": "😀"}
+    pages = [(n, None, f"<title>&#{digits};</title><p>a &#{digits}; b") for n, digits in enumerate(references)]
+    texts = extract_main_text(frame(spark, "page_id long, url string, html string", pages)).select("page_id", "text")
+    assert_same_rows(texts, enumerate(f"a {character} b" for character in references.values()))
+
+
 def test_every_kind_of_template_leaves_just_the_article(spark):
     pages = [(f"https://{kind}.test/news/{n}", *site(kind, n)) for kind in TEMPLATES for n in range(6)]
     found = extracted(spark, [(number, url, html) for number, (url, html, _) in enumerate(pages)]).collect()
