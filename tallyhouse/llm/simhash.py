@@ -71,7 +71,9 @@ def near_pairs(
     low = _cells_within(points, (max_distance + 1) // 2, segment_bits).toDF("low", "cell")
     high = _cells_within(points, max_distance // 2, segment_bits).toDF("high", "cell")
     differing = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
-    verified = low.join(high, "cell").filter((F.col("low") < F.col("high")) & (differing <= max_distance))
+    # Spark estimates the cells at the size of the points, of which there are far fewer, and would broadcast them.
+    candidates = low.join(high.hint("merge"), "cell")
+    verified = candidates.filter((F.col("low") < F.col("high")) & (differing <= max_distance))
     return verified.select("low", "high").distinct()
 
 

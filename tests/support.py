@@ -92,6 +92,11 @@ def executed_plans(spark: SparkSession):
     plans += [new.physicalPlanDescription() for new in takewhile(lambda e: e.executionId() > before, latest_first())]
 
 
+def join_methods(plans: list[str], key: str) -> set[str]:
+    """The kinds of join, planned or run, that the ``executed_plans`` have on a column."""
+    return set(re.findall(rf"\) (\w+Join).*\nLeft keys .*\b{key}#", "\n".join(plans)))
+
+
 def write_file(path: Path, name: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow_table(name, rows), path)
