@@ -7,7 +7,7 @@ import xxhash
 
 from tallyhouse.llm import jobs, simhash
 from tests.llm.corpora import ODD_DOCS, UNRULY_DOCS, documents, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, executed_plans, frame, join_methods
 
 
 def plain_fingerprint(text: str | None, width: int = 3) -> int:
@@ -44,6 +44,12 @@ def test_the_grid_finds_exactly_the_pairs_that_comparing_all_does(spark, distanc
     assert_same_rows(simhash.near_pairs(prints, distance, segment_bits), expected)
 
 
+def test_the_cells_are_shuffled_even_if_the_stored_fingerprints_are_small_enough_to_broadcast(spark, odd_dir):
+    with executed_plans(spark) as plans:
+        jobs.simhash_groups(spark, odd_dir)
+    assert join_methods(plans, "cell") == {"SortMergeJoin"}
+
+
 def test_a_chain_of_small_edits_is_one_group(spark):
     words, rows = prose("chain", 3000).split(), []
     for step in range(60):
