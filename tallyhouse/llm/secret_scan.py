@@ -60,12 +60,16 @@ _JUDGED_CHARS = 256
 
 
 class Secret(NamedTuple):
-    """A span of code points, with an exclusive end."""
+    """A span of code points, with an exclusive end.
+
+    The span is the secret alone. The match of an ``assign`` begins ``lead`` code points earlier, with the name.
+    """
 
     kind: str
     start: int
     end: int
     score: float = 1.0
+    lead: int = 0
 
 
 @dataclass
@@ -84,7 +88,7 @@ def with_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     Each row is scanned on its own, however long or often repeated. Other columns pass through unless they have that
     name, and an empty table stays empty.
     """
-    schema = "secrets array<struct<kind: string, start: long, end: long, score: double>>"
+    schema = "secrets array<struct<kind: string, start: long, end: long, score: double, lead: long>>"
     return with_computed(docs, [whole_text()], each_text(lambda text: (find_secrets(text, min_score),)), schema)
 
 
@@ -123,8 +127,8 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
 
 def _pattern_secrets(text: str) -> Iterator[Secret]:
     if "=" in text or ":" in text:
-        values = (found.span(2) for found in _ASSIGN.finditer(text))
-        yield from (Secret("assign", start, end) for start, end in values if end - start >= _MIN_LENGTH)
+        assigned = (found for found in _ASSIGN.finditer(text) if len(found[2]) >= _MIN_LENGTH)
+        yield from (Secret("assign", *found.span(2), lead=found.start(2) - found.start()) for found in assigned)
     yield from (Secret("access", *found.span()) for found in _ACCESS.finditer(text))
     # With one mark per code point, a run is a fixed string, which is found much faster than a character class.
     marks = text.encode("ascii", "replace").translate(_HEX_MARKS)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.secret_scan import find_secrets, redact_secrets, with_secrets
-from tests.llm.corpora import ODD_DOCS, UNRULY_DOCS, documents
+from tests.llm.corpora import ODD_DOCS, UNRULY_DOCS, documents, write_corpus
 from tests.support import assert_same_rows
 
 PATTERNS = [
@@ -22,9 +22,9 @@ FRAGMENTS = """token Api_Key ſecret toKen passwd = : " ' ''' AKIA MADEUP0123 01
     😀 + ( ) < > ${x} x \\ | :// @""".split()
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in PATTERNS
         for found in re.finditer(pattern, text)
         if len(found[group]) >= shortest
@@ -104,13 +104,25 @@ def test_hostile_text_takes_linear_time(unit):
 def test_the_job_digests_the_pattern_findings(spark, odd_dir):
     expected = []
     for doc_id, text in ODD_DOCS:
-        spans = plain_spans(text or "")
+        spans = plain_spans(text or "", whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS)
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
     assert_same_rows(jobs.secret_spans(spark, odd_dir), expected)
 
 
+def test_the_job_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    # The text, the spans of its patterns, and all its spans.
+    cases = [
+        ('😀 Token" = "madeup1"', "assign:2:19", "assign:2:19"),
+        ("secret:0123456789abcdef01234567 token=short", "assign:0:31,hex:7:31", "assign:0:31,hex:7:31"),
+        ('pwd = "token:madeup1!"', "assign:7:20", "assign:7:20,literal:7:21,literal:13:21"),
+    ]
+    data_dir = write_corpus(tmp_path, documents=[(n, case[0], None, None, None) for n, case in enumerate(cases)])
+    expected = [(n, sha256(base.encode()).hexdigest(), spans) for n, (_, base, spans) in enumerate(cases)]
+    assert_same_rows(jobs.secret_spans(spark, data_dir).select("doc_id", "base_sha256", "spans"), expected)
+
+
 def test_redaction_removes_the_secrets_and_nothing_else(spark):
     leaky = (9, '😀 token = "0123456789abcdef0123456789abcdef!x"; v = "m4de!up"; pwd = v')
     docs = documents(spark, [*UNRULY_DOCS, (8, ""), leaky])
