@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import each
 from tallyhouse.functions.times import day, month_text
-from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.skew import partitioned_join, spread_join
 
 ITEM_KEY = ["bill_no", "product_code", "mgmt_no"]
 CREDIT_KEY = [*ITEM_KEY, "detail_code"]
@@ -89,7 +89,7 @@ def account_terms(headers: DataFrame) -> DataFrame:
 
 def join_billing_header(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give each line its ``account_terms``, dropping lines without a header."""
-    return spread_join(lines, accounts, ["bill_no"])
+    return partitioned_join(lines, accounts, ["bill_no"])
 
 
 def flag_billing_lines(joined: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators import billing
 from tallyhouse.operators.billing import ITEM_KEY, STATUS_COLUMNS
-from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.skew import partitioned_join
 from tallyhouse.plans.defaults import NEW_BATCH_FROM
 from tallyhouse.plans.item_tables import ItemStatus
 from tallyhouse.sources.folders import output_folder
@@ -55,7 +55,7 @@ def billing_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines behind the roll-up with the tests that it applies, to explain an item's status."""
     lines, headers, credit = _ledgers(spark, data_dir)
-    billed = spread_join(lines, billing.billable_items(credit), ITEM_KEY)
+    billed = partitioned_join(lines, billing.billable_items(credit), ITEM_KEY)
     flagged = billing.flag_billing_lines(billing.join_billing_header(billed, billing.account_terms(headers)))
     tests = ["header_count", "scheduled", "reached_by_any", "reached_by_all", "in_time"]
     return flagged.select(*ITEM_KEY, "installment_no", "due_date", "paid", *tests)

@@ -18,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     executed_plan,
     executed_plans,
+    join_methods,
     run_sql,
     stop_at_commit,
     write_inputs,
@@ -109,6 +110,12 @@ def test_an_upsert_ranks_only_the_items_that_it_touches(spark, small_data, tmp_p
     assert below_ranking and all("LeftSemi" in below for below in below_ranking)
 
 
+def test_flagged_lines_meet_their_accounts_and_credit_one_partition_at_a_time(spark, odd_data):
+    with executed_plans(spark) as plans:
+        assert_matches_sql(billing.flag_billing_lines(spark, odd_data), odd_data, billing_sql.FLAG_BILLING_LINES)
+    assert join_methods(plans, "bill_no") == {"ShuffledHashJoin"}
+
+
 def test_filters_and_projection_reach_the_scan_of_the_lines(spark, small_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         inputs = read_inputs(spark, small_data, "bill_lines", "bill_headers", "credit_items")
