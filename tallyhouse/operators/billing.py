@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import each
 from tallyhouse.functions.times import day, month_text
-from tallyhouse.operators.skew import partitioned_join, spread_join
+from tallyhouse.operators.skew import partitioned_join
 
 ITEM_KEY = ["bill_no", "product_code", "mgmt_no"]
 CREDIT_KEY = [*ITEM_KEY, "detail_code"]
@@ -220,7 +220,7 @@ def line_disposition(lines: DataFrame, headers: DataFrame, credit: DataFrame) ->
         .otherwise("kept")
     )
     return (
-        spread_join(spread_join(lines, accounts, ["bill_no"], "left"), billable, ITEM_KEY, "left")
+        partitioned_join(partitioned_join(lines, accounts, ["bill_no"], "left"), billable, ITEM_KEY, "left")
         .groupBy(F.trunc("due_date", "month").alias("due_month"), disposition.alias("disposition"))
         .agg(
             F.count("*").alias("line_count"),

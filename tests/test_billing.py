@@ -116,6 +116,13 @@ def test_flagged_lines_meet_their_accounts_and_credit_one_partition_at_a_time(sp
     assert join_methods(plans, "bill_no") == {"ShuffledHashJoin"}
 
 
+def test_the_disposition_looks_up_accounts_and_credit_one_partition_at_a_time(spark, odd_data):
+    with executed_plans(spark) as plans:
+        result = billing.billing_line_disposition(spark, odd_data)
+        assert_matches_sql(result, odd_data, billing_sql.BILLING_LINE_DISPOSITION)
+    assert join_methods(plans, "bill_no") == {"ShuffledHashJoin"}
+
+
 def test_filters_and_projection_reach_the_scan_of_the_lines(spark, small_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         inputs = read_inputs(spark, small_data, "bill_lines", "bill_headers", "credit_items")
