@@ -136,7 +136,11 @@ def drop_near_duplicates(
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and as its ``leader`` the least key of its group."""
+    """Each row's ``key`` and ``fingerprint``, and as its ``leader`` the least key of its group.
+
+    The lookups grow with the number of copies, so they meet the rows in sort-merge joins, which can spill. A
+    broadcast would gather each of them whole in one process.
+    """
     keyed = docs.select(row_key().alias("key"), "text")
     rows = materialized(with_fingerprint(keyed, shingle_words).drop("text"))
     with temporary_folder(docs.sparkSession) as scratch:
@@ -144,10 +148,10 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
         distinct = materialized(distinct, scratch)
         labels = connected_groups(near_pairs(distinct, max_distance).toDF("node", "via"))
         shared = (
-            distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            distinct.join(labels.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
             .filter(F.isnotnull("label") | (F.col("rows") > 1))
             .select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("label"))
         )
         least = shared.groupBy("label").agg(F.min("first").alias("leader"))
-        leaders = materialized(spread_join(shared, least, ["label"]).select("fingerprint", "leader"))
-    return rows.join(leaders, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "key"))
+        leaders = materialized(spread_join(shared, least.hint("merge"), ["label"]).select("fingerprint", "leader"))
+    return rows.join(leaders.hint("merge"), "fingerprint", "left").withColumn("leader", F.coalesce("leader", "key"))

@@ -146,5 +146,6 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    joined = spread_join(rows, renaming.toDF(column, "renamed"), [column], "left")
+    # A renaming has a row per node. Spark would judge it by its compressed files, and broadcast it in every pass.
+    joined = spread_join(rows, renaming.toDF(column, "renamed").hint("merge"), [column], "left")
     return joined.withColumn(column, F.coalesce("renamed", column)).drop("renamed")

@@ -50,6 +50,15 @@ def test_the_cells_are_shuffled_even_if_the_stored_fingerprints_are_small_enough
     assert join_methods(plans, "cell") == {"SortMergeJoin"}
 
 
+def test_grouping_copies_broadcasts_nothing(spark):
+    rows = [(n, f"{prose(n % 3, 1000)} ending{n % 20}") for n in range(90)]
+    with executed_plans(spark) as plans:
+        found = simhash.near_duplicate_groups(documents(spark, rows)).collect()
+    assert [row.component_id for row in sorted(found)] == plain_groups(rows, 2)
+    assert len({row.component_id for row in found}) < len({row.fingerprint for row in found}) < len(rows)
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_a_chain_of_small_edits_is_one_group(spark):
     words, rows = prose("chain", 3000).split(), []
     for step in range(60):

@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from tallyhouse.operators import graphs
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, executed_plans, frame
 
 NODES = 700
 
@@ -69,6 +69,14 @@ def test_connected_groups_match_merging_sets(spark, edges, writes):
     assert writes.call_count < 50
 
 
+def test_connected_groups_broadcast_nothing(spark):
+    chain = edge_frame(spark, [(f"c{n + 1}", f"c{n}", 1) for n in range(20)])
+    with executed_plans(spark) as plans:
+        labels = dict(graphs.connected_groups(chain).collect())
+    assert (len(labels), len(set(labels.values()))) == (21, 1)
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_finished_nodes_are_not_carried_through_later_passes(spark):
     links = [(f"c{n + 1}", f"c{n}", 1) for n in range(20)] + [(f"leaf{n}", "c0", 1) for n in range(1_000)]
     starts = frame(spark, "node string, length long", [("c0", 0), *((node, 0) for node, _, _ in links)])
