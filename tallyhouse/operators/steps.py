Read calls and detail fewer times in maintain_run_log

Symptom: maintain_run_log read 9,099,912 rows to load 709,184 calls, and computed the summary twice in each load.
Evidence: A later load scanned its calls five times, twice only for their dates and lowest number. Range partitioning ran each table's rows once more to sample them, which also needed a scratch copy of the detail.
Fix: Dates and bounds come from what the load has already worked out. Partitioned tables are rebalanced by date and sorted, so detail is written once and the summary is folded from those files. call_timings and write_partitioned_log are written the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1056 -> 992 s, shuffle 2.83 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.82 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 336 MB; at 6 GB of input CPU 3174 -> 2520 s, shuffle 17.58 -> 14.49 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 10.39 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 1254 -> 964 s, shuffle 2.94 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.84 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 218 -> 336 MB.

@@ -209,12 +209,19 @@ def counter_total() -> Column:
     return F.expr(" + ".join(COUNTERS))
 
 
+def first_calls(calls: DataFrame) -> DataFrame:
+    """Reduce raw calls to their runs, each with the number of its ``first_call``, if that has not been done yet."""
+    if "first_call" in calls.columns:
+        return calls
+    return parse_calls(calls).groupBy(*RUN_KEY).agg(F.min("call_seq").alias("first_call"))
+
+
 def run_openers(calls: DataFrame, logged: DataFrame | None = None) -> DataFrame:
-    """Of raw calls, the ``call_seq`` of each run's first, unless the run already occurs in ``logged``."""
-    openers = parse_calls(calls).groupBy(*RUN_KEY).agg(F.min("call_seq").alias("call_seq"))
+    """Of raw calls or their ``first_calls``, the ``call_seq`` of each run's first, unless the run is in ``logged``."""
+    openers = first_calls(calls)
     if logged is not None:
         openers = openers.join(logged.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
-    return openers.select("call_seq")
+    return openers.select(F.col("first_call").alias("call_seq"))
 
 
 def direct_detail(steps: DataFrame, openers: DataFrame) -> DataFrame:

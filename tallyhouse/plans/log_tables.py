@@ -24,6 +24,7 @@ from tallyhouse.operators.steps import (
     check_calls,
     direct_detail,
     distinct_calls,
+    first_calls,
     parse_calls,
     prepare_steps,
     reject_steps,
@@ -59,6 +60,11 @@ class Delivery:
             return rows
         return _unlogged(rows, table.read().filter(F.col("call_seq") >= F.lit(self._lowest.call_seq)))
 
+    def rejects_not_in(self, quarantine: AppendTable) -> DataFrame:
+        """The malformed calls that the quarantine lacks. If they are stored already, the others are not read again."""
+        offered = self if self._distinct is None else Delivery(self.rejects)
+        return offered.not_yet_in(quarantine, self.rejects)
+
     def since_oldest_run(self) -> Column:
         return _since(self._lowest.run_day)
 
@@ -171,25 +177,26 @@ class DailyRunLog:
 
     def load(self, calls: DataFrame) -> None:
         """Log the calls that are not logged yet, as ``RunLog.load_direct`` does."""
-        with self._journal.change(), temporary_folder(self.spark) as scratch:
+        with self._journal.change() as pending, temporary_folder(self.spark) as scratch:
             delivery = Delivery(calls, scratch)
-            calls = delivery.calls
-            steps, stored = delivery.steps(), None
+            steps, firsts, stored = delivery.steps(), first_calls(delivery.calls), None
             if self.summary.partitions():
-                offered = _on_dates_of(parse_calls(calls))
+                firsts = materialized(firsts, scratch)
+                offered = _on_dates_of(firsts)
                 steps = _unlogged(steps, self.detail.read(DETAIL_SCHEMA).filter(offered))
                 stored = self.summary.read().filter(offered)
-            detail = materialized(conformed(direct_detail(steps, run_openers(calls, stored)), DETAIL_SCHEMA), scratch)
-            runs = update_run_log(stored, step_records(detail)).drop("action")
-            if stored is not None:
-                touched = stored.filter(_on_dates_of(detail)).select(*SUMMARY_COLUMNS)
-                runs = replace_by_key(touched, detail, RUN_KEY, runs).select(*SUMMARY_COLUMNS)
-            concurrently(
-                self.spark,
-                lambda: set_aside(self.quarantine, delivery),
-                lambda: self.detail.append(detail),
-                lambda: self.summary.commit(runs.withColumn("run_date", run_date())),
-            )
+            detail = conformed(direct_detail(steps, run_openers(firsts, stored)), DETAIL_SCHEMA)
+            concurrently(self.spark, lambda: set_aside(self.quarantine, delivery), lambda: self.detail.append(detail))
+            self._summarize(self.detail.appended(pending), stored)
+
+    def _summarize(self, added: PartitionedTable, stored: DataFrame | None) -> None:
+        """Fold the new detail files into the summary. They are sorted by run, so runs combine before the shuffle."""
+        detail = added.read(DETAIL_SCHEMA)
+        runs = update_run_log(stored, step_records(detail)).drop("action")
+        if stored is not None:
+            touched = stored.filter(F.col("run_date").cast("string").isin(added.partitions())).select(*SUMMARY_COLUMNS)
+            runs = replace_by_key(touched, detail, RUN_KEY, runs).select(*SUMMARY_COLUMNS)
+        self.summary.commit(runs.withColumn("run_date", run_date()))
 
     def expire(self, as_of: date | str, days: int) -> None:
         """Take the dates more than ``days`` before ``as_of`` out of both tables."""
@@ -200,7 +207,7 @@ class DailyRunLog:
 
 def set_aside(quarantine: AppendTable, delivery: Delivery) -> None:
     """Quarantine the malformed calls once each, with all their fields and the reason."""
-    quarantine.commit(delivery.not_yet_in(quarantine, delivery.rejects))
+    quarantine.commit(delivery.rejects_not_in(quarantine))
 
 
 def _unlogged(rows: DataFrame, logged: DataFrame) -> DataFrame:
@@ -220,5 +227,5 @@ def _since_oldest(steps: DataFrame) -> Column:
 
 def _on_dates_of(rows: DataFrame) -> Column:
     """A filter that prunes all partitions but those of the rows, of which there is at most one per calendar day."""
-    dates = rows.agg(F.to_json(F.collect_set("run_date"))).first()[0]
+    dates = rows.agg(F.to_json(F.collect_set(run_date()))).first()[0]
     return F.array_contains(F.from_json(F.lit(dates), "array<date>"), F.col("run_date"))

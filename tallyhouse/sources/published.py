@@ -13,7 +13,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.formats import PARQUET, FileFormat
 
@@ -122,6 +121,10 @@ class PartitionedTable(ReplaceTable):
         """Add the rows as new files of their partitions."""
         self._write(self._clustered(rows), "files")
 
+    def appended(self, pending: Folder) -> "PartitionedTable":
+        """What ``append`` has staged in a change, as a table to read from until that change ends."""
+        return PartitionedTable(pending / "files" / self.folder.name, self.column, self.cluster_by)
+
     def retire(self, is_expired: Callable[[str], bool]) -> None:
         """Take whole partitions out of the table without reading or writing a row."""
         with self._journal.change() as pending:
@@ -131,6 +134,8 @@ class PartitionedTable(ReplaceTable):
                 (self.folder / name).move_to(retired / name)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Ranges give a small partition one sorted file, and spread a large one over several."""
-        order = [self.column, *self.cluster_by]
-        return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+        """Rebalancing gathers a partition's rows for sorted files, and spreads a large one over several tasks.
+
+        Range partitioning would compute the rows twice, first to sample them.
+        """
+        return rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *self.cluster_by)

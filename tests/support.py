@@ -92,6 +92,12 @@ def executed_plans(spark: SparkSession):
     plans += [new.physicalPlanDescription() for new in takewhile(lambda e: e.executionId() > before, latest_first())]
 
 
+def input_scans(plans: list[str], path: str) -> int:
+    """How many different scans in each of the ``executed_plans``, added up, read a path with this ending."""
+    scans = (re.findall(rf"Output .*\nBatched: .*\nLocation: .*{re.escape(path)}]", plan) for plan in plans)
+    return sum(len(set(found)) for found in scans)
+
+
 def join_methods(plans: list[str], key: str) -> set[str]:
     """The kinds of join, planned or run, that the ``executed_plans`` have on a column."""
     return set(re.findall(rf"\) (\w+Join).*\nLeft keys .*\b{key}#", "\n".join(plans)))

@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     call,
     executed_plans,
+    input_scans,
     stop_at_commit,
     table,
     write_inputs,
@@ -204,3 +205,41 @@ def test_the_daily_summary_equals_the_one_stored_by_batch(spark, odd_data, tmp_p
     run_log.maintain_run_log(spark, odd_data, str(tmp_path), as_of="0001-01-01", days=0)
     daily = spark.read.parquet(str(tmp_path / "daily_log" / "run_summary")).select(*SUMMARY_COLUMNS)
     assert_matches_sql(daily, odd_data, f"SELECT * EXCLUDE action FROM ({run_log_sql.UPDATE_RUN_LOG})")
+
+
+def test_a_daily_load_reads_its_calls_three_times_and_samples_nothing(spark, small_data, tmp_path):
+    calls, log = read_input(spark, small_data, "step_calls"), DailyRunLog(Folder(spark, tmp_path))
+    for half in ("call_seq % 2 = 0", "call_seq % 2 = 1"):
+        with executed_plans(spark) as plans:
+            log.load(calls.filter(half))
+        assert input_scans(plans, "step_calls.parquet") == 3
+        assert not any("rangepartitioning" in plan for plan in plans)
+
+
+def test_daily_loads_take_odd_repeated_and_no_calls(spark, tmp_path):
+    ancient = {"run_start": "00010101000000"}
+    first = [call(1, 1, 10), call(1, 1, 10), call(2, program_id=None), call(3, 1, 1, **ancient), call(9, program_id="")]
+    second = [*first, call(4, 2, 5, target_table=None), call(5, run_start=None), call(6, 2, 2, **ancient)]
+    log = DailyRunLog(Folder(spark, tmp_path))
+    for calls in ([], first, [], second, second[2:3], second):
+        log.load(table(spark, "step_calls", calls))
+    runs = log.summary.read().selectExpr("program_id", "string(run_date)", "insert_count")
+    assert_same_rows(runs, [("WCSAA_1", "2026-01-01", 15), ("WCSAA_1", "0001-01-01", 3), ("", "2026-01-01", 0)])
+    assert_same_rows(log.detail.read().select("call_seq"), [(1,), (3,), (4,), (6,), (9,)])
+    assert_same_rows(log.quarantine.read().select("call_seq", "reason"), [(2, "key"), (5, "key")])
+
+
+def test_a_busy_date_is_spread_over_sorted_files(spark, tmp_path):
+    data = write_inputs(tmp_path, step_calls=erratic_calls(seed=7, count=3_000))
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        totals = run_log.maintain_run_log(spark, data, str(tmp_path))
+    assert_matches_sql(totals, data, run_log_sql.MAINTAIN_RUN_LOG)
+    files = list(tmp_path.glob("daily_log/step_detail/run_date=2026-01-01/*.parquet"))
+    assert len(files) > 1
+    for path in files:
+        keys = [(row["program_id"], row["call_seq"]) for row in pq.ParquetFile(path).read().to_pylist()]
+        assert keys == sorted(keys)
