@@ -44,16 +44,17 @@ def staged_runs(
     load_no: int = 0,
     long_run_calls: int = LONG_RUN_CALLS,
     scratch: Folder | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The closed rows that the steps produce and the open rows that they leave.
 
     ``call_seq`` names the call that wrote a row last. To continue runs from earlier loads, pass their
-    ``remember_runs`` as ``memory`` and a higher ``load_no``.
+    ``remember_runs`` as ``memory`` and a higher ``load_no``. Stored ``run_sizes`` spare counting the steps again.
     """
     calls = steps.withColumn("load_no", F.lit(load_no)).select(*RUN_KEY, *_CALL)
     if memory is not None:
         calls = calls.unionByName(_recalled(memory))
-    short, long = split_hot(calls, RUN_KEY, long_run_calls, scratch, counted=steps)
+    short, long = split_hot(calls, RUN_KEY, long_run_calls, scratch, run_sizes(steps) if sizes is None else sizes)
     anchors = _short_run_anchors(short)
     if long is not None:
         anchors = anchors.unionByName(_long_run_anchors(long, scratch))
@@ -74,6 +75,11 @@ def staged_runs(
     )
 
 
+def run_sizes(steps: DataFrame) -> DataFrame:
+    """Each run with the ``count`` of its steps."""
+    return steps.groupBy(*RUN_KEY).count()
+
+
 def is_closed() -> Column:
     return F.col("finished") == "Y"
 

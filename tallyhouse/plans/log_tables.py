@@ -7,16 +7,16 @@ are offered again are recognised by their number, so no call is lost or counted
 
 from collections.abc import Callable
 from datetime import date, timedelta
-from functools import cached_property
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day
 from tallyhouse.operators.changes import replace_by_key
 from tallyhouse.operators.run_summary import SUMMARY_COLUMNS, merge_run_log, update_run_log
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.operators.staged_runs import is_closed, remember_runs, staged_runs
+from tallyhouse.operators.staged_runs import is_closed, remember_runs, run_sizes, staged_runs
 from tallyhouse.operators.steps import (
     DETAIL_SCHEMA,
     RUN_KEY,
@@ -44,6 +44,7 @@ class Delivery:
     def __init__(self, calls: DataFrame, scratch: Folder | None = None):
         """With scratch space the calls are checked once, now, and later reads only look up the few malformed ones."""
         self.calls, self.rejects, self._distinct = calls, reject_steps(calls), None
+        self._numbers, self._lowest_number, self._lock = calls.select("call_seq"), None, Lock()
         if scratch:
             self.rejects = materialized(self.rejects, scratch)
             reasons = self.rejects.select("call_seq", "reason")
@@ -58,7 +59,7 @@ class Delivery:
         """Of rows made from the calls, those that the table lacks. File statistics rule out its lower numbers."""
         if not table.batches():
             return rows
-        return _unlogged(rows, table.read().filter(F.col("call_seq") >= F.lit(self._lowest.call_seq)))
+        return _unlogged(rows, table.read().filter(F.col("call_seq") >= self._lowest()))
 
     def rejects_not_in(self, quarantine: AppendTable) -> DataFrame:
         """The malformed calls that the quarantine lacks. If they are stored already, the others are not read again."""
@@ -66,12 +67,15 @@ class Delivery:
         return offered.not_yet_in(quarantine, self.rejects)
 
     def since_oldest_run(self) -> Column:
-        return _since(self._lowest.run_day)
-
-    @cached_property
-    def _lowest(self) -> Row:
         run_day = F.when(F.isnull("reason"), F.left("run_start", F.lit(8)))
-        return check_calls(self.calls).agg(F.min("call_seq").alias("call_seq"), F.min(run_day).alias("run_day")).first()
+        return _since(check_calls(self.calls).agg(F.min(run_day)).first()[0])
+
+    def _lowest(self) -> Column:
+        """The lowest call number, found once although quarantine and detail ask for it at the same time."""
+        with self._lock:
+            if self._lowest_number is None:
+                self._lowest_number = F.lit(self._numbers.agg(F.min("call_seq")).first()[0])
+            return self._lowest_number
 
 
 class RunLog:
@@ -125,7 +129,7 @@ class RunLog:
         self.receive(calls, self.append_direct_detail, check_first=True)
         for batch in self.detail.batches_not_in(self.open_runs):
             with temporary_folder(self.spark) as scratch:
-                rows = self._staged_rows(batch, scratch)
+                rows = materialized(self._staged_rows(batch, scratch), scratch)
                 self.closed_runs.commit(rows.filter(is_closed()), batch)
                 still_open = rows.filter(~is_closed())
                 if batch > 0:
@@ -141,14 +145,15 @@ class RunLog:
 
     def _staged_rows(self, batch: int, scratch: Folder) -> DataFrame:
         """Continue the batch's runs from the memory table and bring that up to date. No earlier detail is read."""
-        steps, memory = step_records(self.detail.read_batch(batch)), None
+        steps, runs, memory = step_records(self.detail.read_batch(batch)), None, None
         if batch > 0:
-            continued = self.memory.read(only=steps.select(*RUN_KEY).distinct(), before=batch)
-            memory = materialized(continued.filter(_since_oldest(steps)).drop("run_date", "changed_in"), scratch)
+            runs = materialized(run_sizes(steps).withColumn("run_date", run_date()), scratch)
+            continued = self.memory.read(only=runs.select(*RUN_KEY), before=batch)
+            memory = materialized(continued.filter(_since_oldest(runs)).drop("run_date", "changed_in"), scratch)
         remembered = remember_runs(steps, batch, memory).withColumn("run_date", run_date())
         rows, _ = concurrently(
             self.spark,
-            lambda: materialized(staged_runs(steps, memory, batch, scratch=scratch), scratch),
+            lambda: staged_runs(steps, memory, batch, scratch=scratch, sizes=runs),
             lambda: self.memory.commit(remembered, batch),
         )
         return rows

@@ -156,6 +156,31 @@ def test_a_staged_load_reads_no_earlier_detail_to_continue_a_run(spark, tmp_path
     assert_same_rows(log.closed_runs.read().select("call_seq", "insert_count"), [(3, 16)])
 
 
+def test_closing_runs_repeats_no_pass_over_a_batch(spark, tmp_path):
+    calls, log = erratic_calls(seed=4, count=300), RunLog(Folder(spark, tmp_path))
+    for name, batch in (("first", calls[:150]), ("second", calls[100:])):
+        data = write_inputs(tmp_path / name, step_calls=batch)
+        with executed_plans(spark) as plans:
+            log.receive(read_input(spark, data, "step_calls"), log.append_buffered_detail)
+            log.close_runs()
+    assert input_scans(plans, "step_calls.parquet") == 3
+    assert input_scans(plans, "step_detail/batch=1") == 3
+    assert sum(") Window\n" in plan and "closer" in plan and "/closed_runs/" in plan for plan in plans) == 1
+    closed = [row for row in staged_rows(calls) if row[-1] == "Y"]
+    assert_same_rows(log.closed_runs.read().select(*STAGED_COLUMNS), closed)
+
+
+def test_runs_close_across_odd_repeated_and_empty_batches(spark, tmp_path):
+    first = [call(1, 1, 10), call(1, 1, 10), call(2, program_id=None)]
+    last = [*first, call(3, 2, None, target_table=None), call(4, run_start=None), call(5, 999, 1)]
+    log = RunLog(Folder(spark, tmp_path))
+    for calls in (first, [], last):
+        log.receive(table(spark, "step_calls", calls), log.append_buffered_detail)
+        log.close_runs()
+    assert_same_rows(log.closed_runs.read().select(*STAGED_COLUMNS), [(5, None, 11, "Y")])
+    assert_same_rows(log.quarantine.read().select("call_seq", "reason"), [(2, "key"), (4, "key")])
+
+
 def test_a_direct_load_checks_its_calls_once(spark, small_data, tmp_path):
     for _ in range(2):
         with executed_plans(spark) as plans:
