Shuffle less to build the buffers of unnest_steps

Symptom: unnest_steps shuffled 258 MB for 709,184 calls that take about 30 MB on disk.
Evidence: The shuffle that drops repeated calls ran three times: to size runs, to pick out long ones and to buffer the rest. Records then crossed a last shuffle of 91 MB with all their derived columns.
Fix: Long runs are found and paged from call numbers alone, and the pages are merge-joined to the steps where those are already partitioned. Only typed fields cross the last shuffle, and the other columns are derived after it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 681 -> 606 s, shuffle 2.88 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.76 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2752 -> 2096 s, shuffle 18.03 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.60 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 765 -> 636 s, shuffle 2.85 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.78 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -4,24 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import sampled_slice, split_hot, with_position
-from tallyhouse.operators.steps import RUN_KEY, STEP_COLUMNS
+from tallyhouse.operators.steps import RUN_KEY, STEP_COLUMNS, distinct_calls, step_records
+from tallyhouse.sources.folders import materialized
 
 PAGE_RECORDS = 2_000
 
+_PAGE_KEY = [*RUN_KEY, "first_pos"]
 
-def buffer_steps(steps: DataFrame, page_records: int = PAGE_RECORDS) -> DataFrame:
-    """One buffer per run, with its ``records`` in call order.
+# With the run's key, all that ``step_records`` needs to give the ``STEP_COLUMNS``.
+_TYPED_FIELDS = """call_seq target_table step_name base_date step_no round_no step_start step_end row_count dml_kind
+    error_no error_detail""".split()
 
-    A buffer too long for one row continues in further rows; ``first_pos`` is where each begins.
+
+def buffer_steps(steps: DataFrame, page_records: int = PAGE_RECORDS, repeated: DataFrame | None = None) -> DataFrame:
+    """One buffer per run, with its ``records`` in call order. Each call must have one step record.
+
+    A buffer too long for one row continues in further rows; ``first_pos`` is where each begins. Those are found
+    from call numbers alone, and without a shuffle of the steps if their ``steps_with_repeats`` come as ``repeated``.
     """
-    short, long = split_hot(steps.select(*STEP_COLUMNS), RUN_KEY, page_records)
-    paged = short.withColumn("first_pos", F.lit(0).cast("long"))
-    if long is not None:
-        before = F.col("first_pos") - 1
-        numbered = with_position(long, "first_pos", RUN_KEY, ["call_seq"], sampled_slice(long, [*RUN_KEY, "call_seq"]))
-        paged = paged.unionByName(numbered.withColumn("first_pos", before - before % page_records))
+    numbers = (steps if repeated is None else repeated).select(*RUN_KEY, "call_seq")
+    _, long = split_hot(numbers, RUN_KEY, page_records)
+    if long is None:
+        # With a constant among the keys, Spark would not reuse the partitions for grouping.
+        paged = _gathered(steps.withColumn("first_pos", F.lit(0).cast("long")), RUN_KEY)
+    else:
+        # Dropping copies has left the steps partitioned and sorted for this join, whose other side can be large.
+        paged = steps.join(_pages(long, page_records).hint("merge"), "call_seq", "left").fillna(0, ["first_pos"])
+        paged = _gathered(paged, _PAGE_KEY)
     record = F.struct(*(name for name in STEP_COLUMNS if name not in RUN_KEY))
-    return paged.groupBy(*RUN_KEY, "first_pos").agg(F.sort_array(F.collect_list(record)).alias("records"))
+    return paged.groupBy(*_PAGE_KEY).agg(F.sort_array(F.collect_list(record)).alias("records"))
+
+
+def _pages(numbers: DataFrame, page_records: int) -> DataFrame:
+    """For each ``call_seq`` of long runs, the ``first_pos`` of its page."""
+    calls = materialized(distinct_calls(numbers))
+    numbered = with_position(calls, "position", RUN_KEY, ["call_seq"], sampled_slice(calls, [*RUN_KEY, "call_seq"]))
+    before = F.col("position") - 1
+    return numbered.select("call_seq", (before - before % page_records).alias("first_pos"))
+
+
+def _gathered(paged: DataFrame, keys: list[str]) -> DataFrame:
+    """Records that still have their typed fields cross the shuffle as those alone, and are completed after it."""
+    if not set(_TYPED_FIELDS) <= set(paged.columns):
+        return paged
+    return step_records(paged.select(*_PAGE_KEY, *_TYPED_FIELDS).repartition(*keys))
 
 
 def unnest_steps(buffers: DataFrame) -> DataFrame:

@@ -137,7 +137,8 @@ def step_detail_buffered(spark: SparkSession, data_dir: str, out_dir: str | None
 def unnest_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each run's records as a buffer, and read the buffers back as ordered detail rows."""
     table = ReplaceTable(output_folder(spark, out_dir) / "step_buffers")
-    stored = table.store(step_buffers.buffer_steps(_steps(spark, data_dir)))
+    repeated = steps.steps_with_repeats(_calls(spark, data_dir))
+    stored = table.store(step_buffers.buffer_steps(_steps(spark, data_dir), repeated=repeated))
     return steps.buffered_detail(step_buffers.unnest_steps(stored)).select(*DETAIL_COLUMNS, "buffer_pos")
 
 

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.operators import run_summary, step_buffers
 from tallyhouse.operators.run_summary import SUMMARY_COLUMNS
 from tallyhouse.operators.staged_runs import staged_runs
-from tallyhouse.operators.steps import DETAIL_COLUMNS, STEP_COLUMNS, prepare_steps
+from tallyhouse.operators.steps import DETAIL_COLUMNS, STEP_COLUMNS, prepare_steps, steps_with_repeats
 from tallyhouse.plans import run_log, run_log_sql
 from tallyhouse.plans.log_tables import DailyRunLog, RunLog
 from tallyhouse.session import settings
@@ -108,6 +108,32 @@ def test_long_buffers_are_paged_and_read_back_whole(spark):
     assert {record.call_seq: record.buffer_pos for record in records} == positions
 
 
+@pytest.mark.parametrize("length", [20, step_buffers.PAGE_RECORDS + 5])
+def test_buffering_shuffles_whole_calls_twice_and_nothing_derived(spark, tmp_path, length):
+    calls = [call(number, number % 7, number) for number in range(length)]
+    data = write_inputs(tmp_path, step_calls=[*calls, *calls[:9], call(-1, program_id="short")])
+    with executed_plans(spark) as plans:
+        rows = run_log.unnest_steps(spark, data)
+    shuffled = re.findall(r"\(\d+\) ShuffleQueryStage\nOutput .*", "".join(plans))
+    assert sum("step_name" in columns for columns in shuffled) == 2
+    assert not any("step_elapsed" in columns or "buf#" in columns for columns in shuffled)
+    assert_matches_sql(rows, data, run_log_sql.UNNEST_STEPS)
+
+
+def test_repeats_and_odd_calls_do_not_move_the_pages_of_a_buffer(spark):
+    short = [call(1, program_id="", target_table=None), call(2, 2, 5, "E", program_id="", dml_kind=None)]
+    long = [call(number) for number in range(10, 17)]
+    calls = table(spark, "step_calls", [*short * 3, *long, *long[:2], call(3, 1000), call(4, program_id=None)])
+    steps = prepare_steps(calls)
+    buffers = step_buffers.buffer_steps(steps, 3, steps_with_repeats(calls))
+    assert_same_rows(
+        buffers.select("program_id", "first_pos", "records.call_seq"),
+        [("", 0, [1, 2]), ("WCSAA_1", 0, [10, 11, 12]), ("WCSAA_1", 3, [13, 14, 15]), ("WCSAA_1", 6, [16])],
+    )
+    assert_same_rows(step_buffers.buffer_steps(steps.select(*STEP_COLUMNS), 3), buffers)
+    assert step_buffers.buffer_steps(steps.limit(0)).isEmpty()
+
+
 def test_writing_a_date_again_replaces_only_that_date(spark, tmp_path):
     def calls_on(day: int, count: int) -> list[dict]:
         starts = [f"2026010{day}0000{n % 3}0" for n in range(count)]
